@@ -7,12 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.schemas import Table
+from nutrilake.session import session_settings
+from nutrilake.sources.filesystem import Location
 from nutrilake.sources.scratch import scratch_scope
 from nutrilake.sources.store import Draft, Store
 
 # Bounds the input of one micro-batch, and with it the rows that any one key can bring.
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
+# On a mounted file system the default checkpoint writer starts dozens of processes for each file
+# unless Hadoop's native library is present, and Hadoop already keeps checksums there.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``inbox``, with the declared schema."""
@@ -40,4 +51,7 @@ def catch_up(stream: DataFrame, store: Store, apply_batch: Callable[[Draft, Data
         draft.publish(batch_id=batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{store.root}/_checkpoint").awaitTermination()
+    checkpoint = str(Location(store.spark, f"{store.root}/_checkpoint"))
+    with session_settings(store.spark, MOUNTED_CHECKPOINT_SETTINGS if checkpoint.startswith("file:") else {}):
+        query = writer.start(checkpointLocation=checkpoint)
+    query.awaitTermination()
