@@ -56,8 +56,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def group(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the grouped result from the store and report on it."""
-    store = read_store(spark, args.store)
-    report_on(store, run_grouping(store, Store(spark, args.result)))
+    report_on(run_grouping(read_store(spark, args.store), Store(spark, args.result)))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -68,8 +67,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild only the groups that have changed since the last result."""
-    store = read_store(spark, args.store)
-    report_on(store, run_refresh(store, Store(spark, args.result)))
+    report_on(run_refresh(read_store(spark, args.store), Store(spark, args.result)))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:

@@ -19,3 +19,10 @@ def same_value(old: Column, new: Column, data_type: str) -> Column:
 def digest(*columns: str) -> Column:
     """SHA-256 of the columns as 64 hex digits; null, '' and shifted values all differ."""
     return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate that is equal for equal sets of rows in any order, and almost surely differs otherwise."""
+    # The hash skips nulls, so their places are hashed as well.
+    cells = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return F.expr(f"sum(xxhash64({cells})::decimal(20, 0))")

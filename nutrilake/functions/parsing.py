@@ -53,7 +53,7 @@ def parse_integer_id(cell: Column) -> Column:
 
 def parse_code(cell: Column) -> Column:
     """The code without a final '.0', '.00' and so on; blanks and leading zeros stay."""
-    return F.regexp_replace(cell, DECIMAL_SUFFIX_PATTERN, "")
+    return F.when(cell.contains(".0"), F.regexp_replace(cell, DECIMAL_SUFFIX_PATTERN, "")).otherwise(cell)
 
 
 def parse_date(cell: Column) -> Column:

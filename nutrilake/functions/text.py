@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ WHITE_SPACE = (
 # What cleaning removes: the whole value NAN, which exports write for a missing cell, and every
 # character that is not a letter, a number, white space or an underscore.
 NOISE_PATTERN = r"[^\p{L}\p{N}\p{IsWhite_Space}_]|\ANAN\z"
+# Text that is clean already: Spanish capitals, digits and inner blanks. Most cells are like this,
+# and testing for it costs a fraction of the Unicode classes above.
+CLEAN_PATTERN = rf"\A(?! |NAN\z)[{ascii_uppercase}{digits}ÁÉÍÓÚÜÑªº ]*+(?<! )\z"
 
 
 def strip(text: Column) -> Column:
@@ -25,4 +30,5 @@ def clean_text(text: Column) -> Column:
 
     Stripping comes first, so blanks that punctuation enclosed stay: '- x -' gives ' X '.
     """
-    return F.coalesce(F.regexp_replace(F.upper(strip(text)), NOISE_PATTERN, ""), F.lit(""))
+    cleaned = F.coalesce(F.regexp_replace(F.upper(strip(text)), NOISE_PATTERN, ""), F.lit(""))
+    return F.when(text.rlike(CLEAN_PATTERN), text).otherwise(cleaned)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.functions.parsing import finite
-from nutrilake.operators.reshape import summarise
+from nutrilake.operators.reshape import evaluated_once, summarise
 from nutrilake.schemas import MEASURES, MEDICIONES
 from nutrilake.sources.store import read_store
 
@@ -57,11 +57,10 @@ def with_predicted_z(measurements: DataFrame) -> DataFrame:
         f"int(pmod(xxhash64(_id), {FOLDS})) AS fold",
         *[f"IF({USABLE}, {sql}, NULL) AS {name}" for name, sql in FEATURES.items()],
     )
-    models = [
-        f"WHEN {fold} THEN " + " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(coefficients, TERMS))
-        for fold, coefficients in enumerate(_held_out_coefficients(features))
-    ]
-    return features.selectExpr(*measurements.columns, f"CASE fold {' '.join(models)} END AS predicted_z")
+    by_term = np.transpose(_held_out_coefficients(features))
+    weights = [f"array({', '.join(f'{weight:.17e}' for weight in by_fold)})[fold]" for by_fold in by_term]
+    prediction = " + ".join(f"{weight} * {term}" for weight, term in zip(weights, TERMS))
+    return features.withColumn("predicted_z", evaluated_once(F.expr(prediction))).drop("fold", *FEATURES)
 
 
 def held_out_errors(predicted: DataFrame) -> Row:
@@ -80,4 +79,5 @@ def impute_bmi_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing BMI z-scores with a learned model in place of one median for everyone."""
     predicted = with_predicted_z(read_store(spark, data_dir).read(MEDICIONES))
     log.info("held-out median absolute error of the BMI z-score: model %s, median fill %s", *held_out_errors(predicted))
-    return predicted.selectExpr("_id AS medicion_id", "imc_z", "predicted_z", "coalesce(imc_z, predicted_z) AS filled_z")
+    filled = predicted.withColumn("filled_z", F.coalesce("imc_z", "predicted_z"))
+    return filled.selectExpr("_id AS medicion_id", "imc_z", "predicted_z", "filled_z")

@@ -7,19 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutrilake.operators.reshape import with_key_hash
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key under ``order``, whose entries read like 'batch_seq DESC'.
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key with the greatest ``order`` columns, nulls in its other columns included.
 
     Null keys are equal. Spark turns the filter on rank 1 into a partial WindowGroupLimit before
-    the shuffle, so a dominant key sends one row per input partition. The hash leads the partition
-    keys because sorting on one well-spread number is far cheaper than on text with common prefixes.
+    the shuffle, so a dominant key sends one row per input partition.
     """
-    key_list = ", ".join(keys)
-    rank = f"row_number() OVER (PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {', '.join(order)})"
-    return rows.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
-
-
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key with the greatest ``order`` columns, nulls in its other columns included."""
-    return keep_first(rows, keys, [f"{column} DESC" for column in order])
+    last_first = ", ".join(f"{column} DESC" for column in order)
+    rank = F.expr(f"row_number() OVER (PARTITION BY _key_hash, {', '.join(keys)} ORDER BY {last_first})")
+    return with_key_hash(rows, keys).withColumn("_rank", rank).where("_rank = 1").drop("_key_hash", "_rank")

@@ -4,34 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.operators.lookup import lookup
-from nutrilake.operators.sizing import is_small, measured
+from nutrilake.operators.reshape import summarise
+from nutrilake.operators.sizing import measured
+from nutrilake.operators.skew import split_large_groups
 
 # The quantile sketch errs by at most 1 / SKETCH_ACCURACY in rank; the bracket allows twice that.
 SKETCH_ACCURACY = 50_000
 BRACKET = (0.5 - 2 / SKETCH_ACCURACY, 0.5 + 2 / SKETCH_ACCURACY)
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with ``<column>_median`` for each column, and any further ``aggregates``.
+def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per key with ``<column>_median`` for each column, and any further named SQL ``aggregates``.
 
     Nulls are skipped and two middle values are averaged. Spark's ``median`` holds every distinct
-    value of a group in memory. So for large input a quantile sketch first brackets the middle of
-    each group, and values outside the bracket are moved onto its ends. That leaves the median as
-    it is, with about one distinct value in ten thousand left to hold.
+    value of a group in memory. So for a large group a quantile sketch first brackets the middle,
+    and values outside the bracket are moved onto its ends. That leaves the median as it is, with
+    about one distinct value in ten thousand left to hold.
     """
     values = {column: column for column in columns}
-    if not is_small(rows.select(*keys, *columns)):
-        brackets = rows.groupBy(*keys).agg(
-            *[F.expr(f"percentile_approx({c}, array{BRACKET}, {SKETCH_ACCURACY}) AS _{c}") for c in columns]
-        )
-        rows = lookup(rows, measured(brackets, "brackets"), keys, null_safe=True)
-        values = {c: f"CASE WHEN {c} < _{c}[0] THEN _{c}[0] WHEN {c} > _{c}[1] THEN _{c}[1] ELSE {c} END" for c in columns}
-    medians = [F.expr(f"median({value}) AS {column}_median") for column, value in values.items()]
-    return rows.groupBy(*keys).agg(*medians, *aggregates)
+    _, large = split_large_groups(rows.select(*keys, *columns), keys)
+    if large is not None:
+        sketches = {f"_{c}_bracket": f"percentile_approx({c}, array{BRACKET}, {SKETCH_ACCURACY})" for c in columns}
+        rows = lookup(rows, measured(summarise(large, keys, **sketches), "brackets"), keys, null_safe=True)
+        values = {column: _held_within(column, f"_{column}_bracket") for column in columns}
+    medians = {f"{column}_median": f"median({value})" for column, value in values.items()}
+    return summarise(rows, keys, **medians, **aggregates)
+
+
+def _held_within(value: str, bracket: str) -> str:
+    low, high = f"{bracket}[0]", f"{bracket}[1]"
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
 def fill_with_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

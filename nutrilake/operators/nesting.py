@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.ordering import number_within
-from nutrilake.operators.reshape import summarise
+from nutrilake.operators.reshape import summarise, with_key_hash
+from nutrilake.operators.sizing import measured
+from nutrilake.operators.skew import split_groups_above
 from nutrilake.sources.scratch import materialize
 
 
@@ -20,28 +22,21 @@ def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct:
     ``n_entries`` and ``n_distinct``, the number of non-null values of the field ``distinct``.
     Null is a key value. Nothing is dropped: a group's pages in order are its whole list.
     """
-    if _long_groups(rows, keys, page_size).isEmpty():
-        return _single_pages(rows, keys, fields, distinct)
-    rows = materialize(rows.select(*keys, *fields), "entries")
-    long_groups = materialize(_long_groups(rows, keys, page_size), "long-groups")
-    short = lookup(rows, long_groups, keys, "left_anti", null_safe=True)
-    long = lookup(rows, long_groups, keys, "left_semi", null_safe=True)
-    return _single_pages(short, keys, fields, distinct).unionByName(
-        _many_pages(long, keys, fields, distinct, page_size)
-    )
-
-
-def _long_groups(rows: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    return rows.groupBy(*keys).count().where(f"count > {page_size}").drop("count")
+    short, long = split_groups_above(materialize(rows.select(*keys, *fields), "entries"), keys, page_size)
+    pages = _single_pages(short, keys, fields, distinct)
+    return pages if long is None else pages.unionByName(_many_pages(long, keys, fields, distinct, page_size))
 
 
-def _sorted_list(fields: Sequence[str]) -> str:
-    return f"sort_array(collect_list(struct({', '.join(fields)})))"
+def _sorted_lists(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Collecting before the shuffle would not shrink anything, so the rows are shuffled as they are."""
+    gathered = with_key_hash(rows, keys).repartition("_key_hash")
+    entries = f"sort_array(collect_list(struct({', '.join(fields)})))"
+    return summarise(gathered, ["_key_hash", *keys], entries=entries).drop("_key_hash")
 
 
 def _single_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str) -> DataFrame:
     """One shuffle: the distinct count comes from the list, whose length has been checked."""
-    return summarise(rows, keys, entries=_sorted_list(fields)).selectExpr(
+    return _sorted_lists(rows, keys, fields).selectExpr(
         "*",
         "1L AS page",
         "1L AS pages",
@@ -53,12 +48,13 @@ def _single_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], d
 def _many_pages(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str, page_size: int
 ) -> DataFrame:
-    totals = summarise(rows, keys, n_entries="count(*)", n_distinct=f"count(DISTINCT {distinct})")
-    # The input partition breaks ties, so that masses of identical entries can be cut into slices too.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    numbered = number_within(tagged, keys, [*fields, "_origin"], "_position")
-    paged = numbered.withColumn("page", F.expr(f"(_position - 1) DIV {page_size} + 1"))
-    pages = summarise(paged, [*keys, "page"], entries=_sorted_list(fields))
-    return lookup(pages, materialize(totals, "totals"), keys, null_safe=True).withColumn(
-        "pages", F.expr(f"(n_entries - 1) DIV {page_size} + 1")
+    totals = summarise(
+        rows,
+        keys,
+        pages=f"(count(*) - 1) DIV {page_size} + 1",
+        n_entries="count(*)",
+        n_distinct=f"count(DISTINCT {distinct})",
     )
+    numbered = number_within(rows, keys, fields, "_position")
+    paged = numbered.withColumn("page", F.expr(f"(_position - 1) DIV {page_size} + 1"))
+    return lookup(_sorted_lists(paged, [*keys, "page"], fields), measured(totals, "totals"), keys, null_safe=True)

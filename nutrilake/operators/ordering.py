@@ -1,12 +1,9 @@
-"""Numbering and run detection over a global order, without sorting anything in a single task.
-
-Rows are range-partitioned on the whole order, which cuts even a dominant key into slices of
-about equal size. Each slice is worked on alone, and per-slice summaries stitch them together.
-"""
+"""Number rows along an order without sorting a whole table, or a dominant group, in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,75 +11,53 @@ from pyspark.sql import functions as F
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
 from nutrilake.operators.sizing import measured
+from nutrilake.operators.skew import split_large_groups
 from nutrilake.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_ROW_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
+
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``_slice`` and a ``_serial`` that is consecutive within it; both rise with the order.
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the ordered rows into ranges of about equal size: add the ``_slice``, and a ``_serial`` from 0 within it.
 
     The result is written because the range bounds come from a sample and differ between runs.
     """
     ordered = rows.orderBy(*order)
-    return materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"),
-        "slices",
-    )
+    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_ROW_IN_PARTITION} AS _serial"))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add the bigint column ``name``, which numbers all rows from 1. The result is materialized."""
-    sliced = _sorted_slices(rows, order)
-    slices = sliced.groupBy("_slice").agg(F.min("_serial"), F.count("_serial")).collect()
-    shifts, next_number = {}, 1
-    for index, first_serial, size in sorted(slices):
-        shifts[index] = next_number - first_serial
-        next_number += size
-    by_index = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return sliced.withColumn(name, F.expr(f"_serial + array({by_index})[_slice]")).drop("_slice", "_serial")
+    sliced = sorted_slices(rows, order)
+    return sliced.withColumn(name, F.col("_serial") + _first_number(sliced)).drop("_slice", "_serial")
+
+
+def _first_number(sliced: DataFrame) -> Column:
+    """The number at which the slice of a row begins. This collects one count per slice."""
+    if len(sliced.inputFiles()) <= 1:
+        return F.lit(1)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=1)
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[_slice]")
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add the bigint column ``name``, which numbers the rows of each key from 1."""
-    numbered = number_rows(rows, [*keys, *order], name)
-    starts = measured(numbered.groupBy(*keys).agg(F.expr(f"min({name}) AS _start")), "starts")
-    return lookup(numbered, starts, keys, null_safe=True).withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
+    ordinary, large = split_large_groups(rows, keys)
+    numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    if large is None:
+        return numbered
+    # The input partition breaks ties, so that masses of identical rows can be cut into slices too.
+    overall = number_rows(large.withColumn("_origin", F.spark_partition_id()), [*keys, *order, "_origin"], name)
+    starts = measured(summarise(overall, keys, _start=f"min({name})"), "starts")
+    within = lookup(overall, starts, keys, null_safe=True).withColumn(name, F.expr(f"{name} - _start + 1"))
+    return numbered.unionByName(within.drop("_origin", "_start"))
 
 
 def top(rows: DataFrame, count: int, order: Order, name: str = "posicion") -> DataFrame:
     """The first ``count`` rows under ``order``, numbered from 1 in a leading int column."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias(name), "*")
-
-
-def number_runs(rows: DataFrame, key: str, order: Sequence[str], state: Sequence[str], name: str) -> DataFrame:
-    """Add the bigint column ``name``, which numbers each key's runs of equal ``state`` from 1.
-
-    ``key`` must not be null; nulls in the state are equal.
-    """
-
-    def runs_within_slices(part: DataFrame) -> DataFrame:
-        in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY _serial)"
-        marked = part.withColumn("_starts", F.expr(f"_state IS DISTINCT FROM lag(_state) {in_slice}"))
-        return marked.withColumn("_run", F.expr(f"count_if(_starts) {in_slice}"))
-
-    sliced = _sorted_slices(rows, [key, *order]).withColumn("_state", F.struct(*state))
-    # Only the key that opens a slice can have begun in an earlier one.
-    openers = summarise(sliced, ["_slice"], opener=f"min({key})").selectExpr(f"opener AS {key}").distinct()
-    summaries = summarise(
-        runs_within_slices(lookup(sliced, measured(openers, "openers"), [key], "left_semi")),
-        [key, "_slice"],
-        runs="max(_run)",
-        opening="min_by(_state, _serial)",
-        closing="max_by(_state, _serial)",
-    )
-    across_slices = f"OVER (PARTITION BY {key} ORDER BY _slice)"
-    offsets = summaries.withColumn("continued", F.expr(f"int(opening <=> lag(closing) {across_slices})")).selectExpr(
-        key, "_slice", f"sum(runs - continued) {across_slices} - runs AS _earlier_runs"
-    )
-    return (
-        runs_within_slices(sliced)
-        .join(offsets, [key, "_slice"], "left")
-        .selectExpr(*rows.columns, f"_run + coalesce(_earlier_runs, 0) AS {name}")
-    )

@@ -19,6 +19,14 @@ def summarise(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFr
     return rows.groupBy(*keys).agg(*_named(aggregates))
 
 
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_key_hash``, to lead the keys of a window or of an aggregation that Spark runs by sorting.
+
+    Sorting on one well-spread number is far cheaper than on text with common prefixes.
+    """
+    return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
+
+
 def summarise_sets(
     rows: DataFrame, keys: Sequence[str], label: str, sets: Mapping[str | int, Sequence[str]], **aggregates: str
 ) -> DataFrame:

@@ -16,9 +16,9 @@ from nutrilake.functions.classify import UNSPECIFIED_LEVEL, first_that_applies
 from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.medians import exact_medians, fill_with_medians
-from nutrilake.operators.reshape import evaluated_once, row_per_measure, summarise
+from nutrilake.operators.reshape import evaluated_once, row_per_measure, summarise, with_key_hash
 from nutrilake.plans.validation import ACCEPTED, validate
-from nutrilake.plans.visits import interpret
+from nutrilake.plans.visits import interpret, with_clean_names
 from nutrilake.schemas import ATENCIONES, CLEAN_VISIT_FIELDS, MEASURES
 from nutrilake.sources.landing import read_landing, read_table
 from nutrilake.sources.scratch import materialize, scratch_folder, write_table
@@ -58,15 +58,16 @@ def screen(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def surviving_visits(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Cleaned visits before the median fill. Those with a null ``quarantine`` can be loaded."""
+    """The visits that no rule drops, before the median fill. Those with a null ``quarantine`` can be loaded."""
     survivors = screen(rows, files).where(f"reason IS NULL OR {IS_QUARANTINED}")
     return survivors.withColumnRenamed("reason", "quarantine").select(*CLEAN_VISIT_FIELDS, "ruta")
 
 
-def clean(rows: DataFrame, files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Cleaned visits with their gaps filled by the medians of their file, cheap to read many times.
+def stage_visits(rows: DataFrame, files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The surviving visits with their gaps filled by the medians of their file, cheap to read many times.
 
-    ``columns`` restricts the work to what the caller needs; it must include ``archivo_id``.
+    Names of places and centres are still as typed. ``columns`` restricts the work to what the
+    caller needs; it must include ``archivo_id``.
     """
     visits = surviving_visits(rows, files)
     visits = materialize(visits.select(*columns) if columns else visits, "visits")
@@ -74,6 +75,11 @@ def clean(rows: DataFrame, files: DataFrame, columns: Sequence[str] | None = Non
     return fill_with_medians(visits, ["archivo_id"], gaps) if gaps else visits
 
 
+def clean(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The whole cleaning of the raw ``rows`` of validated ``files``."""
+    return with_clean_names(stage_visits(rows, files)).select(*CLEAN_VISIT_FIELDS)
+
+
 def loadable(visits: DataFrame) -> DataFrame:
     return visits.where("quarantine IS NULL")
 
@@ -86,14 +92,14 @@ def read_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every accepted workbook: deduplicate, parse, classify, filter and fill with per-file medians."""
-    return clean(*read_validated(spark, data_dir)).select(*CLEAN_VISIT_FIELDS)
+    return clean(*read_validated(spark, data_dir))
 
 
 def dedupe_visits_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each file's last row per child and birth date, and count the rows that it stands for."""
     groups = summarise(
-        read_table(spark, data_dir, ATENCIONES),
-        ["pcte_ide", "pcte_fec_nac", "archivo_id"],
+        with_key_hash(read_table(spark, data_dir, ATENCIONES), REPEAT_KEY),
+        ["_key_hash", *REPEAT_KEY],
         fila="max(fila)",
         cells="max_by(struct(pcte_peso, pcte_talla, atemed_cie10), fila)",
         copies="count(*)",
@@ -142,9 +148,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact medians that fill each file's numeric gaps, and how many cells each has to fill."""
     visits = materialize(surviving_visits(*read_validated(spark, data_dir)).select("archivo_id", *MEASURES), "visits")
-    present = [F.expr(f"count({measure}) AS {measure}_present") for measure in MEASURES]
-    missing = [F.expr(f"count_if({measure} IS NULL) AS {measure}_missing") for measure in MEASURES]
-    medians = exact_medians(visits, ["archivo_id"], MEASURES, *present, *missing)
+    present = {f"{measure}_present": f"count({measure})" for measure in MEASURES}
+    missing = {f"{measure}_missing": f"count_if({measure} IS NULL)" for measure in MEASURES}
+    medians = exact_medians(visits, ["archivo_id"], MEASURES, **present, **missing)
     return row_per_measure(
         medians, ["archivo_id"], MEASURES, n_values="present", n_missing="missing", median_value="median"
     )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.operators.reshape import summarise
+from nutrilake.operators.reshape import summarise, with_key_hash
 from nutrilake.schemas import MEASUREMENT_KEY, MEDICIONES
-from nutrilake.sources.scratch import materialize
 from nutrilake.sources.store import Store, output_store
 
+# The measurements as compaction writes them. Other readers do not declare the extra column and skip it.
+COMPACTED = replace(MEDICIONES, fields=MEDICIONES.fields | {"copies": "bigint"})
+
 
 def one_row_per_key(measurements: DataFrame) -> DataFrame:
     """Of each key keep the row that loads update, the one with the smallest id, and count its ``copies``.
@@ -19,7 +23,10 @@ def one_row_per_key(measurements: DataFrame) -> DataFrame:
     complete = " AND ".join(f"{column} IS NOT NULL" for column in MEASUREMENT_KEY)
     values = ", ".join(column for column in measurements.columns if column not in MEASUREMENT_KEY)
     keyed = summarise(
-        measurements.where(complete), MEASUREMENT_KEY, kept=f"min_by(struct({values}), _id)", copies="count(*)"
+        with_key_hash(measurements.where(complete), MEASUREMENT_KEY),
+        ["_key_hash", *MEASUREMENT_KEY],
+        kept=f"min_by(struct({values}), _id)",
+        copies="count(*)",
     )
     unkeyed = measurements.where(f"NOT ({complete})").selectExpr("*", "1L AS copies")
     return unkeyed.unionByName(keyed.select(*MEASUREMENT_KEY, "kept.*", "copies"))
@@ -28,12 +35,11 @@ def one_row_per_key(measurements: DataFrame) -> DataFrame:
 def run_compaction(store: Store) -> DataFrame:
     """Publish the measurements with one row per key, and return those rows with their ``copies``."""
     draft = store.draft()
-    kept = materialize(one_row_per_key(store.snapshot().read(MEDICIONES, lineage=True)), "compacted")
+    kept = one_row_per_key(draft.read(MEDICIONES, lineage=True))
     # Marking the survivors as written lets a later refresh find the groups that lost rows.
     written = F.expr(f"IF(copies > 1, {draft.version}, write_version)")
-    draft.replace(MEDICIONES, kept.withColumn("write_version", written))
-    draft.publish()
-    return kept.select(*MEDICIONES.columns, "copies")
+    draft.replace(COMPACTED, kept.withColumn("write_version", written))
+    return draft.publish().read(COMPACTED)
 
 
 def compact_measurements(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

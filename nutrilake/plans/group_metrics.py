@@ -13,7 +13,6 @@ from nutrilake.plans.snowflake import follow
 from nutrilake.schemas import GROUP_IDS, NIVELES
 from nutrilake.sources.scratch import materialize
 from nutrilake.sources.store import read_store
-from nutrilake.sources.tables import TableReader
 
 TOP_LEVELS = 5
 LARGEST_GROUPS = 3
@@ -31,11 +30,9 @@ def most_groups_first(tie_breaker: str) -> list[Column]:
     return [F.desc("agrupaciones"), F.asc_nulls_last(tie_breaker)]
 
 
-def top_levels(groups: DataFrame, store: TableReader) -> DataFrame:
-    levels = summarise(groups, ["idnivel"], agrupaciones="count(*)")
-    named = follow(levels, store, NIVELES, "idnivel", descripcion_nivel_desnutricion="descripcion")
-    columns = ["idnivel", "descripcion_nivel_desnutricion", "agrupaciones"]
-    return top(named.select(*columns), TOP_LEVELS, most_groups_first("idnivel"))
+def top_levels(groups: DataFrame) -> DataFrame:
+    levels = summarise(groups, ["idnivel", "descripcion_nivel_desnutricion"], agrupaciones="count(*)")
+    return top(levels, TOP_LEVELS, most_groups_first("idnivel"))
 
 
 def groups_by_sex(groups: DataFrame) -> DataFrame:
@@ -50,7 +47,8 @@ def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_levels_by_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five malnutrition levels with the most groups; groups without a known level compete as one."""
     store = read_store(spark, data_dir)
-    return top_levels(group_sizes(group_entries(store)), store)
+    groups = group_sizes(group_entries(store))
+    return top_levels(follow(groups, store, NIVELES, "idnivel", descripcion_nivel_desnutricion="descripcion"))
 
 
 def sex_distribution_by_groups(spark: SparkSession, data_dir: str) -> DataFrame:

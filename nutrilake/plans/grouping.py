@@ -14,8 +14,7 @@ from nutrilake.operators.ordering import top
 from nutrilake.plans import group_metrics
 from nutrilake.plans.groups import PAGE_SIZE, group_entries, group_pages, whole_lists, with_group_names
 from nutrilake.plans.load import run_load
-from nutrilake.plans.snowflake import flat_view
-from nutrilake.schemas import AGRUPADAS, GROUP_IDS
+from nutrilake.schemas import AGRUPADAS, GROUP_IDS, UNIDAS
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.scratch import scratch_folder, scratch_scope
 from nutrilake.sources.store import Snapshot, Store, output_store, read_store
@@ -67,25 +66,25 @@ def read_groups(result: Snapshot) -> DataFrame:
     return whole_lists(result.read(AGRUPADAS).drop("n_mediciones"))
 
 
-def report_on(store: Snapshot, result: Snapshot) -> GroupingReport:
+def report_on(result: Snapshot) -> GroupingReport:
     """Describe and log a published result. The figures read its key columns and regroup nothing."""
     groups = result.read(AGRUPADAS).where("pagina = 1")
     samples = groups.limit(SAMPLE_GROUPS).drop("pagina", "paginas")
     figures = [
         samples.withColumn("mediciones_detalle", F.slice("mediciones_detalle", 1, SAMPLE_ENTRIES)),
         group_metrics.totals(groups),
-        group_metrics.top_levels(groups, store),
+        group_metrics.top_levels(groups),
         top(group_metrics.groups_by_sex(groups), SEXES_REPORTED, group_metrics.most_groups_first("sexo")),
     ]
     shown, (totals,), by_level, by_sex = run_together(groups.sparkSession, [rows.collect for rows in figures])
-    report = GroupingReport(flat_view(store).schema, groups.schema, shown, totals, by_level, by_sex)
-    log.info("grouped store version %d\n%s", store.version, report)
+    report = GroupingReport(StructType.fromDDL(UNIDAS.schema), groups.schema, shown, totals, by_level, by_sex)
+    log.info("grouped store version %d\n%s", result.notes["grouped_version"], report)
     return report
 
 
 def _group_and_report(store: Snapshot, result_dir: str | None) -> DataFrame:
     result = run_grouping(store, output_store(store.store.spark, result_dir))
-    report_on(store, result)
+    report_on(result)
     return read_groups(result)
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import surrogate_id
 from nutrilake.functions.compare import same_value
-from nutrilake.operators.ordering import number_runs
-from nutrilake.operators.reshape import summarise
-from nutrilake.plans.cleaning import clean, loadable, read_validated
+from nutrilake.operators.runs import collapse_runs
+from nutrilake.plans.cleaning import loadable, read_validated, stage_visits
 from nutrilake.plans.merging import changed_rows, visit_columns
 from nutrilake.schemas import MEASURES, MEDICIONES, NINOS, Table, typed
-from nutrilake.sources.scratch import materialize, scratch_scope
+from nutrilake.sources.scratch import scratch_scope
 from nutrilake.sources.store import output_store, read_store
 
 OVERWRITTEN_FIELDS = ("parroquia_id", "centro_id", *MEASURES)
@@ -34,8 +33,8 @@ def measurement_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = read_store(spark, data_dir)
     stored = store.read(MEDICIONES, lineage=True)
-    visits = clean(*read_validated(spark, data_dir), visit_columns([MEDICIONES]))
-    incoming = changed_rows(MEDICIONES, visits, stored, store.version + 1)
+    visits = stage_visits(*read_validated(spark, data_dir), visit_columns([MEDICIONES]))
+    incoming = changed_rows(MEDICIONES, loadable(visits), stored, store.version + 1)
     old, new = (
         rows.selectExpr("_id AS stored_id", *[f"{field} AS {side}_{field}" for field in OVERWRITTEN_FIELDS])
         for side, rows in (("old", stored), ("new", incoming))
@@ -59,14 +58,8 @@ def status_versions(children: DataFrame, visits: DataFrame) -> DataFrame:
         {"idintervalo": surrogate_id(F.col("intervalo_edad")), "idnivel": surrogate_id(F.col("nivel"))}
     )
     states = stored.unionByName(loaded.select(*stored.columns))
-    numbered = number_runs(states, "nino_id", ["batch_seq", "fila"], STATUS, "version_no")
-    versions = materialize(
-        summarise(numbered, [*HISTORIAL.key, *STATUS], states="count(*)", from_batch_seq="min(batch_seq)"), "versions"
-    )
-    ends = versions.where("version_no > 1").selectExpr(
-        "nino_id", "version_no - 1 AS version_no", "from_batch_seq AS to_batch_seq"
-    )
-    return versions.join(ends, list(HISTORIAL.key), "left")
+    names = {"run": "version_no", "n_rows": "states", "start": "from_batch_seq", "next_start": "to_batch_seq"}
+    return collapse_runs(states, "nino_id", ["batch_seq", "fila"], STATUS).withColumnsRenamed(names)
 
 
 def child_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,6 +67,6 @@ def child_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
     draft = output_store(spark, output_dir).draft()
     with scratch_scope(spark):
         needed = ["archivo_id", "batch_seq", "fila", "nino_id", "intervalo_edad", "nivel", "quarantine"]
-        visits = clean(*read_validated(spark, data_dir), needed)
+        visits = stage_visits(*read_validated(spark, data_dir), needed)
         draft.replace(HISTORIAL, status_versions(read_store(spark, data_dir).read(NINOS), visits))
     return draft.publish().read(HISTORIAL)

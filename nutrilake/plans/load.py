@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.concurrency import run_together
+from nutrilake.functions.compare import checksum
 from nutrilake.operators.reshape import summarise, union_all
-from nutrilake.plans.cleaning import clean
+from nutrilake.plans.cleaning import stage_visits
 from nutrilake.plans.merging import match_key, merge_visits
 from nutrilake.plans.validation import ACCEPTED, validate
+from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import CARGAS, CUARENTENA, MEDICIONES, STORE_TABLES, Table
 from nutrilake.sources.landing import Landing, read_landing
 from nutrilake.sources.scratch import materialize, scratch_scope
 from nutrilake.sources.store import Snapshot, Store, output_store
-from nutrilake.sources.tables import TableWriter
+from nutrilake.sources.tables import TableReader, TableWriter
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +49,7 @@ def load_in_steps(landing: Landing, store: Store, steps: int = 1, resume: bool =
     first_run = start.notes.get("first_run", run) if resume else run
     pending = validate(landing)
     if first_run < run:
-        pending = materialize(pending.join(load_report(start), "ruta", "left_anti"), "pending")
+        pending = materialize(pending.join(load_report(start), ["archivo_id", "ruta"], "left_anti"), "pending")
     for files in _split_in_load_order(pending, steps):
         draft = store.draft()
         apply_files(draft, landing.rows, files, run)
@@ -77,25 +79,25 @@ def apply_files(
     spark = rows.sparkSession
     version = F.lit(draft.version)
     with scratch_scope(spark):
-        visits = clean(rows, files)
-        quarantined = visits.where("quarantine IS NOT NULL").withColumn("version", version)
-        run_together(
-            spark,
-            [partial(merge_visits, draft, visits, tables, in_path_order), partial(draft.append, CUARENTENA, quarantined)],
-        )
-        report = file_report(files, visits, draft.read(MEDICIONES, lineage=True), draft.version)
+        visits = stage_visits(rows, files)
+        quarantined = with_clean_names(visits.where("quarantine IS NOT NULL")).withColumn("version", version)
+        merge = partial(merge_visits, draft, visits, tables, in_path_order)
+        run_together(spark, [merge, partial(draft.append, CUARENTENA, quarantined)])
+        report = file_report(files, visits, draft)
         draft.append(CARGAS, report.withColumns({"run_number": F.lit(run), "version": version}))
 
 
-def file_report(files: DataFrame, visits: DataFrame, measurements: DataFrame, version: int) -> DataFrame:
-    """Add to each file how many of its visits were quarantined, inserted or updated in ``version``.
+def file_report(files: DataFrame, visits: DataFrame, merged: TableReader) -> DataFrame:
+    """Add to each file how many of its visits were quarantined, or inserted or updated in the ``merged`` version.
 
     Only the first visit of a new key inserts; every other loadable visit is an update, even one
     that changes no value.
     """
     cleaned = visits.selectExpr("archivo_id", "quarantine IS NOT NULL AS set_aside")
-    created = measurements.where(f"insert_version = {version}").selectExpr(
-        "insert_archivo_id AS archivo_id", "true AS created"
+    created = (
+        merged.written_since(MEDICIONES, merged.version - 1)
+        .where("insert_version = write_version")
+        .selectExpr("insert_archivo_id AS archivo_id", "true AS created")
     )
     counts = summarise(
         union_all([cleaned, created]),
@@ -119,14 +121,14 @@ def log_totals(report: DataFrame) -> None:
 
 
 def differing_tables(one: Snapshot, other: Snapshot) -> list[str]:
-    """The store tables whose rows are not the same in two snapshots."""
-    signed = union_all(
-        snapshot.read(table).selectExpr(f"'{table.name}' AS tabla", "to_json(struct(*)) AS content", f"{sign} AS sign")
-        for table in STORE_TABLES
-        for snapshot, sign in ((one, 1), (other, -1))
-    )
-    unmatched = summarise(signed, ["tabla", "content"], balance="sum(sign)").where("balance != 0")
-    return sorted(row.tabla for row in unmatched.select("tabla").distinct().collect())
+    """The store tables whose rows are not the same in two snapshots, judged by checksums without a shuffle of rows."""
+
+    def differs(table: Table) -> bool:
+        sums = union_all(snapshot.read(table).agg(checksum(*table.columns)) for snapshot in (one, other))
+        return len(set(sums.collect())) > 1
+
+    verdicts = run_together(one.store.spark, [partial(differs, table) for table in STORE_TABLES])
+    return [table.name for table, different in zip(STORE_TABLES, verdicts) if different]
 
 
 def load_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

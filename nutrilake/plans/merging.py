@@ -1,7 +1,8 @@
 """Split cleaned visits into the eight store tables and merge them with what is stored.
 
 Visits apply in load order, and the last one of a key sets all of its attributes, nulls included.
-So instead of applying every visit, each table takes one winning visit per key.
+So instead of applying every visit, each table takes one winning visit per key. The visits and the
+stored keys meet in a single aggregation, which shrinks a dominant key before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 from nutrilake.concurrency import run_together
 from nutrilake.functions.classify import surrogate_id, symbol
 from nutrilake.functions.compare import digest
-from nutrilake.operators.dedupe import keep_first
-from nutrilake.operators.reshape import summarise
+from nutrilake.operators.reshape import summarise, union_all, with_key_hash
 from nutrilake.operators.sizing import is_small
 from nutrilake.plans.cleaning import loadable
+from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import (
     CANTONES,
     CENTROS_SALUD,
     INTERVALOS,
+    LOOKUP_TABLES,
     MEASUREMENT_KEY,
     MEDICIONES,
     NINOS,
@@ -31,6 +33,7 @@ from nutrilake.schemas import (
     PROVINCIAS,
     Table,
 )
+from nutrilake.sources.scratch import materialize
 from nutrilake.sources.tables import TableReader, TableWriter
 
 # For each table, the visit columns behind its own; columns of the same name are not listed.
@@ -59,6 +62,10 @@ DERIVED_COLUMNS = {
 ORIGIN_COLUMNS = ("archivo_id", "ruta", "batch_seq", "fila")
 NEW_ID_DIGITS = 32
 
+# The visit with the greatest rank wins: the very last one, or for a centre the first in the last file.
+LAST_ROW = "struct(batch_seq, fila)"
+FIRST_ROW_OF_LAST_FILE = "struct(batch_seq, -fila)"
+
 
 def match_key(table: Table) -> Sequence[str]:
     """The columns by which a loaded row finds the stored row that it replaces."""
@@ -70,73 +77,91 @@ def _sources(table: Table) -> dict[str, str]:
     return {column: SOURCE_COLUMNS[table].get(column, column) for column in loaded}
 
 
+def _visit_column(source: str) -> str:
+    return DERIVED_COLUMNS[source][1] if source in DERIVED_COLUMNS else source
+
+
 def visit_columns(tables: Sequence[Table]) -> list[str]:
-    """The columns of cleaned visits that merging into ``tables`` reads."""
-    sources = {source for table in tables for source in _sources(table).values()}
-    cleaned = {DERIVED_COLUMNS[source][1] if source in DERIVED_COLUMNS else source for source in sources}
-    return [*ORIGIN_COLUMNS, *sorted(cleaned), "quarantine"]
+    """The columns of staged visits that merging into ``tables`` reads."""
+    columns = {_visit_column(source) for table in tables for source in _sources(table).values()}
+    return [*ORIGIN_COLUMNS, *sorted(columns), "quarantine"]
 
 
-def winning_rows(table: Table, visits: DataFrame) -> DataFrame:
-    """One row per key of ``table``, shaped from the loadable visit that wins it, with its origin."""
-    sources = _sources(table)
+def _offers(table: Table, visits: DataFrame) -> DataFrame:
+    """Each visit as its key in ``table``, the ``offer`` of values and origin for that key, and its ``rank``."""
+    sources, key = _sources(table), match_key(table)
     derived = {name: rule(F.col(cell)) for name, (rule, cell) in DERIVED_COLUMNS.items() if name in sources.values()}
-    renamed = [f"{source} AS {column}" for column, source in sources.items()]
-    rows = loadable(visits).withColumns(derived).selectExpr(*renamed, *ORIGIN_COLUMNS)
-    if table is MEDICIONES:
-        return _winning_measurements(rows)
-    # A centre is described by its first row in the last file; everything else by the very last row.
-    order = ["batch_seq DESC", "fila" if table is CENTROS_SALUD else "fila DESC"]
-    return keep_first(rows.where("_id IS NOT NULL"), table.key, order)
-
-
-def _winning_measurements(rows: DataFrame) -> DataFrame:
-    """Each key's last row, the file that first brought the key, and an id that follows from the key."""
-    values = ", ".join(column for column in rows.columns if column not in MEASUREMENT_KEY)
-    keys = summarise(
-        rows,
-        MEASUREMENT_KEY,
-        winner=f"max_by(struct({values}), struct(batch_seq, fila))",
-        insert_archivo_id="min_by(archivo_id, batch_seq)",
+    values = [f"{source} AS {column}" for column, source in sources.items() if column not in key]
+    return visits.withColumns(derived).selectExpr(
+        *[f"{sources[column]} AS {column}" for column in key],
+        f"struct({', '.join([*values, *ORIGIN_COLUMNS])}) AS offer",
+        f"{FIRST_ROW_OF_LAST_FILE if table is CENTROS_SALUD else LAST_ROW} AS rank",
     )
-    new_id = F.substring(digest(*MEASUREMENT_KEY), 1, NEW_ID_DIGITS)
-    return keys.select(*MEASUREMENT_KEY, "winner.*", "insert_archivo_id").withColumn("_id", new_id)
 
 
 def changed_rows(
     table: Table, visits: DataFrame, stored: DataFrame, version: int, in_path_order: bool = False
 ) -> DataFrame:
-    """The rows of ``table``, with lineage, that loading ``visits`` as ``version`` inserts or replaces.
+    """The rows of ``table``, with lineage, that the loadable ``visits`` insert or replace as ``version``.
 
-    Where several stored rows share a key, the one with the smallest ``_id`` is replaced. With
+    Where several stored rows share a key, the one with the smallest ``_id`` is replaced. The id of
+    a new measurement follows from its key, so a repeated task gives it the same one. With
     ``in_path_order`` a row that came from a file with a greater path stays, so that files can
     arrive in any order.
     """
-    key = match_key(table)
-    incoming = winning_rows(table, visits).withColumns({"insert_version": F.lit(version), "write_version": F.lit(version)})
-    if not is_small(stored) and is_small(incoming_keys := incoming.select(*key)):
-        stored = stored.join(F.broadcast(incoming_keys), list(key), "left_semi")
-    if key != table.key:
-        stored = keep_first(stored, key, table.key)
+    key = list(match_key(table))
+    offers = _offers(table, visits)
+    if not is_small(stored) and is_small(offered_keys := offers.select(*key)):
+        stored = stored.join(F.broadcast(offered_keys), key, "left_semi")
 
     inherited = ["_id", *[column for column in table.lineage if column.startswith("insert_")]]
-    previous = stored.selectExpr(*key, f"struct({', '.join(inherited)}, ruta) AS previous")
-    matched = incoming.join(previous, list(key), "left")
+    existing = stored.selectExpr(*key, f"struct({', '.join(inherited)}, ruta, archivo_id) AS existing")
+    matched = summarise(
+        with_key_hash(union_all([offers, existing]).dropna(subset=key), key),
+        ["_key_hash", *key],
+        winner="max_by(offer, rank)",
+        insert_archivo_id="min_by(offer.archivo_id, offer.batch_seq)",
+        previous="min(existing)",
+    ).where("winner IS NOT NULL")
     if in_path_order:
-        matched = matched.where("previous.ruta IS NULL OR ruta >= previous.ruta")
-    return matched.selectExpr(
-        *[f"IF(previous IS NULL, {c}, previous.{c}) AS {c}" if c in inherited else c for c in table.stored_fields]
-    )
+        # Within a struct null sorts first, so a row that no file has set never holds out.
+        matched = matched.where("(winner.ruta, winner.archivo_id) >= (previous.ruta, previous.archivo_id)")
+
+    as_new = {"insert_version": F.lit(version), "write_version": F.lit(version)}
+    if "_id" not in key:
+        as_new["_id"] = F.substring(digest(*key), 1, NEW_ID_DIGITS)
+    columns = [f"IF(previous IS NULL, {c}, previous.{c}) AS {c}" if c in inherited else c for c in table.stored_fields]
+    return matched.select("*", "winner.*").withColumns(as_new).selectExpr(*columns)
 
 
-def merge_visits(draft: TableWriter, visits: DataFrame, tables: Sequence[Table], in_path_order: bool = False) -> None:
-    """Upsert the loadable ``visits`` into ``tables`` of the draft, all tables at the same time."""
+def _possible_winners(visits: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Reduce the visits to two per combination of their codes in ``tables``; every winner is among them."""
+    codes = [_visit_column(SOURCE_COLUMNS[table]["_id"]) for table in tables]
+    visit = f"struct({', '.join(column for column in visit_columns(tables) if column not in codes)})"
+    winners = f"array(max_by({visit}, {LAST_ROW}), max_by({visit}, {FIRST_ROW_OF_LAST_FILE}))"
+    combinations = summarise(with_key_hash(visits, codes), ["_key_hash", *codes], winners=winners)
+    return combinations.selectExpr(*codes, "inline(winners)")
 
-    def merge(table: Table) -> None:
+
+def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table], in_path_order: bool = False) -> None:
+    """Upsert the loadable ones of the ``staged`` visits into ``tables`` of the draft, all at the same time.
+
+    The lookup tables have few members, so they share one pass over the visits, and only the names
+    that can win are cleaned.
+    """
+    spark, visits = staged.sparkSession, loadable(staged)
+    lookups = [table for table in tables if table in LOOKUP_TABLES]
+
+    def merge(table: Table, source: DataFrame) -> None:
         stored = draft.read_or_empty(table, lineage=True)
-        draft.upsert(table, changed_rows(table, visits, stored, draft.version, in_path_order))
+        draft.upsert(table, changed_rows(table, source, stored, draft.version, in_path_order))
+
+    def merge_lookups() -> None:
+        winners = materialize(with_clean_names(_possible_winners(visits, lookups)), "winners")
+        run_together(spark, [partial(merge, table, winners) for table in lookups])
 
-    run_together(visits.sparkSession, [partial(merge, table) for table in tables])
+    merges = [partial(merge, table, visits) for table in tables if table not in lookups]
+    run_together(spark, [merge_lookups, *merges] if lookups else merges)
 
 
 def read_with_outcome(store: TableReader, table: Table, since: int) -> DataFrame:

@@ -76,16 +76,13 @@ def _affected_children(store: Snapshot, since: int) -> DataFrame:
     Besides rewritten rows, these are rows whose parish, band or level was unknown until now.
     """
 
-    def rewritten(table: Table) -> DataFrame:
-        return store.read(table, lineage=True).where(f"write_version > {since}")
-
     def newly_matching(table: Table, code: str, members: Table) -> DataFrame:
-        added = store.read(members, lineage=True).where(f"insert_version > {since}").selectExpr(f"_id AS {code}")
+        added = store.written_since(members, since).where(f"insert_version > {since}").selectExpr(f"_id AS {code}")
         return lookup(store.read(table), added, [code], "left_semi")
 
-    measurements = [rewritten(MEDICIONES), newly_matching(MEDICIONES, "parroquia_id", PARROQUIAS)]
+    measurements = [store.written_since(MEDICIONES, since), newly_matching(MEDICIONES, "parroquia_id", PARROQUIAS)]
     children = [
-        rewritten(NINOS),
+        store.written_since(NINOS, since),
         newly_matching(NINOS, "idintervalo", INTERVALOS),
         newly_matching(NINOS, "idnivel", NIVELES),
     ]

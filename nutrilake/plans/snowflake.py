@@ -13,38 +13,10 @@ from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import grouping_band, whole_months
 from nutrilake.operators.lookup import lookup
-from nutrilake.schemas import (
-    CANTONES,
-    DETAIL_FIELDS,
-    INTERVALOS,
-    MEDICIONES,
-    NINOS,
-    NIVELES,
-    PARROQUIAS,
-    PROVINCIAS,
-    Table,
-)
+from nutrilake.schemas import CANTONES, INTERVALOS, MEDICIONES, NINOS, NIVELES, PARROQUIAS, PROVINCIAS, UNIDAS, Table
 from nutrilake.sources.store import read_store
 from nutrilake.sources.tables import TableReader
 
-JOINED_COLUMNS = (
-    *DETAIL_FIELDS,
-    "centro_id",
-    "provincia_id",
-    "nombre_provincia",
-    "canton_id",
-    "nombre_canton",
-    "parroquia_id",
-    "nombre_parroquia",
-    "sexo",
-    "fecha_nacimiento_nino",
-    "idintervalo",
-    "nombre_intervalo_edad",
-    "idnivel",
-    "simbolo_nivel_desnutricion",
-    "descripcion_nivel_desnutricion",
-)
-
 
 def follow(rows: DataFrame, store: TableReader, table: Table, code: str, **attributes: str) -> DataFrame:
     """Null ``code`` where ``table`` lacks it, and add the member's columns under the keyword names."""
@@ -82,7 +54,7 @@ def flat_view(store: TableReader) -> DataFrame:
     rows = with_child(store.read(MEDICIONES), store, "sexo", "fecha_nacimiento", "idintervalo", "idnivel")
     rows = with_band_and_level(with_places(rows, store), store)
     renamed = rows.withColumnsRenamed({"_id": "medicion_id", "fecha_nacimiento": "fecha_nacimiento_nino"})
-    return renamed.select("medicion_id", *JOINED_COLUMNS)
+    return renamed.select(*UNIDAS.columns)
 
 
 def join_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

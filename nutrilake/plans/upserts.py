@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.operators.reshape import union_all
-from nutrilake.plans.cleaning import clean, read_validated
+from nutrilake.plans.cleaning import read_validated, stage_visits
 from nutrilake.plans.load import file_report, log_totals
 from nutrilake.plans.merging import merge_visits, read_with_outcome, visit_columns
 from nutrilake.schemas import (
@@ -31,10 +31,10 @@ def upsert_tables(spark: SparkSession, data_dir: str, store_dir: str | None, *ta
     draft = output_store(spark, store_dir, base=data_dir).draft()
     with scratch_scope(spark):
         rows, files = read_validated(spark, data_dir)
-        visits = clean(rows, files, visit_columns(tables))
+        visits = stage_visits(rows, files, visit_columns(tables))
         merge_visits(draft, visits, tables)
         if MEDICIONES in tables:
-            log_totals(file_report(files, visits, draft.read(MEDICIONES, lineage=True), draft.version))
+            log_totals(file_report(files, visits, draft))
     merged = draft.publish()
     return [read_with_outcome(merged, table, since=merged.version - 1) for table in tables]
 

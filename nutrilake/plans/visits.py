@@ -14,7 +14,7 @@ from nutrilake.functions.classify import UNKNOWN_CATEGORY, UNSPECIFIED_LEVEL, ag
 from nutrilake.functions.parsing import parse_code, parse_date, parse_integer_id, parse_number
 from nutrilake.functions.text import clean_text
 from nutrilake.operators.reshape import evaluated_once
-from nutrilake.schemas import ATENCIONES, CATEGORY_COLUMNS, MEASURES, TEXT_COLUMNS
+from nutrilake.schemas import ATENCIONES, CATEGORY_COLUMNS, DIAGNOSIS_COLUMNS, MEASURES, NAME_COLUMNS, TEXT_COLUMNS
 from nutrilake.sources.landing import read_table
 
 # Each parsed field with its parser and the raw cell that it is read from.
@@ -33,12 +33,18 @@ PARSED_FIELDS = {
 }
 
 
+# These expressions take hundreds of calls into the JVM to build, so each is built once.
+@cache
+def _cleaned(name: str) -> Column:
+    return clean_text(F.col(name))
+
+
 @cache
 def _cell_columns() -> dict[str, Column]:
     parsed = {name: parser(F.col(cell)) for name, (parser, cell) in PARSED_FIELDS.items()}
-    cleaned = {name: clean_text(F.col(name)) for name in TEXT_COLUMNS}
+    diagnosis = {name: _cleaned(name) for name in DIAGNOSIS_COLUMNS}
     filled = {name: F.coalesce(name, F.lit(UNKNOWN_CATEGORY)) for name in CATEGORY_COLUMNS}
-    return parsed | cleaned | filled | {"sexo": F.col("pcte_sexo")}
+    return parsed | diagnosis | filled | {"sexo": F.col("pcte_sexo")}
 
 
 @cache
@@ -47,10 +53,18 @@ def _class_columns() -> dict[str, Column]:
 
 
 def interpret(rows: DataFrame) -> DataFrame:
-    """Add the parsed fields, age band and level to raw rows, and clean their text in place."""
+    """Add the parsed fields, age band and level to raw rows, clean their diagnosis and fill their categories."""
     return rows.withColumns(_cell_columns()).withColumns(_class_columns())
 
 
+def with_clean_names(visits: DataFrame) -> DataFrame:
+    """Clean whichever names of places and centres the rows have.
+
+    No rule depends on these names, so jobs put this costly step off until few rows are left.
+    """
+    return visits.withColumns({name: _cleaned(name) for name in NAME_COLUMNS if name in visits.columns})
+
+
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row, interpreted, whether or not its file is valid."""
     return interpret(read_table(spark, data_dir, ATENCIONES))
@@ -76,4 +90,5 @@ def parse_visit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_visit_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the text of every row, fill its nutrition categories and read its level from the diagnosis."""
-    return read_visits(spark, data_dir).select("archivo_id", "fila", *TEXT_COLUMNS, *CATEGORY_COLUMNS, "nivel")
+    visits = with_clean_names(read_visits(spark, data_dir))
+    return visits.select("archivo_id", "fila", *TEXT_COLUMNS, *CATEGORY_COLUMNS, "nivel")

@@ -10,7 +10,7 @@ from nutrilake.functions.parsing import parse_code
 from nutrilake.functions.text import strip
 from nutrilake.operators.reshape import summarise
 from nutrilake.plans.cleaning import loadable, read_validated, surviving_visits
-from nutrilake.plans.visits import PARSED_FIELDS, interpret, read_visits
+from nutrilake.plans.visits import PARSED_FIELDS, interpret, read_visits, with_clean_names
 from nutrilake.schemas import ATENCIONES
 from nutrilake.sources.landing import read_table
 
@@ -65,11 +65,12 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, (code, attributes) in DIMENSION_ATTRIBUTES.items()
         for attribute in attributes
     )
-    visits = loadable(surviving_visits(*read_validated(spark, data_dir)))
+    columns = sorted({column for code, attributes in DIMENSION_ATTRIBUTES.values() for column in (code, *attributes)})
+    spellings = summarise(loadable(surviving_visits(*read_validated(spark, data_dir))), columns, n="count(*)")
+    stated = with_clean_names(spellings).selectExpr("n", f"inline(array({claims}))")
     member = ["tabla", "member_id", "attribute"]
-    stated = visits.selectExpr(f"inline(array({claims}))").where("member_id IS NOT NULL AND value != ''")
     conflicts = summarise(
-        summarise(stated, [*member, "value"], n="count(*)"),
+        summarise(stated.where("member_id IS NOT NULL AND value != ''"), [*member, "value"], n="sum(n)"),
         member,
         variants="count(*)",
         n_rows="sum(n)",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.functions.compare import digest
+from nutrilake.functions.compare import checksum, digest
 from nutrilake.functions.headers import name_array
 from nutrilake.functions.text import strip
 from nutrilake.operators.lookup import lookup
@@ -40,27 +40,24 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each file fills each required column, and which columns it leaves wholly empty."""
-    cells = read_table(spark, data_dir, ATENCIONES).unpivot("archivo_id", RAW_COLUMNS, "column_name", "cell")
-    values = summarise(cells, ["archivo_id", "column_name", "cell"], n="count(*)")
-    return summarise(
-        values,
-        ["archivo_id", "column_name"],
+    rows = read_table(spark, data_dir, ATENCIONES)
+    cells = rows.selectExpr("archivo_id", f"posexplode(array({', '.join(RAW_COLUMNS)})) AS (place, cell)")
+    profile = summarise(
+        summarise(cells, ["archivo_id", "place", "cell"], n="count(*)"),
+        ["archivo_id", "place"],
         n_rows="sum(n)",
         non_null="sum(IF(cell IS NULL, 0, n))",
         distinct_values="count(cell)",
         all_null="count(cell) = 0",
     )
+    return profile.selectExpr("archivo_id", f"array{RAW_COLUMNS}[place] AS column_name", "* EXCEPT (archivo_id, place)")
 
 
 def _possible_copies(rows: DataFrame) -> DataFrame:
     """The files that hold the same rows as another in some order, judged by one cheap scan."""
-    contents = materialize(
-        summarise(
-            rows, ["archivo_id"], n_rows="count(*)", checksum=f"sum(xxhash64({', '.join(RAW_COLUMNS)})::decimal(20, 0))"
-        ),
-        "checksums",
-    )
-    shared = contents.groupBy("n_rows", "checksum").count().where("count > 1").drop("count")
+    sums = rows.groupBy("archivo_id").agg(checksum(*RAW_COLUMNS).alias("checksum"))
+    contents = materialize(sums, "checksums")
+    shared = contents.groupBy("checksum").count().where("count > 1").drop("count")
     return materialize(lookup(contents, shared, shared.columns, "left_semi").select("archivo_id"), "candidates")
 
 

@@ -45,15 +45,12 @@ def anthropometry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_store(spark, data_dir)
     keys = ["idnivel", "intervalo_edad_grupo"]
     rows = with_own_band(with_child(store.read(MEDICIONES), store, "idnivel"))
-    values = rows.withColumns({measure: finite(F.col(measure)) for measure in BODY_MEASURES})
-    others = [
-        F.expr(f"{statistic}({measure}) AS {measure}_{statistic}")
-        for measure in BODY_MEASURES
-        for statistic in ("count", "min", "avg", "max")
-    ]
-    summary = exact_medians(materialize(values.select(*keys, *BODY_MEASURES), "values"), keys, BODY_MEASURES, *others)
-    return row_per_measure(
-        summary, keys, BODY_MEASURES, n_values="count", min_value="min", median_value="median", mean_value="avg", max_value="max"
+    values = materialize(rows.select(*keys, *[finite(F.col(name)).alias(name) for name in BODY_MEASURES]), "values")
+    statistics = {"n_values": "count", "min_value": "min", "mean_value": "avg", "max_value": "max"}
+    others = {f"{name}_{function}": f"{function}({name})" for name in BODY_MEASURES for function in statistics.values()}
+    summary = exact_medians(values, keys, BODY_MEASURES, **others)
+    return row_per_measure(summary, keys, BODY_MEASURES, **statistics, median_value="median").select(
+        *keys, "measure", "n_values", "min_value", "median_value", "mean_value", "max_value"
     )
 
 

@@ -116,11 +116,13 @@ MEDICIONES = Table(
     lineage=LINEAGE | {"insert_archivo_id": "bigint"},
 )
 
-STORE_TABLES = (MEDICIONES, NINOS, CENTROS_SALUD, PARROQUIAS, CANTONES, PROVINCIAS, INTERVALOS, NIVELES)
+# The lookup tables describe places and classes, so they do not grow with the visits.
+LOOKUP_TABLES = (CENTROS_SALUD, PARROQUIAS, CANTONES, PROVINCIAS, INTERVALOS, NIVELES)
+STORE_TABLES = (MEDICIONES, NINOS, *LOOKUP_TABLES)
 
-TEXT_COLUMNS = (
-    "atemed_cie10",
-    "atemed_des_cie10",
+DIAGNOSIS_COLUMNS = ("atemed_cie10", "atemed_des_cie10")
+# The names and type descriptions of places and centres.
+NAME_COLUMNS = (
     "ent_des_prov",
     "ent_des_cant",
     "ent_des_parr",
@@ -129,6 +131,7 @@ TEXT_COLUMNS = (
     "ent_sim_tip_est",
     "ent_des_tip_est",
 )
+TEXT_COLUMNS = (*DIAGNOSIS_COLUMNS, *NAME_COLUMNS)
 CATEGORY_COLUMNS = ("pcte_cat_peso_edad_z", "pcte_cat_imc_edad_z", "pcte_cat_peso_longtalla_z")
 
 CLEAN_VISIT_FIELDS = (
@@ -171,6 +174,19 @@ GROUP_IDS = ("idnivel", "parroquia_id", "centro_id", "sexo", "idintervalo", "int
 DETAIL_FIELDS = ("nino_id", "fecha", "peso", "talla", "diagnostico_id", "edad_meses", "imc_z")
 DETAIL_TYPE = "array<struct<" + ", ".join(f"{name}: {MEDICIONES.fields[name]}" for name in DETAIL_FIELDS) + ">>"
 
+# The flat view of the store: each measurement beside all of its dimensions.
+UNIDAS = Table(
+    "mediciones_unidas",
+    {"medicion_id": "string"}
+    | {name: MEDICIONES.fields[name] for name in (*DETAIL_FIELDS, "centro_id")}
+    | typed("string", "provincia_id", "nombre_provincia", "canton_id", "nombre_canton")
+    | typed("string", "parroquia_id", "nombre_parroquia", "sexo")
+    | {"fecha_nacimiento_nino": "date"}
+    | typed("string", "idintervalo", "nombre_intervalo_edad")
+    | typed("string", "idnivel", "simbolo_nivel_desnutricion", "descripcion_nivel_desnutricion"),
+    key=("medicion_id",),
+)
+
 # One row per group. A list too long for one row goes on in further rows, numbered in ``pagina``.
 AGRUPADAS = Table(
     "mediciones_agrupadas",

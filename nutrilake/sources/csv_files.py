@@ -74,8 +74,9 @@ def _with_places(files: DataFrame) -> DataFrame:
 
 
 def _bind_cells(records: DataFrame) -> DataFrame:
-    cells = [f"nullif(get(cells, places[{index}]), '') AS {name}" for index, name in enumerate(RAW_COLUMNS)]
-    return records.withColumn("cells", _split_cells(F.col("record"))).selectExpr("archivo_id", "fila", *cells)
+    split = records.withColumn("cells", evaluated_once(_split_cells(F.col("record"))))
+    picked = split.withColumn("picked", F.expr("transform(places, place -> nullif(get(cells, place), ''))"))
+    return picked.selectExpr("archivo_id", "fila", *[f"picked[{n}] AS {name}" for n, name in enumerate(RAW_COLUMNS)])
 
 
 def _parse_whole(files: DataFrame) -> Landing:

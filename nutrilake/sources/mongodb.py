@@ -39,6 +39,9 @@ class MongoDatabase:
 
     read_or_empty = read
 
+    def written_since(self, table: Table, version: int) -> DataFrame:
+        return self.read(table, lineage=True).where(f"write_version > {version}")
+
     def upsert(self, table: Table, changes: DataFrame) -> None:
         # The changes are derived from the collection, so they are fixed before it starts to change.
         self._write(table, materialize(changes, "changes"), "append")

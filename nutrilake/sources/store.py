@@ -101,11 +101,19 @@ class Snapshot:
         """Like ``read``, but a table that has not been created yet has no rows."""
         if self.has(table):
             return self.read(table, lineage)
-        fields = table.stored_fields if lineage else table.fields
-        nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in fields.items()]
-        return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self._scan(table.stored_fields if lineage else table.fields)
+
+    def written_since(self, table: Table, version: int) -> DataFrame:
+        """The rows, with lineage, that were inserted or set after ``version``. Older folders are not opened."""
+        older = self.store.snapshot(version).folders.get(table.name, [])
+        newer = [folder for folder in self.folders.get(table.name, []) if folder not in older]
+        layers = [self._scan(table.stored_fields, folder).where(f"write_version > {version}") for folder in newer]
+        return _overlay(layers, table) if layers else self._scan(table.stored_fields)
 
     def _scan(self, fields: dict[str, str], *folders: str) -> DataFrame:
+        if not folders:
+            nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in fields.items()]
+            return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         paths = [folder if ":/" in folder else f"{self.store.root}/{folder}" for folder in folders]
         rows = self.store.spark.read.load(paths, format=self.store.file_format, schema=ddl(fields))
         return without_nan(rows, fields)

@@ -21,6 +21,9 @@ class TableReader(Protocol):
     def read_or_empty(self, table: Table, lineage: bool = False) -> DataFrame:
         """Like ``read``, but a table that has not been created yet has no rows."""
 
+    def written_since(self, table: Table, version: int) -> DataFrame:
+        """The rows, with lineage, that were inserted or set after ``version``."""
+
 
 class TableWriter(TableReader, Protocol):
     """Tables that are being changed into ``version``. Reads see the writes made so far."""

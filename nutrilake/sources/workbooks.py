@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nutrilake.functions.parsing import parse_date
 from nutrilake.functions.text import WHITE_SPACE
 from nutrilake.schemas import ARCHIVOS, ATENCIONES, RAW_COLUMNS
+from nutrilake.session import session_settings
 from nutrilake.sources.folders import FileId, scan_files
 from nutrilake.sources.landing import WORKBOOK_PATTERN, Landing
 from nutrilake.sources.scratch import materialize
@@ -27,8 +28,13 @@ from nutrilake.sources.xlsx import sheet_rows
 KEPT_COLUMNS = (*RAW_COLUMNS, "atemed_fecha", "atemed_nota")
 BATCH_ROWS = 5000
 
-# What a truncated, encrypted or malformed workbook raises.
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, AttributeError, TypeError, RuntimeError)
+# A megabyte of workbook takes seconds to decode, so tasks get far fewer bytes than in a Parquet scan.
+SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "16k"}
+
+_DECODED_SCHEMA = "archivo_id bigint, fila bigint, cells array<string>"
+# What a truncated or encrypted archive raises, and what malformed content raises.
+_BROKEN_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BROKEN_CONTENT = (ParseError, LookupError, ValueError, AttributeError, TypeError)
 
 
 def read_workbook_folder(
@@ -40,12 +46,14 @@ def read_workbook_folder(
     null. A workbook that cannot be read to its end has a null header, which makes the load reject it.
     """
     files = scan_files(spark, folder, pattern, file_id)
-    decoded = files.select("archivo_id", "content").mapInArrow(_decode, "archivo_id bigint, fila bigint, cells array<string>")
+    decoded = files.select("archivo_id", "content").mapInArrow(_decode, _DECODED_SCHEMA)
     cells = [f"IF(fila IS NULL, NULL, cells[{index}]) AS {name}" for index, name in enumerate(KEPT_COLUMNS)]
-    sheets = materialize(decoded.selectExpr("archivo_id", "fila", "IF(fila IS NULL, cells, NULL) AS encabezado", *cells), "sheets")
-    headers = sheets.where("fila IS NULL").select("archivo_id", "encabezado")
+    sheets = decoded.selectExpr("archivo_id", "fila", "IF(fila IS NULL, cells, NULL) AS encabezado", *cells)
+    with session_settings(spark, SCAN_SETTINGS):
+        sheets = materialize(sheets, "sheets")
+    files = files.join(sheets.where("fila IS NULL"), "archivo_id", "left")
     rows = sheets.where("fila IS NOT NULL").withColumn("atemed_fecha", parse_date(F.col("atemed_fecha")))
-    return Landing(files.join(headers, "archivo_id", "left").select(*ARCHIVOS.columns), rows.select(*ATENCIONES.columns))
+    return Landing(files.select(*ARCHIVOS.columns), rows.select(*ATENCIONES.columns))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +62,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 with ZipFile(pa.BufferReader(content.as_buffer())) as archive:
                     yield from _decode_workbook(file_id.as_py(), archive)
-            except _DAMAGE:
+            except _BROKEN_ARCHIVE + _BROKEN_CONTENT:
                 continue
 
 

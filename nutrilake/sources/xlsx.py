@@ -6,8 +6,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import product
-from string import ascii_uppercase
+from functools import cache, reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -18,6 +17,8 @@ DATE_FORMAT_IDS = ("14", "15", "16", "17", "22")
 EPOCH_1900 = datetime(1899, 12, 30)
 EPOCH_1904 = datetime(1904, 1, 1)
 
+CHUNK_BYTES = 16 * 1024
+
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Ca-cE-Fe-f][0-9A-Fa-f]{3})_")
 
@@ -29,10 +30,11 @@ def sheet_rows(archive: ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
     """
     workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     namespace = workbook.tag.removesuffix("workbook")
-    row_tag, value_tag = f"{namespace}row", f"{namespace}v"
+    value_tag = f"{namespace}v"
     parts = _parts(archive)
     sheet_id = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
-    strings = [_rich_text(item) for item in _elements(archive, parts.get("sharedStrings"), f"{namespace}si")]
+    items = _children(archive, parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else []
+    strings = [_rich_text(item) for item in items]
     date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"]))) if "styles" in parts else set()
     from_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr"))
 
@@ -48,12 +50,12 @@ def sheet_rows(archive: ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
             return _date_text(value, from_1904) if cell.get("s", "0") in date_styles else _number_text(value)
         return {"b": str(value == "1"), "d": value[:19].replace("T", " ")}.get(kind, value)
 
-    number, column_indexes = 0, _column_indexes()
-    for row in _elements(archive, parts[sheet_id], row_tag):
+    number, column_index = 0, cache(_column_index)
+    for row in _children(archive, parts[sheet_id], "{*}worksheet/{*}sheetData"):
         number, column, cells = int(row.get("r", number + 1)), -1, {}
         for cell in row:
             address = cell.get("r")
-            column = column_indexes[address.rstrip("0123456789")] if address else column + 1
+            column = column_index(address.rstrip("0123456789")) if address else column + 1
             if (text := text_of(cell)) is not None:
                 cells[column] = text
         yield number, cells
@@ -68,14 +70,19 @@ def _parts(archive: ZipFile) -> dict[str, str]:
     return parts
 
 
-def _elements(archive: ZipFile, part: str | None, tag: str) -> Iterator[Element]:
-    if part is None:
-        return
+def _children(archive: ZipFile, part: str, path: str) -> Iterator[Element]:
+    """The children of the element at ``path``, each taken out of the tree as soon as it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _rich_text(item: Element) -> str:
@@ -108,7 +115,6 @@ def _number_text(value: str) -> str:
     return f"{float(value):.0f}" if "E" in value and float(value).is_integer() else value
 
 
-def _column_indexes() -> dict[str, int]:
-    """The index of each column name from A to ZZZ."""
-    names = ("".join(letters) for length in (1, 2, 3) for letters in product(ascii_uppercase, repeat=length))
-    return {name: index for index, name in enumerate(names)}
+def _column_index(letters: str) -> int:
+    """0 for column A, 26 for AA, and so on."""
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0) - 1

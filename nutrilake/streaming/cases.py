@@ -30,6 +30,18 @@ MONTHLY_CASES = Table(
     key=("mes", "provincia_id", "nivel"),
 )
 
+# The raw columns that these jobs read.
+CASE_COLUMNS = (
+    "archivo_id",
+    "fila",
+    "pcte_ide",
+    "pcte_peso",
+    "atemed_fecha",
+    "atemed_des_cie10",
+    "ent_cod_prov",
+    "ent_id",
+)
+
 
 def _arriving_cases(spark: SparkSession, inbox: str) -> DataFrame:
     return graded_visits(interpret(read_inbox(spark, inbox, ATENCIONES)))
@@ -62,8 +74,8 @@ def update_monthly_cases(inbox: str, output: Store) -> None:
 
 
 def _replay_visits(spark: SparkSession, data_dir: str, job: Callable[[str, Store], None], table: Table) -> DataFrame:
-    output = output_store(spark, None)
-    replay(read_table(spark, data_dir, ATENCIONES), hashed_waves("archivo_id"), lambda inbox: job(inbox, output))
+    rows, output = read_table(spark, data_dir, ATENCIONES).select(*CASE_COLUMNS), output_store(spark, None)
+    replay(rows, hashed_waves("archivo_id"), lambda inbox: job(inbox, output))
     return output.snapshot().read_or_empty(table)
 
 
