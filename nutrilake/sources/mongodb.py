@@ -34,8 +34,7 @@ class MongoDatabase:
 
     def read(self, table: Table, lineage: bool = False) -> DataFrame:
         fields = table.stored_fields if lineage else table.fields
-        reader = self._spark.read.format(CONNECTOR_FORMAT).schema(ddl(fields))
-        return without_nan(reader.load(database=self._name, collection=table.name), fields)
+        return without_nan(self._spark.read.load(schema=ddl(fields), **self._collection(table)), fields)
 
     read_or_empty = read
 
@@ -57,5 +56,7 @@ class MongoDatabase:
         documents = as_declared(rows, table)
         if "_id" not in table.fields:
             documents = documents.withColumn("_id", digest(*(table.key or table.columns)))
-        writer = documents.write.format(CONNECTOR_FORMAT).mode(mode).options(**UPSERT_OPTIONS)
-        writer.save(database=self._name, collection=table.name)
+        documents.write.save(mode=mode, **self._collection(table), **UPSERT_OPTIONS)
+
+    def _collection(self, table: Table) -> dict[str, str]:
+        return {"format": CONNECTOR_FORMAT, "database": self._name, "collection": table.name}

@@ -1,18 +1,27 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
-from nutrilake.session import build_session, session_settings
+from nutrilake.operators.skew import LARGE_GROUP_SETTING
+from nutrilake.session import build_session
 from tests import handmade
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs finish sooner without the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 # Nothing passes a size check and nothing is coalesced, so a few rows take the paths of large data.
 LARGE_DATA_SETTINGS = {
     SMALL_TABLE_SETTING: "-1",
+    LARGE_GROUP_SETTING: "15",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -20,24 +29,23 @@ LARGE_DATA_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[4]",
-        {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "2g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture
-def as_large_data(spark) -> Iterator[None]:
-    with session_settings(spark, LARGE_DATA_SETTINGS):
-        yield
+@pytest.fixture(scope="session")
+def large_spark(spark) -> SparkSession:
+    """A session that treats all data as large."""
+    session = spark.newSession()
+    for name, value in LARGE_DATA_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request, spark) -> Iterator[None]:
-    with session_settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else {}):
-        yield
+@pytest.fixture(params=["spark", "large_spark"])
+def any_spark(request) -> SparkSession:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

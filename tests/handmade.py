@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from nutrilake.schemas import ARCHIVOS, ATENCIONES, ENTREGAS, RAW_COLUMNS, REQUIRED_HEADERS, STORE_TABLES
+from nutrilake.schemas import ARCHIVOS, ATENCIONES, ENTREGAS, RAW_COLUMNS, REQUIRED_HEADERS, STORE_TABLES, Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -73,12 +73,20 @@ ODD_CELLS = {
 }
 
 
+def _write(path: Path, table: Table, rows: list[dict]) -> None:
+    schema = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in table.fields.items()})
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def write_visits(path: Path, rows: list[dict]) -> None:
+    _write(path, ATENCIONES, rows)
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write all landing and store tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for table in (ARCHIVOS, ATENCIONES, ENTREGAS, *STORE_TABLES):
-        schema = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in table.fields.items()})
-        pq.write_table(pa.Table.from_pylist(rows.get(table.name, []), schema), folder / f"{table.name}.parquet")
+        _write(folder / f"{table.name}.parquet", table, rows.get(table.name, []))
     return str(folder)
 
 

@@ -8,8 +8,22 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from nutrilake.schemas import MEDICIONES, STORE_TABLES
+from nutrilake.sources.tables import TableReader
 from nutrilake.specs import expand
 
+PLACES, CLASSES = "${upsert_geography} WHERE tabla =", "${upsert_bands_and_levels} WHERE tabla ="
+LOADED_TABLES = {
+    "mediciones": "SELECT * EXCLUDE (stored_id, outcome) FROM ${upsert_measurements}",
+    "ninos": "SELECT * EXCLUDE (outcome) FROM ${upsert_children}",
+    "centros_salud": "SELECT * EXCLUDE (outcome) FROM ${upsert_centres}",
+    "parroquias": f"SELECT member_id, nombre, tipo, parent_id FROM {PLACES} 'parroquias'",
+    "cantones": f"SELECT member_id, nombre, parent_id FROM {PLACES} 'cantones'",
+    "provincias": f"SELECT member_id, nombre FROM {PLACES} 'provincias'",
+    "intervalos": f"SELECT member_id, etiqueta FROM {CLASSES} 'intervalos'",
+    "niveles": f"SELECT member_id, simbolo, etiqueta FROM {CLASSES} 'niveles'",
+}
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a statement over the tables in ``data_dir``; it may embed ``${specs}``."""
@@ -63,5 +77,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, rows)
 
 
+def assert_fully_loaded(store: TableReader, data_dir: str) -> None:
+    """The eight tables hold what one load of ``data_dir`` gives, whatever the ids of the measurements."""
+    for table in STORE_TABLES:
+        rows = store.read(table)
+        expected = sql_rows(data_dir, LOADED_TABLES[table.name])
+        assert_same_rows(rows.drop("_id") if table is MEDICIONES else rows, expected)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
