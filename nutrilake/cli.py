@@ -20,6 +20,8 @@ from nutrilake.sources.landing import Landing, read_landing
 from nutrilake.sources.mongodb import MongoDatabase
 from nutrilake.sources.store import Store, read_store
 from nutrilake.sources.workbooks import read_workbook_folder
+from nutrilake.streaming.cases import update_child_status, update_monthly_cases
+from nutrilake.streaming.groups import update_group_counts
 from nutrilake.streaming.load import load_arrivals
 
 READERS = {"xlsx": read_workbook_folder, "csv": read_csv_folder, "tables": read_landing}
@@ -33,8 +35,8 @@ OPTIONS = {
     "--store": {"required": True, "help": "folder of the store"},
     "--steps": {"type": int, "default": 1, "help": "publish the files in this many parts (default: 1)"},
     "--resume": {"action": "store_true", "help": "skip the files that the previous load finished"},
-    "--result": {"required": True, "help": "folder of the grouped result"},
-    "--inbox": {"required": True, "help": "folder in which Parquet files of archivos rows appear"},
+    "--result": {"required": True, "help": "folder in which the result is published"},
+    "--inbox": {"required": True, "help": "folder in which the input appears as Parquet files"},
     "--database": {"required": True, "help": "name of the MongoDB database"},
     "--data": {"required": True, "help": "folder with the landing tables and the store that the query reads"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
@@ -77,10 +79,21 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Load the files announced in the inbox since the last call."""
+    """Load the files that new archivos rows in the inbox announce."""
     load_arrivals(args.inbox, args.input, Store(spark, args.store))
 
 
+def cases(spark: SparkSession, args: Namespace) -> None:
+    """Apply new atenciones rows in the inbox to each child's status and to the monthly cases."""
+    update_child_status(args.inbox, Store(spark, f"{args.result}/children"))
+    update_monthly_cases(args.inbox, Store(spark, f"{args.result}/months"))
+
+
+def counts(spark: SparkSession, args: Namespace) -> None:
+    """Count new mediciones rows in the inbox into their groups."""
+    update_group_counts(args.inbox, read_store(spark, args.store), Store(spark, args.result))
+
+
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Load and group with a MongoDB database as the store."""
     sync_collections(_landing(spark, args), MongoDatabase(spark, args.database))
@@ -102,6 +115,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     refresh: ("--store", "--result"),
     compact: ("--store",),
     stream: ("--inbox", "--input", "--store"),
+    cases: ("--inbox", "--result"),
+    counts: ("--inbox", "--store", "--result"),
     sync: (*FILE_OPTIONS, "--database"),
     query: ("name", "--data", "--output"),
 }

@@ -35,8 +35,7 @@ def resolve_child_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases = smallest_connected(typo_links(children)).selectExpr("node AS nino_id", "parent AS canonical_id")
     sizes = summarise(aliases, ["canonical_id"], identity_size="count(*) + 1")
     linked = lookup(aliases, sizes, ["canonical_id"]).unionByName(sizes.selectExpr("*", "canonical_id AS nino_id"))
-    return (
-        children.selectExpr("_id AS nino_id")
-        .join(linked, "nino_id", "left")
-        .selectExpr("nino_id", "coalesce(canonical_id, nino_id) AS canonical_id", "coalesce(identity_size, 1) AS identity_size")
+    everyone = children.selectExpr("_id AS nino_id").join(linked, "nino_id", "left")
+    return everyone.selectExpr(
+        "nino_id", "coalesce(canonical_id, nino_id) AS canonical_id", "coalesce(identity_size, 1) AS identity_size"
     )

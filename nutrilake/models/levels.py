@@ -53,7 +53,9 @@ def _train(cells: DataFrame) -> Scorer:
     if cells.isEmpty():
         return lambda rows: rows.withColumn("prediction", F.lit(0.0))
     assemble = VectorAssembler(inputCols=list(GRID), outputCol="features").transform
-    tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, maxBins=128, minWeightFractionPerNode=0.02, weightCol="weight", seed=0)
+    tree = DecisionTreeClassifier(
+        maxDepth=TREE_DEPTH, maxBins=128, minWeightFractionPerNode=0.02, weightCol="weight", seed=0
+    )
     model = tree.fit(assemble(cells))
     return lambda rows: model.transform(assemble(rows)).select(*rows.columns, "prediction")
 

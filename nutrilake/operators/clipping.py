@@ -73,7 +73,8 @@ def _cuts_pass_by_pass(samples: DataFrame, keys: DataFrame) -> list[DataFrame]:
             cut=f"struct(avg(value) AS mean, {SIGMAS} * stddev_samp(value) + {SLACK} AS reach)",
             farthest="greatest(max(value) - avg(value), avg(value) - min(value))",
         )
-        state = materialize(active.join(spread, "key").selectExpr("*", "(farthest > cut.reach) IS TRUE AS trims"), "cuts")
+        judged = active.join(spread, "key").selectExpr("*", "(farthest > cut.reach) IS TRUE AS trims")
+        state = materialize(judged, "cuts")
         settled.append(state.where("NOT trims").select("key", "cuts"))
         active = state.where("trims").selectExpr("key", "array_append(cuts, cut) AS cuts")
     return settled

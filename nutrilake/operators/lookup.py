@@ -14,18 +14,23 @@ HOT_SHARE = 0.002
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    typical: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, and the
     rows of frequent keys (null included) are salted so that each input partition sends them to a
     task of its own. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. A stream cannot be
-    searched for frequent keys; there the size of a micro-batch bounds the skew.
+    searched for frequent keys, so for it they are taken from ``typical`` rows.
     """
     if is_small(table):
         return equi_join(rows, F.broadcast(table), keys, how, null_safe)
-    hot = [] if rows.isStreaming or is_small(rows) else _frequent_hashes(rows, keys)
+    hot = _frequent_hashes(rows if typical is None else typical, keys)
     if not hot:
         return equi_join(rows, table, keys, how, null_safe)
 
@@ -53,5 +58,7 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 
 def _frequent_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    if rows.isStreaming or is_small(rows):
+        return []
     hashes = rows.selectExpr(f"{_hash_of(keys)} AS key_hash")
     return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]

@@ -63,21 +63,22 @@ def surviving_visits(rows: DataFrame, files: DataFrame) -> DataFrame:
     return survivors.withColumnRenamed("reason", "quarantine").select(*CLEAN_VISIT_FIELDS, "ruta")
 
 
-def stage_visits(rows: DataFrame, files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The surviving visits with their gaps filled by the medians of their file, cheap to read many times.
+def stage_visits(rows: DataFrame, files: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The surviving visits, written once so that they are cheap to read many times.
 
-    Names of places and centres are still as typed. ``columns`` restricts the work to what the
-    caller needs; it must include ``archivo_id``.
+    Their gaps are still open and their names as typed. ``columns`` restricts the work to what is needed.
     """
-    visits = surviving_visits(rows, files)
-    visits = materialize(visits.select(*columns) if columns else visits, "visits")
-    gaps = [measure for measure in FILLED_MEASURES if measure in visits.columns]
-    return fill_with_medians(visits, ["archivo_id"], gaps) if gaps else visits
+    return materialize(surviving_visits(rows, files).select(*columns), "visits")
+
+
+def with_filled_gaps(staged: DataFrame) -> DataFrame:
+    """Fill missing ages and z-scores with the median of their file, to which quarantined visits contribute."""
+    return fill_with_medians(staged, ["archivo_id"], FILLED_MEASURES)
 
 
 def clean(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The whole cleaning of the raw ``rows`` of validated ``files``."""
-    return with_clean_names(stage_visits(rows, files)).select(*CLEAN_VISIT_FIELDS)
+    return with_clean_names(with_filled_gaps(stage_visits(rows, files))).select(*CLEAN_VISIT_FIELDS)
 
 
 def loadable(visits: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact medians that fill each file's numeric gaps, and how many cells each has to fill."""
-    visits = materialize(surviving_visits(*read_validated(spark, data_dir)).select("archivo_id", *MEASURES), "visits")
+    visits = stage_visits(*read_validated(spark, data_dir), ["archivo_id", *MEASURES])
     present = {f"{measure}_present": f"count({measure})" for measure in MEASURES}
     missing = {f"{measure}_missing": f"count_if({measure} IS NULL)" for measure in MEASURES}
     medians = exact_medians(visits, ["archivo_id"], MEASURES, **present, **missing)

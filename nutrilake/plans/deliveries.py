@@ -46,5 +46,6 @@ def load_csv_deliveries(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Load the delivered CSV files into the store by the same rules as workbooks, and report each file."""
     landing = land_deliveries(read_table(spark, data_dir, ENTREGAS), scratch_folder(spark, "deliveries"))
     parsed = Landing(landing.files, materialize(landing.rows, "records"))
-    report = load_report(run_load(parsed, output_store(spark, store_dir, base=data_dir))).select(*REPORT_COLUMNS, "detail")
+    loaded = run_load(parsed, output_store(spark, store_dir, base=data_dir))
+    report = load_report(loaded).select(*REPORT_COLUMNS, "detail")
     return report.withColumnsRenamed({"archivo_id": "entrega_id", "ruta": "nombre"})

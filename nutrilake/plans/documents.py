@@ -41,8 +41,9 @@ def sync_collections(landing: Landing, database: TableWriter) -> None:
 
 def collection_report(database: TableReader) -> DataFrame:
     """Per collection that has documents, their number and how many the last sync inserted or updated."""
+    before = database.version - 1
     outcomes = [
-        read_with_outcome(database, table, since=database.version - 1).selectExpr(f"'{table.name}' AS collection", "outcome")
+        read_with_outcome(database, table, before).selectExpr(f"'{table.name}' AS collection", "outcome")
         for table in STORE_TABLES
     ]
     outcomes.append(database.read(AGRUPADAS).selectExpr(f"'{AGRUPADAS.name}' AS collection", "'inserted' AS outcome"))

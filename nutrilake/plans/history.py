@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nutrilake.functions.classify import surrogate_id
 from nutrilake.functions.compare import same_value
 from nutrilake.operators.runs import collapse_runs
-from nutrilake.plans.cleaning import loadable, read_validated, stage_visits
+from nutrilake.plans.cleaning import loadable, read_validated, stage_visits, with_filled_gaps
 from nutrilake.plans.merging import changed_rows, visit_columns
 from nutrilake.schemas import MEASURES, MEDICIONES, NINOS, Table, typed
 from nutrilake.sources.scratch import scratch_scope
@@ -34,7 +34,7 @@ def measurement_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_store(spark, data_dir)
     stored = store.read(MEDICIONES, lineage=True)
     visits = stage_visits(*read_validated(spark, data_dir), visit_columns([MEDICIONES]))
-    incoming = changed_rows(MEDICIONES, loadable(visits), stored, store.version + 1)
+    incoming = changed_rows(MEDICIONES, loadable(with_filled_gaps(visits)), stored, store.version + 1)
     old, new = (
         rows.selectExpr("_id AS stored_id", *[f"{field} AS {side}_{field}" for field in OVERWRITTEN_FIELDS])
         for side, rows in (("old", stored), ("new", incoming))

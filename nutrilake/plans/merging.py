@@ -18,7 +18,7 @@ from nutrilake.functions.classify import surrogate_id, symbol
 from nutrilake.functions.compare import digest
 from nutrilake.operators.reshape import summarise, union_all, with_key_hash
 from nutrilake.operators.sizing import is_small
-from nutrilake.plans.cleaning import loadable
+from nutrilake.plans.cleaning import loadable, with_filled_gaps
 from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import (
     CANTONES,
@@ -149,18 +149,21 @@ def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table],
     The lookup tables have few members, so they share one pass over the visits, and only the names
     that can win are cleaned.
     """
-    spark, visits = staged.sparkSession, loadable(staged)
+    spark = staged.sparkSession
     lookups = [table for table in tables if table in LOOKUP_TABLES]
 
-    def merge(table: Table, source: DataFrame) -> None:
+    def merge(table: Table, visits: DataFrame) -> None:
         stored = draft.read_or_empty(table, lineage=True)
-        draft.upsert(table, changed_rows(table, source, stored, draft.version, in_path_order))
+        draft.upsert(table, changed_rows(table, visits, stored, draft.version, in_path_order))
+
+    def merge_large(table: Table) -> None:
+        merge(table, loadable(with_filled_gaps(staged) if table is MEDICIONES else staged))
 
     def merge_lookups() -> None:
-        winners = materialize(with_clean_names(_possible_winners(visits, lookups)), "winners")
+        winners = materialize(with_clean_names(_possible_winners(loadable(staged), lookups)), "winners")
         run_together(spark, [partial(merge, table, winners) for table in lookups])
 
-    merges = [partial(merge, table, visits) for table in tables if table not in lookups]
+    merges = [partial(merge_large, table) for table in tables if table not in lookups]
     run_together(spark, [merge_lookups, *merges] if lookups else merges)
 
 

@@ -25,9 +25,14 @@ def follow(rows: DataFrame, store: TableReader, table: Table, code: str, **attri
     return lookup(rows, members, [code]).drop(code).withColumnRenamed("_matched", code)
 
 
+def child_attributes(store: TableReader, *attributes: str) -> DataFrame:
+    return store.read(NINOS).selectExpr("_id AS nino_id", *attributes)
+
+
 def with_child(rows: DataFrame, store: TableReader, *attributes: str) -> DataFrame:
     """Add attributes of the child as stored. ``nino_id`` stays even if the child is unknown."""
-    return lookup(rows, store.read(NINOS).selectExpr("_id AS nino_id", *attributes), ["nino_id"])
+    history = store.read_or_empty(MEDICIONES) if rows.isStreaming else None
+    return lookup(rows, child_attributes(store, *attributes), ["nino_id"], typical=history)
 
 
 def with_places(rows: DataFrame, store: TableReader) -> DataFrame:

@@ -27,7 +27,8 @@ def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that parsing turns into null, with their rows, files and share of the column."""
     fallible = {cell: field for field, (parser, cell) in PARSED_FIELDS.items() if parser is not parse_code}
     visits = read_visits(spark, data_dir)
-    failed = visits.selectExpr("archivo_id", *[f"IF({field} IS NULL, {c}, NULL) AS {c}" for c, field in fallible.items()])
+    unreadable = [f"IF({field} IS NULL, {cell}, NULL) AS {cell}" for cell, field in fallible.items()]
+    failed = visits.selectExpr("archivo_id", *unreadable)
     cells = ", ".join(f"'{cell}', {cell}" for cell in fallible)
     failures = summarise(
         failed.selectExpr("archivo_id", f"stack({len(fallible)}, {cells}) AS (column_name, raw_value)").dropna(),

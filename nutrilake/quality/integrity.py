@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import surrogate_id
 from nutrilake.operators.reshape import summarise, union_all
-from nutrilake.plans.snowflake import with_child, with_own_band
+from nutrilake.plans.snowflake import child_attributes, with_own_band
 from nutrilake.schemas import CANTONES, CENTROS_SALUD, INTERVALOS, MEDICIONES, NINOS, NIVELES, PARROQUIAS, PROVINCIAS
 from nutrilake.sources.store import read_store
 
@@ -58,7 +58,7 @@ def band_mismatch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         ageless="count_if(edad_meses IS NULL)",
     )
     matrix = summarise(
-        with_child(per_child, store, "idintervalo"),
+        per_child.join(child_attributes(store, "idintervalo"), "nino_id", "left"),
         ["idintervalo", "intervalo_edad_grupo"],
         n_mediciones="sum(n)",
         children="count(nino_id)",

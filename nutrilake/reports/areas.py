@@ -93,9 +93,8 @@ def child_sketches(visits: DataFrame) -> DataFrame:
 def estimate_children(sketches: DataFrame) -> DataFrame:
     """Merge stored sketches into estimates per canton and year, per canton, per year and in total."""
     grains = {"canton_year": ["canton_id", "anio"], "canton": ["canton_id"], "year": ["anio"], "total": []}
-    return summarise_sets(
-        sketches, [], "grain", grains, n_rows="sum(n_rows)", children_estimate="hll_sketch_estimate(hll_union_agg(children))"
-    )
+    estimate = "hll_sketch_estimate(hll_union_agg(children))"
+    return summarise_sets(sketches, [], "grain", grains, n_rows="sum(n_rows)", children_estimate=estimate)
 
 
 def approx_children_by_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

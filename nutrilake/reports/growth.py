@@ -33,7 +33,11 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", f"lag(to_rank) {BY_DAY} AS from_rank", f"datediff(atemed_fecha, lag(atemed_fecha) {BY_DAY}) AS days"
     ).where("from_rank IS NOT NULL")
     moves = summarise(
-        steps, ["from_rank", "to_rank"], transitions="count(*)", children="count(DISTINCT nino_id)", mean_days="avg(days)"
+        steps,
+        ["from_rank", "to_rank"],
+        transitions="count(*)",
+        children="count(DISTINCT nino_id)",
+        mean_days="avg(days)",
     )
     named = moves.withColumns({f"{end}_level": ranked_level(F.col(f"{end}_rank")) for end in ("from", "to")})
     share = "transitions / sum(transitions) OVER (PARTITION BY from_level) AS share"
@@ -43,7 +47,8 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def child_growth_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each child's daily gain in weight and height between consecutive visits."""
     dated = read_visits(spark, data_dir).dropna(subset=["pcte_ide", "atemed_fecha"])
-    visits = keep_last(visits_where(dated, "peso > 0 AND talla > 0"), ["nino_id", "atemed_fecha"], ["archivo_id", "fila"])
+    weighed = visits_where(dated, "peso > 0 AND talla > 0")
+    visits = keep_last(weighed, ["nino_id", "atemed_fecha"], ["archivo_id", "fila"])
     pairs = visits.withColumn("earlier", F.expr(f"lag(struct(atemed_fecha, peso, talla)) {BY_DAY}"))
     return pairs.where("earlier IS NOT NULL").selectExpr(
         "nino_id",
@@ -67,6 +72,7 @@ def approx_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"{m}_count": f"count({m})" for m in BODY_MEASURES}
     curves = {f"{m}_curve": f"percentile_approx({m}, {fractions}, {PERCENTILE_ACCURACY})" for m in BODY_MEASURES}
     keys = ["sexo", "age_month"]
-    charts = row_per_measure(summarise(values, keys, **counts, **curves), keys, BODY_MEASURES, n_values="count", curve="curve")
+    sketched = summarise(values, keys, **counts, **curves)
+    charts = row_per_measure(sketched, keys, BODY_MEASURES, n_values="count", curve="curve")
     points = [f"curve[{index}] AS {name}" for index, name in enumerate(PERCENTILES)]
     return charts.where("n_values > 0").selectExpr(*keys, "measure", "n_values", *points)

@@ -11,7 +11,7 @@ from nutrilake.operators.lookup import lookup
 from nutrilake.operators.medians import exact_medians
 from nutrilake.operators.reshape import row_per_measure, summarise, summarise_sets
 from nutrilake.plans.cleaning import read_validated, surviving_visits
-from nutrilake.plans.snowflake import with_child, with_own_band
+from nutrilake.plans.snowflake import child_attributes, with_child, with_own_band
 from nutrilake.schemas import BODY_MEASURES, CATEGORY_COLUMNS, CENTROS_SALUD, MEDICIONES
 from nutrilake.sources.scratch import materialize
 from nutrilake.sources.store import read_store
@@ -28,7 +28,7 @@ def level_age_sex_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = {0: ["intervalo_edad_grupo"], 2: []}
     per_child = summarise_sets(with_own_band(store.read(MEDICIONES)), ["nino_id"], "band_bits", bands, n="count(*)")
     cube = summarise_sets(
-        with_child(per_child, store, "idnivel", "sexo"),
+        per_child.join(child_attributes(store, "idnivel", "sexo"), "nino_id", "left"),
         ["band_bits", "intervalo_edad_grupo"],
         "child_bits",
         {0: ["idnivel", "sexo"], 1: ["idnivel"], 4: ["sexo"], 5: []},

@@ -142,7 +142,7 @@ CLEAN_VISIT_FIELDS = (
     | typed("string", *TEXT_COLUMNS, *CATEGORY_COLUMNS, "nivel", "quarantine")
 )
 
-# Cleaned visits that a load set aside, with the reason in ``quarantine``.
+# Cleaned visits that a load set aside, with their gaps left open and the reason in ``quarantine``.
 CUARENTENA = Table("cuarentena", CLEAN_VISIT_FIELDS | {"ruta": "string", "version": "bigint"})
 
 # The load ledger: one row per file that a load has finished, accepted or not.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
@@ -35,12 +36,21 @@ def scan_files(spark: SparkSession, folder: str, pattern: str, file_id: FileId)
     )
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a qualified Hadoop location, for use inside tasks."""
+def open_folder(uri: str) -> fs.FileSystem:
+    """A qualified Hadoop location as the root of an Arrow file system, for use inside tasks."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+        return fs.SubTreeFileSystem(rest, fs.LocalFileSystem())
+    file_system, path = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    return fs.SubTreeFileSystem(path, file_system)
+
+
+def write_file(folder: fs.FileSystem, name: str, content: bytes | pa.Buffer) -> None:
+    """Write under a hidden name first, so that a lost or duplicated task never leaves half a file in view."""
+    unfinished = f".{uuid.uuid4().hex}"
+    with folder.open_output_stream(unfinished) as stream:
+        stream.write(content)
+    folder.move(unfinished, name)
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -54,12 +64,11 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     uri = str(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = open_folder(uri)
+        destination = open_folder(uri)
         for batch in batches:
             for file_id, name, content in zip(*batch.columns):
                 safe_name = quote(name.as_py(), safe=" ")[-LONGEST_NAME:]
-                with file_system.open_output_stream(f"{path}/{file_id}-{safe_name}", compression=None) as stream:
-                    stream.write(content.as_buffer())
+                write_file(destination, f"{file_id}-{safe_name}", content.as_buffer())
             yield batch.select(["archivo_id"])
 
     contents = files.where("content IS NOT NULL").selectExpr("archivo_id", "ruta", "binary(content) AS content")

@@ -12,7 +12,7 @@ from nutrilake.operators.reshape import summarise
 from nutrilake.plans.visits import graded_visits, interpret
 from nutrilake.schemas import ATENCIONES, Table, typed
 from nutrilake.sources.landing import read_table
-from nutrilake.sources.store import Draft, Store, output_store
+from nutrilake.sources.store import Draft, Snapshot, Store, output_store
 from nutrilake.streaming.distinct import RunningCounts
 from nutrilake.streaming.replay import hashed_waves, replay
 from nutrilake.streaming.runner import catch_up, read_inbox
@@ -64,7 +64,8 @@ def update_child_status(inbox: str, output: Store) -> None:
 
 def update_monthly_cases(inbox: str, output: Store) -> None:
     """Count the rows that have reached ``inbox`` since the last call into the months of their visits."""
-    counts = RunningCounts(MONTHLY_CASES.key, {"visits": "concat(day(atemed_fecha), ':', nino_id)", "children": "nino_id"})
+    visit_of_month = "concat(day(atemed_fecha), ':', nino_id)"
+    counts = RunningCounts(MONTHLY_CASES.key, {"visits": visit_of_month, "children": "nino_id"})
 
     def update(draft: Draft, batch: DataFrame) -> None:
         draft.upsert(MONTHLY_CASES, counts.totals(batch, draft.read_or_empty(MONTHLY_CASES)))
@@ -73,17 +74,17 @@ def update_monthly_cases(inbox: str, output: Store) -> None:
     catch_up(counts.track(cases), output, update)
 
 
-def _replay_visits(spark: SparkSession, data_dir: str, job: Callable[[str, Store], None], table: Table) -> DataFrame:
-    rows, output = read_table(spark, data_dir, ATENCIONES).select(*CASE_COLUMNS), output_store(spark, None)
+def _backfill(data_dir: str, job: Callable[[str, Store], None], output: Store) -> Snapshot:
+    rows = read_table(output.spark, data_dir, ATENCIONES).select(*CASE_COLUMNS)
     replay(rows, hashed_waves("archivo_id"), lambda inbox: job(inbox, output))
-    return output.snapshot().read_or_empty(table)
+    return output.snapshot()
 
 
-def stream_latest_child_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_child_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed rows and return each child's first visit, first severe day and latest status."""
-    return _replay_visits(spark, data_dir, update_child_status, CHILD_STATUS)
+    return _backfill(data_dir, update_child_status, output_store(spark, output_dir)).read_or_empty(CHILD_STATUS)
 
 
-def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed rows and return the distinct visits and children per month, province and level."""
-    return _replay_visits(spark, data_dir, update_monthly_cases, MONTHLY_CASES)
+    return _backfill(data_dir, update_monthly_cases, output_store(spark, output_dir)).read_or_empty(MONTHLY_CASES)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nutrilake.operators.lookup import lookup
+from nutrilake.operators.lookup import equi_join
 from nutrilake.operators.reshape import summarise
 
 
@@ -46,6 +46,7 @@ class RunningCounts:
         gains = {name: f"count_if(counter = '{name}' AND is_new)" for name in self._distinct}
         sizes = {name: f"max(n) FILTER (WHERE counter = '{name}')" for name in self._rows}
         earlier = previous.selectExpr(*self._keys, f"struct({', '.join(gains)}) AS earlier")
-        changed = lookup(summarise(batch, self._keys, **gains, **sizes), earlier, self._keys, null_safe=True)
+        groups = summarise(batch, self._keys, **gains, **sizes)
+        changed = equi_join(groups, earlier, self._keys, "left", null_safe=True)
         sums = [f"{name} + coalesce(earlier.{name}, 0) AS {name}" for name in gains]
         return changed.selectExpr(*self._keys, *sums, *sizes)

@@ -28,8 +28,8 @@ def update_group_counts(inbox: str, dimensions: Snapshot, output: Store) -> None
     catch_up(counts.track(with_group_ids(read_inbox(output.spark, inbox, MEDICIONES), dimensions)), output, update)
 
 
-def stream_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the stored measurements and return the final counts of every group."""
-    store, output = read_store(spark, data_dir), output_store(spark, None)
+    store, output = read_store(spark, data_dir), output_store(spark, output_dir)
     replay(store.read(MEDICIONES), hashed_waves("_id"), lambda inbox: update_group_counts(inbox, store, output))
     return with_group_names(output.snapshot().read_or_empty(GROUP_COUNTS), store)

@@ -48,9 +48,9 @@ def load_arrivals(
     catch_up(read_inbox(store.spark, inbox, ARCHIVOS), store, load_batch)
 
 
-def stream_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the landed workbooks, in order of arrival, into the measurements of the store in ``data_dir``."""
-    store = output_store(spark, None, base=data_dir)
+    store = output_store(spark, store_dir, base=data_dir)
     before = store.snapshot()
     files = read_table(spark, data_dir, ARCHIVOS)
     replay(files, timed_waves(files, "recibido"), lambda inbox: load_arrivals(inbox, data_dir, store, [MEDICIONES]))

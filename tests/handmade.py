@@ -23,6 +23,8 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 NBSP, BOM = "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
+# These two sort one way by code point and the other way in UTF-16.
+EMOJI, CIRCLE = "\N{BABY}", "\N{HALFWIDTH WHITE CIRCLE}"
 HEADER = list(REQUIRED_HEADERS)
 
 GOOD_CELLS = {
@@ -56,7 +58,7 @@ GOOD_CELLS = {
 ODD_NUMBERS = [None, "", " 12 ", "12,5", "nan", "1e999", "Infinity", "5.", ".5", "1E1", "-0", "-99", "12.5", "61", "1d"]
 ODD_NAMES = [None, "", "nan", " NaN ", "nan.", "- x -", f"{NBSP}Peñas\t", "Straße ½", "a_b", "e\N{COMBINING TILDE}"]
 ODD_CELLS = {
-    "pcte_ide": [None, "", ".0", "101.00", "101 ", "0101", "101.0\n", "TMP-1", "a|b", "\N{BABY}", "\N{HALFWIDTH WHITE CIRCLE}"],
+    "pcte_ide": [None, "", ".0", "101.00", "101 ", "0101", "101.0\n", "TMP-1", "a|b", EMOJI, CIRCLE],
     "pcte_sexo": [None, "", "Hombre", "HOMBRE", f"Mujer{NBSP}", "Hombre"],
     "pcte_fec_nac": [None, "", "2021-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "04/03/2021", "2021-3-4"]
     + ["2021-03-04 00:00:00", "2021-03-04 24:00:00", "2021-03-04\n", "2020-02-29 23:59:59", "44259"],
@@ -91,7 +93,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 
 def file(archivo_id: int, ruta: str, header: list | None = HEADER, day: int = 0) -> dict:
-    return {"archivo_id": archivo_id, "ruta": ruta, "recibido": datetime(2024, 1, 1) + timedelta(day), "encabezado": header}
+    arrival = datetime(2024, 1, 1) + timedelta(day)
+    return {"archivo_id": archivo_id, "ruta": ruta, "recibido": arrival, "encabezado": header}
 
 
 def visit(archivo_id: int, fila: int, **cells) -> dict:
@@ -130,8 +133,8 @@ def _odd_landing(rng: random.Random) -> dict[str, list[dict]]:
         "in/b.xlsx": HEADER,
         "in/B.xlsx": [f"{NBSP}{name}\t" for name in reversed(HEADER)],
         "in/Última.xlsx": [*HEADER, None, None, "", "extra"],
-        "in/\N{BABY}.xlsx": HEADER,
-        "in/\N{HALFWIDTH WHITE CIRCLE}.xlsx": HEADER,
+        f"in/{EMOJI}.xlsx": HEADER,
+        f"in/{CIRCLE}.xlsx": HEADER,
         "in/skipped.XLSX": HEADER,
         "in/unreadable.xlsx": None,
         "in/twice.xlsx": [*HEADER[1:], " ENT_ID", "", " ", "ENT_ID"],
@@ -155,7 +158,8 @@ def _odd_landing(rng: random.Random) -> dict[str, list[dict]]:
     rows += [row | {"archivo_id": 20, "fila": row["fila"] * 10**11, "atemed_nota": "copy"} for row in original]
     rows += [row | {"archivo_id": 21, "fila": -row["fila"]} for row in original]
     rows += [row | {"archivo_id": unlisted} for row in original for unlisted in (22, 99)]
-    files += [file(20, "in/a copy.xlsx", day=95), file(21, "in/reversed.xlsx"), file(22, "z.bak"), file(23, "in/empty.xlsx")]
+    files += [file(20, "in/a copy.xlsx", day=95), file(21, "in/reversed.xlsx")]
+    files += [file(22, "z.bak"), file(23, "in/empty.xlsx")]
     rng.shuffle(rows)
     return {"archivos": files, "atenciones": rows}
 
@@ -167,6 +171,7 @@ def _odd_store(rng: random.Random) -> dict[str, list[dict]]:
     def measure(low: float, high: float) -> float | None:
         return sometimes(round(rng.uniform(low, high), 1), None, math.nan, math.inf, -math.inf, 0.0, -0.5, high * 1000)
 
+    namesakes = ["111", "114", "115", "116", "117", "118", "119"]
     month_ends = [date(2020, 2, 29), date(2021, 1, 31), date(2021, 2, 28), date(2020, 3, 30)]
     measurements = [
         {
@@ -174,7 +179,7 @@ def _odd_store(rng: random.Random) -> dict[str, list[dict]]:
             "nino_id": sometimes(rng.choice(["999", *map(str, rng.sample(range(80, 140), 2))]), None, "", "101.0"),
             "diagnostico_id": sometimes("E441", None, "", "E43"),
             "fecha": sometimes(date(2021, 3, 4), None, date(1, 1, 1), *month_ends),
-            "parroquia_id": sometimes(rng.choice(["111", "112", "114", "115", "116", "117", "118", "119"]), None, "", "113"),
+            "parroquia_id": sometimes(rng.choice(sorted([*namesakes, "112"])), None, "", "113"),
             "centro_id": sometimes("7", None, "", "7.0", "8"),
             "edad_meses": measure(11, 14),
             "peso": measure(7, 14),
@@ -191,9 +196,9 @@ def _odd_store(rng: random.Random) -> dict[str, list[dict]]:
             "idintervalo": sometimes("0013-", None, "000-1", "0025-", "nope"),
             "idnivel": sometimes(rng.choice(["00SEV", "00MOD", "00LEV"]), None, "00sev"),
         }
-        for child in ["", "999", "1\N{BABY}1", *map(str, range(85, 130))]
+        for child in ["", "999", f"1{EMOJI}1", *map(str, range(85, 130))]
     ]
-    parishes = [{"_id": str(code), "nombre": "RÍO", "tipo": "RURAL", "canton_id": "11"} for code in (111, *range(114, 120))]
+    parishes = [{"_id": code, "nombre": "RÍO", "tipo": "RURAL", "canton_id": "11"} for code in namesakes]
     return {
         "mediciones": [*measurements, {"_id": "blank 1"}, {"_id": "blank 2"}, measurements[0] | {"_id": "copy"}],
         "ninos": children,

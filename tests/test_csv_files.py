@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, sql_rows
 
 
 def delivered(data_dir: str) -> list[tuple[int, str, str]]:
-    return sql_rows(data_dir, "SELECT entrega_id, nombre, coalesce(contenido, '') FROM entregas WHERE nombre LIKE '%.csv'")
+    sql = "SELECT entrega_id, nombre, coalesce(contenido, '') FROM entregas WHERE nombre LIKE '%.csv'"
+    return sql_rows(data_dir, sql)
 
 
 def test_every_record_is_bound_to_the_header_of_its_file(spark, data_dir):

@@ -56,7 +56,7 @@ def test_a_small_load_worked_out_by_hand(spark, story_dir, tmp_path, caplog):
     assert_same_rows(loaded.read(NIVELES), [("00LEV", "LEV", "LEVE"), ("00SEV", "SEV", "SEVERA")])
     assert_same_rows(
         loaded.read(CUARENTENA).select("ruta", "fila", "ent_nom", "edad_meses", "quarantine"),
-        [("b.xlsx", 3, "SET ASIDE", 18.0, "null_age_band")],
+        [("b.xlsx", 3, "SET ASIDE", None, "null_age_band")],
     )
     assert "rejected c.xlsx: missing_column (PCTE_IDE)" in caplog.text
     assert "3 files found, 2 accepted; 1 measurements inserted, 2 updated, 1 quarantined" in caplog.text

@@ -30,13 +30,13 @@ def collections(spark, monkeypatch) -> dict[str, dict]:
         if options.get("format") != "mongodb":
             return real_load(reader, *paths, **options)
         schema = StructType.fromDDL(options["schema"])
-        documents = stored[options["collection"]].values()
-        return materialize(spark.createDataFrame([[*map(document.get, schema.names)] for document in documents], schema))
+        rows = [[*map(document.get, schema.names)] for document in stored[options["collection"]].values()]
+        return materialize(spark.createDataFrame(rows, schema))
 
     def save(writer, *paths, **options):
         if options.get("format") != "mongodb":
             return real_save(writer, *paths, **options)
-        assert (options["operationType"], options["idFieldList"], options["upsertDocument"]) == ("replace", "_id", "true")
+        assert options.items() >= {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}.items()
         kept = stored[options["collection"]] if options["mode"] == "append" else {}
         stored[options["collection"]] = kept | {row["_id"]: row.asDict() for row in writer._df.collect()}
 

@@ -32,4 +32,5 @@ def test_group_metrics_build_no_lists_and_read_no_body_measures(spark, sample_di
 
 
 def test_null_filters_reach_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: \[IsNotNull\(pcte_ide\)", physical_plan(QUERIES["level_transitions"](spark, sample_dir)))
+    plan = physical_plan(QUERIES["level_transitions"](spark, sample_dir))
+    assert "PushedFilters: [IsNotNull(pcte_ide)" in plan

@@ -11,9 +11,15 @@ from pyspark.errors import StreamingQueryException
 from nutrilake.schemas import ARCHIVOS, CARGAS, CUARENTENA
 from nutrilake.sources.landing import read_table
 from nutrilake.sources.store import Draft, Store
-from nutrilake.streaming.cases import CHILD_STATUS, MONTHLY_CASES, update_child_status, update_monthly_cases
+from nutrilake.streaming.cases import (
+    CHILD_STATUS,
+    MONTHLY_CASES,
+    stream_latest_child_status,
+    update_child_status,
+    update_monthly_cases,
+)
 from nutrilake.streaming.load import load_arrivals
-from tests.handmade import visit, write_visits
+from tests.handmade import visit, write_tables, write_visits
 from tests.support import assert_fully_loaded, assert_same_rows, sql_rows
 
 JANUARY, JUNE = date(2022, 1, 1), date(2022, 6, 1)
@@ -47,11 +53,11 @@ def test_a_crashed_batch_counts_exactly_once(spark, inbox, tmp_path, monkeypatch
     assert_same_rows(output.snapshot().read(MONTHLY_CASES), [(JUNE, "1", "LEVE", 3, 2), (JANUARY, "1", "LEVE", 1, 1)])
 
 
-def test_a_late_row_moves_the_first_days_but_not_the_status(spark, inbox, tmp_path):
+def test_a_late_row_after_a_backfill_moves_the_first_days_but_not_the_status(spark, inbox, tmp_path):
     output = Store(spark, str(tmp_path / "output"))
-    write_visits(inbox / "1.parquet", [visit(1, 2, atemed_fecha=JUNE, pcte_peso=None)])
-    update_child_status(str(inbox), output)
-    assert_same_rows(output.snapshot().read(CHILD_STATUS), [("101", JUNE, None, JUNE, "LEVE", "7", None)])
+    landed = write_tables(tmp_path / "landed", atenciones=[visit(1, 2, atemed_fecha=JUNE, pcte_peso=None)])
+    backfilled = stream_latest_child_status(spark, landed, output.root)
+    assert_same_rows(backfilled, [("101", JUNE, None, JUNE, "LEVE", "7", None)])
 
     write_visits(inbox / "2.parquet", [visit(2, 2, atemed_fecha=JANUARY, atemed_des_cie10="severa")])
     update_child_status(str(inbox), output)

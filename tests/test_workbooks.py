@@ -62,16 +62,15 @@ def test_a_folder_is_bound_by_header_and_damaged_files_are_unreadable(spark, tmp
     reordered = [[], [" PCTE_PESO ", None, "ATEMED_FECHA", "OTRA", "PCTE_IDE"], ["8", "x", "2022-09-01", "y", "101"]]
     write_workbook(tmp_path / "1-long.xlsx", text_rows(long_sheet))
     write_workbook(tmp_path / "2-año 50%.xlsx", text_rows(reordered))
-    write_workbook(tmp_path / "3-cut off.xlsx", text_rows(reordered) + "<row><c>")
+    write_workbook(tmp_path / "3-cut.xlsx", text_rows(reordered) + "<row><c>")
     (tmp_path / "4-text.xlsx").write_text("not a workbook")
     write_workbook(tmp_path / "5-other.XLSX", text_rows(reordered))
 
     landing = read_workbook_folder(spark, str(tmp_path), file_id=unpacked_id)
-    assert_same_rows(
-        landing.files.selectExpr("substring_index(ruta, '/', -1)", "encabezado"),
-        [("1-long.xlsx", long_sheet[0]), ("2-año 50%.xlsx", reordered[1]), ("3-cut off.xlsx", None), ("4-text.xlsx", None)],
-    )
+    headers = {"1-long.xlsx": long_sheet[0], "2-año 50%.xlsx": reordered[1], "3-cut.xlsx": None, "4-text.xlsx": None}
+    assert_same_rows(landing.files.selectExpr("substring_index(ruta, '/', -1)", "encabezado"), headers.items())
+    long_rows = [(1, n + 2, str(n), "9", None, None) for n in range(BATCH_ROWS + 1)]
     assert_same_rows(
         landing.rows.select("archivo_id", "fila", "pcte_ide", "pcte_peso", "pcte_talla", "atemed_fecha"),
-        [(2, 3, "101", "8", None, date(2022, 9, 1)), *[(1, n + 2, str(n), "9", None, None) for n in range(BATCH_ROWS + 1)]],
+        [*long_rows, (2, 3, "101", "8", None, date(2022, 9, 1))],
     )
