@@ -39,14 +39,17 @@ from nutrilake.quality.cells import (
     dimension_conflicts,
     parse_failure_report,
 )
+from nutrilake.quality.centres import centre_digit_preference, centre_reporting_gaps
 from nutrilake.quality.files import column_null_profile, duplicate_batches, header_drift_report
 from nutrilake.quality.integrity import band_mismatch_matrix, store_integrity_audit
+from nutrilake.quality.losses import missed_children, salvage_rejected_visits
 from nutrilake.reports.areas import (
     approx_children_by_area,
     geography_rollup,
     parish_prevalence,
     top_parishes_by_severe_children,
 )
+from nutrilake.reports.follow_up import overdue_follow_ups
 from nutrilake.reports.growth import approx_growth_percentiles, child_growth_velocity, level_transitions
 from nutrilake.reports.levels import (
     anthropometry_summary,
@@ -69,6 +72,8 @@ QUERIES = {
         batch_medians,
         bootstrap_store,
         category_level_crosstab,
+        centre_digit_preference,
+        centre_reporting_gaps,
         child_growth_velocity,
         child_status_history,
         clean_visits,
@@ -97,7 +102,9 @@ QUERIES = {
         load_csv_deliveries,
         measurement_change_feed,
         measurements_by_centre_type,
+        missed_children,
         normalize_visit_text,
+        overdue_follow_ups,
         page_grouped_detail,
         parish_prevalence,
         parse_failure_report,
@@ -109,6 +116,7 @@ QUERIES = {
         reload_batches,
         resolve_child_identities,
         resume_interrupted_load,
+        salvage_rejected_visits,
         sex_distribution_by_groups,
         store_integrity_audit,
         stream_group_counts,

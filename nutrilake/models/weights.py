@@ -9,11 +9,9 @@ from nutrilake.functions.parsing import is_finite, round_down
 from nutrilake.operators.clipping import sigma_clip
 from nutrilake.operators.reshape import summarise
 from nutrilake.plans.snowflake import with_child
-from nutrilake.schemas import MEDICIONES
+from nutrilake.schemas import MEDICIONES, PLAUSIBLE_BODY
 from nutrilake.sources.store import read_store
 
-PLAUSIBLE_BODY = "peso BETWEEN 1 AND 100 AND talla BETWEEN 30 AND 200"
-
 
 def trim_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag implausible weights per month of age.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import UNSPECIFIED_LEVEL, first_that_applies
@@ -46,15 +46,16 @@ FILLED_MEASURES = ("edad_meses", "imc_z")
 MEDIAN_RANK_ERROR = 0.001
 
 
-def _first_reason(rules: dict[str, str]) -> Column:
-    return evaluated_once(first_that_applies({reason: F.expr(rule) for reason, rule in rules.items()}))
+def with_reason(rows: DataFrame, **earlier_rules: str) -> DataFrame:
+    """Interpret raw rows and add the first ``reason`` that keeps each out of the store, or null."""
+    rules = {reason: F.expr(rule) for reason, rule in (earlier_rules | DROP_RULES | QUARANTINE_RULES).items()}
+    return interpret(rows).withColumn("reason", evaluated_once(first_that_applies(rules)))
 
 
 def screen(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of accepted ``files`` without repeats, interpreted, with the ``reason`` that stops each, if any."""
     accepted = files.where(ACCEPTED).select("archivo_id", "ruta", "batch_seq")
-    latest = keep_last(lookup(rows, accepted, ["archivo_id"], "inner"), REPEAT_KEY, ["fila"])
-    return interpret(latest).withColumn("reason", _first_reason(DROP_RULES | QUARANTINE_RULES))
+    return with_reason(keep_last(lookup(rows, accepted, ["archivo_id"], "inner"), REPEAT_KEY, ["fila"]))
 
 
 def surviving_visits(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -108,24 +109,19 @@ def dedupe_visits_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("archivo_id", "fila", "pcte_ide", "pcte_fec_nac", "cells.*", "copies")
 
 
-def rejected_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The raw rows that do not reach the store, unchanged, with the first ``reason`` that applies."""
+def account_for_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Every raw row, interpreted, with its unchanged cells in ``raw`` and the ``reason`` that stops it, if any."""
     last_rows = summarise(rows, REPEAT_KEY, fila="max(fila)").selectExpr("archivo_id", "fila", "true AS is_last")
-    marked = lookup(rows, files.select("archivo_id", "status"), ["archivo_id"]).join(
-        last_rows, ["archivo_id", "fila"], "left"
-    )
-    rules = {"file_skipped": "status IS NULL", "file_rejected": f"NOT {ACCEPTED}", "duplicate": "is_last IS NULL"}
-    return (
-        interpret(marked.withColumn("raw", F.struct(*rows.columns)))
-        .withColumn("reason", _first_reason(rules | DROP_RULES | QUARANTINE_RULES))
-        .where("reason IS NOT NULL")
-        .select("raw.*", "reason")
+    with_status = lookup(rows, files.select("archivo_id", "status"), ["archivo_id"])
+    marked = with_status.join(last_rows, ["archivo_id", "fila"], "left").withColumn("raw", F.struct(*rows.columns))
+    return with_reason(
+        marked, file_skipped="status IS NULL", file_rejected=f"NOT {ACCEPTED}", duplicate="is_last IS NULL"
     )
 
 
 def rejected_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every raw row that does not reach the store, with its cells and the rule that stopped it."""
-    rejected = rejected_rows(*read_validated(spark, data_dir))
+    rejected = account_for_rows(*read_validated(spark, data_dir)).where("reason IS NOT NULL").select("raw.*", "reason")
     written = write_table(rejected, output_dir or scratch_folder(spark, "rejected"))
     return written.select("archivo_id", "fila", "pcte_ide", "reason")
 

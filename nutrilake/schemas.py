@@ -106,6 +106,8 @@ NIVELES = _dimension("niveles", typed("string", "simbolo", "descripcion"))
 MEASUREMENT_KEY = ("nino_id", "diagnostico_id", "fecha")
 MEASURES = ("edad_meses", "peso", "talla", "imc_z")
 BODY_MEASURES = ("peso", "talla", "imc_z")
+# Kilograms and centimetres that a child can have; other values are placeholders or in other units.
+PLAUSIBLE_BODY = "peso BETWEEN 1 AND 100 AND talla BETWEEN 30 AND 200"
 MEDICIONES = Table(
     "mediciones",
     typed("string", "_id", "nino_id", "diagnostico_id")
