@@ -16,7 +16,7 @@ from nutrilake.plans.load import REPORT_COLUMNS, load_report, run_load
 from nutrilake.plans.refresh import run_refresh
 from nutrilake.session import build_session
 from nutrilake.sources.csv_files import read_csv_folder
-from nutrilake.sources.landing import Landing, read_landing
+from nutrilake.sources.landing import Landing, read_landing, write_landing
 from nutrilake.sources.mongodb import MongoDatabase
 from nutrilake.sources.store import Store, read_store
 from nutrilake.sources.workbooks import read_workbook_folder
@@ -38,7 +38,7 @@ OPTIONS = {
     "--result": {"required": True, "help": "folder in which the result is published"},
     "--inbox": {"required": True, "help": "folder in which the input appears as Parquet files"},
     "--database": {"required": True, "help": "name of the MongoDB database"},
-    "--data": {"required": True, "help": "folder with the landing tables and the store that the query reads"},
+    "--data": {"required": True, "help": "folder of the landing tables and the store"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
 }
 FILE_OPTIONS = ("--input", "--format", "--pattern")
@@ -50,6 +50,11 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return READERS[args.format](spark, args.input, **pattern)
 
 
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Decode a folder of files into the landing tables that the queries read."""
+    write_landing(_landing(spark, args), args.data)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Validate and clean the landed files and merge them into the store."""
     loaded = run_load(_landing(spark, args), Store(spark, args.store), args.steps, args.resume)
@@ -109,6 +114,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
+    land: (*FILE_OPTIONS, "--data"),
     load: LOAD_OPTIONS,
     group: ("--store", "--result"),
     run: (*LOAD_OPTIONS, "--result"),

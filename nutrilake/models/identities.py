@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.operators.components import smallest_connected
 from nutrilake.operators.lookup import lookup
-from nutrilake.operators.reshape import summarise
+from nutrilake.operators.reshape import summarise, with_key_hash
 from nutrilake.schemas import NINOS
+from nutrilake.sources.scratch import materialize
 from nutrilake.sources.store import read_store
 
 
@@ -21,12 +22,16 @@ def typo_links(children: DataFrame) -> DataFrame:
     masked = (
         children.dropna(subset=["sexo", "fecha_nacimiento"])
         .where("_id != ''")
+        .repartition("_id")
         .selectExpr("_id AS node", "sexo", "fecha_nacimiento", "explode(sequence(1, length(_id))) AS position")
         .selectExpr("*", "concat(left(node, position - 1), substr(node, position + 1)) AS rest")
     )
-    alike = "rest, position, sexo, fecha_nacimiento"
-    smallest = f"min(node) OVER (PARTITION BY xxhash64({alike}), {alike}) AS parent"
-    return masked.selectExpr("node", smallest).where("node != parent")
+    alike = ["rest", "position", "sexo", "fecha_nacimiento"]
+    hashed = with_key_hash(masked, alike)
+    # Nearly all masked ids are unique, and counting their hashes rules them out far more cheaply than a window.
+    shared = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"), "shared")
+    smallest = f"min(node) OVER (PARTITION BY _key_hash, {', '.join(alike)}) AS parent"
+    return hashed.join(shared, "_key_hash", "left_semi").selectExpr("node", smallest).where("node != parent")
 
 
 def resolve_child_identities(spark: SparkSession, data_dir: str) -> DataFrame:

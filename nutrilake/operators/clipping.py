@@ -1,7 +1,7 @@
 """Iterative sigma clipping per group, repeated until a pass removes nothing.
 
 The outcome for a group is its list of cuts: the mean and the allowed distance of each pass. Any
-row can then be judged on its own by the first cut that it falls outside.
+row can then be labelled on its own by the first cut that it falls outside.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def sigma_clip(rows: DataFrame, key: str, value: str, name: str, local_values: i
         .applyInPandas(_cuts_of_histogram, f"key {dict(samples.dtypes)['key']}, cuts {_CUTS_TYPE}")
     )
     cuts = measured(union_all([local_cuts, *_cuts_pass_by_pass(samples, varied)]), "cuts")
-    judged = lookup(rows, cuts.withColumnRenamed("key", key), [key])
-    return judged.withColumn(name, F.expr(_first_cut_outside(value))).drop("cuts")
+    with_cuts = lookup(rows, cuts.withColumnRenamed("key", key), [key])
+    return with_cuts.withColumn(name, F.expr(_first_cut_outside(value))).drop("cuts")
 
 
 def _first_cut_outside(value: str) -> str:
@@ -73,8 +73,8 @@ def _cuts_pass_by_pass(samples: DataFrame, keys: DataFrame) -> list[DataFrame]:
             cut=f"struct(avg(value) AS mean, {SIGMAS} * stddev_samp(value) + {SLACK} AS reach)",
             farthest="greatest(max(value) - avg(value), avg(value) - min(value))",
         )
-        judged = active.join(spread, "key").selectExpr("*", "(farthest > cut.reach) IS TRUE AS trims")
-        state = materialize(judged, "cuts")
+        this_pass = active.join(spread, "key").selectExpr("*", "(farthest > cut.reach) IS TRUE AS trims")
+        state = materialize(this_pass, "cuts")
         settled.append(state.where("NOT trims").select("key", "cuts"))
         active = state.where("trims").selectExpr("key", "array_append(cuts, cut) AS cuts")
     return settled

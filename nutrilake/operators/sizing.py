@@ -14,7 +14,7 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the files behind the rows prove them small. This runs no job.
 
     Spark takes no credit for filters or aggregates and assumes the worst of joins, so a derived
-    result is often judged larger than it is.
+    result is often estimated larger than it is.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from nutrilake.concurrency import run_together
 from nutrilake.operators.reshape import summarise, union_all
 from nutrilake.plans.groups import group_entries, group_pages, with_group_names
-from nutrilake.plans.load import apply_files
+from nutrilake.plans.load import apply_files, log_totals
 from nutrilake.plans.merging import read_with_outcome
 from nutrilake.plans.validation import validate
-from nutrilake.schemas import AGRUPADAS, STORE_TABLES, Table
+from nutrilake.schemas import AGRUPADAS, CARGAS, STORE_TABLES, Table
 from nutrilake.sources.landing import Landing, read_landing
 from nutrilake.sources.mongodb import MongoDatabase
 from nutrilake.sources.scratch import scratch_folder, scratch_scope
@@ -36,6 +36,7 @@ def sync_collections(landing: Landing, database: TableWriter) -> None:
     """Upsert the landed files into the eight collections, read those back, and replace the grouped one."""
     with scratch_scope(landing.rows.sparkSession):
         apply_files(database, landing.rows, validate(landing), run=database.version)
+        log_totals(database.read(CARGAS).where(f"version = {database.version}"))
         database.replace(AGRUPADAS, with_group_names(group_pages(group_entries(database)), database))
 
 

@@ -121,7 +121,7 @@ def log_totals(report: DataFrame) -> None:
 
 
 def differing_tables(one: Snapshot, other: Snapshot) -> list[str]:
-    """The store tables whose rows are not the same in two snapshots, judged by checksums without a shuffle of rows."""
+    """The store tables whose rows are not the same in two snapshots, found by checksums without a shuffle of rows."""
 
     def differs(table: Table) -> bool:
         sums = union_all(snapshot.read(table).agg(checksum(*table.columns)) for snapshot in (one, other))

@@ -6,6 +6,6 @@ SELECT archivo_id, count(*) AS rows_read,
        count(*) FILTER (reason IN ('null_age_band', 'null_centre', 'null_parish')) AS quarantined,
        count(*) FILTER (reason IS NULL) AS loadable,
        loadable / rows_read AS loadable_share
-FROM ${judged_visits}
+FROM ${accounted_visits}
 WHERE reason IS NULL OR reason NOT IN ('file_skipped', 'file_rejected')
 GROUP BY archivo_id

@@ -1 +1 @@
-SELECT archivo_id, fila, pcte_ide, reason FROM ${judged_visits} WHERE reason IS NOT NULL
+SELECT archivo_id, fila, pcte_ide, reason FROM ${accounted_visits} WHERE reason IS NOT NULL

@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.operators.reshape import union_all
-from nutrilake.plans.cleaning import read_validated, stage_visits
+from nutrilake.plans.cleaning import read_validated, stage_visits, surviving_visits
 from nutrilake.plans.load import file_report, log_totals
 from nutrilake.plans.merging import merge_visits, read_with_outcome, visit_columns
 from nutrilake.schemas import (
     CANTONES,
     CENTROS_SALUD,
     INTERVALOS,
+    LOOKUP_TABLES,
     MEDICIONES,
     NINOS,
     NIVELES,
@@ -31,7 +32,8 @@ def upsert_tables(spark: SparkSession, data_dir: str, store_dir: str | None, *ta
     draft = output_store(spark, store_dir, base=data_dir).draft()
     with scratch_scope(spark):
         rows, files = read_validated(spark, data_dir)
-        visits = stage_visits(rows, files, visit_columns(tables))
+        read_once = set(tables) <= set(LOOKUP_TABLES)
+        visits = surviving_visits(rows, files) if read_once else stage_visits(rows, files, visit_columns(tables))
         merge_visits(draft, visits, tables)
         if MEDICIONES in tables:
             log_totals(file_report(files, visits, draft))

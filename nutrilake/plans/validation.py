@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from nutrilake.functions.classify import first_that_applies
 from nutrilake.functions.headers import header_names, missing_names, repeated_names
 from nutrilake.functions.parsing import has_fraction, parse_number
-from nutrilake.operators.ordering import number_rows
 from nutrilake.operators.reshape import summarise
 from nutrilake.schemas import RAW_COLUMNS
-from nutrilake.sources.landing import Landing, read_landing
+from nutrilake.sources.landing import Landing, in_load_order, read_landing
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +46,7 @@ def validate(landing: Landing) -> DataFrame:
                        WHEN 'all_null_column' THEN blank_columns
                        ELSE header_detail END AS detail""",
     )
-    numbered = number_rows(verdicts, ["ruta", "archivo_id"], "batch_seq")
+    numbered = in_load_order(verdicts)
     log_rejections(numbered)
     return numbered.select("archivo_id", "ruta", "batch_seq", "rows_read", "status", "detail")
 

@@ -54,7 +54,7 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _possible_copies(rows: DataFrame) -> DataFrame:
-    """The files that hold the same rows as another in some order, judged by one cheap scan."""
+    """The files that hold the same rows as another in some order, found by one cheap scan."""
     sums = rows.groupBy("archivo_id").agg(checksum(*RAW_COLUMNS).alias("checksum"))
     contents = materialize(sums, "checksums")
     shared = contents.groupBy("checksum").count().where("count > 1").drop("count")

@@ -15,7 +15,7 @@ SELECT archivo_id, fila, reason AS rejected_for, m.nino_id, nivel, m.fecha_nacim
                    AND NOT (atemed_fecha = last_day(atemed_fecha)
                             AND m.fecha_nacimiento = last_day(m.fecha_nacimiento)))::INTEGER) AS edad_meses,
        m.peso, m.talla, m.imc_z
-FROM ${judged_visits} JOIN reread m USING (archivo_id, fila)
+FROM ${accounted_visits} JOIN reread m USING (archivo_id, fila)
 WHERE reason IN ('null_key', 'null_measure', 'null_age_band') AND nivel != 'NO ESPECIFICADA'
   AND m.nino_id IS NOT NULL AND m.fecha_nacimiento IS NOT NULL AND m.peso IS NOT NULL AND m.talla IS NOT NULL
   AND m.centro_id IS NOT NULL AND m.parroquia_id IS NOT NULL

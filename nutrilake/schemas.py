@@ -18,6 +18,11 @@ class Table:
     key: tuple[str, ...] = ()
     lineage: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def file_name(self) -> str:
+        """The name of the file or folder that holds the table as plain Parquet."""
+        return f"{self.name}.parquet"
+
     @property
     def columns(self) -> list[str]:
         return list(self.fields)

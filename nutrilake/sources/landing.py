@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.operators.lookup import lookup
+from nutrilake.operators.ordering import number_rows
 from nutrilake.schemas import ARCHIVOS, ATENCIONES, Table
 
 WORKBOOK_PATTERN = "*.xlsx"
@@ -25,13 +27,9 @@ class Landing:
     rows: DataFrame
 
 
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
-
-
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+    return spark.read.schema(table.schema).parquet(f"{folder}/{table.file_name}")
 
 
 def matches_pattern(path: Column, pattern: str) -> Column:
@@ -43,3 +41,20 @@ def read_landing(spark: SparkSession, folder: str, pattern: str = WORKBOOK_PATTE
     """The landing tables in ``folder``, restricted to files whose path fits ``pattern``."""
     files = read_table(spark, folder, ARCHIVOS).where(matches_pattern(F.col("ruta"), pattern))
     return Landing(files, read_table(spark, folder, ATENCIONES))
+
+
+def write_landing(landing: Landing, folder: str) -> None:
+    """Keep decoded files as new landing tables in ``folder``, so that many jobs can read them cheaply."""
+    landing.rows.write.parquet(f"{folder}/{ATENCIONES.file_name}")
+    landing.files.write.parquet(f"{folder}/{ARCHIVOS.file_name}")
+
+
+def in_load_order(files: DataFrame) -> DataFrame:
+    """Add ``batch_seq``, which numbers the files from 1 in the order of their paths."""
+    return number_rows(files, ["ruta", "archivo_id"], "batch_seq")
+
+
+def ordered_rows(landing: Landing) -> DataFrame:
+    """The rows of all readable files in one table, which ``batch_seq`` and ``fila`` put in load order."""
+    files = in_load_order(landing.files.selectExpr("archivo_id", "ruta", "encabezado IS NOT NULL AS readable"))
+    return lookup(landing.rows, files.where("readable").drop("readable"), ["archivo_id"], "inner")

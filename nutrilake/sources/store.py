@@ -21,7 +21,6 @@ from nutrilake.operators.reshape import union_all
 from nutrilake.operators.sizing import is_small
 from nutrilake.schemas import STORE_TABLES, Table, ddl
 from nutrilake.sources.filesystem import Location
-from nutrilake.sources.landing import table_path
 from nutrilake.sources.scratch import scratch_folder
 from nutrilake.sources.tables import as_declared, without_nan
 
@@ -33,8 +32,8 @@ MAX_CHANGE_FOLDERS = 8
 class Store:
     """The tables under ``root``.
 
-    Until something is published there, the store consists of the plain ``<table>.parquet`` tables
-    in ``base`` (by default ``root`` itself). They count as version 0 and are only ever read.
+    Plain ``<table>.parquet`` tables in ``root`` count as version 0. With a ``base``, the store instead
+    carries on from the latest version of the store in that folder, which is only ever read.
     """
 
     spark: SparkSession
@@ -44,11 +43,16 @@ class Store:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A published version, by default the latest."""
-        version = self._latest_version() if version is None else version
-        if version == 0:
-            return Snapshot(self, 0, self._plain_tables(), {})
-        manifest = json.loads(self.manifest(version).read_text())
-        return Snapshot(self, version, manifest["folders"], manifest["notes"])
+        published = self._published_versions()
+        version = max(published, default=None) if version is None else version
+        if version in published:
+            manifest = json.loads(self.manifest(version).read_text())
+            return Snapshot(self, version, manifest["folders"], manifest["notes"])
+        if self.base:
+            return self._from_base(version)
+        if version:
+            raise FileNotFoundError(f"the store at {self.root} has no version {version}")
+        return Snapshot(self, 0, self._plain_tables(), {})
 
     def draft(self) -> Draft:
         """Begin the version after the latest."""
@@ -58,17 +62,26 @@ class Store:
     def manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
-    def _latest_version(self) -> int:
+    def path_of(self, folder: str) -> str:
+        """Manifests name the store's own folders relative to its root, so that it can be moved."""
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
+    def _published_versions(self) -> list[int]:
         names = Location(self.spark, f"{self.root}/_versions").names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def _plain_tables(self) -> dict[str, list[str]]:
-        base = Location(self.spark, self.base or self.root)
-        if self.base and not base.exists():
+        present = Location(self.spark, self.root).names()
+        return {table.name: [table.file_name] for table in STORE_TABLES if table.file_name in present}
+
+    def _from_base(self, version: int | None) -> Snapshot:
+        location = Location(self.spark, self.base)
+        if not location.exists():
             raise FileNotFoundError(f"no store at {self.base}")
-        folder = str(base)
-        present = {f"{folder}/{name}" for name in base.names()}
-        return {table.name: [path] for table in STORE_TABLES if (path := table_path(folder, table)) in present}
+        base = Store(self.spark, str(location))
+        inherited = base.snapshot(version)
+        folders = {name: list(map(base.path_of, folders)) for name, folders in inherited.folders.items()}
+        return Snapshot(self, inherited.version, folders, inherited.notes)
 
 
 @dataclass
@@ -114,7 +127,7 @@ class Snapshot:
         if not folders:
             nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in fields.items()]
             return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        paths = [folder if ":/" in folder else f"{self.store.root}/{folder}" for folder in folders]
+        paths = list(map(self.store.path_of, folders))
         rows = self.store.spark.read.load(paths, format=self.store.file_format, schema=ddl(fields))
         return without_nan(rows, fields)
 
@@ -174,5 +187,5 @@ def read_store(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def output_store(spark: SparkSession, output_dir: str | None, base: str | None = None) -> Store:
-    """A store in ``output_dir``, or in scratch space without one, that starts from the tables in ``base``."""
+    """A store in ``output_dir``, or in scratch space without one, that starts from the store in ``base``."""
     return Store(spark, output_dir or scratch_folder(spark, "store"), base)

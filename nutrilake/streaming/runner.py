@@ -34,21 +34,22 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
 def catch_up(stream: DataFrame, store: Store, apply_batch: Callable[[Draft, DataFrame], None]) -> None:
     """Process all input that has arrived since the last call, then stop.
 
-    ``apply_batch`` writes a micro-batch to a draft, which is published with the id of the batch.
-    After a failure Spark repeats the last batch, and that id tells whether it already took effect.
+    ``apply_batch`` writes a micro-batch to a draft, which is published with the ids of stream and batch.
+    After a failure Spark repeats the last batch, and those ids tell whether it already took effect.
     The checkpoint lives inside the store so that the two cannot get out of step; a store is
     therefore fed by one stream.
     """
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        if batch_id <= draft.notes.get("batch_id", -1):
+        this_batch = {"stream": store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "id": batch_id}
+        if draft.notes.get("last_batch") == this_batch:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
             apply_batch(draft, batch)
-        draft.publish(batch_id=batch_id)
+        draft.publish(last_batch=this_batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(availableNow=True)
     checkpoint = str(Location(store.spark, f"{store.root}/_checkpoint"))

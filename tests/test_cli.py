@@ -28,7 +28,8 @@ def test_workbooks_then_csv_files_reach_the_grouped_result(spark, tmp_path, caps
     assert "unreadable" in capsys.readouterr().out
     assert_same_rows(groups(), [("00LEV", "RÍO", 1, ["101"])])
 
-    main(["load", "--input", str(landed), "--format", "csv", "--store", store])
+    main(["land", "--input", str(landed), "--format", "csv", "--data", store])
+    main(["load", "--input", store, "--format", "tables", "--pattern", "*.csv", "--store", store])
     main(["compact", "--store", store])
     main(["refresh", "--store", store, "--result", result])
     assert_same_rows(groups(), [("00LEV", "RÍO", 2, ["101", "102"])])

@@ -58,11 +58,22 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert_same_rows(store.snapshot().read(STOCK), [("a", 2.0)])
 
 
+def test_a_store_carries_on_from_its_base_without_changing_it(large_spark, tmp_path):
+    base = Store(large_spark, str(tmp_path / "base"))
+    upsert(base, {"a": 1.0, "b": 2.0})
+    branch = upsert(Store(large_spark, str(tmp_path / "branch"), base=base.root), {"b": 3.0})
+    assert_same_rows(branch.read(STOCK, lineage=True), [("a", 1.0, 1), ("b", 3.0, 2)])
+    assert_same_rows(branch.written_since(STOCK, 1), [("b", 3.0, 2)])
+    assert_same_rows(base.snapshot().read(STOCK), [("a", 1.0), ("b", 2.0)])
+
+
 def test_a_mistyped_location_is_an_error_and_not_an_empty_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path), base=str(tmp_path / "absent")).snapshot()
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path)).snapshot().read(NINOS)
+    with pytest.raises(FileNotFoundError):
+        Store(spark, str(tmp_path)).snapshot(7)
 
 
 def test_a_scope_frees_its_own_tables_and_no_others(spark):

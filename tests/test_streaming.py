@@ -65,6 +65,7 @@ def test_a_late_row_after_a_backfill_moves_the_first_days_but_not_the_status(spa
 
     update_child_status(str(inbox), output)
     assert output.snapshot().version == 2
+    assert output.snapshot().notes["last_batch"]["stream"] is not None
 
 
 def test_files_arriving_against_path_order_end_in_the_store_of_one_load(spark, odd_dir, inbox, tmp_path):
