@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -28,7 +28,7 @@ READERS = {"xlsx": read_workbook_folder, "csv": read_csv_folder, "tables": read_
 ROWS_SHOWN = 50
 
 OPTIONS = {
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
     "--input": {"required": True, "help": "folder with the landed files or landing tables"},
     "--format": {"choices": READERS, "default": "xlsx", "help": "what the input folder holds (default: xlsx)"},
     "--pattern": {"help": "names of the files to load (default: *.csv for csv, otherwise *.xlsx)"},
@@ -136,6 +136,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
+    query_command = commands.choices["query"]
+    query_command.formatter_class = RawDescriptionHelpFormatter
+    query_command.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in QUERIES.items())
     return parser
 
 

@@ -13,11 +13,14 @@ DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind the rows prove them small. This runs no job.
 
-    Spark takes no credit for filters or aggregates and assumes the worst of joins, so a derived
-    result is often estimated larger than it is.
+    Both the whole files and Spark's estimate of the result must be within the limit. So filters,
+    aggregates and dropped columns earn no credit, and the worst is assumed of joins.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    file_bytes = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return file_bytes <= limit and int(plan.stats().sizeInBytes()) <= limit
 
 
 def measured(rows: DataFrame, label: str = "measured") -> DataFrame:

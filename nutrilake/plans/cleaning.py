@@ -83,6 +83,7 @@ def clean(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def loadable(visits: DataFrame) -> DataFrame:
+    """The visits that are not quarantined."""
     return visits.where("quarantine IS NULL")
 
 

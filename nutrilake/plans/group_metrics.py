@@ -19,10 +19,12 @@ LARGEST_GROUPS = 3
 
 
 def group_sizes(entries: DataFrame) -> DataFrame:
+    """The ids of each group with its number of measurements."""
     return summarise(entries, GROUP_IDS, n_mediciones="count(*)")
 
 
 def totals(groups: DataFrame) -> DataFrame:
+    """One row with the number of groups and their mean size."""
     return summarise(groups, [], total_agrupaciones="count(*)", promedio_mediciones_por_grupo="avg(n_mediciones)")
 
 
@@ -31,11 +33,13 @@ def most_groups_first(tie_breaker: str) -> list[Column]:
 
 
 def top_levels(groups: DataFrame) -> DataFrame:
+    """The levels that have the most groups, ranked."""
     levels = summarise(groups, ["idnivel", "descripcion_nivel_desnutricion"], agrupaciones="count(*)")
     return top(levels, TOP_LEVELS, most_groups_first("idnivel"))
 
 
 def groups_by_sex(groups: DataFrame) -> DataFrame:
+    """The number of groups for each spelling of the sex."""
     return summarise(groups, ["sexo"], agrupaciones="count(*)")
 
 

@@ -21,7 +21,7 @@ from nutrilake.plans.merging import match_key, merge_visits
 from nutrilake.plans.validation import ACCEPTED, validate
 from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import CARGAS, CUARENTENA, MEDICIONES, STORE_TABLES, Table
-from nutrilake.sources.landing import Landing, read_landing
+from nutrilake.sources.landing import Landing, narrowed_to, read_landing
 from nutrilake.sources.scratch import materialize, scratch_scope
 from nutrilake.sources.store import Snapshot, Store, output_store
 from nutrilake.sources.tables import TableReader, TableWriter
@@ -52,7 +52,8 @@ def load_in_steps(landing: Landing, store: Store, steps: int = 1, resume: bool =
         pending = materialize(pending.join(load_report(start), ["archivo_id", "ruta"], "left_anti"), "pending")
     for files in _split_in_load_order(pending, steps):
         draft = store.draft()
-        apply_files(draft, landing.rows, files, run)
+        rows = narrowed_to(files, landing.rows) if steps > 1 or resume else landing.rows
+        apply_files(draft, rows, files, run)
         yield draft.publish(run=run, first_run=first_run)
 
 
@@ -115,6 +116,7 @@ def load_report(snapshot: Snapshot) -> DataFrame:
 
 
 def log_totals(report: DataFrame) -> None:
+    """Log the files and the inserted, updated and quarantined visits of a file report."""
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("inserted", "updated", "quarantined")}
     totals = summarise(report, [], found="count(*)", accepted=f"count_if({ACCEPTED})", **sums).first()
     log.info("%d files found, %d accepted; %d measurements inserted, %d updated, %d quarantined", *totals)

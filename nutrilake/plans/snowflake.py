@@ -26,6 +26,7 @@ def follow(rows: DataFrame, store: TableReader, table: Table, code: str, **attri
 
 
 def child_attributes(store: TableReader, *attributes: str) -> DataFrame:
+    """The stored children by ``nino_id``, with the given columns or SQL expressions."""
     return store.read(NINOS).selectExpr("_id AS nino_id", *attributes)
 
 

@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates more classes than the default cache holds, and an evicted one is compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams keep state per child without a watermark, which would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -12,6 +12,8 @@ from nutrilake.operators.ordering import number_rows
 from nutrilake.schemas import ARCHIVOS, ATENCIONES, Table
 
 WORKBOOK_PATTERN = "*.xlsx"
+# Up to this many file ids are pushed into the scan of the landed rows one by one.
+MAX_LISTED_IDS = 1000
 
 _GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 
@@ -49,6 +51,14 @@ def write_landing(landing: Landing, folder: str) -> None:
     landing.files.write.parquet(f"{folder}/{ARCHIVOS.file_name}")
 
 
+def narrowed_to(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add a filter that keeps all rows of ``files`` and lets Parquet skip many rows of other files."""
+    ids = [file.archivo_id for file in files.select("archivo_id").take(MAX_LISTED_IDS + 1)]
+    if len(ids) > MAX_LISTED_IDS:
+        return rows.where(F.col("archivo_id").between(*files.agg(F.min("archivo_id"), F.max("archivo_id")).first()))
+    return rows.where(f"archivo_id IN ({', '.join(map(str, ids)) or 'NULL'})")
+
+
 def in_load_order(files: DataFrame) -> DataFrame:
     """Add ``batch_seq``, which numbers the files from 1 in the order of their paths."""
     return number_rows(files, ["ruta", "archivo_id"], "batch_seq")

@@ -139,9 +139,11 @@ class Draft(Snapshot):
     """
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make the rows the whole content of the table."""
         self.folders[table.name] = [self._write(table, rows)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows as a further folder of the table."""
         self.folders[table.name] = [*self.folders.get(table.name, []), self._write(table, rows)]
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
@@ -163,7 +165,7 @@ class Draft(Snapshot):
         """Make all writes visible at once. Fails if another job has published this version."""
         self.notes |= notes
         pending = Location(self.store.spark, f"{self.store.root}/_versions/{uuid.uuid4().hex}.pending")
-        pending.create_text(json.dumps({"folders": self.folders, "notes": self.notes}, indent=2, default=str))
+        pending.create_text(json.dumps({"folders": self.folders, "notes": self.notes}, indent=2))
         pending.move_to(self.store.manifest(self.version))
         return Snapshot(self.store, self.version, dict(self.folders), dict(self.notes))
 

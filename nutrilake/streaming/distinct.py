@@ -2,7 +2,7 @@
 
 The state store holds one entry per group and value. It is filled by an aggregation, which unlike
 ``dropDuplicates`` combines repeated rows before the shuffle. There is no watermark, since no row
-may be dropped for being late; use the RocksDB state store when the entries outgrow memory.
+may be dropped for being late, so the entries are kept on disk by RocksDB.
 """
 
 from __future__ import annotations

@@ -12,22 +12,11 @@ from nutrilake.plans.merging import read_with_outcome
 from nutrilake.plans.upserts import with_stored_id
 from nutrilake.plans.validation import validate
 from nutrilake.schemas import ARCHIVOS, ATENCIONES, MEDICIONES, STORE_TABLES, Table
-from nutrilake.sources.landing import WORKBOOK_PATTERN, Landing, matches_pattern, read_table
+from nutrilake.sources.landing import WORKBOOK_PATTERN, Landing, matches_pattern, narrowed_to, read_table
 from nutrilake.sources.store import Draft, Store, output_store
 from nutrilake.streaming.replay import replay, timed_waves
 from nutrilake.streaming.runner import catch_up, read_inbox
 
-# Up to this many file ids are pushed into the scan of the landed rows one by one.
-MAX_LISTED_IDS = 1000
-
-
-def _rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Narrow the scan to the given files, so that Parquet skips the rows of other arrivals."""
-    ids = [file.archivo_id for file in files.select("archivo_id").take(MAX_LISTED_IDS + 1)]
-    if len(ids) > MAX_LISTED_IDS:
-        return rows.where(F.col("archivo_id").between(*files.agg(F.min("archivo_id"), F.max("archivo_id")).first()))
-    return rows.where(f"archivo_id IN ({', '.join(map(str, ids)) or 'NULL'})")
-
 
 def load_arrivals(
     inbox: str, landing_dir: str, store: Store, tables: Sequence[Table] = STORE_TABLES, pattern: str = WORKBOOK_PATTERN
@@ -40,7 +29,7 @@ def load_arrivals(
 
     def load_batch(draft: Draft, announced: DataFrame) -> None:
         files = announced.where(matches_pattern(F.col("ruta"), pattern))
-        rows = _rows_of(files, read_table(store.spark, landing_dir, ATENCIONES))
+        rows = narrowed_to(files, read_table(store.spark, landing_dir, ATENCIONES))
         run = draft.notes["run"] = draft.notes.get("run", 0) + 1
         draft.notes.setdefault("first_run", run)
         apply_files(draft, rows, validate(Landing(files, rows)), run, tables, in_path_order=True)

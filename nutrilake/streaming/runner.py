@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,13 @@ from nutrilake.sources.store import Draft, Store
 # Bounds the input of one micro-batch, and with it the rows that any one key can bring.
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
+# The streams keep state per child without a watermark, which would outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # On a mounted file system the default checkpoint writer starts dozens of processes for each file
 # unless Hadoop's native library is present, and Hadoop already keeps checksums there.
 MOUNTED_CHECKPOINT_SETTINGS = {
@@ -23,6 +31,8 @@ MOUNTED_CHECKPOINT_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# A stream copies the settings of the session as it starts, so only one may be starting at a time.
+_starting = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
@@ -53,6 +63,12 @@ def catch_up(stream: DataFrame, store: Store, apply_batch: Callable[[Draft, Data
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(availableNow=True)
     checkpoint = str(Location(store.spark, f"{store.root}/_checkpoint"))
-    with session_settings(store.spark, MOUNTED_CHECKPOINT_SETTINGS if checkpoint.startswith("file:") else {}):
+    with _starting, session_settings(store.spark, _stream_settings(store.spark, checkpoint)):
         query = writer.start(checkpointLocation=checkpoint)
     query.awaitTermination()
+
+
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that suit these streams, except where the session has made its own choice."""
+    suited = STATE_SETTINGS | (MOUNTED_CHECKPOINT_SETTINGS if checkpoint.startswith("file:") else {})
+    return {name: value for name, value in suited.items() if spark.conf.get(name, None) is None}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from nutrilake.catalog import QUERIES
 from nutrilake.cli import main
 from nutrilake.schemas import AGRUPADAS
 from nutrilake.sources.store import read_store
@@ -41,6 +42,13 @@ def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), odd_dir, spec_sql("store_integrity_audit"))
 
 
+def test_the_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    " in shown for name in QUERIES)
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--data", "anywhere"])
