@@ -9,7 +9,8 @@ from nutrilake.cli import main
 from nutrilake.schemas import AGRUPADAS
 from nutrilake.sources.store import read_store
 from nutrilake.specs import spec_sql
-from tests.handmade import GOOD_CELLS, HEADER, csv_text
+from nutrilake.streaming.cases import CHILD_STATUS, MONTHLY_CASES
+from tests.handmade import GOOD_CELLS, HEADER, csv_text, visit, write_visits
 from tests.handmade_workbooks import text_rows, write_workbook
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -36,6 +37,14 @@ def test_workbooks_then_csv_files_reach_the_grouped_result(spark, tmp_path, caps
     assert_same_rows(groups(), [("00LEV", "RÍO", 2, ["101", "102"])])
 
 
+def test_two_streams_follow_one_inbox(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_visits(tmp_path / "inbox" / "1.parquet", [visit(1, 2), visit(1, 3)])
+    main(["cases", "--inbox", str(tmp_path / "inbox"), "--result", str(tmp_path)])
+    assert read_store(spark, str(tmp_path / "children")).read(CHILD_STATUS).first().nivel == "LEVE"
+    assert read_store(spark, str(tmp_path / "months")).read(MONTHLY_CASES).first().visits == 1
+
+
 def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path):
     output = str(tmp_path / "audit")
     main(["query", "store_integrity_audit", "--data", odd_dir, "--output", output])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -76,6 +77,13 @@ def test_a_mistyped_location_is_an_error_and_not_an_empty_store(spark, tmp_path)
         Store(spark, str(tmp_path)).snapshot(7)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
+
+
 def test_a_scope_frees_its_own_tables_and_no_others(spark):
     def file_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file://"))
