@@ -83,11 +83,12 @@ def _parse_whole(files: DataFrame) -> Landing:
     text = F.col("text")
     parsed = (
         files.withColumn("text", F.expr(_WITHOUT_BYTE_ORDER_MARK))
-        .withColumn("records", F.when(text.rlike(_WELL_QUOTED), F.regexp_extract_all(text, F.lit(_RECORD), 0)))
-        .withColumn("first_record", F.get("records", 0))
+        .withColumn("text", F.when(text.rlike(_WELL_QUOTED), text))
+        .withColumn("first_record", F.regexp_substr(text, F.lit(_RECORD)))
         .withColumn("encabezado", _split_cells(F.col("first_record")))
     )
-    records = _with_places(parsed).selectExpr("archivo_id", "places", "posexplode(records) AS (position, record)")
+    each_record = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "record")
+    records = _with_places(parsed).select("archivo_id", "places", each_record)
     numbered = records.where("position > 0").withColumn("fila", F.expr("position + 1L"))
     return Landing(parsed.select(*ARCHIVOS.columns), _bind_cells(numbered))
 
