@@ -58,6 +58,9 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
 
 
 def top(rows: DataFrame, count: int, order: Order, name: str = "posicion") -> DataFrame:
-    """The first ``count`` rows under ``order``, numbered from 1 in a leading int column."""
+    """The first ``count`` rows under ``order``, numbered from 1 in a leading int column.
+
+    The window needs no partition because it sees only the rows that pass the limit.
+    """
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias(name), "*")

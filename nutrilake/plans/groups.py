@@ -15,7 +15,7 @@ from nutrilake.schemas import DETAIL_FIELDS, GROUP_COLUMNS, GROUP_IDS, INTERVALO
 from nutrilake.sources.tables import TableReader
 
 # Entries per stored row. It bounds the memory of a task and keeps a document well under 16 MB.
-PAGE_SIZE = 50_000
+PAGE_SIZE = 20_000
 
 _PAGE_COLUMNS = {
     "n_distinct": "total_ninos_unicos",

@@ -10,13 +10,14 @@ class Table:
     """A named table with its column types.
 
     ``key`` identifies a row; a table without one is append-only. ``lineage`` lists bookkeeping
-    columns that are stored beside the data and read only on request.
+    columns that are stored beside the data and read only on request. ``options`` go to the Parquet writer.
     """
 
     name: str
     fields: dict[str, str]
     key: tuple[str, ...] = ()
     lineage: dict[str, str] = field(default_factory=dict)
+    options: dict[str, int] = field(default_factory=dict)
 
     @property
     def file_name(self) -> str:
@@ -201,4 +202,10 @@ AGRUPADAS = Table(
     | typed("bigint", "total_ninos_unicos", "n_mediciones", "pagina", "paginas")
     | {"mediciones_detalle": DETAIL_TYPE},
     key=(*GROUP_IDS, "pagina"),
+    # Readers take thousands of rows at a time, so only small row groups bound their memory for long lists.
+    options={
+        "parquet.block.size": 16 * 1024 * 1024,
+        "parquet.page.size.row.check.min": 10,
+        "parquet.page.size.row.check.max": 100,
+    },
 )

@@ -25,10 +25,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block and then put back what the session had."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply settings for the length of a block and then put back those that this changed."""
+    previous = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
+    for name in previous:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

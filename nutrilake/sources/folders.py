@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.session import session_settings
 from nutrilake.sources.filesystem import Location
 
 # Derives the bigint id of a file from its path.
@@ -20,6 +22,8 @@ FileId = Callable[[Column], Column]
 LONGEST_NAME = 200
 # Hadoop schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Where a row is a whole file, the usual thousands of rows per batch would not fit in memory.
+WHOLE_FILE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
 
 def with_file_identity(scan: DataFrame, file_id: FileId) -> DataFrame:
@@ -30,12 +34,22 @@ def with_file_identity(scan: DataFrame, file_id: FileId) -> DataFrame:
 
 def scan_files(spark: SparkSession, folder: str, pattern: str, file_id: FileId) -> DataFrame:
     """The files whose names fit ``pattern``. Their ``content`` is read only where it is used."""
+    _require_visible_names(Location(spark, folder), pattern)
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
     return with_file_identity(scan, file_id).selectExpr(
         "archivo_id", "ruta", "modificationTime::timestamp_ntz AS recibido", "length", "content"
     )
 
 
+def _require_visible_names(folder: Location, pattern: str) -> None:
+    """Outside a UTF-8 locale Java cannot see local files with accented names, and Hadoop skips them silently."""
+    scheme, _, path = str(folder).partition(":")
+    local_files = Path(path).glob(pattern) if scheme == "file" else []
+    accented = next((file.name for file in local_files if not file.name.isascii()), None)
+    if accented and not (folder / accented).exists():
+        raise FileNotFoundError(f"Java cannot see {accented} in {folder}; start Spark with LC_ALL=C.UTF-8")
+
+
 def open_folder(uri: str) -> fs.FileSystem:
     """A qualified Hadoop location as the root of an Arrow file system, for use inside tasks."""
     scheme, _, rest = uri.partition(":")
@@ -72,7 +86,8 @@ def unpack_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["archivo_id"])
 
     contents = files.where("content IS NOT NULL").selectExpr("archivo_id", "ruta", "binary(content) AS content")
-    contents.mapInArrow(write, "archivo_id bigint").write.format("noop").mode("append").save()
+    with session_settings(files.sparkSession, WHOLE_FILE_SETTINGS):
+        contents.mapInArrow(write, "archivo_id bigint").write.format("noop").mode("append").save()
 
 
 def unpacked_id(path: Column) -> Column:

@@ -171,7 +171,7 @@ class Draft(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/v{self.version}-{uuid.uuid4().hex[:12]}"
-        as_declared(rows, table).write.save(f"{self.store.root}/{folder}", format=self.store.file_format)
+        as_declared(rows, table).write.save(self.store.path_of(folder), self.store.file_format, **table.options)
         return folder
 
 

@@ -6,6 +6,7 @@ that task at 1,048,576 rows, and the rows leave it in small batches.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -25,6 +26,8 @@ from nutrilake.sources.landing import WORKBOOK_PATTERN, Landing
 from nutrilake.sources.scratch import materialize
 from nutrilake.sources.xlsx import sheet_rows
 
+log = logging.getLogger(__name__)
+
 KEPT_COLUMNS = (*RAW_COLUMNS, "atemed_fecha", "atemed_nota")
 BATCH_ROWS = 5000
 
@@ -62,8 +65,8 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 with ZipFile(pa.BufferReader(content.as_buffer())) as archive:
                     yield from _decode_workbook(file_id.as_py(), archive)
-            except _BROKEN_ARCHIVE + _BROKEN_CONTENT:
-                continue
+            except _BROKEN_ARCHIVE + _BROKEN_CONTENT as damage:
+                log.warning("cannot read workbook %s: %r", file_id, damage)
 
 
 def _decode_workbook(file_id: int, archive: ZipFile) -> Iterator[pa.RecordBatch]:

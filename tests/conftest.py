@@ -29,6 +29,8 @@ LARGE_DATA_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Some test files have accented names, which Java sees only in a UTF-8 locale.
+    os.environ["LC_ALL"] = "C.UTF-8"
     session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -8,6 +8,7 @@ from zipfile import ZipFile
 import pytest
 
 from nutrilake.sources import xlsx
+from nutrilake.sources.filesystem import Location
 from nutrilake.sources.folders import unpacked_id
 from nutrilake.sources.workbooks import BATCH_ROWS, read_workbook_folder
 from tests.handmade_workbooks import text_rows, write_workbook
@@ -57,6 +58,13 @@ def test_rows_and_cells_keep_their_addresses(tmp_path, monkeypatch, chunk_bytes)
     assert rows_of(write_workbook(tmp_path / "a.xlsx", sheet, STRINGS)) == expected
 
 
+def test_a_file_that_java_cannot_see_stops_the_read(spark, tmp_path, monkeypatch):
+    write_workbook(tmp_path / "Última.xlsx", "")
+    monkeypatch.setattr(Location, "exists", lambda location: str(location).isascii())
+    with pytest.raises(FileNotFoundError, match="Última.xlsx"):
+        read_workbook_folder(spark, str(tmp_path))
+
+
 def test_a_folder_is_bound_by_header_and_damaged_files_are_unreadable(spark, tmp_path):
     long_sheet = [["PCTE_IDE", "PCTE_PESO"], *[[str(n), "9"] for n in range(BATCH_ROWS + 1)]]
     reordered = [[], [" PCTE_PESO ", None, "ATEMED_FECHA", "OTRA", "PCTE_IDE"], ["8", "x", "2022-09-01", "y", "101"]]
