@@ -25,8 +25,8 @@ def lookup(
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, and the
     rows of frequent keys (null included) are salted so that each input partition sends them to a
-    task of its own. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. A stream cannot be
-    searched for frequent keys, so for it they are taken from ``typical`` rows.
+    task of its own. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Where ``rows`` are
+    a stream or costly to compute, ``typical`` rows can be searched for frequent keys in their place.
     """
     if is_small(table):
         return equi_join(rows, F.broadcast(table), keys, how, null_safe)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nutrilake.concurrency import run_together
 from nutrilake.functions.classify import surrogate_id, symbol
 from nutrilake.functions.compare import digest
+from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.reshape import summarise, union_all, with_key_hash
 from nutrilake.operators.sizing import is_small
 from nutrilake.plans.cleaning import loadable, with_filled_gaps
@@ -62,9 +63,9 @@ DERIVED_COLUMNS = {
 ORIGIN_COLUMNS = ("archivo_id", "ruta", "batch_seq", "fila")
 NEW_ID_DIGITS = 32
 
-# The visit with the greatest rank wins: the very last one, or for a centre the first in the last file.
-LAST_ROW = "struct(batch_seq, fila)"
-FIRST_ROW_OF_LAST_FILE = "struct(batch_seq, -fila)"
+# A key is won by the visit that is greatest in one of these orders.
+LAST_ROW = ("batch_seq", "fila")
+FIRST_ROW_OF_LAST_FILE = ("batch_seq", "-fila")
 
 
 def match_key(table: Table) -> Sequence[str]:
@@ -72,6 +73,10 @@ def match_key(table: Table) -> Sequence[str]:
     return MEASUREMENT_KEY if table is MEDICIONES else table.key
 
 
+def _winning_order(table: Table) -> Sequence[str]:
+    return FIRST_ROW_OF_LAST_FILE if table is CENTROS_SALUD else LAST_ROW
+
+
 def _sources(table: Table) -> dict[str, str]:
     loaded = [column for column in table.columns if (table, column) != (MEDICIONES, "_id")]
     return {column: SOURCE_COLUMNS[table].get(column, column) for column in loaded}
@@ -95,7 +100,7 @@ def _offers(table: Table, visits: DataFrame) -> DataFrame:
     return visits.withColumns(derived).selectExpr(
         *[f"{sources[column]} AS {column}" for column in key],
         f"struct({', '.join([*values, *ORIGIN_COLUMNS])}) AS offer",
-        f"{FIRST_ROW_OF_LAST_FILE if table is CENTROS_SALUD else LAST_ROW} AS rank",
+        f"struct({', '.join(_winning_order(table))}) AS rank",
     )
 
 
@@ -134,20 +139,17 @@ def changed_rows(
     return matched.select("*", "winner.*").withColumns(as_new).selectExpr(*columns)
 
 
-def _possible_winners(visits: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Reduce the visits to two per combination of their codes in ``tables``; every winner is among them."""
+def _possible_winners(visits: DataFrame, tables: Sequence[Table], order: Sequence[str]) -> DataFrame:
+    """Reduce the visits to one per combination of their codes in ``tables``; every winner is among them."""
     codes = [_visit_column(SOURCE_COLUMNS[table]["_id"]) for table in tables]
-    visit = f"struct({', '.join(column for column in visit_columns(tables) if column not in codes)})"
-    winners = f"array(max_by({visit}, {LAST_ROW}), max_by({visit}, {FIRST_ROW_OF_LAST_FILE}))"
-    combinations = summarise(with_key_hash(visits, codes), ["_key_hash", *codes], winners=winners)
-    return combinations.selectExpr(*codes, "inline(winners)")
+    return with_clean_names(keep_last(visits.select(*visit_columns(tables)), codes, order))
 
 
 def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table], in_path_order: bool = False) -> None:
     """Upsert the loadable ones of the ``staged`` visits into ``tables`` of the draft, all at the same time.
 
-    The lookup tables have few members, so they share one pass over the visits, and only the names
-    that can win are cleaned.
+    The lookup tables have few members, so those with the same winning order share one pass over
+    the visits, and only the names that can win are cleaned.
     """
     spark = staged.sparkSession
     lookups = [table for table in tables if table in LOOKUP_TABLES]
@@ -159,12 +161,13 @@ def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table],
     def merge_large(table: Table) -> None:
         merge(table, loadable(with_filled_gaps(staged) if table is MEDICIONES else staged))
 
-    def merge_lookups() -> None:
-        winners = materialize(with_clean_names(_possible_winners(loadable(staged), lookups)), "winners")
-        run_together(spark, [partial(merge, table, winners) for table in lookups])
+    def merge_lookups(order: Sequence[str]) -> None:
+        alike = [table for table in lookups if _winning_order(table) == order]
+        winners = materialize(_possible_winners(loadable(staged), alike, order), "winners")
+        run_together(spark, [partial(merge, table, winners) for table in alike])
 
     merges = [partial(merge_large, table) for table in tables if table not in lookups]
-    run_together(spark, [merge_lookups, *merges] if lookups else merges)
+    run_together(spark, merges + [partial(merge_lookups, order) for order in set(map(_winning_order, lookups))])
 
 
 def read_with_outcome(store: TableReader, table: Table, since: int) -> DataFrame:

@@ -36,7 +36,7 @@ class MongoDatabase:
         fields = table.stored_fields if lineage else table.fields
         return without_nan(self._spark.read.load(schema=ddl(fields), **self._collection(table)), fields)
 
-    read_or_empty = read
+    read_or_empty = read_roughly = read
 
     def written_since(self, table: Table, version: int) -> DataFrame:
         return self.read(table, lineage=True).where(f"write_version > {version}")

@@ -116,6 +116,10 @@ class Snapshot:
             return self.read(table, lineage)
         return self._scan(table.stored_fields if lineage else table.fields)
 
+    def read_roughly(self, table: Table) -> DataFrame:
+        """The rows, if any, along with replaced ones that are still on file. Unlike ``read`` it needs no join."""
+        return self._scan(table.fields, *self.folders.get(table.name, []))
+
     def written_since(self, table: Table, version: int) -> DataFrame:
         """The rows, with lineage, that were inserted or set after ``version``. Older folders are not opened."""
         older = self.store.snapshot(version).folders.get(table.name, [])

@@ -21,6 +21,9 @@ class TableReader(Protocol):
     def read_or_empty(self, table: Table, lineage: bool = False) -> DataFrame:
         """Like ``read``, but a table that has not been created yet has no rows."""
 
+    def read_roughly(self, table: Table) -> DataFrame:
+        """The rows, if any, perhaps along with some that they have replaced. A cheap basis for estimates."""
+
     def written_since(self, table: Table, version: int) -> DataFrame:
         """The rows, with lineage, that were inserted or set after ``version``."""
 
