@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from nutrilake.catalog import QUERIES
 from nutrilake.cli import main
-from nutrilake.schemas import AGRUPADAS
+from nutrilake.schemas import AGRUPADAS, MEDICIONES
 from nutrilake.sources.store import read_store
 from nutrilake.specs import spec_sql
 from nutrilake.streaming.cases import CHILD_STATUS, MONTHLY_CASES
-from tests.handmade import GOOD_CELLS, HEADER, csv_text, visit, write_visits
+from nutrilake.streaming.groups import GROUP_COUNTS
+from tests.handmade import GOOD_CELLS, HEADER, csv_text, file, visit, write_tables, write_visits
 from tests.handmade_workbooks import text_rows, write_workbook
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -45,6 +48,20 @@ def test_two_streams_follow_one_inbox(spark, tmp_path):
     assert read_store(spark, str(tmp_path / "months")).read(MONTHLY_CASES).first().visits == 1
 
 
+def test_an_announced_file_is_loaded_and_its_measurements_are_counted(spark, tmp_path):
+    visits = [visit(1, 2), visit(1, 3, pcte_ide="102")]
+    landed = write_tables(tmp_path / "landed", archivos=[file(1, "a.xlsx")], atenciones=visits)
+    store, measurements, counts = (str(tmp_path / name) for name in ("store", "measurements", "counts"))
+    (tmp_path / "announced").mkdir()
+    shutil.copy(f"{landed}/archivos.parquet", tmp_path / "announced")
+
+    main(["stream", "--inbox", str(tmp_path / "announced"), "--input", landed, "--store", store])
+    read_store(spark, store).read(MEDICIONES).write.parquet(measurements)
+    main(["counts", "--inbox", measurements, "--store", store, "--result", counts])
+    expected = ("00LEV", "111", "7", "Mujer", "0013-", "13-24 meses", 2, 2)
+    assert_same_rows(read_store(spark, counts).read(GROUP_COUNTS), [expected])
+
+
 def test_a_query_writes_its_whole_result(spark, odd_dir, tmp_path):
     output = str(tmp_path / "audit")
     main(["query", "store_integrity_audit", "--data", odd_dir, "--output", output])
