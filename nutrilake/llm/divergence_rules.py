@@ -44,17 +44,21 @@ class DivergenceLimits:
     The limits hold for very long texts. Shorter ones get an allowance for the divergence that chance alone causes.
     """
 
-    character_distance: float = 0.16
-    word_distance: float = 0.30
+    character_distance: float = 0.2
+    word_distance: float = 0.25
     min_characters: int = 50
     min_words: int = 30
 
 
 def learn_references(docs: DataFrame, min_words: int = 1000) -> list[LanguageReference]:
-    """A reference for each ``lang`` with at least ``min_words`` words, from all rows. A null ``lang`` is 'und'."""
+    """A reference for each ``lang`` with at least ``min_words`` words, from all rows. A null ``lang`` is 'und'.
+
+    The share of a character class is its median over the documents with words, which junk among them hardly moves.
+    """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sums = [F.sum(F.col("characters")[index]) for index in range(_CHARACTER_BINS)]
-    languages = _measured(texts).groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.array(*sums))
+    # Rounding leaves at most 1,001 distinct values for an exact median to hold.
+    medians = [f"median(IF(n_words > 0, round(characters[{i}] / n_chars, 3), NULL))" for i in range(_CHARACTER_BINS)]
+    languages = _measured(texts).groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.array(*map(F.expr, medians)))
     totals = languages.where(F.col("n_words") >= max(min_words, 1)).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"the column lang names more than {MAX_LANGUAGES} languages")
@@ -64,7 +68,7 @@ def learn_references(docs: DataFrame, min_words: int = 1000) -> list[LanguageRef
     for lang, n_words, characters in totals:
         counts = dict(sorted((row.word, row.uses) for row in common if row.lang == lang))
         uses = [*counts.values(), n_words - sum(counts.values())]
-        character_shares = [count / sum(characters) for count in characters]
+        character_shares = [share / (sum(characters) or 1) for share in characters]
         references.append(LanguageReference(lang, character_shares, list(counts), [n / n_words for n in uses]))
     return references
 
