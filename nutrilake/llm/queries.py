@@ -6,14 +6,23 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.llm.decontamination import benchmark_overlap
 from nutrilake.llm.divergence_rules import apply_rules, learn_references
+from nutrilake.llm.jaccard_join import jaccard_components
 from nutrilake.llm.language_mixture import identify_languages, train_languages
+from nutrilake.llm.license_scan import scan_licenses
+from nutrilake.llm.packing import pack_sequences, piece_manifest
 from nutrilake.llm.pairwise_quality import Ranker, fit_from_labels, score_quality
 from nutrilake.llm.sentence_spans import remove_repeated_spans
 from nutrilake.llm.site_boilerplate import strip_boilerplate
+from nutrilake.llm.tokenizing import Encoder
+
+VOCABULARY = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +51,11 @@ def quality_ranker(docs: DataFrame, data_dir: str) -> Ranker:
     return fit_from_labels(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_quality_held_out()))
 
 
+def corpus_encoder(tokenizer_dir: str | None = None) -> Encoder:
+    """The production tokenizer from the given folder, or else from the one that TOKENIZER_DIR names."""
+    return Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), by_word=True)
+
+
 def pairwise_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, and tell whether its label was held out of training."""
     docs = read_documents(spark, data_dir)
@@ -54,6 +68,21 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(read_documents(spark, data_dir))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, by five-word shingles and a similarity of at least 0.8."""
+    return jaccard_components(read_documents(spark, data_dir))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    return benchmark_overlap(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def differencing_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of at most 4,096 tokens, and list where each piece lies."""
+    return piece_manifest(pack_sequences(read_documents(spark, data_dir), corpus_encoder(tokenizer_dir)))
+
+
 def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it against the references of the corpus's own languages."""
     docs = read_documents(spark, data_dir)
@@ -70,3 +99,8 @@ def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines of its source."""
     return strip_boilerplate(read_documents(spark, data_dir).select("doc_id", "source", "text"), "source")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licence notices that it carries."""
+    return scan_licenses(read_documents(spark, data_dir))
