@@ -49,8 +49,6 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> Dat
 
     The rows of heavy keys meet a broadcast and are never shuffled, so no key can swamp a task.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key)
     total = table.agg(F.sum(count)).first()[0] or 0
     heavy = F.broadcast(table.where(F.col(count) > total // HEAVY_KEYS))
     return rows.join(heavy, key).unionByName(rows.join(heavy, key, "left_anti").join(table, key))

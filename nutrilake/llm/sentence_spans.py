@@ -13,9 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nutrilake.llm.expressions import let
 from nutrilake.llm.joins import doc_key, join_counted, join_evenly, staged, staged_result
 from nutrilake.llm.words import Words, as_lists, hash_runs, per_text
 
@@ -46,7 +47,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     cuts = staged_result(docs.sparkSession, "cuts", lambda: _later_occurrences(docs, rule))
     rows = join_evenly(docs.select(doc_key(), "text"), cuts, "doc_key", "left")
     cut = per_text(_cut, "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>")
-    result = cut(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts.start"), F.col("cuts.end"))
+    result = cut(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts"))
     return rows.withColumn("result", result).select(
         "doc_key.doc_id",
         F.coalesce("result.text", "text").alias("text"),
@@ -56,17 +57,24 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document that has any, the sorted byte ranges of its spans that have occurred before."""
+    """For each document that has any, the byte ranges that its spans cover which have occurred before."""
     spans_of = per_text(partial(_spans, rule=rule), "array<struct<span: bigint, start: int, end: int>>")
     listed = docs.select(doc_key(), spans_of("text").alias("spans"))
     spans = staged(listed.select("doc_key", F.inline("spans")), "spans")
     place = F.struct("doc_key", "start")
     counted = spans.groupBy("span").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
     repeats = join_counted(spans, staged(counted.where("uses > 1"), "repeated-spans"), "span", "uses")
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
+    ranges = let(F.sort_array(F.collect_set(F.struct("start", "end"))), _union_edges)
     return repeats.where(place != F.col("first")).groupBy("doc_key").agg(ranges.alias("cuts"))
 
 
+def _union_edges(ranges: Column) -> Column:
+    """The starts and ends in turn of the union of ranges that ascend in both."""
+    opening = F.filter(ranges, lambda one, at: (at == 0) | (one["start"] > F.get(ranges, at - 1)["end"]))
+    closing = F.filter(ranges, lambda one, at: F.coalesce(one["end"] < F.get(ranges, at + 1)["start"], F.lit(True)))
+    return F.sort_array(F.concat(opening["start"], closing["end"]))
+
+
 def _sentence_bounds(words: Words) -> np.ndarray:
     """The first word of every sentence, and the number of words. No sentence runs past the end of its text."""
     codes = np.frombuffer(words.data, np.uint8)
@@ -99,22 +107,16 @@ def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     return as_lists(owners, len(texts), fields)
 
 
-def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     ranges = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    results = map(_cut_text, texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    results = map(_cut_text, texts.to_pylist(), cuts.to_pylist())
     return pa.array(results, pa.struct({"text": pa.string(), "removed": ranges}))
 
 
-def _cut_text(text: str | None, starts: list[int], ends: list[int]) -> tuple[str | None, list[tuple[int, int]]]:
-    """The text without the sorted byte ranges, and their union as ranges of characters."""
+def _cut_text(text: str | None, edges: list[int]) -> tuple[str | None, list[tuple[int, int]]]:
+    """The text without the bytes from every odd edge up to the next, and these ranges in characters."""
     if text is None:
         return None, []
-    edges = []
-    for start, end in zip(starts, ends):
-        if edges and start <= edges[-1]:
-            edges[-1] = max(edges[-1], end)
-        else:
-            edges += [start, end]
     data = text.encode()
     parts = [data[start:end].decode() for start, end in zip([0, *edges], [*edges, len(data)])]
     offsets = np.cumsum([len(part) for part in parts]).tolist()
