@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nutrilake.operators.reshape import summarise
 from nutrilake.plans.visits import read_visits
 from nutrilake.schemas import MEDICIONES, PLAUSIBLE_BODY
+from nutrilake.sources.scratch import materialize
 from nutrilake.sources.store import read_store
 
 
 def centre_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of whole months without any visit between two months in which a centre reported.
+    """The stretches of whole months without any visit that follow a month in which a centre reported.
 
-    Such a gap usually means a lost file, and it lowers the cases of the centre's area.
+    Such a gap usually means a lost file, and it lowers the cases of the centre's area. The gap of a
+    centre that has not reported since ``is_open``, and runs to the last month in the data.
     """
     months = read_visits(spark, data_dir).selectExpr("centro_id", "trunc(atemed_fecha, 'month') AS month")
-    reported = months.distinct().dropna()
-    steps = reported.selectExpr("*", "lag(month) OVER (PARTITION BY centro_id ORDER BY month) AS previous")
-    gaps = steps.selectExpr(
+    reported = materialize(months.distinct(), "months")
+    last = reported.selectExpr("unix_date(max(month))").first()[0] or 0
+    steps = reported.dropna().selectExpr("*", "lead(month) OVER (PARTITION BY centro_id ORDER BY month) AS resumed")
+    ended = steps.withColumn("last_month", F.expr(f"coalesce(add_months(resumed, -1), date_from_unix_date({last}))"))
+    gaps = ended.selectExpr(
         "centro_id",
-        "add_months(previous, 1) AS first_month",
-        "add_months(month, -1) AS last_month",
-        "int(months_between(month, previous)) - 1 AS months",
+        "add_months(month, 1) AS first_month",
+        "last_month",
+        "int(months_between(last_month, month)) AS months",
+        "resumed IS NULL AS is_open",
     )
     return gaps.where("months > 0")
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import UNSPECIFIED_LEVEL, ranked_level, severity_rank, whole_months
 from nutrilake.functions.parsing import parse_date, parse_number
+from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.reshape import summarise
-from nutrilake.plans.cleaning import account_for_rows, read_validated, screen, with_reason
+from nutrilake.plans.cleaning import REPEAT_KEY, account_for_rows, read_validated, screen, with_reason
 from nutrilake.plans.snowflake import child_attributes
 from nutrilake.plans.visits import PARSED_FIELDS, visits_where
 from nutrilake.schemas import MEASURES
@@ -71,9 +72,10 @@ def salvage_rejected_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected rows that would load once their cells are mended, with the values proposed for them.
 
     Mending involves guesses, such as that the day comes first, so the rows are listed for review and not loaded.
+    A mended birth date can make a row the repeat of a later one in its file; such a row is not listed.
     """
-    rejected = screen(*read_validated(spark, data_dir)).where(f"reason IN {MENDABLE_REASONS}")
-    retried = with_reason(mend_cells(rejected.withColumnRenamed("reason", "rejected_for")))
-    return retried.where("reason IS NULL").select(
+    mended = mend_cells(screen(*read_validated(spark, data_dir)).withColumnRenamed("reason", "rejected_for"))
+    rejected = keep_last(mended, REPEAT_KEY, ["fila"]).where(f"rejected_for IN {MENDABLE_REASONS}")
+    return with_reason(rejected).where("reason IS NULL").select(
         "archivo_id", "fila", "rejected_for", "nino_id", "nivel", "fecha_nacimiento", *MEASURES
     )

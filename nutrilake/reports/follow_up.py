@@ -9,26 +9,28 @@ from nutrilake.functions.classify import LEVELS, severity_rank
 from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
-from nutrilake.operators.sizing import measured
 from nutrilake.plans.visits import read_visits
+from nutrilake.sources.scratch import materialize
 
 
 def overdue_follow_ups(spark: SparkSession, data_dir: str, severe_days: int = 30, moderate_days: int = 60) -> DataFrame:
     """Children whose latest visit anywhere was severe or moderate and whose next one is overdue, for outreach teams.
 
     Time is counted up to the latest day that the child's centre has reported, so that a centre
-    whose files are late does not seem to lose its children. Of one day's rows the worst counts.
+    whose files are late does not seem to lose its children. Without a readable centre it is counted
+    up to the latest day of all. Of one day's rows the worst counts.
     """
     dated = read_visits(spark, data_dir).where("atemed_fecha IS NOT NULL")
-    reported = measured(summarise(dated, ["centro_id"], reported_until="max(atemed_fecha)"), "centres")
+    reported = materialize(summarise(dated, ["centro_id"], reported_until="max(atemed_fecha)"), "centres")
     ranked = dated.where("pcte_ide IS NOT NULL").withColumn("urgency", -severity_rank(F.col("nivel")))
     latest = keep_last(ranked, ["nino_id"], ["atemed_fecha", "urgency", "archivo_id", "fila"])
     allowed = f"map('{LEVELS['severe']}', {severe_days}, '{LEVELS['moderate']}', {moderate_days})[nivel]"
-    waiting = lookup(latest, reported, ["centro_id"], "inner").selectExpr(
+    last_day = reported.selectExpr("unix_date(max(reported_until))").first()[0] or 0
+    waiting = lookup(latest, reported, ["centro_id"]).selectExpr(
         "nino_id",
         "centro_id",
         "nivel",
         "atemed_fecha AS last_visit",
-        f"datediff(reported_until, atemed_fecha) - {allowed} AS days_overdue",
+        f"datediff(coalesce(reported_until, date_from_unix_date({last_day})), atemed_fecha) - {allowed} AS days_overdue",
     )
     return waiting.where("days_overdue > 0")

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, max(atemed_fecha) OVER (PARTITION BY centro_id) AS reported_until
+    SELECT *, IF(centro_id IS NULL, max(atemed_fecha) OVER (), max(atemed_fecha) OVER (PARTITION BY centro_id))
+                  AS reported_until
     FROM ${interpreted_visits}
     WHERE atemed_fecha IS NOT NULL
 ),
@@ -12,4 +13,4 @@ latest AS (
 SELECT nino_id, centro_id, nivel, atemed_fecha AS last_visit,
        (reported_until - atemed_fecha - IF(nivel = 'SEVERA', 30, 60))::INTEGER AS days_overdue
 FROM latest
-WHERE nino_id IS NOT NULL AND centro_id IS NOT NULL AND nivel IN ('SEVERA', 'MODERADA') AND days_overdue > 0
+WHERE nino_id IS NOT NULL AND nivel IN ('SEVERA', 'MODERADA') AND days_overdue > 0
