@@ -33,6 +33,7 @@ from nutrilake.plans.upserts import (
 )
 from nutrilake.plans.validation import validate_batches
 from nutrilake.plans.visits import normalize_visit_text, parse_visit_fields
+from nutrilake.plans.withdrawal import withdraw_batches
 from nutrilake.quality.cells import (
     conflicting_child_records,
     diagnosis_catalog,
@@ -57,6 +58,7 @@ from nutrilake.reports.levels import (
     level_age_sex_cube,
     measurements_by_centre_type,
 )
+from nutrilake.reports.release import publish_protected_counts
 from nutrilake.streaming.cases import stream_latest_child_status, stream_monthly_cases
 from nutrilake.streaming.groups import stream_group_counts
 from nutrilake.streaming.load import stream_load_batches
@@ -110,6 +112,7 @@ QUERIES = {
         parse_failure_report,
         parse_visit_fields,
         predict_visit_level,
+        publish_protected_counts,
         recalculate_age,
         refresh_changed_groups,
         rejected_visits,
@@ -134,5 +137,6 @@ QUERIES = {
         upsert_geography,
         upsert_measurements,
         validate_batches,
+        withdraw_batches,
     )
 }

@@ -13,7 +13,10 @@ from nutrilake.plans.compaction import run_compaction
 from nutrilake.plans.documents import sync_collections
 from nutrilake.plans.grouping import report_on, run_grouping
 from nutrilake.plans.load import REPORT_COLUMNS, load_report, run_load
+from nutrilake.plans.migration import run_migration
 from nutrilake.plans.refresh import run_refresh
+from nutrilake.plans.withdrawal import RETIROS, run_withdrawal
+from nutrilake.reports.release import publish_protected_counts
 from nutrilake.session import build_session
 from nutrilake.sources.csv_files import read_csv_folder
 from nutrilake.sources.landing import Landing, read_landing, write_landing
@@ -36,6 +39,9 @@ OPTIONS = {
     "--steps": {"type": int, "default": 1, "help": "publish the files in this many parts (default: 1)"},
     "--resume": {"action": "store_true", "help": "skip the files that the previous load finished"},
     "--result": {"required": True, "help": "folder in which the result is published"},
+    "--page-size": {"type": int, "help": "publish the lists in pages of this many entries, as mediciones_paginadas"},
+    "--files": {"required": True, "nargs": "+", "type": int, "metavar": "ID", "help": "archivo_id of each file"},
+    "--min-children": {"type": int, "default": 10, "help": "fewest children in a released cell (default: 10)"},
     "--inbox": {"required": True, "help": "folder in which the input appears as Parquet files"},
     "--database": {"required": True, "help": "name of the MongoDB database"},
     "--data": {"required": True, "help": "folder of the landing tables and the store"},
@@ -58,12 +64,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Validate and clean the landed files and merge them into the store."""
     loaded = run_load(_landing(spark, args), Store(spark, args.store), args.steps, args.resume)
-    load_report(loaded).orderBy("ruta").select(*REPORT_COLUMNS[1:], "detail").show(ROWS_SHOWN, truncate=False)
+    load_report(loaded).orderBy("ruta").select(*REPORT_COLUMNS, "detail").show(ROWS_SHOWN, truncate=False)
 
 
 def group(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the grouped result from the store and report on it."""
-    report_on(run_grouping(read_store(spark, args.store), Store(spark, args.result)))
+    report_on(run_grouping(read_store(spark, args.store), Store(spark, args.result), args.page_size))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +89,23 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     kept.selectExpr("count(*) AS kept", "sum(copies - 1) AS removed").show()
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take wrongly delivered files out of the store again."""
+    files = spark.createDataFrame(zip(args.files), "archivo_id bigint")
+    changes = run_withdrawal(_landing(spark, args), Store(spark, args.store), files).read(RETIROS)
+    changes.groupBy("tabla", "outcome").count().orderBy("tabla", "outcome").show(ROWS_SHOWN)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Create a store from the JSON collections of the older loader."""
+    run_migration(args.input, Store(spark, args.store))
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish counts for outside readers, with cells of few children pooled."""
+    publish_protected_counts(spark, args.store, args.result, args.min_children)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load the files that new archivos rows in the inbox announce."""
     load_arrivals(args.inbox, args.input, Store(spark, args.store))
@@ -101,7 +124,7 @@ def counts(spark: SparkSession, args: Namespace) -> None:
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Load and group with a MongoDB database as the store."""
-    sync_collections(_landing(spark, args), MongoDatabase(spark, args.database))
+    sync_collections(_landing(spark, args), MongoDatabase(spark, args.database), args.page_size)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -116,14 +139,17 @@ def query(spark: SparkSession, args: Namespace) -> None:
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     land: (*FILE_OPTIONS, "--data"),
     load: LOAD_OPTIONS,
-    group: ("--store", "--result"),
-    run: (*LOAD_OPTIONS, "--result"),
+    group: ("--store", "--result", "--page-size"),
+    run: (*LOAD_OPTIONS, "--result", "--page-size"),
     refresh: ("--store", "--result"),
     compact: ("--store",),
+    withdraw: (*FILE_OPTIONS, "--store", "--files"),
+    migrate: ("--input", "--store"),
+    release: ("--store", "--result", "--min-children"),
     stream: ("--inbox", "--input", "--store"),
     cases: ("--inbox", "--result"),
     counts: ("--inbox", "--store", "--result"),
-    sync: (*FILE_OPTIONS, "--database"),
+    sync: (*FILE_OPTIONS, "--database", "--page-size"),
     query: ("name", "--data", "--output"),
 }
 

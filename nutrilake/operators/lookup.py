@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,27 @@ def _hash_of(keys: Sequence[str]) -> str:
 
 
 def _frequent_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys. They are remembered per plan; stale ones cost time but never change a result."""
     if rows.isStreaming or is_small(rows):
         return []
     hashes = rows.selectExpr(f"{_hash_of(keys)} AS key_hash")
-    return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    found = _remembered(hashes.semanticHash())
+    if not found:
+        found.append(hot_hashes(hashes))
+    return found[0]
+
+
+@lru_cache(maxsize=256)
+def _remembered(plan_hash: int) -> list[list[int]]:
+    return []
+
+
+def hot_hashes(hashes: DataFrame) -> list[int]:
+    """The values of ``key_hash`` in at least ``HOT_SHARE`` of the rows: a sketch proposes them, a count confirms."""
+    proposed = hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    if not proposed:
+        return []
+    candidate = F.expr(f"IF(key_hash IN ({', '.join(map(str, proposed))}), key_hash, NULL)")
+    counts = dict(hashes.groupBy(candidate).count().collect())
+    least = HOT_SHARE * sum(counts.values())
+    return sorted(value for value in proposed if counts.get(value, 0) >= least)

@@ -1,4 +1,4 @@
-"""Sorted lists per group, built in pages so that no task has to hold a dominant group."""
+"""Sorted lists per group: whole, or in pages so that no task has to hold a dominant group."""
 
 from __future__ import annotations
 
@@ -15,16 +15,31 @@ from nutrilake.operators.skew import split_groups_above
 from nutrilake.sources.scratch import materialize
 
 
+def nest_whole(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str) -> DataFrame:
+    """Collect each group's ``fields`` into one sorted list of structs, which has to fit in a row, with one shuffle.
+
+    Gives ``keys``, ``entries``, ``n_entries`` and ``n_distinct``, the number of non-null values of
+    the field ``distinct``. Null is a key value.
+    """
+    return _sorted_lists(rows, keys, fields).selectExpr(
+        "*",
+        "bigint(size(entries)) AS n_entries",
+        f"bigint(size(array_except(entries.{distinct}, array(NULL)))) AS n_distinct",
+    )
+
+
 def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str, page_size: int) -> DataFrame:
-    """Collect each group's ``fields`` into a sorted list of structs, ``page_size`` entries per row.
+    """Like ``nest_whole``, but with ``page_size`` entries per row, its ``page`` from 1 and the group's ``pages``.
 
-    Gives ``keys``, ``entries``, the ``page`` number from 1, and for the whole group its ``pages``,
-    ``n_entries`` and ``n_distinct``, the number of non-null values of the field ``distinct``.
-    Null is a key value. Nothing is dropped: a group's pages in order are its whole list.
+    Nothing is dropped: a group's pages in order are its whole list. Sizes are counted from the
+    key columns alone, and only the rows of groups with several pages are staged.
     """
-    short, long = split_groups_above(materialize(rows.select(*keys, *fields), "entries"), keys, page_size)
-    pages = _single_pages(short, keys, fields, distinct)
-    return pages if long is None else pages.unionByName(_many_pages(long, keys, fields, distinct, page_size))
+    short, long = split_groups_above(rows.select(*keys, *fields), keys, page_size)
+    single = nest_whole(short, keys, fields, distinct)
+    pages = single.selectExpr(*keys, "entries", "1L AS page", "1L AS pages", "n_entries", "n_distinct")
+    if long is None:
+        return pages
+    return pages.unionByName(_many_pages(materialize(long, "entries"), keys, fields, distinct, page_size))
 
 
 def _sorted_lists(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -34,17 +49,6 @@ def _sorted_lists(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -
     return summarise(gathered, ["_key_hash", *keys], entries=entries).drop("_key_hash")
 
 
-def _single_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str) -> DataFrame:
-    """One shuffle: the distinct count comes from the list, whose length has been checked."""
-    return _sorted_lists(rows, keys, fields).selectExpr(
-        "*",
-        "1L AS page",
-        "1L AS pages",
-        "bigint(size(entries)) AS n_entries",
-        f"bigint(size(array_except(entries.{distinct}, array(NULL)))) AS n_distinct",
-    )
-
-
 def _many_pages(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str, page_size: int
 ) -> DataFrame:

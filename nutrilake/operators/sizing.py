@@ -8,6 +8,18 @@ from nutrilake.sources.scratch import materialize
 
 SMALL_TABLE_SETTING = "spark.nutrilake.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
+# Files of up to this share of that limit take less time to read than a further stage takes to start.
+TINY_SHARE = 0.02
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the whole files behind the rows, which is huge if a source has no known size. This runs no job."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+
+
+def _small_table_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -16,11 +28,13 @@ def is_small(rows: DataFrame) -> bool:
     Both the whole files and Spark's estimate of the result must be within the limit. So filters,
     aggregates and dropped columns earn no credit, and the worst is assumed of joins.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    file_bytes = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return file_bytes <= limit and int(plan.stats().sizeInBytes()) <= limit
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(scanned_bytes(rows), estimate) <= _small_table_bytes(rows)
+
+
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """The same rows, in one partition if their files are tiny, so that grouping or sorting them needs no shuffle."""
+    return rows.coalesce(1) if scanned_bytes(rows) <= _small_table_bytes(rows) * TINY_SHARE else rows
 
 
 def measured(rows: DataFrame, label: str = "measured") -> DataFrame:

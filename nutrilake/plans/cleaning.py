@@ -93,9 +93,13 @@ def read_validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return landing.rows, validate(landing)
 
 
-def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every accepted workbook: deduplicate, parse, classify, filter and fill with per-file medians."""
-    return clean(*read_validated(spark, data_dir))
+def clean_visits(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Clean every accepted workbook: deduplicate, parse, classify, filter and fill with per-file medians.
+
+    The verdict on every file, accepted or not, is written to ``report_dir``.
+    """
+    landing = read_landing(spark, data_dir)
+    return clean(landing.rows, validate(landing, report_dir or scratch_folder(spark, "verdicts")))
 
 
 def dedupe_visits_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def ingest_batch_folder(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output_dir = output_dir or scratch_folder(spark, "deliveries")
     landing = land_deliveries(read_table(spark, data_dir, ENTREGAS), f"{output_dir}/files")
-    verdicts = with_header_verdict(materialize(landing.files, "headers")).selectExpr(
+    verdicts = with_header_verdict(landing.files).selectExpr(
         "archivo_id AS entrega_id", "ruta", "header_status AS status", "header_detail AS detail"
     )
     log_rejections(write_table(verdicts.where("status IS NOT NULL"), f"{output_dir}/rejected"))

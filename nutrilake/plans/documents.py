@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.concurrency import run_together
 from nutrilake.operators.reshape import summarise, union_all
-from nutrilake.plans.groups import group_entries, group_pages, with_group_names
-from nutrilake.plans.load import apply_files, log_totals
+from nutrilake.plans.groups import grouped_table
+from nutrilake.plans.load import apply_files, log_report
 from nutrilake.plans.merging import read_with_outcome
 from nutrilake.plans.validation import validate
 from nutrilake.schemas import AGRUPADAS, CARGAS, STORE_TABLES, Table
@@ -17,7 +17,7 @@ from nutrilake.sources.landing import Landing, read_landing
 from nutrilake.sources.mongodb import MongoDatabase
 from nutrilake.sources.scratch import scratch_folder, scratch_scope
 from nutrilake.sources.store import Store, read_store
-from nutrilake.sources.tables import TableReader, TableWriter
+from nutrilake.sources.tables import TableReader, TableWriter, with_empty_lineage
 
 DATABASE_SETTING = "spark.nutrilake.mongodb.database"
 
@@ -26,18 +26,21 @@ def copy_store(spark: SparkSession, source: TableReader, target: TableWriter) ->
     """Upsert all eight tables of ``source`` into ``target``, as rows that precede its own loads."""
 
     def copy(table: Table) -> None:
-        no_lineage = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.lineage.items()]
-        target.upsert(table, source.read(table).selectExpr("*", *no_lineage))
+        target.upsert(table, with_empty_lineage(source.read(table), table))
 
     run_together(spark, [partial(copy, table) for table in STORE_TABLES])
 
 
-def sync_collections(landing: Landing, database: TableWriter) -> None:
-    """Upsert the landed files into the eight collections, read those back, and replace the grouped one."""
+def sync_collections(landing: Landing, database: TableWriter, page_size: int | None = None) -> None:
+    """Upsert the landed files into the eight collections, read those back, and replace the grouped one.
+
+    That has one document per group. A ``page_size`` writes the paged collection instead, for groups that would
+    exceed the size of a document.
+    """
     with scratch_scope(landing.rows.sparkSession):
         apply_files(database, landing.rows, validate(landing), run=database.version)
-        log_totals(database.read(CARGAS).where(f"version = {database.version}"))
-        database.replace(AGRUPADAS, with_group_names(group_pages(group_entries(database)), database))
+        log_report(database.read(CARGAS).where(f"version = {database.version}"))
+        database.replace(*grouped_table(database, page_size))
 
 
 def collection_report(database: TableReader) -> DataFrame:
@@ -53,8 +56,9 @@ def collection_report(database: TableReader) -> DataFrame:
 
 
 def sync_document_store(spark: SparkSession, data_dir: str, documents_dir: str | None = None) -> DataFrame:
-    """Move the store in ``data_dir`` into collections, load and group there, and count the documents.
+    """Load the landed workbooks into document collections, group them there, and count the documents.
 
+    A target without any document first gets the store in ``data_dir``; any other keeps what it has.
     The collections are those of the MongoDB database that ``DATABASE_SETTING`` names. Without that
     setting they are folders of JSON documents in ``documents_dir``, ready for ``mongoimport``.
     """
@@ -63,6 +67,7 @@ def sync_document_store(spark: SparkSession, data_dir: str, documents_dir: str |
         database = MongoDatabase(spark, name)
     else:
         database = Store(spark, documents_dir or scratch_folder(spark, "documents"), file_format="json").draft()
-    copy_store(spark, read_store(spark, data_dir), database)
+    if all(database.read_or_empty(table).isEmpty() for table in STORE_TABLES):
+        copy_store(spark, read_store(spark, data_dir), database)
     sync_collections(read_landing(spark, data_dir), database)
     return collection_report(database if name else database.publish())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.ordering import number_rows, top
 from nutrilake.operators.reshape import summarise
-from nutrilake.plans.groups import group_entries, group_pages, whole_lists
+from nutrilake.plans.groups import group_entries, whole_groups
 from nutrilake.plans.snowflake import follow
 from nutrilake.schemas import GROUP_IDS, NIVELES
 from nutrilake.sources.scratch import materialize
@@ -39,8 +39,8 @@ def top_levels(groups: DataFrame) -> DataFrame:
 
 
 def groups_by_sex(groups: DataFrame) -> DataFrame:
-    """The number of groups for each spelling of the sex."""
-    return summarise(groups, ["sexo"], agrupaciones="count(*)")
+    """The number of groups and of their measurements for each spelling of the sex."""
+    return summarise(groups, ["sexo"], agrupaciones="count(*)", n_mediciones="sum(n_mediciones)")
 
 
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def largest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = group_entries(read_store(spark, data_dir))
     longest_first = [F.desc("n_mediciones"), *map(F.asc_nulls_last, GROUP_IDS)]
     largest = materialize(top(group_sizes(entries), LARGEST_GROUPS, longest_first).drop("n_mediciones"), "largest")
-    groups = whole_lists(group_pages(lookup(entries, largest, GROUP_IDS, "left_semi", null_safe=True)))
+    groups = whole_groups(lookup(entries, largest, GROUP_IDS, "left_semi", null_safe=True))
     return lookup(groups, largest, GROUP_IDS, null_safe=True).select(
         "posicion", *GROUP_IDS, "n_mediciones", "total_ninos_unicos", "mediciones_detalle"
     )

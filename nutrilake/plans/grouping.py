@@ -11,24 +11,25 @@ from pyspark.sql.types import StructType
 
 from nutrilake.concurrency import run_together
 from nutrilake.operators.ordering import top
+from nutrilake.operators.sizing import gathered_if_tiny
 from nutrilake.plans import group_metrics
-from nutrilake.plans.groups import PAGE_SIZE, group_entries, group_pages, whole_lists, with_group_names
+from nutrilake.plans.groups import grouped_table
 from nutrilake.plans.load import run_load
-from nutrilake.schemas import AGRUPADAS, GROUP_IDS, UNIDAS
+from nutrilake.schemas import AGRUPADAS, GROUP_IDS, PAGINADAS, POR_SEXO, UNIDAS
 from nutrilake.sources.landing import read_landing
-from nutrilake.sources.scratch import scratch_folder, scratch_scope
+from nutrilake.sources.scratch import folder_of, scratch_folder, scratch_scope
 from nutrilake.sources.store import Snapshot, Store, output_store, read_store
 
 log = logging.getLogger(__name__)
 
 SAMPLE_GROUPS = 3
 SAMPLE_ENTRIES = 5
-SEXES_REPORTED = 20
+SEXES_SHOWN = 20
 
 
 @dataclass(frozen=True)
 class GroupingReport:
-    """What an operator looks at after the aggregation. Its size does not depend on the data."""
+    """What an operator looks at after the aggregation. Its size does not depend on the data, and it says where it cuts."""
 
     joined_schema: StructType
     grouped_schema: StructType
@@ -36,15 +37,18 @@ class GroupingReport:
     totals: Row
     by_level: list[Row]
     by_sex: list[Row]
+    by_sex_folder: str
 
     def __str__(self) -> str:
+        shown = sum(row.agrupaciones for row in self.by_sex)
+        cut = f"cut to the first {SEXES_SHOWN}; " if shown < self.totals.total_agrupaciones else ""
         sections = {
             "Joined schema": self.joined_schema.treeString(),
             "Grouped schema": self.grouped_schema.treeString(),
-            "Sample groups": _lines(self.samples),
+            f"Sample groups (lists cut to the first {SAMPLE_ENTRIES} of n_mediciones entries)": _lines(self.samples),
             "Totals": _lines([self.totals]),
-            "Groups by level": _lines(self.by_level),
-            "Groups by sex": _lines(self.by_sex),
+            f"Groups by level (top {group_metrics.TOP_LEVELS})": _lines(self.by_level),
+            f"Groups by sex ({cut}all are in {self.by_sex_folder})": _lines(self.by_sex),
         }
         return "\n".join(f"{title}\n{text}" for title, text in sections.items())
 
@@ -53,31 +57,45 @@ def _lines(rows: list[Row]) -> str:
     return "".join(f"  {row.asDict(recursive=True)}\n" for row in rows)
 
 
-def run_grouping(store: Snapshot, results: Store, page_size: int = PAGE_SIZE) -> Snapshot:
-    """Publish the groups of ``store`` in ``results``, in place of any earlier result."""
+def run_grouping(store: Snapshot, results: Store, page_size: int | None = None) -> Snapshot:
+    """Publish the groups of ``store`` in ``results``, in place of any earlier result.
+
+    The result is ``mediciones_agrupadas``, with one row per group at every size. With a ``page_size``
+    it is ``mediciones_paginadas`` instead, the choice for stores with a group too large for one row.
+    """
     draft = results.draft()
+    for earlier in (AGRUPADAS, PAGINADAS):
+        draft.folders.pop(earlier.name, None)
     with scratch_scope(results.spark):
-        draft.replace(AGRUPADAS, with_group_names(group_pages(group_entries(store), page_size), store))
-    return draft.publish(grouped_version=store.version, page_size=page_size)
+        draft.replace(*grouped_table(store, page_size))
+    draft.replace(POR_SEXO, group_metrics.groups_by_sex(_one_row_per_group(draft)))
+    return draft.publish(grouped_version=store.version)
+
+
+def _one_row_per_group(result: Snapshot) -> DataFrame:
+    return result.read(PAGINADAS).where("pagina = 1") if result.has(PAGINADAS) else result.read(AGRUPADAS)
 
 
 def read_groups(result: Snapshot) -> DataFrame:
-    """The published result with one row per group: fourteen keys, distinct children and details."""
-    return whole_lists(result.read(AGRUPADAS).drop("n_mediciones"))
+    """The published groups: fourteen keys, distinct children and details."""
+    return result.read(AGRUPADAS).drop("n_mediciones")
 
 
 def report_on(result: Snapshot) -> GroupingReport:
     """Describe and log a published result. The figures read its key columns and regroup nothing."""
-    groups = result.read(AGRUPADAS).where("pagina = 1")
-    samples = groups.limit(SAMPLE_GROUPS).drop("pagina", "paginas")
+    groups, sexes = _one_row_per_group(result), gathered_if_tiny(result.read(POR_SEXO))
     figures = [
-        samples.withColumn("mediciones_detalle", F.slice("mediciones_detalle", 1, SAMPLE_ENTRIES)),
-        group_metrics.totals(groups),
+        groups.limit(SAMPLE_GROUPS).withColumn("mediciones_detalle", F.slice("mediciones_detalle", 1, SAMPLE_ENTRIES)),
+        sexes.selectExpr(
+            "coalesce(sum(agrupaciones), 0) AS total_agrupaciones",
+            "sum(n_mediciones) / sum(agrupaciones) AS promedio_mediciones_por_grupo",
+        ),
         group_metrics.top_levels(groups),
-        top(group_metrics.groups_by_sex(groups), SEXES_REPORTED, group_metrics.most_groups_first("sexo")),
+        top(sexes.drop("n_mediciones"), SEXES_SHOWN, group_metrics.most_groups_first("sexo")),
     ]
     shown, (totals,), by_level, by_sex = run_together(groups.sparkSession, [rows.collect for rows in figures])
-    report = GroupingReport(StructType.fromDDL(UNIDAS.schema), groups.schema, shown, totals, by_level, by_sex)
+    schemas = StructType.fromDDL(UNIDAS.schema), groups.schema
+    report = GroupingReport(*schemas, shown, totals, by_level, by_sex, folder_of(sexes))
     log.info("grouped store version %d\n%s", result.notes["grouped_version"], report)
     return report
 
@@ -101,21 +119,21 @@ def load_and_group(
     return _group_and_report(loaded, result_dir)
 
 
-def page_grouped_detail(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
-    """Cut every group's detail list into numbered pages, for clients that fetch one page at a time."""
-    store = read_store(spark, data_dir)
-    return with_group_names(group_pages(group_entries(store), page_size), store).select(*AGRUPADAS.columns)
+def page_grouped_detail(
+    spark: SparkSession, data_dir: str, result_dir: str | None = None, page_size: int = 100
+) -> DataFrame:
+    """Publish the groups with their detail lists in numbered pages, so that no row grows with the data."""
+    return run_grouping(read_store(spark, data_dir), output_store(spark, result_dir), page_size).read(PAGINADAS)
 
 
 def unnest(result: Snapshot) -> DataFrame:
-    """One row per list entry of a published result, with its group and its place in the list."""
+    """One row per list entry of the published groups, with its group and its place in the list."""
     group = [*GROUP_IDS, "total_ninos_unicos"]
-    entries = result.read(AGRUPADAS).selectExpr(*group, "pagina", "posexplode(mediciones_detalle) AS (place, entry)")
-    position = f"int((pagina - 1) * {result.notes['page_size']} + place + 1) AS posicion"
-    return entries.selectExpr(*group, position, "entry.*")
+    entries = result.read(AGRUPADAS).selectExpr(*group, "posexplode(mediciones_detalle) AS (place, entry)")
+    return entries.selectExpr(*group, "place + 1 AS posicion", "entry.*")
 
 
 def unnest_grouped_detail(spark: SparkSession, data_dir: str, documents_dir: str | None = None) -> DataFrame:
-    """Publish the groups as nested JSON documents, read them back and flatten their detail lists."""
+    """Publish one nested JSON document per group, read them back and flatten their detail lists."""
     documents = Store(spark, documents_dir or scratch_folder(spark, "documents"), file_format="json")
     return unnest(run_grouping(read_store(spark, data_dir), documents))

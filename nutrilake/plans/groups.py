@@ -8,16 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nutrilake.operators.nesting import nest
-from nutrilake.operators.reshape import summarise
+from nutrilake.operators.nesting import nest, nest_whole
 from nutrilake.plans.snowflake import follow, with_band_and_level, with_child, with_own_band, with_places
-from nutrilake.schemas import DETAIL_FIELDS, GROUP_COLUMNS, GROUP_IDS, INTERVALOS, MEDICIONES, NIVELES, PARROQUIAS
+from nutrilake.schemas import (
+    AGRUPADAS,
+    DETAIL_FIELDS,
+    GROUP_COLUMNS,
+    GROUP_IDS,
+    INTERVALOS,
+    MEDICIONES,
+    NIVELES,
+    PAGINADAS,
+    PARROQUIAS,
+    Table,
+)
 from nutrilake.sources.tables import TableReader
 
-# Entries per stored row. It bounds the memory of a task and keeps a document well under 16 MB.
-PAGE_SIZE = 20_000
+CHILD_IDS = ("sexo", "idintervalo", "idnivel")
 
-_PAGE_COLUMNS = {
+_LIST_COLUMNS = {
     "n_distinct": "total_ninos_unicos",
     "n_entries": "n_mediciones",
     "page": "pagina",
@@ -28,7 +37,11 @@ _PAGE_COLUMNS = {
 
 def with_group_ids(measurements: DataFrame, store: TableReader) -> DataFrame:
     """The detail fields of each measurement beside the ids of its group. Works on streams too."""
-    rows = with_child(measurements, store, "sexo", "idintervalo", "idnivel")
+    return with_known_ids(with_child(measurements, store, *CHILD_IDS), store)
+
+
+def with_known_ids(rows: DataFrame, store: TableReader) -> DataFrame:
+    """The same for measurements that already have the ``CHILD_IDS`` of their children."""
     for table, code in ((PARROQUIAS, "parroquia_id"), (INTERVALOS, "idintervalo"), (NIVELES, "idnivel")):
         rows = follow(rows, store, table, code)
     return with_own_band(rows).select(*GROUP_IDS, *DETAIL_FIELDS)
@@ -46,19 +59,19 @@ def with_group_names(groups: DataFrame, store: TableReader) -> DataFrame:
     return named.select(*GROUP_COLUMNS, *others)
 
 
-def group_pages(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per group with its distinct children and sorted details; more rows for a very long list."""
-    return nest(entries, GROUP_IDS, DETAIL_FIELDS, "nino_id", page_size).withColumnsRenamed(_PAGE_COLUMNS)
+def whole_groups(entries: DataFrame) -> DataFrame:
+    """Exactly one row per group with its distinct children and sorted details."""
+    return nest_whole(entries, GROUP_IDS, DETAIL_FIELDS, "nino_id").withColumnsRenamed(_LIST_COLUMNS)
+
 
+def group_pages(entries: DataFrame, page_size: int) -> DataFrame:
+    """The same with one row per page of a list, which works for groups of any size."""
+    return nest(entries, GROUP_IDS, DETAIL_FIELDS, "nino_id", page_size).withColumnsRenamed(_LIST_COLUMNS)
 
-def whole_lists(pages: DataFrame) -> DataFrame:
-    """Exactly one row per group, for readers that want each list in one piece however long it is.
 
-    Only groups with several pages are shuffled, and their sorted pages are merely concatenated.
-    """
-    group = [column for column in pages.columns if column not in ("pagina", "paginas", "mediciones_detalle")]
-    in_page_order = "array_sort(collect_list(struct(pagina, mediciones_detalle)), (a, b) -> int(a.pagina - b.pagina))"
-    joined = summarise(
-        pages.where("paginas > 1"), group, mediciones_detalle=f"flatten({in_page_order}.mediciones_detalle)"
-    )
-    return pages.where("paginas = 1").select(*group, "mediciones_detalle").unionByName(joined)
+def grouped_table(store: TableReader, page_size: int | None = None) -> tuple[Table, DataFrame]:
+    """The named groups of the store and the table that holds them: whole, or in pages if a size is given."""
+    entries = group_entries(store)
+    if page_size is None:
+        return AGRUPADAS, with_group_names(whole_groups(entries), store)
+    return PAGINADAS, with_group_names(group_pages(entries, page_size), store)

@@ -34,7 +34,7 @@ def measurement_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = read_store(spark, data_dir)
     stored = store.read(MEDICIONES, lineage=True)
     visits = stage_visits(*read_validated(spark, data_dir), visit_columns([MEDICIONES]))
-    incoming = changed_rows(MEDICIONES, loadable(with_filled_gaps(visits)), stored, store.version + 1)
+    incoming = changed_rows(MEDICIONES, loadable(with_filled_gaps(visits)), store, store.version + 1)
     old, new = (
         rows.selectExpr("_id AS stored_id", *[f"{field} AS {side}_{field}" for field in OVERWRITTEN_FIELDS])
         for side, rows in (("old", stored), ("new", incoming))

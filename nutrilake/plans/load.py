@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from nutrilake.concurrency import run_together
 from nutrilake.functions.compare import checksum
 from nutrilake.operators.reshape import summarise, union_all
+from nutrilake.operators.sizing import gathered_if_tiny
 from nutrilake.plans.cleaning import stage_visits
-from nutrilake.plans.merging import match_key, merge_visits
-from nutrilake.plans.validation import ACCEPTED, validate
+from nutrilake.plans.merging import key_text, merge_visits
+from nutrilake.plans.validation import ACCEPTED, FILES_LOGGED, validate
 from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import CARGAS, CUARENTENA, MEDICIONES, STORE_TABLES, Table
 from nutrilake.sources.landing import Landing, narrowed_to, read_landing
-from nutrilake.sources.scratch import materialize, scratch_scope
+from nutrilake.sources.scratch import folder_of, materialize, scratch_scope
 from nutrilake.sources.store import Snapshot, Store, output_store
 from nutrilake.sources.tables import TableReader, TableWriter
 
@@ -38,7 +39,7 @@ def run_load(landing: Landing, store: Store, steps: int = 1, resume: bool = Fals
     loses. ``resume`` carries on the previous load and skips the files that it has finished.
     """
     *_, snapshot = load_in_steps(landing, store, steps, resume)
-    log_totals(load_report(snapshot))
+    log_report(load_report(snapshot))
     return snapshot
 
 
@@ -115,6 +116,16 @@ def load_report(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(CARGAS).where(f"run_number >= {snapshot.notes['first_run']}")
 
 
+def log_report(report: DataFrame) -> None:
+    """Log the counts of the first files of a stored file report, where the whole of it is, and its totals."""
+    first = report.orderBy("ruta").select("ruta", "status", "inserted", "updated", "quarantined").take(FILES_LOGGED + 1)
+    for file in first[:FILES_LOGGED]:
+        log.info("%s: %s, %d inserted, %d updated, %d quarantined", *file)
+    cut = f"the log is cut after {FILES_LOGGED} files; " if len(first) > FILES_LOGGED else ""
+    log.info("%sthe counts of every file are in %s", cut, folder_of(report) or CARGAS.name)
+    log_totals(gathered_if_tiny(report))
+
+
 def log_totals(report: DataFrame) -> None:
     """Log the files and the inserted, updated and quarantined visits of a file report."""
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("inserted", "updated", "quarantined")}
@@ -147,7 +158,7 @@ def bootstrap_store(spark: SparkSession, data_dir: str, store_dir: str | None =
     loaded = run_load(read_landing(spark, data_dir), output_store(spark, store_dir))
     return union_all(
         loaded.read(table, lineage=True).selectExpr(
-            f"'{table.name}' AS tabla", f"concat_ws('|', {', '.join(match_key(table))}) AS clave", "archivo_id", "fila"
+            f"'{table.name}' AS tabla", f"{key_text(table)} AS clave", "archivo_id", "fila"
         )
         for table in STORE_TABLES
     )

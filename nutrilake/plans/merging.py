@@ -7,8 +7,9 @@ stored keys meet in a single aggregation, which shrinks a dominant key before th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from nutrilake.functions.classify import surrogate_id, symbol
 from nutrilake.functions.compare import digest
 from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.reshape import summarise, union_all, with_key_hash
-from nutrilake.operators.sizing import is_small
+from nutrilake.operators.sizing import gathered_if_tiny
 from nutrilake.plans.cleaning import loadable, with_filled_gaps
 from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import (
@@ -26,7 +27,6 @@ from nutrilake.schemas import (
     CENTROS_SALUD,
     INTERVALOS,
     LOOKUP_TABLES,
-    MEASUREMENT_KEY,
     MEDICIONES,
     NINOS,
     NIVELES,
@@ -37,6 +37,8 @@ from nutrilake.schemas import (
 from nutrilake.sources.scratch import materialize
 from nutrilake.sources.tables import TableReader, TableWriter
 
+T = TypeVar("T")
+
 # For each table, the visit columns behind its own; columns of the same name are not listed.
 # The files have no required visit day, so a measurement is dated by the child's birth.
 SOURCE_COLUMNS = {
@@ -68,9 +70,9 @@ LAST_ROW = ("batch_seq", "fila")
 FIRST_ROW_OF_LAST_FILE = ("batch_seq", "-fila")
 
 
-def match_key(table: Table) -> Sequence[str]:
-    """The columns by which a loaded row finds the stored row that it replaces."""
-    return MEASUREMENT_KEY if table is MEDICIONES else table.key
+def key_text(table: Table) -> str:
+    """SQL for the match key of a row as one text, for reports across tables."""
+    return f"concat_ws('|', {', '.join(table.match_key)})"
 
 
 def _winning_order(table: Table) -> Sequence[str]:
@@ -94,7 +96,7 @@ def visit_columns(tables: Sequence[Table]) -> list[str]:
 
 def _offers(table: Table, visits: DataFrame) -> DataFrame:
     """Each visit as its key in ``table``, the ``offer`` of values and origin for that key, and its ``rank``."""
-    sources, key = _sources(table), match_key(table)
+    sources, key = _sources(table), table.match_key
     derived = {name: rule(F.col(cell)) for name, (rule, cell) in DERIVED_COLUMNS.items() if name in sources.values()}
     values = [f"{source} AS {column}" for column, source in sources.items() if column not in key]
     return visits.withColumns(derived).selectExpr(
@@ -105,7 +107,7 @@ def _offers(table: Table, visits: DataFrame) -> DataFrame:
 
 
 def changed_rows(
-    table: Table, visits: DataFrame, stored: DataFrame, version: int, in_path_order: bool = False
+    table: Table, visits: DataFrame, store: TableReader, version: int, in_path_order: bool = False
 ) -> DataFrame:
     """The rows of ``table``, with lineage, that the loadable ``visits`` insert or replace as ``version``.
 
@@ -114,15 +116,14 @@ def changed_rows(
     ``in_path_order`` a row that came from a file with a greater path stays, so that files can
     arrive in any order.
     """
-    key = list(match_key(table))
+    key = table.match_key
     offers = _offers(table, visits)
-    if not is_small(stored) and is_small(offered_keys := offers.select(*key)):
-        stored = stored.join(F.broadcast(offered_keys), key, "left_semi")
+    stored = store.read_near(table, offers.select(*key))
 
     inherited = ["_id", *[column for column in table.lineage if column.startswith("insert_")]]
     existing = stored.selectExpr(*key, f"struct({', '.join(inherited)}, ruta, archivo_id) AS existing")
     matched = summarise(
-        with_key_hash(union_all([offers, existing]).dropna(subset=key), key),
+        with_key_hash(gathered_if_tiny(union_all([offers, existing])).dropna(subset=key), key),
         ["_key_hash", *key],
         winner="max_by(offer, rank)",
         insert_archivo_id="min_by(offer.archivo_id, offer.batch_seq)",
@@ -146,7 +147,18 @@ def _possible_winners(visits: DataFrame, tables: Sequence[Table], order: Sequenc
 
 
 def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table], in_path_order: bool = False) -> None:
-    """Upsert the loadable ones of the ``staged`` visits into ``tables`` of the draft, all at the same time.
+    """Upsert the loadable ones of the ``staged`` visits into ``tables`` of the draft."""
+    for_each_change(draft, staged, tables, draft.upsert, in_path_order)
+
+
+def for_each_change(
+    store: TableReader,
+    staged: DataFrame,
+    tables: Sequence[Table],
+    handle: Callable[[Table, DataFrame], T],
+    in_path_order: bool = False,
+) -> list[T]:
+    """Call ``handle`` with each table and the rows that the staged visits change in it, all at the same time.
 
     The lookup tables have few members, so those with the same winning order share one pass over
     the visits, and only the names that can win are cleaned.
@@ -154,20 +166,20 @@ def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table],
     spark = staged.sparkSession
     lookups = [table for table in tables if table in LOOKUP_TABLES]
 
-    def merge(table: Table, visits: DataFrame) -> None:
-        stored = draft.read_or_empty(table, lineage=True)
-        draft.upsert(table, changed_rows(table, visits, stored, draft.version, in_path_order))
+    def merge(table: Table, visits: DataFrame) -> T:
+        return handle(table, changed_rows(table, visits, store, store.version, in_path_order))
 
-    def merge_large(table: Table) -> None:
-        merge(table, loadable(with_filled_gaps(staged) if table is MEDICIONES else staged))
+    def merge_large(table: Table) -> list[T]:
+        return [merge(table, loadable(with_filled_gaps(staged) if table is MEDICIONES else staged))]
 
-    def merge_lookups(order: Sequence[str]) -> None:
+    def merge_lookups(order: Sequence[str]) -> list[T]:
         alike = [table for table in lookups if _winning_order(table) == order]
         winners = materialize(_possible_winners(loadable(staged), alike, order), "winners")
-        run_together(spark, [partial(merge, table, winners) for table in alike])
+        return run_together(spark, [partial(merge, table, winners) for table in alike])
 
     merges = [partial(merge_large, table) for table in tables if table not in lookups]
-    run_together(spark, merges + [partial(merge_lookups, order) for order in set(map(_winning_order, lookups))])
+    merges += [partial(merge_lookups, order) for order in set(map(_winning_order, lookups))]
+    return [result for results in run_together(spark, merges) for result in results]
 
 
 def read_with_outcome(store: TableReader, table: Table, since: int) -> DataFrame:

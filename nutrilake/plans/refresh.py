@@ -1,7 +1,8 @@
 """Bring a published grouped result up to date without regrouping the whole store.
 
 The lineage of the store tells which children a change concerns. Only their measurements are
-joined again, and only the groups that they leave or enter are rebuilt.
+joined again, as they were and as they are. That names the groups which they leave or enter, and
+only the partitions of the result that hold these groups are read and written.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from nutrilake.concurrency import run_together
 from nutrilake.functions.compare import same_value
 from nutrilake.operators.lookup import equi_join, lookup
 from nutrilake.operators.reshape import summarise, union_all
+from nutrilake.operators.sizing import gathered_if_tiny
 from nutrilake.plans.grouping import run_grouping
-from nutrilake.plans.groups import group_pages, with_group_ids, with_group_names
+from nutrilake.plans.groups import CHILD_IDS, whole_groups, with_group_names, with_known_ids
 from nutrilake.plans.load import run_load
+from nutrilake.plans.snowflake import child_attributes
 from nutrilake.schemas import (
     AGRUPADAS,
+    CANTONES,
     DETAIL_FIELDS,
     GROUP_COLUMNS,
     GROUP_IDS,
@@ -28,37 +32,57 @@ from nutrilake.schemas import (
     MEDICIONES,
     NINOS,
     NIVELES,
+    PAGINADAS,
     PARROQUIAS,
+    POR_SEXO,
+    PROVINCIAS,
     Table,
 )
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.scratch import materialize, scratch_scope
 from nutrilake.sources.store import Snapshot, Store, output_store
 
+# The lookup tables that describe a group, each with the column that refers to it.
+_CODES = {
+    PARROQUIAS: "parroquia_id",
+    CANTONES: "canton_id",
+    PROVINCIAS: "provincia_id",
+    INTERVALOS: "idintervalo",
+    NIVELES: "idnivel",
+}
+
 
 def run_refresh(store: Snapshot, results: Store) -> Snapshot:
     """Publish the result that grouping ``store`` in full would give, starting from the last one.
 
-    The last result must stem from an earlier version of the same store.
+    The last result must have whole lists and stem from an earlier version of the same store.
     """
-    draft = results.draft()
-    if not draft.has(AGRUPADAS):
+    last, draft = results.snapshot(), results.draft()
+    if last.has(PAGINADAS):
+        raise ValueError(f"{PAGINADAS.name} cannot be refreshed; group the store again")
+    if not last.has(AGRUPADAS):
         return run_grouping(store, results)
-    since = draft.notes["grouped_version"]
+    since = last.notes["grouped_version"]
     if since > store.version:
         raise ValueError(f"the result already holds store version {since}, which is later than {store.version}")
+    if store.notes.get("last_removal", 0) > since:
+        # A removed row leaves no lineage to follow.
+        return run_grouping(store, results)
 
-    pages = draft.read(AGRUPADAS)
+    earlier = store.store.snapshot(since)
     with scratch_scope(results.spark):
-        children = materialize(_affected_children(store, since), "children")
-        fresh = materialize(with_group_ids(_among(store.read(MEDICIONES), children), store), "fresh")
-        left_groups = _among(pages.selectExpr(*GROUP_IDS, "explode(mediciones_detalle.nino_id) AS nino_id"), children)
-        groups = materialize(union_all([left_groups, fresh]).select(*GROUP_IDS).distinct(), "groups")
-
-        former = _among(pages, groups).selectExpr(*GROUP_IDS, "inline(mediciones_detalle)")
-        rebuilt = group_pages(_outside(former, children).unionByName(fresh), draft.notes["page_size"])
-        untouched = _outside(pages, groups).select(*rebuilt.columns)
-        draft.replace(AGRUPADAS, with_group_names(untouched.unionByName(rebuilt), store))
+        members = _changed_members(earlier, store)
+        children = materialize(_affected_children(store, since, members), "children")
+        entries = [_entries_of(children, s).withColumn("fresh", F.lit(s is store)) for s in (earlier, store)]
+        moves = materialize(union_all(entries), "moves")
+        renamed = [] if members is None else [_renamed_groups(last, store)]
+        groups = materialize(gathered_if_tiny(union_all([moves, *renamed])).select(*GROUP_IDS).distinct(), "groups")
+
+        former = _among(last.read_near(AGRUPADAS, groups), groups).selectExpr(*GROUP_IDS, "inline(mediciones_detalle)")
+        staying = lookup(former, children, ["nino_id"], "left_anti", null_safe=True)
+        rebuilt = whole_groups(staying.unionByName(moves.where("fresh").drop("fresh")))
+        draft.upsert(AGRUPADAS, with_group_names(rebuilt, store), removed=groups)
+    draft.replace(POR_SEXO, _sexes_after(last, draft))
     return draft.publish(grouped_version=store.version)
 
 
@@ -66,27 +90,62 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_semi", null_safe=True)
 
 
-def _outside(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(rows, keys, keys.columns, "left_anti", null_safe=True)
+def _entries_of(children: DataFrame, store: Snapshot) -> DataFrame:
+    """The measurements of the children with the ids of their groups in one version of the store."""
+    attributes = materialize(_among(child_attributes(store, *CHILD_IDS), children), "attributes")
+    return with_known_ids(lookup(_among(store.read(MEDICIONES), children), attributes, ["nino_id"]), store)
+
+
+def _changed_members(earlier: Snapshot, store: Snapshot) -> DataFrame | None:
+    """The ``code`` column and ``_id`` of each place, band and level that is ``added`` or has new values, if any."""
+    versions = [
+        snapshot.read_apart_from(table, other).selectExpr(
+            f"'{code}' AS code", "_id", f"array({', '.join(table.columns)}) AS cells"
+        )
+        for table, code in _CODES.items()
+        for snapshot, other in ((earlier, store), (store, earlier))
+    ]
+    verdicts = {"added": "count(*) = 1", "altered": "min(cells) != max(cells)"}
+    members = summarise(gathered_if_tiny(union_all(versions)), ["code", "_id"], **verdicts)
+    changed = materialize(members.where("added OR altered"), "members")
+    return None if changed.isEmpty() else changed
+
+
+def _ids(members: DataFrame, table: Table) -> DataFrame:
+    return members.where(f"code = '{_CODES[table]}'").selectExpr(f"_id AS {_CODES[table]}")
 
 
-def _affected_children(store: Snapshot, since: int) -> DataFrame:
+def _affected_children(store: Snapshot, since: int, members: DataFrame | None) -> DataFrame:
     """The children whose measurements may have changed or moved; null stands for rows without a child.
 
     Besides rewritten rows, these are rows whose parish, band or level was unknown until now.
     """
+    measurements, children = [store.written_since(MEDICIONES, since)], [store.written_since(NINOS, since)]
+    if members is not None:
+        added = members.where("added")
+        measurements.append(_among(store.read(MEDICIONES), _ids(added, PARROQUIAS)))
+        children += [_among(store.read(NINOS), _ids(added, table)) for table in (INTERVALOS, NIVELES)]
+    return union_all(measurements).select("nino_id").union(union_all(children).select("_id")).distinct()
+
 
-    def newly_matching(table: Table, code: str, members: Table) -> DataFrame:
-        added = store.written_since(members, since).where(f"insert_version > {since}").selectExpr(f"_id AS {code}")
-        return lookup(store.read(table), added, [code], "left_semi")
+def _renamed_groups(result: Snapshot, store: Snapshot) -> DataFrame:
+    """The groups whose names and wider places are no longer those of the store. Their lists are not read."""
+    described = f"struct({', '.join(GROUP_COLUMNS)})"
+    published = result.read(AGRUPADAS).selectExpr(*GROUP_IDS, f"{described} AS published")
+    return with_group_names(published, store).where(f"published != {described}").select("published.*")
 
-    measurements = [store.written_since(MEDICIONES, since), newly_matching(MEDICIONES, "parroquia_id", PARROQUIAS)]
-    children = [
-        store.written_since(NINOS, since),
-        newly_matching(NINOS, "idintervalo", INTERVALOS),
-        newly_matching(NINOS, "idnivel", NIVELES),
+
+def _sexes_after(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The counts by sex, corrected by what the rewritten partitions held and hold."""
+    corrections = [
+        one.read_apart_from(AGRUPADAS, other).selectExpr(
+            "sexo", f"{sign}L AS agrupaciones", f"{sign} * n_mediciones AS n_mediciones"
+        )
+        for one, other, sign in ((before, after, -1), (after, before, 1))
     ]
-    return union_all(measurements).select("nino_id").union(union_all(children).select("_id")).distinct()
+    counts = gathered_if_tiny(union_all([before.read(POR_SEXO), *corrections]))
+    sums = summarise(counts, ["sexo"], agrupaciones="sum(agrupaciones)", n_mediciones="sum(n_mediciones)")
+    return sums.where("agrupaciones > 0")
 
 
 def _same_entry(old: Column, new: Column) -> Column:
@@ -94,31 +153,22 @@ def _same_entry(old: Column, new: Column) -> Column:
 
 
 def group_differences(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The groups that were added, changed or removed between two results of equal page size.
-
-    Lists are compared page by page, so a long one is never held whole.
-    """
+    """The groups that were added, changed or removed between two results. Partitions that both share are not read."""
     summary = ", ".join([*GROUP_COLUMNS, "total_ninos_unicos", "n_mediciones"])
     old, new = (
-        result.read(AGRUPADAS).selectExpr(
-            *AGRUPADAS.key, f"struct({summary}) AS {side}", f"mediciones_detalle AS {side}_entries"
+        result.read_apart_from(AGRUPADAS, other).selectExpr(
+            *GROUP_IDS, f"struct({summary}) AS {side}", f"mediciones_detalle AS {side}_entries"
         )
-        for side, result in (("old", before), ("new", after))
+        for side, result, other in (("old", before, after), ("new", after, before))
     )
     same_entries = F.forall(F.zip_with("old_entries", "new_entries", _same_entry), lambda same: same)
-    pages = equi_join(old, new, AGRUPADAS.key, "full", null_safe=True)
-    groups = summarise(
-        pages.withColumn("same", F.expr("old <=> new") & same_entries),
-        GROUP_IDS,
-        outcome="""CASE WHEN count(old) = 0 THEN 'added'
-                        WHEN count(new) = 0 THEN 'removed'
-                        WHEN NOT bool_and(same) THEN 'changed' END""",
-        old_mediciones="coalesce(max(old.n_mediciones), 0)",
-        new_mediciones="coalesce(max(new.n_mediciones), 0)",
-        old_ninos="coalesce(max(old.total_ninos_unicos), 0)",
-        new_ninos="coalesce(max(new.total_ninos_unicos), 0)",
+    differing = equi_join(old, new, GROUP_IDS, "full", null_safe=True).where(~(F.expr("old <=> new") & same_entries))
+    return differing.selectExpr(
+        *GROUP_IDS,
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS outcome",
+        *[f"coalesce({side}.n_mediciones, 0) AS {side}_mediciones" for side in ("old", "new")],
+        *[f"coalesce({side}.total_ninos_unicos, 0) AS {side}_ninos" for side in ("old", "new")],
     )
-    return groups.where("outcome IS NOT NULL")
 
 
 def refresh_changed_groups(

@@ -32,7 +32,7 @@ def child_attributes(store: TableReader, *attributes: str) -> DataFrame:
 
 def with_child(rows: DataFrame, store: TableReader, *attributes: str) -> DataFrame:
     """Add attributes of the child as stored. ``nino_id`` stays even if the child is unknown."""
-    return lookup(rows, child_attributes(store, *attributes), ["nino_id"], typical=store.read_roughly(MEDICIONES))
+    return lookup(rows, child_attributes(store, *attributes), ["nino_id"], typical=store.read_or_empty(MEDICIONES))
 
 
 def with_places(rows: DataFrame, store: TableReader) -> DataFrame:

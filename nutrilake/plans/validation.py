@@ -13,20 +13,23 @@ from nutrilake.functions.parsing import has_fraction, parse_number
 from nutrilake.operators.reshape import summarise
 from nutrilake.schemas import RAW_COLUMNS
 from nutrilake.sources.landing import Landing, in_load_order, read_landing
+from nutrilake.sources.scratch import folder_of, write_table
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = "status = 'ok'"
 # A centre may have no tax number, so this is the one required column that may be blank throughout.
 MAY_BE_BLANK = "ent_ruc"
-REJECTIONS_LOGGED = 20
+# The log names this many files and then the table that lists them all.
+FILES_LOGGED = 20
 
 
-def validate(landing: Landing) -> DataFrame:
+def validate(landing: Landing, report_dir: str | None = None) -> DataFrame:
     """One row per file with its place in the load order, its row count and its verdict.
 
     Files load in the order of their paths. ``status`` is 'ok' or the first fault found, and
-    ``detail`` names the columns to blame. The result is materialized and rejections are logged.
+    ``detail`` names the columns to blame. The result is written, to a new ``report_dir`` or else to
+    scratch space, and rejections are logged with that place.
     """
     files = with_header_verdict(landing.files).join(_content_profile(landing.rows), "archivo_id", "left")
     content_status = first_that_applies(
@@ -46,13 +49,17 @@ def validate(landing: Landing) -> DataFrame:
                        WHEN 'all_null_column' THEN blank_columns
                        ELSE header_detail END AS detail""",
     )
-    numbered = in_load_order(verdicts)
-    log_rejections(numbered)
-    return numbered.select("archivo_id", "ruta", "batch_seq", "rows_read", "status", "detail")
+    numbered = in_load_order(verdicts).select("archivo_id", "ruta", "batch_seq", "rows_read", "status", "detail")
+    report = write_table(numbered, report_dir) if report_dir else numbered
+    log_rejections(report)
+    return report
 
 
 def with_header_verdict(files: DataFrame) -> DataFrame:
-    """Add ``header_status`` and ``header_detail``, both null for a header that can be loaded."""
+    """Add ``header_status`` and ``header_detail``, both null for a header that can be loaded.
+
+    A reader may tell in a column ``read_error`` why it found no header; that becomes the detail.
+    """
     names = F.col("names")
     faults = files.withColumn("names", header_names(F.col("encabezado"))).withColumns(
         {"repeated": repeated_names(names), "missing": missing_names(names)}
@@ -65,6 +72,8 @@ def with_header_verdict(files: DataFrame) -> DataFrame:
         }
     )
     detail = "array_join(CASE WHEN size(repeated) > 0 THEN repeated WHEN size(missing) > 0 THEN missing END, ',')"
+    if "read_error" in files.columns:
+        detail = f"coalesce(read_error, {detail})"
     verdicts = faults.withColumns({"header_status": status, "header_detail": F.expr(detail)})
     return verdicts.drop("names", "repeated", "missing")
 
@@ -83,12 +92,13 @@ def _content_profile(rows: DataFrame) -> DataFrame:
 
 
 def log_rejections(files: DataFrame) -> None:
-    """Warn about the first rejected files. The table of files lists them all."""
-    rejected = files.where(f"NOT {ACCEPTED}").orderBy("ruta").take(REJECTIONS_LOGGED + 1)
-    for file in rejected[:REJECTIONS_LOGGED]:
+    """Warn about the first rejected files of a written table of verdicts, and name the folder that lists them all."""
+    rejected = files.where(f"NOT {ACCEPTED}").orderBy("ruta").take(FILES_LOGGED + 1)
+    for file in rejected[:FILES_LOGGED]:
         log.warning("rejected %s: %s", file.ruta, f"{file.status} ({file.detail})" if file.detail else file.status)
-    if len(rejected) > REJECTIONS_LOGGED:
-        log.warning("further files were rejected; the file report lists them all")
+    if rejected:
+        cut = f"the log is cut after {FILES_LOGGED} rejections; " if len(rejected) > FILES_LOGGED else ""
+        log.warning("%severy rejected file is listed in %s", cut, folder_of(files))
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:

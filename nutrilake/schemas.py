@@ -11,6 +11,7 @@ class Table:
 
     ``key`` identifies a row; a table without one is append-only. ``lineage`` lists bookkeeping
     columns that are stored beside the data and read only on request. ``options`` go to the Parquet writer.
+    ``matched_by`` names the columns by which new rows find the stored ones that they replace, if not the key.
     """
 
     name: str
@@ -18,6 +19,12 @@ class Table:
     key: tuple[str, ...] = ()
     lineage: dict[str, str] = field(default_factory=dict)
     options: dict[str, int] = field(default_factory=dict)
+    matched_by: tuple[str, ...] = ()
+
+    @property
+    def match_key(self) -> list[str]:
+        """The columns by which rows are looked for, and so partitioned. Replacing a row never changes them."""
+        return list(self.matched_by or self.key)
 
     @property
     def file_name(self) -> str:
@@ -75,6 +82,8 @@ RAW_COLUMNS = (
     "ent_des_tip_est",
 )
 REQUIRED_HEADERS = tuple(name.upper() for name in RAW_COLUMNS)
+# A landing also keeps the visit day and the note where a file has them.
+KEPT_COLUMNS = (*RAW_COLUMNS, "atemed_fecha", "atemed_nota")
 
 ARCHIVOS = Table(
     "archivos",
@@ -122,6 +131,7 @@ MEDICIONES = Table(
     | typed("double", *MEASURES),
     key=("_id",),
     lineage=LINEAGE | {"insert_archivo_id": "bigint"},
+    matched_by=MEASUREMENT_KEY,
 )
 
 # The lookup tables describe places and classes, so they do not grow with the visits.
@@ -195,13 +205,13 @@ UNIDAS = Table(
     key=("medicion_id",),
 )
 
-# One row per group. A list too long for one row goes on in further rows, numbered in ``pagina``.
+# One row per group, however long its list is.
 AGRUPADAS = Table(
     "mediciones_agrupadas",
     typed("string", *GROUP_COLUMNS)
-    | typed("bigint", "total_ninos_unicos", "n_mediciones", "pagina", "paginas")
+    | typed("bigint", "total_ninos_unicos", "n_mediciones")
     | {"mediciones_detalle": DETAIL_TYPE},
-    key=(*GROUP_IDS, "pagina"),
+    key=GROUP_IDS,
     # Readers take thousands of rows at a time, so only small row groups bound their memory for long lists.
     options={
         "parquet.block.size": 16 * 1024 * 1024,
@@ -209,3 +219,16 @@ AGRUPADAS = Table(
         "parquet.page.size.row.check.max": 100,
     },
 )
+
+# The same groups with one row per ``pagina`` of their lists, so that no row grows with the data.
+PAGINADAS = Table(
+    "mediciones_paginadas",
+    typed("string", *GROUP_COLUMNS)
+    | typed("bigint", "total_ninos_unicos", "n_mediciones", "pagina", "paginas")
+    | {"mediciones_detalle": DETAIL_TYPE},
+    key=(*GROUP_IDS, "pagina"),
+    options=AGRUPADAS.options,
+)
+
+# The groups and their measurements for every spelling of the sex, published with either of the two.
+POR_SEXO = Table("grupos_por_sexo", {"sexo": "string"} | typed("bigint", "agrupaciones", "n_mediciones"))

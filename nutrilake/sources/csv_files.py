@@ -3,6 +3,9 @@
 Spark's CSV reader binds all files of a folder to one header and rewrites line breaks inside
 quotes. So records and cells are cut here with built-in expressions, and each record is bound to
 the header of its own file. A file with broken quoting is reported as unreadable and gives no rows.
+
+There is one grammar, for pieces of text that begin and end between records. A small file is one
+piece. A large one is many, so that several tasks can share it.
 """
 
 from __future__ import annotations
@@ -13,18 +16,18 @@ from pyspark.sql import functions as F
 from nutrilake.functions.headers import header_names, missing_names, name_array, repeated_names
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import evaluated_once, summarise, union_all
-from nutrilake.schemas import ARCHIVOS, RAW_COLUMNS, REQUIRED_HEADERS
+from nutrilake.schemas import ARCHIVOS, KEPT_COLUMNS
 from nutrilake.sources.folders import FileId, scan_files, with_file_identity
-from nutrilake.sources.landing import Landing
+from nutrilake.sources.landing import Landing, as_landed_rows
 from nutrilake.sources.scratch import materialize
 
 CSV_PATTERN = "*.csv"
-# A file up to this size is parsed in one piece without any shuffle; a larger one is split.
+# A file up to this size is one piece, which needs no shuffle.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # Quotes occur only around whole cells.
-_WELL_QUOTED = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z))*+\z'
+_WELL_QUOTED = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n))*+\z'
 # A non-empty record without its line ending.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _CELL_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
@@ -38,19 +41,32 @@ def read_csv_folder(
     file_id: FileId = F.xxhash64,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Landing:
-    """The UTF-8 files in ``folder`` with their headers, and the required cells of their records as text.
+    """The UTF-8 files in ``folder`` with their headers, and the cells of their records. Each file is read once.
 
-    ``fila`` counts records, the header being 1. Empty and absent cells are null. A file that lacks
-    or repeats a name gives no rows.
+    ``fila`` counts records, the header being 1. Empty and absent cells are null. The end of a file
+    counts as a line feed. A file that lacks or repeats a name gives no rows.
     """
     files = scan_files(spark, folder, pattern, file_id)
-    parts = [_parse_whole(files.where(f"length <= {whole_file_bytes}"))]
-    large = files.where(f"length > {whole_file_bytes}")
-    if not large.isEmpty():
+    is_large = F.expr(f"splittable AND length > {whole_file_bytes}")
+    pieces = files.where(~is_large).selectExpr("archivo_id", "1L AS fila", f"{_WITHOUT_BYTE_ORDER_MARK} AS text")
+    if not files.where(is_large).isEmpty():
         lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
         lines = lines.where(f"_metadata.file_size > {whole_file_bytes}")
-        parts.append(_parse_split(large, with_file_identity(lines, file_id)))
-    return Landing(union_all(part.files for part in parts), union_all(part.rows for part in parts))
+        pieces = pieces.unionByName(_pieces_of(with_file_identity(lines, file_id)))
+
+    records = materialize(_records(pieces), "records")
+    headers = records.where("fila = 1").select("archivo_id", _split_cells(F.col("record")).alias("encabezado"))
+    headers = materialize(headers, "headers")
+    bound = lookup(records.where("fila > 1"), _places(headers), ["archivo_id"], "inner")
+    return Landing(files.join(headers, "archivo_id", "left").select(*ARCHIVOS.columns), _bind_cells(bound))
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """The records of each well-quoted piece, numbered on from the piece's ``fila``."""
+    ended = pieces.withColumn("text", F.concat("text", F.lit("\n")))
+    records = F.when(F.col("text").rlike(_WELL_QUOTED), F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    cut = ended.select("archivo_id", "fila", F.posexplode(records).alias("position", "record"))
+    return cut.selectExpr("archivo_id", "fila + position AS fila", "record")
 
 
 def _split_cells(record: Column) -> Column:
@@ -64,50 +80,36 @@ def _split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(F.split(record, ","))
 
 
-def _with_places(files: DataFrame) -> DataFrame:
-    """The files with a usable header, with the index of each required column in ``places``."""
-    names = F.col("names")
+def _places(headers: DataFrame) -> DataFrame:
+    """The files with a usable header, with the index of each kept column in ``places``."""
+    names, kept = F.col("names"), name_array([name.upper() for name in KEPT_COLUMNS])
     usable = F.size(F.concat(repeated_names(names), missing_names(names))) == 0
-    places = F.transform(name_array(REQUIRED_HEADERS), lambda name: F.array_position(names, name).cast("int") - 1)
-    named = files.withColumn("names", header_names(F.col("encabezado")))
-    return named.withColumn("places", evaluated_once(F.when(usable, places))).where("places IS NOT NULL")
+    places = F.transform(kept, lambda name: F.array_position(names, name).cast("int") - 1)
+    named = headers.withColumn("names", header_names(F.col("encabezado")))
+    return named.select("archivo_id", evaluated_once(F.when(usable, places)).alias("places")).dropna()
 
 
 def _bind_cells(records: DataFrame) -> DataFrame:
     split = records.withColumn("cells", evaluated_once(_split_cells(F.col("record"))))
     picked = split.withColumn("picked", F.expr("transform(places, place -> nullif(get(cells, place), ''))"))
-    return picked.selectExpr("archivo_id", "fila", *[f"picked[{n}] AS {name}" for n, name in enumerate(RAW_COLUMNS)])
+    return as_landed_rows(picked.selectExpr("*", *[f"picked[{n}] AS {name}" for n, name in enumerate(KEPT_COLUMNS)]))
 
 
-def _parse_whole(files: DataFrame) -> Landing:
-    text = F.col("text")
-    parsed = (
-        files.withColumn("text", F.expr(_WITHOUT_BYTE_ORDER_MARK))
-        .withColumn("text", F.when(text.rlike(_WELL_QUOTED), text))
-        .withColumn("first_record", F.regexp_substr(text, F.lit(_RECORD)))
-        .withColumn("encabezado", _split_cells(F.col("first_record")))
-    )
-    each_record = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "record")
-    records = _with_places(parsed).select("archivo_id", "places", each_record)
-    numbered = records.where("position > 0").withColumn("fila", F.expr("position + 1L"))
-    return Landing(parsed.select(*ARCHIVOS.columns), _bind_cells(numbered))
-
-
-def _parse_split(files: DataFrame, lines: DataFrame) -> Landing:
-    """Parse large files line by line. A line continues a record if an odd number of quotes precede it."""
+def _pieces_of(lines: DataFrame) -> DataFrame:
+    """One piece per record of the sound files. A line continues a record if an odd number of quotes precede it."""
     lines = lines.selectExpr(
         "archivo_id",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
-        "value AS line",
+        "value AS text",
         "regexp_count(value, '\"') AS quotes",
     )
     lines = _running_total(materialize(lines, "lines"), "quotes", "quotes_so_far").selectExpr(
         "*", "(quotes_so_far - quotes) % 2 = 1 AS continues", "quotes_so_far % 2 = 1 AS unfinished"
     )
-    lines = _running_total(lines.where(r"continues OR line NOT IN ('', '\r')"), "int(NOT continues)", "fila")
+    lines = _running_total(lines.where(r"continues OR text NOT IN ('', '\r')"), "int(NOT continues)", "fila")
 
-    closed_line = F.expr(r"""concat(IF(continues, '"', ''), line, IF(unfinished, '"', ''), '\n')""")
+    closed_line = F.expr(r"""concat(IF(continues, '"', ''), text, IF(unfinished, '"', ''), '\n')""")
     checked = lines.withColumn("well_quoted", closed_line.rlike(_WELL_QUOTED))
     verdicts = summarise(checked, ["archivo_id"], sound="bool_and(well_quoted) AND sum(quotes) % 2 = 0")
     lines = lookup(lines, materialize(verdicts.where("sound"), "sound-files"), ["archivo_id"], "left_semi")
@@ -115,15 +117,9 @@ def _parse_split(files: DataFrame, lines: DataFrame) -> Landing:
     rejoined = summarise(
         lines.where("continues OR unfinished"),
         ["archivo_id", "fila"],
-        line=r"array_join(sort_array(collect_list(struct(block, serial, line))).line, '\n')",
-    )
-    records = union_all([lines.where("NOT (continues OR unfinished)"), rejoined]).select(
-        "archivo_id", "fila", F.regexp_replace("line", r"\r\z", "").alias("record")
+        text=r"array_join(sort_array(collect_list(struct(block, serial, text))).text, '\n')",
     )
-    headers = records.where("fila = 1").select("archivo_id", _split_cells(F.col("record")).alias("encabezado"))
-    headers = materialize(headers, "headers")
-    bound = lookup(records.where("fila > 1"), _with_places(headers), ["archivo_id"], "inner")
-    return Landing(files.join(headers, "archivo_id", "left").select(*ARCHIVOS.columns), _bind_cells(bound))
+    return union_all([lines.where("NOT (continues OR unfinished)"), rejoined]).select("archivo_id", "fila", "text")
 
 
 def _running_total(lines: DataFrame, value: str, name: str) -> DataFrame:

@@ -30,6 +30,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def unlisted_files(self) -> list[tuple[str, int, int]]:
+        """The name, length and time in milliseconds of the files of a folder that Spark's file sources pass over."""
+        found = []
+        for entry in self._fs.listStatus(self._path):
+            name, length = entry.getPath().getName(), entry.getLen()
+            if (not length or (name.startswith("_") and "=" not in name)) and entry.isFile():
+                found.append((name, length, entry.getModificationTime()))
+        return found
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

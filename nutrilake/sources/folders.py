@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
 from pathlib import Path
 from urllib.parse import quote
 
@@ -12,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.operators.reshape import union_all
 from nutrilake.session import session_settings
 from nutrilake.sources.filesystem import Location
 
@@ -33,14 +35,36 @@ def with_file_identity(scan: DataFrame, file_id: FileId) -> DataFrame:
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str, file_id: FileId) -> DataFrame:
-    """The files whose names fit ``pattern``. Their ``content`` is read only where it is used."""
-    _require_visible_names(Location(spark, folder), pattern)
+    """Every file whose name fits ``pattern`` as in a shell, where hidden names with a leading dot do not.
+
+    The ``content`` is read only where it is used. ``splittable`` tells whether Spark's own sources see the file.
+    """
+    location = Location(spark, folder)
+    _require_visible_names(location, pattern)
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    return with_file_identity(scan, file_id).selectExpr(
-        "archivo_id", "ruta", "modificationTime::timestamp_ntz AS recibido", "length", "content"
+    listed = with_file_identity(scan, file_id).where("length > 0").withColumn("splittable", F.lit(True))
+    return union_all([listed, *_unlisted_files(spark, location, pattern, file_id)]).selectExpr(
+        "archivo_id", "ruta", "modificationTime::timestamp_ntz AS recibido", "length", "splittable", "content"
     )
 
 
+def _unlisted_files(spark: SparkSession, folder: Location, pattern: str, file_id: FileId) -> list[DataFrame]:
+    """Empty files and those whose names begin with an underscore, if any. Tasks open these by themselves."""
+    entries = [file for file in folder.unlisted_files() if fnmatchcase(file[0], pattern) and file[0][0] != "."]
+    if not entries:
+        return []
+    uri = str(folder)
+
+    def read(names, lengths):
+        sized = zip(names.to_pylist(), lengths.to_pylist())
+        return pa.array([open_folder(uri).open_input_file(name).read() if size else b"" for name, size in sized])
+
+    files = spark.createDataFrame(entries, "name string, length long, millis long").selectExpr("*", "false splittable")
+    path = F.concat(F.lit(f"{uri}/"), "name")
+    columns = {"ruta": path, "archivo_id": file_id(path), "modificationTime": F.timestamp_millis("millis")}
+    return [files.withColumns(columns | {"content": F.arrow_udf(read, "binary")("name", "length")})]
+
+
 def _require_visible_names(folder: Location, pattern: str) -> None:
     """Outside a UTF-8 locale Java cannot see local files with accented names, and Hadoop skips them silently."""
     scheme, _, path = str(folder).partition(":")

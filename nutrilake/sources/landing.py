@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.functions.parsing import parse_date
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.ordering import number_rows
 from nutrilake.schemas import ARCHIVOS, ATENCIONES, Table
+from nutrilake.sources.scratch import materialize
 
 WORKBOOK_PATTERN = "*.xlsx"
 # Up to this many file ids are pushed into the scan of the landed rows one by one.
-MAX_LISTED_IDS = 1000
+MAX_LISTED_IDS = 10_000
 
 _GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 
@@ -31,7 +33,12 @@ class Landing:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with its declared schema."""
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.file_name}")
+    return spark.read.schema(table.schema).parquet(f"{folder}/{table.file_name}").select(*table.columns)
+
+
+def as_landed_rows(cells: DataFrame) -> DataFrame:
+    """Decoded rows of text in the layout of ``atenciones``, where the visit day is a date."""
+    return cells.withColumn("atemed_fecha", parse_date(F.col("atemed_fecha"))).select(*ATENCIONES.columns)
 
 
 def matches_pattern(path: Column, pattern: str) -> Column:
@@ -46,16 +53,22 @@ def read_landing(spark: SparkSession, folder: str, pattern: str = WORKBOOK_PATTE
 
 
 def write_landing(landing: Landing, folder: str) -> None:
-    """Keep decoded files as new landing tables in ``folder``, so that many jobs can read them cheaply."""
-    landing.rows.write.parquet(f"{folder}/{ATENCIONES.file_name}")
+    """Keep decoded files as new landing tables in ``folder``, so that many jobs can read them cheaply.
+
+    The rows are partitioned by file, so a job that wants some files opens no others.
+    """
+    landing.rows.write.parquet(f"{folder}/{ATENCIONES.file_name}", partitionBy="archivo_id")
     landing.files.write.parquet(f"{folder}/{ARCHIVOS.file_name}")
 
 
 def narrowed_to(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add a filter that keeps all rows of ``files`` and lets Parquet skip many rows of other files."""
+    """Exactly the rows of ``files``, chosen so that the scan can skip those of other files."""
     ids = [file.archivo_id for file in files.select("archivo_id").take(MAX_LISTED_IDS + 1)]
     if len(ids) > MAX_LISTED_IDS:
-        return rows.where(F.col("archivo_id").between(*files.agg(F.min("archivo_id"), F.max("archivo_id")).first()))
+        wanted = materialize(files.select("archivo_id"), "files")
+        in_range = F.col("archivo_id").between(*wanted.agg(F.min("archivo_id"), F.max("archivo_id")).first())
+        # Spark prunes partitions by the other side of a join only if that side has a filter.
+        return lookup(rows.where(in_range), wanted.where(in_range), ["archivo_id"], "left_semi")
     return rows.where(f"archivo_id IN ({', '.join(map(str, ids)) or 'NULL'})")
 
 

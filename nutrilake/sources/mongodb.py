@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.functions.compare import digest
+from nutrilake.operators.sieve import sieve
 from nutrilake.schemas import CARGAS, Table, ddl
 from nutrilake.sources.scratch import materialize
 from nutrilake.sources.tables import as_declared, without_nan
@@ -36,7 +37,10 @@ class MongoDatabase:
         fields = table.stored_fields if lineage else table.fields
         return without_nan(self._spark.read.load(schema=ddl(fields), **self._collection(table)), fields)
 
-    read_or_empty = read_roughly = read
+    read_or_empty = read
+
+    def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
+        return sieve(self.read(table, lineage=True), wanted, table.match_key).possible
 
     def written_since(self, table: Table, version: int) -> DataFrame:
         return self.read(table, lineage=True).where(f"write_version > {version}")

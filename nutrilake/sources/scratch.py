@@ -6,6 +6,7 @@ size. Everything lives in a uniquely named folder that this module creates and l
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -68,3 +69,8 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute the rows once, for results that are used several times."""
     return write_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+def folder_of(rows: DataFrame) -> str:
+    """The folder that holds the files behind the rows, for a message; empty if they come from no files."""
+    return os.path.commonprefix(rows.inputFiles()).rpartition("/")[0]

@@ -13,19 +13,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nutrilake.operators.dedupe import keep_last
-from nutrilake.operators.lookup import equi_join
 from nutrilake.operators.reshape import union_all
+from nutrilake.operators.sieve import sieve
 from nutrilake.operators.sizing import is_small
 from nutrilake.schemas import STORE_TABLES, Table, ddl
+from nutrilake.sources import partitions
 from nutrilake.sources.filesystem import Location
-from nutrilake.sources.scratch import scratch_folder
-from nutrilake.sources.tables import as_declared, without_nan
-
-# A large table is rewritten once this many folders of changed rows have piled up on it.
-MAX_CHANGE_FOLDERS = 8
+from nutrilake.sources.scratch import materialize, scratch_folder
+from nutrilake.sources.tables import without_nan
 
 
 @dataclass(frozen=True)
@@ -46,18 +42,17 @@ class Store:
         published = self._published_versions()
         version = max(published, default=None) if version is None else version
         if version in published:
-            manifest = json.loads(self.manifest(version).read_text())
-            return Snapshot(self, version, manifest["folders"], manifest["notes"])
+            return Snapshot(self, version, **json.loads(self.manifest(version).read_text()))
         if self.base:
             return self._from_base(version)
         if version:
             raise FileNotFoundError(f"the store at {self.root} has no version {version}")
-        return Snapshot(self, 0, self._plain_tables(), {})
+        return Snapshot(self, 0, self._plain_tables(), {}, {})
 
     def draft(self) -> Draft:
         """Begin the version after the latest."""
         latest = self.snapshot()
-        return Draft(self, latest.version + 1, latest.folders, latest.notes)
+        return Draft(self, latest.version + 1, latest.folders, latest.counts, latest.notes)
 
     def manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
@@ -81,110 +76,90 @@ class Store:
         base = Store(self.spark, str(location))
         inherited = base.snapshot(version)
         folders = {name: list(map(base.path_of, folders)) for name, folders in inherited.folders.items()}
-        return Snapshot(self, inherited.version, folders, inherited.notes)
+        return Snapshot(self, inherited.version, folders, inherited.counts, inherited.notes)
 
 
 @dataclass
 class Snapshot:
-    """One version of a store: the folders of each table, oldest first, and the notes of its jobs."""
+    """One version of a store: each table's folders and count of partitions, and the notes of its jobs."""
 
     store: Store
     version: int
     folders: dict[str, list[str]]
+    counts: dict[str, int]
     notes: dict[str, Any]
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
     def read(self, table: Table, lineage: bool = False) -> DataFrame:
-        """The rows of a table under its declared schema, with NaN read as null."""
-        fields = table.stored_fields if lineage else table.fields
+        """A plain scan of the table under its declared schema, with NaN read as null."""
         if not self.has(table):
             raise FileNotFoundError(f"the store at {self.store.root} has no table {table.name}")
-        first, *later = self.folders[table.name]
-        if not (table.key and later):
-            return self._scan(fields, first, *later)
-        layers = [self._scan(fields, folder) for folder in later]
-        untouched = equi_join(
-            self._scan(fields, first), union_all(layers).select(*table.key), table.key, "left_anti", null_safe=True
-        )
-        return untouched.unionByName(_overlay(layers, table))
+        return self.read_or_empty(table, lineage)
 
     def read_or_empty(self, table: Table, lineage: bool = False) -> DataFrame:
-        """Like ``read``, but a table that has not been created yet has no rows."""
-        if self.has(table):
-            return self.read(table, lineage)
-        return self._scan(table.stored_fields if lineage else table.fields)
+        return self._scan(table, self.folders.get(table.name, []), lineage)
+
+    def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
+        if self.counts.get(table.name, 1) == 1 and is_small(whole := self.read_or_empty(table, lineage=True)):
+            return whole
+        return sieve(self._scan(table, self._touched(table, wanted)), wanted, table.match_key).possible
 
-    def read_roughly(self, table: Table) -> DataFrame:
-        """The rows, if any, along with replaced ones that are still on file. Unlike ``read`` it needs no join."""
-        return self._scan(table.fields, *self.folders.get(table.name, []))
+    def read_apart_from(self, table: Table, other: Snapshot) -> DataFrame:
+        """The rows, with lineage, of the partitions that another version does not share."""
+        shared = set(map(other.store.path_of, other.folders.get(table.name, [])))
+        return self._scan(table, [f for f in self.folders.get(table.name, []) if self.store.path_of(f) not in shared])
 
     def written_since(self, table: Table, version: int) -> DataFrame:
-        """The rows, with lineage, that were inserted or set after ``version``. Older folders are not opened."""
-        older = self.store.snapshot(version).folders.get(table.name, [])
-        newer = [folder for folder in self.folders.get(table.name, []) if folder not in older]
-        layers = [self._scan(table.stored_fields, folder).where(f"write_version > {version}") for folder in newer]
-        return _overlay(layers, table) if layers else self._scan(table.stored_fields)
-
-    def _scan(self, fields: dict[str, str], *folders: str) -> DataFrame:
-        if not folders:
-            nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in fields.items()]
-            return self.store.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self.read_apart_from(table, self.store.snapshot(version)).where(f"write_version > {version}")
+
+    def _touched(self, table: Table, keys: DataFrame) -> list[str]:
+        return partitions.touched_folders(self.folders.get(table.name, []), keys, table, self.counts.get(table.name, 1))
+
+    def _scan(self, table: Table, folders: list[str], lineage: bool = True) -> DataFrame:
+        fields = table.stored_fields if lineage else table.fields
         paths = list(map(self.store.path_of, folders))
-        rows = self.store.spark.read.load(paths, format=self.store.file_format, schema=ddl(fields))
-        return without_nan(rows, fields)
+        return without_nan(self.store.spark.read.load(paths, self.store.file_format, ddl(fields)), fields)
 
 
 class Draft(Snapshot):
-    """A version being written. It reads its own writes; others see them after ``publish``.
-
-    Different tables may be written at the same time.
-    """
+    """A version being written, perhaps several tables at a time. Others see its writes only after ``publish``."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole content of the table."""
-        self.folders[table.name] = [self._write(table, rows)]
+        count = self.counts[table.name] = partitions.partitions_for(rows, table)
+        self.folders[table.name] = self._write(table, partitions.clustered(rows, table, count))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows as a further folder of the table."""
-        self.folders[table.name] = [*self.folders.get(table.name, []), self._write(table, rows)]
-
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Add ``changes``, which hold one whole row per key, in place of stored rows with their keys.
+        self.folders[table.name] = self.folders.get(table.name, []) + self._write(table, rows)
 
-        A small table is written anew. A large one only gains a folder of the changed rows, so that
-        the cost follows the size of the change, and is consolidated now and then.
-        """
+    def upsert(self, table: Table, changes: DataFrame, removed: DataFrame | None = None) -> None:
+        """Delete the keys in ``removed``, then store the changes. Only their partitions are written anew."""
         if not self.has(table):
-            self.replace(table, changes)
-        elif is_small(stored := self.read(table, lineage=True)):
-            self.replace(table, _overlay([stored, changes], table))
-        else:
-            self.append(table, changes)
-            if len(self.folders[table.name]) > MAX_CHANGE_FOLDERS:
-                self.replace(table, self.read(table, lineage=True))
+            return self.replace(table, changes)
+        gone = [] if removed is None else [removed.selectExpr("*", "true AS _removed")]
+        changes = union_all([changes.selectExpr("*", "false AS _removed"), *gone])
+        stored, count = self.read(table, lineage=True), self.counts.get(table.name, 1)
+        if count > 1 or not is_small(stored):
+            changes = materialize(changes, "changes")
+        touched = self._touched(table, changes)
+        if partitions.partitions_for(stored, table) > 2 * count:
+            return self.replace(table, partitions.with_changes(stored, changes, table, 1, count))
+        rows = partitions.with_changes(self._scan(table, touched), changes, table, count, len(touched))
+        self.folders[table.name] = sorted(set(self.folders[table.name]) - set(touched)) + self._write(table, rows)
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all writes visible at once. Fails if another job has published this version."""
-        self.notes |= notes
+        manifest = {"folders": self.folders, "counts": self.counts, "notes": self.notes | notes}
         pending = Location(self.store.spark, f"{self.store.root}/_versions/{uuid.uuid4().hex}.pending")
-        pending.create_text(json.dumps({"folders": self.folders, "notes": self.notes}, indent=2))
+        pending.create_text(json.dumps(manifest, indent=2))
         pending.move_to(self.store.manifest(self.version))
-        return Snapshot(self.store, self.version, dict(self.folders), dict(self.notes))
+        return self.store.snapshot(self.version)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/v{self.version}-{uuid.uuid4().hex[:12]}"
-        as_declared(rows, table).write.save(self.store.path_of(folder), self.store.file_format, **table.options)
-        return folder
-
-
-def _overlay(layers: list[DataFrame], table: Table) -> DataFrame:
-    """For each key, the row of the last layer that has it."""
-    if len(layers) == 1:
-        return layers[0]
-    stacked = union_all(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
-    return keep_last(stacked, table.key, ["_layer"]).drop("_layer")
+        path, count = self.store.path_of(folder), self.counts.get(table.name, 1)
+        return [folder + part for part in partitions.write(rows, table, count, path, self.store.file_format)]
 
 
 def read_store(spark: SparkSession, folder: str) -> Snapshot:

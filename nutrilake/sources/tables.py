@@ -21,8 +21,8 @@ class TableReader(Protocol):
     def read_or_empty(self, table: Table, lineage: bool = False) -> DataFrame:
         """Like ``read``, but a table that has not been created yet has no rows."""
 
-    def read_roughly(self, table: Table) -> DataFrame:
-        """The rows, if any, perhaps along with some that they have replaced. A cheap basis for estimates."""
+    def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows, with lineage, whose match key is among the ``wanted`` rows, and any others that are cheap."""
 
     def written_since(self, table: Table, version: int) -> DataFrame:
         """The rows, with lineage, that were inserted or set after ``version``."""
@@ -50,3 +50,8 @@ def without_nan(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Turn NaN, which other tools store for a missing number, into null."""
     doubles = [name for name, data_type in fields.items() if data_type == "double"]
     return rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles}) if doubles else rows
+
+
+def with_empty_lineage(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows as ones that precede all loads of the store that they go to."""
+    return rows.selectExpr("*", *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.lineage.items()])

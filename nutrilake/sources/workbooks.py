@@ -6,7 +6,6 @@ that task at 1,048,576 rows, and the rows leave it in small batches.
 
 from __future__ import annotations
 
-import logging
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -17,24 +16,20 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.functions.parsing import parse_date
 from nutrilake.functions.text import WHITE_SPACE
-from nutrilake.schemas import ARCHIVOS, ATENCIONES, RAW_COLUMNS
+from nutrilake.schemas import ARCHIVOS, KEPT_COLUMNS
 from nutrilake.session import session_settings
 from nutrilake.sources.folders import FileId, scan_files
-from nutrilake.sources.landing import WORKBOOK_PATTERN, Landing
+from nutrilake.sources.landing import WORKBOOK_PATTERN, Landing, as_landed_rows
 from nutrilake.sources.scratch import materialize
 from nutrilake.sources.xlsx import sheet_rows
 
-log = logging.getLogger(__name__)
-
-KEPT_COLUMNS = (*RAW_COLUMNS, "atemed_fecha", "atemed_nota")
 BATCH_ROWS = 5000
 
 # A megabyte of workbook takes seconds to decode, so tasks get far fewer bytes than in a Parquet scan.
 SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "16k"}
 
-_DECODED_SCHEMA = "archivo_id bigint, fila bigint, cells array<string>"
+_DECODED_SCHEMA = "archivo_id bigint, fila bigint, cells array<string>, read_error string"
 # What a truncated or encrypted archive raises, and what malformed content raises.
 _BROKEN_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _BROKEN_CONTENT = (ParseError, LookupError, ValueError, AttributeError, TypeError)
@@ -46,17 +41,17 @@ def read_workbook_folder(
     """The workbooks in ``folder`` with their headers, and the rows of their first sheets as text.
 
     The first filled row is the header, and cells are bound to it by name; a column that it lacks is
-    null. A workbook that cannot be read to its end has a null header, which makes the load reject it.
+    null. A workbook that cannot be read to its end has a null header, which makes the load reject it,
+    and the text of the error in ``read_error``.
     """
     files = scan_files(spark, folder, pattern, file_id)
     decoded = files.select("archivo_id", "content").mapInArrow(_decode, _DECODED_SCHEMA)
     cells = [f"IF(fila IS NULL, NULL, cells[{index}]) AS {name}" for index, name in enumerate(KEPT_COLUMNS)]
-    sheets = decoded.selectExpr("archivo_id", "fila", "IF(fila IS NULL, cells, NULL) AS encabezado", *cells)
+    sheets = decoded.selectExpr("archivo_id", "fila", "IF(fila IS NULL, cells, NULL) encabezado", "read_error", *cells)
     with session_settings(spark, SCAN_SETTINGS):
         sheets = materialize(sheets, "sheets")
     files = files.join(sheets.where("fila IS NULL"), "archivo_id", "left")
-    rows = sheets.where("fila IS NOT NULL").withColumn("atemed_fecha", parse_date(F.col("atemed_fecha")))
-    return Landing(files.select(*ARCHIVOS.columns), rows.select(*ATENCIONES.columns))
+    return Landing(files.select(*ARCHIVOS.columns, "read_error"), as_landed_rows(sheets.where("fila IS NOT NULL")))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +61,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 with ZipFile(pa.BufferReader(content.as_buffer())) as archive:
                     yield from _decode_workbook(file_id.as_py(), archive)
             except _BROKEN_ARCHIVE + _BROKEN_CONTENT as damage:
-                log.warning("cannot read workbook %s: %r", file_id, damage)
+                yield _batch(file_id.as_py(), [None], [None], f"{type(damage).__name__}: {damage}")
 
 
 def _decode_workbook(file_id: int, archive: ZipFile) -> Iterator[pa.RecordBatch]:
@@ -81,11 +76,12 @@ def _decode_workbook(file_id: int, archive: ZipFile) -> Iterator[pa.RecordBatch]
     yield _batch(file_id, [None], [header])
 
 
-def _batch(file_id: int, numbers: list[int | None], cells: list[list[str | None]]) -> pa.RecordBatch:
+def _batch(file_id: int, numbers: list[int | None], cells: list, error: str | None = None) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "archivo_id": pa.array([file_id] * len(numbers), pa.int64()),
             "fila": pa.array(numbers, pa.int64()),
             "cells": pa.array(cells, pa.list_(pa.string())),
+            "read_error": pa.array([error] * len(numbers), pa.string()),
         }
     )

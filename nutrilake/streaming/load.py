@@ -32,6 +32,7 @@ def load_arrivals(
         rows = narrowed_to(files, read_table(store.spark, landing_dir, ATENCIONES))
         run = draft.notes["run"] = draft.notes.get("run", 0) + 1
         draft.notes.setdefault("first_run", run)
+        draft.notes["in_path_order"] = True
         apply_files(draft, rows, validate(Landing(files, rows)), run, tables, in_path_order=True)
 
     catch_up(read_inbox(store.spark, inbox, ARCHIVOS), store, load_batch)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
 from nutrilake.operators.skew import LARGE_GROUP_SETTING
 from nutrilake.session import build_session
+from nutrilake.sources.partitions import PARTITION_SETTING
 from tests import handmade
 
 TEST_SETTINGS = {
@@ -22,6 +23,7 @@ TEST_SETTINGS = {
 LARGE_DATA_SETTINGS = {
     SMALL_TABLE_SETTING: "-1",
     LARGE_GROUP_SETTING: "15",
+    PARTITION_SETTING: "30000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

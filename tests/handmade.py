@@ -101,6 +101,11 @@ def visit(archivo_id: int, fila: int, **cells) -> dict:
     return GOOD_CELLS | cells | {"archivo_id": archivo_id, "fila": fila}
 
 
+def measurement(_id: str, nino_id: str | None, **values) -> dict:
+    """A stored measurement with the key that a good visit of the child has."""
+    return {"_id": _id, "nino_id": nino_id, "diagnostico_id": "E441", "fecha": date(2021, 3, 4)} | values
+
+
 def csv_text(header: list[str], visits: list[dict], line_end: str = "\n", **dialect) -> str:
     text = io.StringIO()
     records = [[row.get(name.strip().lower()) for name in header] for row in visits]

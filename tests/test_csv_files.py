@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from nutrilake.plans.deliveries import ingest_batch_folder, load_csv_deliveries
@@ -10,7 +12,7 @@ from nutrilake.sources.csv_files import WHOLE_FILE_BYTES, read_csv_folder
 from nutrilake.sources.folders import unpacked_id
 from tests.by_hand import csv_records
 from tests.handmade import GOOD_CELLS, HEADER, csv_text, file, odd_tables, write_tables
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, physical_plan, sql_rows
 
 
 def delivered(data_dir: str) -> list[tuple[int, str, str]]:
@@ -50,7 +52,7 @@ def test_split_files_read_like_whole_ones_and_broken_quoting_stays_apart(spark,
 
     landing = read_csv_folder(small_splits, str(tmp_path), file_id=unpacked_id, whole_file_bytes=whole_file_bytes)
     expected = [(key, n, *cells) for key, text in sound.items() for n, cells in enumerate(csv_records(text), start=2)]
-    assert_same_rows(landing.rows, expected)
+    assert_same_rows(landing.rows.select("archivo_id", "fila", *RAW_COLUMNS), expected)
     assert_same_rows(landing.files.where("encabezado IS NULL").select("archivo_id"), [(100,), (101,)])
 
 
@@ -66,3 +68,25 @@ def test_deliveries_load_like_workbooks_with_the_same_rows(spark, odd_dir, tmp_p
     expected = sql_rows(as_workbooks, f"SELECT archivo_id, {', '.join(counts)} FROM ${{load_batches}}")
     assert any(row[-2] for row in expected)
     assert_same_rows(load_csv_deliveries(spark, odd_dir).selectExpr("entrega_id", *counts), expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, WHOLE_FILE_BYTES])
+def test_the_end_of_a_file_reads_alike_at_any_size(spark, tmp_path, whole_file_bytes):
+    last_cells = {"x\r": "x", '"x"\r': "x", "x\r\r": "x\r", '"x\r"': "x\r", "x\r\n\r": "x", "x\ry": "x\ry"}
+    for number, end in enumerate(last_cells):
+        (tmp_path / f"{number}-batch.csv").write_bytes(f"{','.join(HEADER)}\n{',' * 23}{end}".encode())
+    landing = read_csv_folder(spark, str(tmp_path), file_id=unpacked_id, whole_file_bytes=whole_file_bytes)
+    assert_same_rows(landing.rows.select("archivo_id", RAW_COLUMNS[-1]), enumerate(last_cells.values()))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, WHOLE_FILE_BYTES])
+def test_every_fitting_name_is_read_once_and_keeps_its_visit_day(spark, tmp_path, whole_file_bytes):
+    text = csv_text([*HEADER, "ATEMED_FECHA"], [GOOD_CELLS])
+    for name in ("_enero.csv", "_a=b.csv", "mayo.csv", ".hidden.csv", "_other.txt"):
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    (tmp_path / "empty.csv").touch()
+    landing = read_csv_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    found = landing.files.join(landing.rows, "archivo_id", "left").select("ruta", "atemed_fecha")
+    expected = dict.fromkeys(["_enero.csv", "_a=b.csv", "mayo.csv"], date(2022, 9, 1)) | {"empty.csv": None}
+    assert_same_rows(found, [(f"file:{tmp_path}/{name}", day) for name, day in expected.items()])
+    assert "content" not in physical_plan(found)

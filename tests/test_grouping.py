@@ -1,39 +1,74 @@
-"""The published grouped result: its pages, its report and its incremental refresh."""
+"""The published grouped result: its grain, its report and its incremental refresh. All rows are made up."""
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
-from pyspark.sql import functions as F
 
 from nutrilake.plans.compaction import run_compaction
-from nutrilake.plans.grouping import read_groups, report_on, run_grouping, unnest
+from nutrilake.plans.grouping import (
+    page_grouped_detail,
+    read_groups,
+    report_on,
+    run_grouping,
+    unnest_grouped_detail,
+)
 from nutrilake.plans.load import run_load
 from nutrilake.plans.refresh import group_differences, run_refresh
 from nutrilake.plans.snowflake import flat_view
-from nutrilake.schemas import AGRUPADAS
+from nutrilake.schemas import AGRUPADAS, PAGINADAS, POR_SEXO
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.store import Store, read_store
 from nutrilake.specs import spec_sql
+from tests.handmade import file, measurement, visit, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
-SHORT_PAGE = 3
+
+def assert_equals_a_rebuild(result, store, folder: Path) -> None:
+    rebuilt = run_grouping(store, Store(store.store.spark, str(folder)))
+    for table in (AGRUPADAS, POR_SEXO):
+        assert_same_rows(result.read(table), rebuilt.read(table))
 
 
-def test_paging_changes_nothing_for_readers(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("page_size", [None, 3])
+def test_the_report_is_the_same_for_whole_and_paged_lists(spark, odd_dir, tmp_path, page_size):
     store = read_store(spark, odd_dir)
-    result = run_grouping(store, Store(spark, str(tmp_path)), SHORT_PAGE)
-    longest_page, most_pages = result.read(AGRUPADAS).agg(F.max(F.size("mediciones_detalle")), F.max("paginas")).first()
-    assert longest_page == SHORT_PAGE
-    assert most_pages > 1
-    assert_matches_sql(read_groups(result), odd_dir, spec_sql("group_measurements"))
-    assert_matches_sql(unnest(result), odd_dir, spec_sql("unnest_grouped_detail"))
-
-    report = report_on(result)
+    report = report_on(run_grouping(store, Store(spark, str(tmp_path)), page_size))
     assert len(report.samples) == 3
     assert report.joined_schema.simpleString() == flat_view(store).schema.simpleString()
     assert_same_rows([report.totals], sql_rows(odd_dir, spec_sql("group_totals")))
     assert_same_rows(report.by_level, sql_rows(odd_dir, spec_sql("top_levels_by_groups")))
     assert_same_rows(report.by_sex, sql_rows(odd_dir, spec_sql("sex_distribution_by_groups")))
+    assert "Groups by sex (all are in" in str(report)
+
+
+def test_a_report_says_where_it_is_cut_and_the_whole_is_published(spark, tmp_path):
+    children = [{"_id": str(n), "sexo": f"spelling {n}"} for n in range(25)]
+    data_dir = write_tables(tmp_path / "in", ninos=children, mediciones=[measurement(str(n), str(n)) for n in range(25)])
+    result = run_grouping(read_store(spark, data_dir), Store(spark, str(tmp_path / "out")))
+    text = str(report_on(result))
+    assert "lists cut to the first 5" in text
+    assert f"cut to the first 20; all are in file://{tmp_path}/out/grupos_por_sexo/" in text
+    assert_same_rows(result.read(POR_SEXO), [(f"spelling {n}", 1, 1) for n in range(25)])
+
+
+def test_a_long_list_is_one_row_and_one_document_unless_pages_are_asked_for(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", mediciones=[measurement(str(n), f"{n:05d}") for n in range(20_001)])
+    groups = run_grouping(read_store(spark, data_dir), Store(spark, str(tmp_path / "out"))).read(AGRUPADAS)
+    assert_same_rows(groups.selectExpr("total_ninos_unicos", "size(mediciones_detalle)"), [(20_001, 20_001)])
+
+    entries = unnest_grouped_detail(spark, data_dir, str(tmp_path / "json"))
+    assert_same_rows(entries.select("posicion", "nino_id"), [(n + 1, f"{n:05d}") for n in range(20_001)])
+    (document,) = [line for path in tmp_path.glob("json/mediciones_agrupadas/*/*.json") for line in path.open()]
+    assert len(json.loads(document)["mediciones_detalle"]) == 20_001
+
+    page_grouped_detail(spark, data_dir, str(tmp_path / "out"), page_size=20_000)
+    published = read_store(spark, str(tmp_path / "out"))
+    pages = published.read(PAGINADAS).selectExpr("pagina", "paginas", "mediciones_detalle[0].nino_id", "n_mediciones")
+    assert_same_rows(pages, [(1, 2, "00000", 20_001), (2, 2, "20000", 20_001)])
+    assert not published.has(AGRUPADAS)
 
 
 def test_a_new_result_replaces_the_earlier_one(spark, odd_dir, empty_dir, tmp_path):
@@ -44,9 +79,8 @@ def test_a_new_result_replaces_the_earlier_one(spark, odd_dir, empty_dir, tmp_pa
 
 
 def test_a_refresh_equals_a_rebuild_after_a_load_and_after_a_compaction(spark, odd_dir, tmp_path):
-    store = Store(spark, str(tmp_path / "store"), base=odd_dir)
-    results, rebuilds = Store(spark, str(tmp_path / "results")), Store(spark, str(tmp_path / "rebuilds"))
-    before = run_grouping(store.snapshot(), results, SHORT_PAGE)
+    store, results = Store(spark, str(tmp_path / "store"), base=odd_dir), Store(spark, str(tmp_path / "results"))
+    before = run_grouping(store.snapshot(), results)
 
     loaded = run_load(read_landing(spark, odd_dir), store)
     after = run_refresh(loaded, results)
@@ -55,9 +89,41 @@ def test_a_refresh_equals_a_rebuild_after_a_load_and_after_a_compaction(spark, o
 
     assert not run_compaction(store).where("copies > 1").isEmpty()
     compacted = store.snapshot()
-    rebuilt = run_grouping(compacted, rebuilds, SHORT_PAGE)
-    assert_same_rows(run_refresh(compacted, results).read(AGRUPADAS), rebuilt.read(AGRUPADAS))
+    assert_equals_a_rebuild(run_refresh(compacted, results), compacted, tmp_path / "rebuilt")
 
     assert run_compaction(store).where("copies > 1").isEmpty()
     with pytest.raises(ValueError, match="later than"):
         run_refresh(loaded, results)
+
+
+def load_visits(store: Store, folder: Path, visits: list[dict]):
+    files = [file(visits[0]["archivo_id"], "a.xlsx")]
+    return run_load(read_landing(store.spark, write_tables(folder, archivos=files, atenciones=visits)), store)
+
+
+def test_a_change_to_one_child_leaves_the_other_partitions_unread_and_unwritten(large_spark, tmp_path):
+    store, results = Store(large_spark, str(tmp_path / "store")), Store(large_spark, str(tmp_path / "results"))
+    visits = [visit(1, n + 2, pcte_ide=str(n), ent_id=str(n % 40)) for n in range(2000)]
+    before = run_grouping(load_visits(store, tmp_path / "first", visits), results)
+    own_file = before.read(AGRUPADAS).where("centro_id = '7'").selectExpr("input_file_name()").first()[0]
+    others = [folder for folder in before.folders[AGRUPADAS.name] if f"{folder}/" not in own_file]
+    contents = {path: path.read_bytes() for folder in others for path in Path(results.path_of(folder)).glob("*.parquet")}
+    assert contents
+
+    changed = load_visits(store, tmp_path / "second", [visit(2, 2, pcte_ide="7", pcte_peso="3")])
+    for path in contents:
+        path.write_text("damaged on purpose")
+    after = run_refresh(changed, results)
+    assert_same_rows(group_differences(before, after).select("centro_id", "outcome"), [("7", "changed")])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert set(after.folders[AGRUPADAS.name]) > set(others)
+    assert_equals_a_rebuild(after, changed, tmp_path / "rebuilt")
+
+
+def test_a_new_name_reaches_groups_whose_children_have_not_changed(spark, tmp_path):
+    store, results = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "results"))
+    run_grouping(load_visits(store, tmp_path / "first", [visit(1, 2)]), results)
+    renamed = load_visits(store, tmp_path / "second", [visit(2, 2, pcte_ide="102", ent_id="8", ent_des_prov="Sur")])
+    groups = run_refresh(renamed, results).read(AGRUPADAS)
+    assert_same_rows(groups.select("centro_id", "nombre_provincia"), [("7", "SUR"), ("8", "SUR")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from nutrilake.sources import landing as landing_module
-from nutrilake.sources.landing import Landing, narrowed_to, ordered_rows, read_landing
+from nutrilake.sources.landing import Landing, narrowed_to, ordered_rows, read_landing, write_landing
 from tests.handmade import file, visit, write_tables
 from tests.support import assert_same_rows
 
@@ -21,8 +21,19 @@ def test_rows_of_readable_files_are_ordered_by_path(landing):
     assert_same_rows(ordered_rows(landing).select("ruta", "batch_seq", "fila"), [("B.xlsx", 1, 2), ("b.xlsx", 3, 2)])
 
 
-@pytest.mark.parametrize(("listed", "kept"), [(2, [1, 3]), (1, [1, 2, 3])])
-def test_narrowing_never_loses_rows_of_the_wanted_files(landing, monkeypatch, listed, kept):
+@pytest.mark.parametrize("listed", [2, 1])
+def test_narrowing_leaves_exactly_the_rows_of_the_wanted_files(landing, monkeypatch, listed):
     monkeypatch.setattr(landing_module, "MAX_LISTED_IDS", listed)
     narrowed = narrowed_to(landing.files.where("archivo_id != 2"), landing.rows)
-    assert_same_rows(narrowed.select("archivo_id"), zip(kept))
+    assert_same_rows(narrowed.select("archivo_id"), [(1,), (3,)])
+
+
+@pytest.mark.parametrize("listed", [2, 1])
+def test_the_landed_rows_of_other_files_are_never_opened(spark, landing, monkeypatch, tmp_path, listed):
+    monkeypatch.setattr(landing_module, "MAX_LISTED_IDS", listed)
+    write_landing(landing, str(tmp_path / "kept"))
+    (other,) = (tmp_path / "kept" / "atenciones.parquet" / "archivo_id=2").glob("*.parquet")
+    other.write_text("damaged on purpose")
+    kept = read_landing(spark, str(tmp_path / "kept"))
+    narrowed = narrowed_to(kept.files.where("archivo_id != 2"), kept.rows)
+    assert_same_rows(narrowed, landing.rows.where("archivo_id IN (1, 3)"))

@@ -8,12 +8,14 @@ from datetime import date
 import pytest
 
 from nutrilake.plans import load
+from nutrilake.plans.cleaning import clean_visits
+from nutrilake.plans.grouping import load_and_group
 from nutrilake.plans.load import differing_tables, load_report, resume_interrupted_load, run_load
 from nutrilake.schemas import CENTROS_SALUD, CUARENTENA, MEDICIONES, NINOS, NIVELES, PARROQUIAS, STORE_TABLES
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.store import Store, read_store
 from tests.handmade import HEADER, file, visit, write_tables
-from tests.support import assert_fully_loaded, assert_same_rows, sql_rows
+from tests.support import assert_fully_loaded, assert_same_rows, count_jobs, sql_rows
 
 BORN = date(2021, 3, 4)
 
@@ -95,3 +97,21 @@ def test_a_resumed_load_ends_like_an_uninterrupted_one(spark, odd_dir, tmp_path)
 
 def test_resuming_without_any_files_gives_an_empty_report(spark, empty_dir):
     assert resume_interrupted_load(spark, empty_dir).isEmpty()
+
+
+def test_cleaning_publishes_every_rejection_and_says_where(spark, tmp_path, caplog):
+    files = [file(0, "good.xlsx"), *[file(n, f"bad {n:02d}.xlsx", header=None) for n in range(1, 26)]]
+    data_dir, report_dir = write_tables(tmp_path / "in", archivos=files, atenciones=[visit(0, 2)]), tmp_path / "report"
+    assert clean_visits(spark, data_dir, str(report_dir)).count() == 1
+    verdicts = spark.read.parquet(str(report_dir)).select("archivo_id", "status")
+    assert_same_rows(verdicts, [(0, "ok"), *[(n, "unreadable") for n in range(1, 26)]])
+    assert f"cut after 20 rejections; every rejected file is listed in file://{report_dir}" in caplog.text
+
+
+def test_loading_and_grouping_reports_each_file_in_few_jobs(spark, story_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "nutrilake"):
+        jobs = count_jobs(spark, lambda: load_and_group(spark, story_dir, str(tmp_path)).collect())
+    assert "a.xlsx: ok, 1 inserted, 0 updated, 0 quarantined" in caplog.text
+    assert "b.xlsx: ok, 0 inserted, 2 updated, 1 quarantined" in caplog.text
+    assert f"the counts of every file are in file://{tmp_path}/cargas/" in caplog.text
+    assert jobs <= 55

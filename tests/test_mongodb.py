@@ -9,15 +9,15 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from nutrilake.plans.documents import DATABASE_SETTING, copy_store, sync_collections, sync_document_store
-from nutrilake.plans.groups import whole_lists
-from nutrilake.schemas import AGRUPADAS
+from nutrilake.schemas import AGRUPADAS, MEDICIONES
 from nutrilake.session import session_settings
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.mongodb import MongoDatabase
 from nutrilake.sources.scratch import materialize
-from nutrilake.sources.store import read_store
+from nutrilake.sources.store import Store, read_store
 from nutrilake.specs import spec_sql
-from tests.support import assert_fully_loaded, assert_matches_sql
+from tests.handmade import file, measurement, visit, write_tables
+from tests.support import assert_fully_loaded, assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_the_setting_sends_the_sync_to_the_database(spark, odd_dir, collections)
 
 
 def test_a_repeated_sync_upserts_and_replaces_the_grouped_collection(spark, odd_dir, collections):
-    collections[AGRUPADAS.name]["stale"] = {"_id": "stale", "paginas": 1}
+    collections[AGRUPADAS.name]["stale"] = {"_id": "stale"}
     copy_store(spark, read_store(spark, odd_dir), MongoDatabase(spark, "nutricion"))
     for version in (1, 2):
         database = MongoDatabase(spark, "nutricion")
@@ -61,5 +61,17 @@ def test_a_repeated_sync_upserts_and_replaces_the_grouped_collection(spark, odd_
         assert database.version == version
 
     assert_fully_loaded(database, odd_dir)
-    assert_matches_sql(whole_lists(database.read(AGRUPADAS).drop("n_mediciones")), odd_dir, spec_sql("load_and_group"))
+    assert_matches_sql(database.read(AGRUPADAS).drop("n_mediciones"), odd_dir, spec_sql("load_and_group"))
     assert not any(entry["inserted"] for entry in collections["cargas"].values() if entry["version"] == 2)
+
+
+@pytest.mark.parametrize("settings", [{}, {DATABASE_SETTING: "nutricion"}], ids=["json", "database"])
+def test_a_second_sync_keeps_the_updates_of_the_first(spark, tmp_path, collections, settings):
+    given = [measurement("m1", "101", peso=1.0), measurement("m2", "102", peso=1.0)]
+    target = str(tmp_path / "documents")
+    for number, (child, weight) in enumerate({"101": "8", "102": "9"}.items()):
+        landed = {"archivos": [file(number, "a.xlsx")], "atenciones": [visit(number, 2, pcte_ide=child, pcte_peso=weight)]}
+        with session_settings(spark, settings):
+            sync_document_store(spark, write_tables(tmp_path / child, mediciones=given, **landed), target)
+    synced = MongoDatabase(spark, "nutricion") if settings else Store(spark, target, file_format="json").snapshot()
+    assert_same_rows(synced.read(MEDICIONES).select("_id", "peso"), [("m1", 8.0), ("m2", 9.0)])

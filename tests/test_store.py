@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from nutrilake.schemas import NINOS, Table
-from nutrilake.sources import store as store_module
+from nutrilake.sources import partitions
 from nutrilake.sources.scratch import materialize, scratch_scope, shared_root
 from nutrilake.sources.store import Store
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 STOCK = Table("stock", {"item": "string", "amount": "double"}, key=("item",), lineage={"write_version": "bigint"})
 
@@ -34,12 +35,44 @@ def test_later_rows_replace_earlier_ones_and_old_versions_stay(any_spark, tmp_pa
     assert_same_rows(store.snapshot(1).read(STOCK), [("a", 1.0), ("b", 2.0), (None, 3.0)])
 
 
-def test_a_large_table_gains_change_folders_until_it_is_consolidated(large_spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
-    store = Store(large_spark, str(tmp_path))
-    folders = [len(upsert(store, {"a": amount, str(amount): amount}).folders["stock"]) for amount in (1.0, 2.0, 3.0)]
-    assert folders == [1, 2, 1]
-    assert_same_rows(store.snapshot().read(STOCK), [("a", 3.0), ("1.0", 1.0), ("2.0", 2.0), ("3.0", 3.0)])
+def stocked(spark, folder, items: int) -> Store:
+    store = Store(spark, str(folder))
+    draft = store.draft()
+    draft.replace(STOCK, materialize(spark.range(items).selectExpr("string(id) item", "1D amount", "1L write_version")))
+    draft.publish()
+    return store
+
+
+def test_a_change_rewrites_only_its_partition_and_a_read_stays_a_plain_scan(large_spark, tmp_path):
+    store = stocked(large_spark, tmp_path, 40_000)
+    before, after = store.snapshot(), upsert(store, {"7": 2.0})
+    assert len(before.folders["stock"]) == len(after.folders["stock"]) >= 4
+    assert len(set(after.folders["stock"]) - set(before.folders["stock"])) == 1
+    assert not re.search("Join|Exchange", physical_plan(after.read(STOCK)))
+    assert_same_rows(after.read(STOCK).groupBy("amount").count(), [(1.0, 39_999), (2.0, 1)])
+
+
+def test_a_batch_that_touches_every_partition_meets_few_other_stored_rows(large_spark, tmp_path):
+    wanted = large_spark.range(0, 40_000, 10).selectExpr("string(id) AS item")
+    near = stocked(large_spark, tmp_path, 40_000).snapshot().read_near(STOCK, wanted)
+    assert "SortMergeJoin" not in physical_plan(near)
+    assert near.join(wanted, "item").count() == 4000 <= near.count() < 4040
+
+
+def test_a_growing_table_gets_more_partitions_and_its_files_are_merged(large_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_FILES", 0)
+    store = stocked(large_spark, tmp_path, 1)
+    counts = [upsert(store, batch).counts["stock"] for batch in (dict.fromkeys(map(str, range(30_000)), 2.0), {"a": 3.0})]
+    latest = upsert(store, dict.fromkeys(map(str, range(100)), 4.0))
+    assert counts[0] == 1 < counts[1] == len(latest.read(STOCK).inputFiles())
+    assert_same_rows(latest.read(STOCK).groupBy("amount").count(), [(2.0, 29_900), (3.0, 1), (4.0, 100)])
+
+
+def test_removed_keys_go_unless_they_come_again(any_spark, tmp_path):
+    draft = stocked(any_spark, tmp_path, 3).draft()
+    again = any_spark.sql("SELECT '1' AS item, 5D AS amount, 2L AS write_version")
+    draft.upsert(STOCK, again, removed=any_spark.range(2).selectExpr("string(id) AS item"))
+    assert_same_rows(draft.read(STOCK), [("1", 5.0), ("2", 1.0)])
 
 
 def test_writes_are_invisible_until_published(spark, tmp_path):

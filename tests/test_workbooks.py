@@ -7,10 +7,13 @@ from zipfile import ZipFile
 
 import pytest
 
+from nutrilake.plans.load import load_report, run_load
 from nutrilake.sources import xlsx
 from nutrilake.sources.filesystem import Location
 from nutrilake.sources.folders import unpacked_id
+from nutrilake.sources.store import Store
 from nutrilake.sources.workbooks import BATCH_ROWS, read_workbook_folder
+from tests.handmade import GOOD_CELLS, HEADER
 from tests.handmade_workbooks import text_rows, write_workbook
 from tests.support import assert_same_rows
 
@@ -82,3 +85,14 @@ def test_a_folder_is_bound_by_header_and_damaged_files_are_unreadable(spark, tmp
         landing.rows.select("archivo_id", "fila", "pcte_ide", "pcte_peso", "pcte_talla", "atemed_fecha"),
         [*long_rows, (2, 3, "101", "8", None, date(2022, 9, 1))],
     )
+
+
+def test_a_name_with_a_leading_underscore_loads_and_an_empty_file_is_reported(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_workbook(tmp_path / "in" / "_x.xlsx", text_rows([HEADER, [GOOD_CELLS[name.lower()] for name in HEADER]]))
+    (tmp_path / "in" / "empty.xlsx").touch()
+    loaded = run_load(read_workbook_folder(spark, str(tmp_path / "in")), Store(spark, str(tmp_path / "store")))
+    assert_same_rows(
+        load_report(loaded).selectExpr("substring_index(ruta, '/', -1)", "status", "detail", "inserted"),
+        [("_x.xlsx", "ok", None, 1), ("empty.xlsx", "unreadable", "BadZipFile: File is not a zip file", 0)],
+    )
