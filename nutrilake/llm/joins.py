@@ -18,8 +18,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def doc_key() -> Column:
-    """Identifies a document even where ids are null or reused. Repeated rows share it, and it sorts by id."""
-    return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash")).alias("doc_key")
+    """Identifies a document even where ids are null or reused. Repeated rows share it. It sorts by id, null last."""
+    return F.expr("struct(doc_id IS NULL AS nameless, doc_id, hash(text) AS text_hash)").alias("doc_key")
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:

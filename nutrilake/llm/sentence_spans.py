@@ -41,7 +41,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Ranges are character offsets into the old text, from ``start`` up to ``end``, with the white space after their last
     sentence. A sentence ends with its line or with a word that ends in one of ``.!?``. Case and white space do not
-    matter. The first occurrence is the earliest in the document with the smallest id, where null comes first. Repeated
+    matter. The first occurrence is the earliest in the document with the smallest id, where null comes last. Repeated
     rows are one document and get the same result. Null texts stay null, and texts shorter than a span stay whole.
     """
     cuts = staged_result(docs.sparkSession, "cuts", lambda: _later_occurrences(docs, rule))

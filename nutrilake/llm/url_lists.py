@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutrilake.llm.expressions import let, trimmed
+from nutrilake.llm.expressions import trimmed
 from nutrilake.llm.joins import staged, staged_result
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
