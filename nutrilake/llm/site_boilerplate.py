@@ -36,8 +36,8 @@ def boilerplate_lines(docs: DataFrame, host: str | Column, rule: BoilerplateRule
     def count() -> DataFrame:
         sited = docs.select(host, "text").toDF("host", "text").dropna()
         hashes = F.array_distinct(F.array_remove(_line_hashes(lines_of(F.col("text"))), _line_hash(F.lit(""))))
-        lines = sited.select("host", F.xxhash64("text").alias("page"), F.explode_outer(hashes).alias("line_hash"))
-        lines = staged(lines.distinct(), "lines")
+        pages = sited.select("host", F.xxhash64("text").alias("page"), hashes.alias("hashes"))
+        lines = staged(pages.select("host", "page", F.explode_outer("hashes").alias("line_hash")).distinct(), "lines")
         hosts = staged(lines.groupBy("host").agg(F.count_distinct("page").alias("host_pages")), "hosts")
         repeated = lines.dropna().groupBy("host", "line_hash").agg(F.count("*").alias("line_pages"))
         repeated = staged(repeated.where(F.col("line_pages") >= rule.min_pages), "repeated-lines")
