@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 # The sum of a window and the indices of its members.
 Window = tuple[int, list[int]]
 
 
+class Part(NamedTuple):
+    """``size`` units from ``start`` on of the size with the index ``item``; usually all of it."""
+
+    item: int
+    start: int
+    size: int
+
+
 def balance(sizes: Sequence[int], count: int) -> list[Window]:
     """Part the sizes into at most ``count`` windows, none of them empty.
 
@@ -33,16 +42,39 @@ def balance(sizes: Sequence[int], count: int) -> list[Window]:
     return partitions[0][3] if partitions else []
 
 
-def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Balanced windows within the capacity, as lists of indices. No size may exceed the capacity.
+def fit_windows(sizes: Sequence[int], capacity: int, max_padding: float) -> list[list[Part]]:
+    """Balanced windows within the capacity, each as a list of parts.
 
-    The count starts at the least that could hold the sum and rises, by up to a 400th at a time, until all windows fit.
+    The count starts at the least that could hold the sum and rises, by up to a 400th at a time, while any window
+    exceeds the capacity. Some sizes never fit well, such as many just over half of it. So once the count has risen
+    and a further step would leave more than ``max_padding`` of the room empty, what overflows is cut off instead.
     """
-    if max(sizes, default=0) > capacity:
-        raise ValueError(f"a size exceeds the capacity of {capacity}")
-    count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes), 1)
+    least = count = max(-(-sum(sizes) // capacity), 1)
     while True:
         windows = balance(sizes, count)
-        if all(total <= capacity for total, _ in windows):
-            return sorted(sorted(members) for _, members in windows)
-        count += max(count // 400, 1)
+        higher = count + max(count // 400, 1)
+        too_roomy = count > least and sum(sizes) < (1 - max_padding) * capacity * higher
+        if too_roomy or all(total <= capacity for total, _ in windows):
+            return _cut_to_fit(sizes, [members for _, members in windows] + [[]] * (count - len(windows)), capacity)
+        count = higher
+
+
+def _cut_to_fit(sizes: Sequence[int], windows: list[list[int]], capacity: int) -> list[list[Part]]:
+    """Move whatever lies beyond the capacity of a window into the room that others have left."""
+    parts, rooms, overflow = [[] for _ in windows], [capacity] * len(windows), []
+
+    def place(part: Part, window: int) -> None:
+        fitting = min(part.size, rooms[window])
+        rooms[window] -= fitting
+        if fitting:
+            parts[window].append(part._replace(size=fitting))
+        if fitting < part.size:
+            overflow.append(Part(part.item, part.start + fitting, part.size - fitting))
+
+    for window, members in enumerate(windows):
+        for item in sorted(members, key=lambda member: (sizes[member], member)):
+            place(Part(item, 0, sizes[item]), window)
+    for window in sorted(range(len(windows)), key=lambda at: (rooms[at] == capacity, -rooms[at])):
+        while overflow and rooms[window]:
+            place(overflow.pop(), window)
+    return [filled for filled in parts if filled]

@@ -33,12 +33,14 @@ _ENCODED_BYTES = 3 << 20
 class Layout:
     """Sequences of at most ``capacity`` tokens, in which ``end_id`` follows each document.
 
-    ``block_pieces`` pieces are balanced together. Larger blocks need more memory and waste a little less.
+    ``block_pieces`` pieces are balanced together. Larger blocks need more memory and waste a little less. A
+    document that fits in a sequence is cut only if its block would otherwise be more than ``max_padding`` empty.
     """
 
     capacity: int = 4096
     end_id: int = 2
     block_pieces: int = 4096
+    max_padding: float = 0.02
 
 
 class _Piece(NamedTuple):
@@ -48,6 +50,10 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def part(self, start: int, length: int) -> _Piece:
+        ids = self.ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
+        return self._replace(start=self.start + start, length=length, ids=ids)
+
 
 def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout()) -> DataFrame:
     """One row per sequence: a unique ``sequence_id``, ``n_tokens``, the ``token_ids`` and the ``pieces`` they come from.
@@ -84,18 +90,18 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, layout: Layout)
     for batch in batches:
         for rows in slices(batch["text"], _ENCODED_BYTES):
             for doc_id, encoded in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
-                ids = np.frombuffer(encoded + end, ID_TYPE)
-                for start in range(0, len(ids), layout.capacity):
-                    part = ids[start : start + layout.capacity]
-                    yield _Piece(doc_id, start, len(part), len(ids), part.tobytes())
+                tokens = len(encoded) // ID_TYPE.itemsize + 1
+                whole = _Piece(doc_id, 0, tokens, tokens, encoded + end)
+                for start in range(0, tokens, layout.capacity):
+                    yield whole.part(start, min(layout.capacity, tokens - start))
 
 
 def _sequences(pieces: Iterable[_Piece], layout: Layout) -> Iterator[list[_Piece]]:
     for block in batched(pieces, layout.block_pieces):
         yield from ([piece] for piece in block if piece.length == layout.capacity)
         short = [piece for piece in block if piece.length < layout.capacity]
-        for members in fit_windows([piece.length for piece in short], layout.capacity):
-            yield [short[index] for index in members]
+        for parts in fit_windows([piece.length for piece in short], layout.capacity, layout.max_padding):
+            yield [short[item].part(start, length) for item, start, length in parts]
 
 
 def _describe(sequence: list[_Piece]) -> dict:

@@ -21,8 +21,10 @@ from nutrilake.llm.pairwise_quality import Ranker, fit_from_labels, score_qualit
 from nutrilake.llm.sentence_spans import remove_repeated_spans
 from nutrilake.llm.site_boilerplate import strip_boilerplate
 from nutrilake.llm.tokenizing import Encoder
+from nutrilake.operators.sizing import scanned_bytes
 
 VOCABULARY = "word_bpe_49k.json"
+_LEAST_TASK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,11 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A single file may be a single row group, so its rows are dealt out to all cores."""
+    """The documents. A single file may be a single row group, so its rows are dealt out to keep more cores busy."""
     docs = read_table(spark, data_dir, "documents")
-    if len(docs.inputFiles()) > 1:
+    tasks = min(scanned_bytes(docs) // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    if tasks < 2 or len(docs.inputFiles()) > 1:
         return docs
-    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id").sortWithinPartitions("doc_id")
+    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
