@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
+from itertools import batched
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +21,7 @@ from nutrilake.sources.store import Snapshot, read_store
 
 PROFILES = 4
 STARTS = 3
+MAX_STARTS = 30
 SHARES = tuple(f"{level}_share" for level in LEVEL_IDS)
 
 
@@ -33,18 +34,16 @@ def level_mix(store: Snapshot) -> DataFrame:
 
 
 def _best_model(points: DataFrame) -> KMeansModel:
-    """The tightest of several converged k-means runs. Runs that leave a cluster empty are discarded."""
-
-    def fit(seed: int) -> KMeansModel | None:
-        model = KMeans(k=PROFILES, initMode="random", tol=1e-9, maxIter=1000, weightCol="weight", seed=seed).fit(points)
-        return model if all(model.summary.clusterSizes) else None
-
-    seeds = count()
-    models = []
-    while not models:
-        runs = run_together(points.sparkSession, [partial(fit, next(seeds)) for _ in range(STARTS)])
-        models = [model for model in runs if model is not None]
-    return min(models, key=lambda model: model.summary.trainingCost)
+    """The tightest of several converged k-means runs. One that leaves a cluster empty is only the last resort."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=PROFILES, initMode="random", tol=1e-9, maxIter=1000, weightCol="weight", seed=seed).fit(points)
+
+    for seeds in batched(range(MAX_STARTS), STARTS):
+        runs = run_together(points.sparkSession, [partial(fit, seed) for seed in seeds])
+        if complete := [model for model in runs if all(model.summary.clusterSizes)]:
+            break
+    return min(complete or runs, key=lambda model: model.summary.trainingCost)
 
 
 def with_profiles(parishes: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ SEXES_SHOWN = 20
 
 @dataclass(frozen=True)
 class GroupingReport:
-    """What an operator looks at after the aggregation. Its size does not depend on the data, and it says where it cuts."""
+    """What an operator looks at after the aggregation. It has a bounded size and says where it is cut."""
 
     joined_schema: StructType
     grouped_schema: StructType

@@ -96,7 +96,7 @@ def _correct(draft: Draft, before: Snapshot, unwanted: DataFrame, table: Table,
 
 
 def withdraw_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None, days: int = 90) -> DataFrame:
-    """Load the landed workbooks, withdraw those of the last ``days`` of arrivals, and list the rows that this changes."""
+    """Load the landed workbooks, withdraw those of the last ``days`` of arrivals, and list the changed rows."""
     landing, store = read_landing(spark, data_dir), output_store(spark, store_dir, base=data_dir)
     accepted = landing.files.join(load_report(run_load(landing, store)).where(ACCEPTED), "archivo_id", "left_semi")
     last_day = accepted.selectExpr("max(unix_date(date(recibido)))").first()[0] or 0

@@ -26,11 +26,12 @@ def overdue_follow_ups(spark: SparkSession, data_dir: str, severe_days: int = 30
     latest = keep_last(ranked, ["nino_id"], ["atemed_fecha", "urgency", "archivo_id", "fila"])
     allowed = f"map('{LEVELS['severe']}', {severe_days}, '{LEVELS['moderate']}', {moderate_days})[nivel]"
     last_day = reported.selectExpr("unix_date(max(reported_until))").first()[0] or 0
+    until = f"coalesce(reported_until, date_from_unix_date({last_day}))"
     waiting = lookup(latest, reported, ["centro_id"]).selectExpr(
         "nino_id",
         "centro_id",
         "nivel",
         "atemed_fecha AS last_visit",
-        f"datediff(coalesce(reported_until, date_from_unix_date({last_day})), atemed_fecha) - {allowed} AS days_overdue",
+        f"datediff({until}, atemed_fecha) - {allowed} AS days_overdue",
     )
     return waiting.where("days_overdue > 0")

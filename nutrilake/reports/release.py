@@ -42,7 +42,9 @@ def protected_counts(store: TableReader, k: int) -> DataFrame:
     return union_all(released)
 
 
-def publish_protected_counts(spark: SparkSession, data_dir: str, result_dir: str | None = None, k: int = 10) -> DataFrame:
+def publish_protected_counts(
+    spark: SparkSession, data_dir: str, result_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Publish counts by level, sex, age band and place, with cells of few children pooled into wider areas."""
     draft = output_store(spark, result_dir).draft()
     with scratch_scope(spark):

@@ -15,7 +15,8 @@ SELECT area_level, area_id, idnivel, sexo, idintervalo, count(DISTINCT nino_id)
 FROM (
     SELECT 'parroquia' AS area_level, parish AS area_id, * FROM parishes WHERE parish IS NOT NULL
     UNION ALL BY NAME SELECT 'canton' AS area_level, canton AS area_id, * FROM cantons WHERE canton IS NOT NULL
-    UNION ALL BY NAME SELECT IF(province IS NULL, 'total', 'provincia') AS area_level, province AS area_id, * FROM provinces
+    UNION ALL BY NAME SELECT IF(province IS NULL, 'total', 'provincia') AS area_level, province AS area_id, *
+    FROM provinces
 )
 GROUP BY ALL
 HAVING children >= 10

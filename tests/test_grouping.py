@@ -46,7 +46,8 @@ def test_the_report_is_the_same_for_whole_and_paged_lists(spark, odd_dir, tmp_pa
 
 def test_a_report_says_where_it_is_cut_and_the_whole_is_published(spark, tmp_path):
     children = [{"_id": str(n), "sexo": f"spelling {n}"} for n in range(25)]
-    data_dir = write_tables(tmp_path / "in", ninos=children, mediciones=[measurement(str(n), str(n)) for n in range(25)])
+    measurements = [measurement(str(n), str(n)) for n in range(25)]
+    data_dir = write_tables(tmp_path / "in", ninos=children, mediciones=measurements)
     result = run_grouping(read_store(spark, data_dir), Store(spark, str(tmp_path / "out")))
     text = str(report_on(result))
     assert "lists cut to the first 5" in text
@@ -107,7 +108,7 @@ def test_a_change_to_one_child_leaves_the_other_partitions_unread_and_unwritten(
     before = run_grouping(load_visits(store, tmp_path / "first", visits), results)
     own_file = before.read(AGRUPADAS).where("centro_id = '7'").selectExpr("input_file_name()").first()[0]
     others = [folder for folder in before.folders[AGRUPADAS.name] if f"{folder}/" not in own_file]
-    contents = {path: path.read_bytes() for folder in others for path in Path(results.path_of(folder)).glob("*.parquet")}
+    contents = {path: path.read_bytes() for folder in others for path in Path(results.root, folder).glob("*.parquet")}
     assert contents
 
     changed = load_visits(store, tmp_path / "second", [visit(2, 2, pcte_ide="7", pcte_peso="3")])

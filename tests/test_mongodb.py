@@ -70,7 +70,8 @@ def test_a_second_sync_keeps_the_updates_of_the_first(spark, tmp_path, collectio
     given = [measurement("m1", "101", peso=1.0), measurement("m2", "102", peso=1.0)]
     target = str(tmp_path / "documents")
     for number, (child, weight) in enumerate({"101": "8", "102": "9"}.items()):
-        landed = {"archivos": [file(number, "a.xlsx")], "atenciones": [visit(number, 2, pcte_ide=child, pcte_peso=weight)]}
+        visits = [visit(number, 2, pcte_ide=child, pcte_peso=weight)]
+        landed = {"archivos": [file(number, "a.xlsx")], "atenciones": visits}
         with session_settings(spark, settings):
             sync_document_store(spark, write_tables(tmp_path / child, mediciones=given, **landed), target)
     synced = MongoDatabase(spark, "nutricion") if settings else Store(spark, target, file_format="json").snapshot()

@@ -62,7 +62,8 @@ def test_a_batch_that_touches_every_partition_meets_few_other_stored_rows(large_
 def test_a_growing_table_gets_more_partitions_and_its_files_are_merged(large_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitions, "MAX_FILES", 0)
     store = stocked(large_spark, tmp_path, 1)
-    counts = [upsert(store, batch).counts["stock"] for batch in (dict.fromkeys(map(str, range(30_000)), 2.0), {"a": 3.0})]
+    batches = [dict.fromkeys(map(str, range(30_000)), 2.0), {"a": 3.0}]
+    counts = [upsert(store, batch).counts["stock"] for batch in batches]
     latest = upsert(store, dict.fromkeys(map(str, range(100)), 4.0))
     assert counts[0] == 1 < counts[1] == len(latest.read(STOCK).inputFiles())
     assert_same_rows(latest.read(STOCK).groupBy("amount").count(), [(2.0, 29_900), (3.0, 1), (4.0, 100)])

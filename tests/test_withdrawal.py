@@ -60,7 +60,8 @@ def test_two_withdrawals_end_in_the_store_of_a_load_without_their_files(any_spar
 
 
 def test_a_refresh_follows_a_withdrawal_that_needs_the_other_files_rows(spark, story_dir, tmp_path):
-    landing, store, results = read_landing(spark, story_dir), Store(spark, f"{tmp_path}/s"), Store(spark, f"{tmp_path}/r")
+    landing = read_landing(spark, story_dir)
+    store, results = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "results"))
     run_grouping(run_load(landing, store), results)
     late = landing.files.where("archivo_id = 2")
     with pytest.raises(ValueError, match="a.xlsx"):

@@ -125,6 +125,6 @@ def test_small_cells_are_pooled_into_wider_areas_or_withheld(spark, tmp_path):
         cantones=[{"_id": canton, "provincia_id": "north"} for canton in ("c1", "c2", "c3")],
         provincias=[{"_id": "north"}],
     )
-    released = publish_protected_counts(spark, data_dir, k=2).select("area_level", "area_id", "children", "n_mediciones")
+    released = publish_protected_counts(spark, data_dir, k=2).drop("idnivel", "sexo", "idintervalo")
     expected = [("parroquia", "p1", 2, 3), ("canton", "c1", 2, 2), ("provincia", "north", 2, 2), ("total", None, 2, 2)]
     assert_same_rows(released, expected)
