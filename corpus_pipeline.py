@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. Every result but
-the last has the columns of ``documents`` and no others, and is written to the shared checkpoint folder and read back, so
-that the loss of an executor never repeats an earlier stage. An empty table stays empty throughout.
+the last has the columns of ``documents`` and no others, and is written to the shared checkpoint folder and read back,
+so that the loss of an executor never repeats an earlier stage. An empty table stays empty throughout.
 """
 
 from __future__ import annotations
