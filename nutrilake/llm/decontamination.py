@@ -97,8 +97,8 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _seeds(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each rare ``seed`` with its ``item`` and its ``item_place``. Word frequencies come from all documents."""
     words = items.select("item", F.posexplode("words").alias("place", "word"))
-    partial_counts = docs.select("text").mapInArrow(partial(_count_words, _sieve(words, "word")), "word long, uses long")
-    counts = staged(summarise(partial_counts, ["word"], uses="sum(uses)"), "word-counts")
+    tallies = docs.select("text").mapInArrow(partial(_count_words, _sieve(words, "word")), "word long, uses long")
+    counts = staged(summarise(tallies, ["word"], uses="sum(uses)"), "word-counts")
     corpus_words = counts.agg(F.sum("uses")).first()[0] or 0
 
     in_item = Window.partitionBy("item")

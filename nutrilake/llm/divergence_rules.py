@@ -115,7 +115,7 @@ def _measured(texts: DataFrame) -> DataFrame:
     marked = F.regexp_replace("text", r"[a-z\s\p{Ll}\p{Lo}\p{M}]+", "")
     rows = texts.withColumns({"words": words_of(F.col("text")), "marked": marked, "n_chars": F.length("text")})
     sizes = {"n_words": F.size("words"), "word_chars": F.length(F.concat_ws("", "words"))}
-    classes = {name: F.length(F.regexp_replace("marked", f"[^{chars}]+", "")) for name, chars in _MARKED_CLASSES.items()}
+    classes = {name: F.length(F.regexp_replace("marked", f"[^{own}]+", "")) for name, own in _MARKED_CLASSES.items()}
     rows = rows.withColumns({name: count.cast("bigint") for name, count in (sizes | classes).items()})
     rest = F.length("marked") - sum(F.col(name) for name in classes)
     blanks, letters = F.expr("n_chars - word_chars"), F.expr("word_chars - length(marked)")
@@ -142,7 +142,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW))))
+        return total(F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(REPEAT_WINDOW))))
 
     def count(hashes: Column) -> Column:
         windows = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))

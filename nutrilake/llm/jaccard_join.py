@@ -75,7 +75,7 @@ def _screened_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     It is not if, among the probed shingles alone, more occur in no other text than a link could spare.
     """
-    probe = per_text(partial(_probes, words=similarity.shingle_words), "struct<n_shingles: bigint, probes: array<bigint>>")
+    probe = per_text(partial(_probes, words=similarity.shingle_words), "struct<n_shingles: long, probes: array<long>>")
     probed = docs.select(doc_key(), _digest(), probe("text").alias("set")).where("set.n_shingles > 0")
     distinct = summarise(probed, ["digest"], doc_key="min(doc_key)", copies="count(*)", set="first(set)")
     numbered = distinct.select("digest", "doc_key", "copies", "set.*", F.monotonically_increasing_id().alias("node"))

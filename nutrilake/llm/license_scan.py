@@ -42,7 +42,7 @@ class _Notice(NamedTuple):
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75) -> DataFrame:
-    """One row per input row, repeated ones included: ``doc_id``, its best ``license`` and ``coverage``, and ``notices``.
+    """One row per input row, repeated or not: ``doc_id``, its best ``license`` and ``coverage``, and ``notices``.
 
     Coverage is the share of a template's words that are found in order; case and punctuation do not matter. A notice
     lies in the words from ``start`` up to ``end``. Notices rank by matched words less missing and added ones, ties by

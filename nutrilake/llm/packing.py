@@ -56,7 +56,7 @@ class _Piece(NamedTuple):
 
 
 def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout()) -> DataFrame:
-    """One row per sequence: a unique ``sequence_id``, ``n_tokens``, the ``token_ids`` and the ``pieces`` they come from.
+    """One row per sequence: a unique ``sequence_id``, ``n_tokens``, the ``token_ids`` and their ``pieces``.
 
     The ids are little-endian 32-bit numbers. A piece holds ``length`` ids of a document from its ``start`` on, at an
     ``offset`` in the sequence, and every id lies in one piece. A null or empty text is the end id alone. Every row is

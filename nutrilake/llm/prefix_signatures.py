@@ -39,7 +39,9 @@ class Similarity:
         return (size - missing) * (100 + self.percent) // self.percent - size
 
 
-def prefix_signatures(size: int, tokens: Sequence[int], counts: Sequence[int], similarity: Similarity) -> dict[int, int]:
+def prefix_signatures(
+    size: int, tokens: Sequence[int], counts: Sequence[int], similarity: Similarity
+) -> dict[int, int]:
     """The signatures of a set, each with the reach of the set if it is the first that another set shares.
 
     ``tokens`` are those of the set's ``size`` tokens that other sets have too, in the order of their ``counts``.

@@ -19,7 +19,7 @@ from nutrilake.operators.lookup import lookup
 
 @dataclass(frozen=True)
 class BoilerplateRule:
-    """A line is boilerplate on a host if it is on more than ``max_share`` of its pages and on at least ``min_pages``."""
+    """A line is boilerplate if it is on more than ``max_share`` of its host's pages and on at least ``min_pages``."""
 
     max_share: float = 0.02
     min_pages: int = 5

@@ -39,7 +39,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     usable = rows.where("domain != '' AND valid_from IS NOT NULL AND rank > 0")
     daily = usable.groupBy("domain", "path", "valid_from").agg(F.element_at(actions, F.max("rank")).alias("action"))
     valid_to = F.lead("valid_from").over(Window.partitionBy("domain", "path").orderBy("valid_from"))
-    return daily.select("domain", "path", "action", "valid_from", valid_to.alias("valid_to")).where("action != 'remove'")
+    intervals = daily.select("domain", "path", "action", "valid_from", valid_to.alias("valid_to"))
+    return intervals.where("action != 'remove'")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     rows = captures.select(address.alias("address"), F.struct("*").alias("row"))
     rules = staged_result(captures.sparkSession, "rules", lambda: _rules_in_force(rows.select("address"), timelines))
-    judged = F.col("row").withField("blocked", F.col("rule.action").eqNullSafe("block")).withField("rule", F.col("rule"))
+    judged = F.col("row").withField("blocked", F.expr("rule.action <=> 'block'")).withField("rule", F.col("rule"))
     return lookup(rows, rules, ["address"]).select(judged.alias("row")).select("row.*")
 
 

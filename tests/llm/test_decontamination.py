@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 from nutrilake.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.llm.corpus import by_id, prose, table, with_clashes, words
@@ -40,7 +39,7 @@ def test_seeds_find_every_leak_that_aligning_all_pairs_finds(any_spark):
 def test_edited_and_partial_copies_are_leaks_but_scattered_words_are_not(spark):
     item = ITEMS[4]
     reworded = ["other" if at % 4 == 3 else word for at, word in enumerate(item)]
-    passages = [", ".join(item).upper(), " ".join(reworded), " ".join(item[10:24]), " ".join(item[:6]), " ".join(item[::-1])]
+    passages = [", ".join(item).upper(), *map(" ".join, [reworded, item[10:24], item[:6], item[::-1]])]
     docs = table(spark, [(n, f"{prose(n, 100, 'bb')} {text} {prose(-n, 50, 'bb')}") for n, text in enumerate(passages)])
     result = by_id(benchmark_overlap(docs, benchmark(spark)))
     assert [result[n].contaminated for n in range(5)] == [True, True, True, False, False]
@@ -57,8 +56,7 @@ def test_odd_rows_on_both_sides(spark):
     clean = [(1, None), (2, ""), (3, "yes"), (None, "no name"), (4, "same id")]
     docs = with_clashes(table(spark, [*clean, (4, leak), (4, leak), (None, leak), (5, f"{long} {leak}")]))
     items = with_clashes(benchmark(spark, (0, leak), (None, leak), (7, None), (8, ""), (9, "yes")))
-    start = len(re.findall(r"\w+", long))
-    assert by_id(benchmark_overlap(docs, items))[5].leaks == [(None, 1.0, start, start + 20), (0, 1.0, start, start + 20)]
+    assert by_id(benchmark_overlap(docs, items))[5].leaks == [(item, 1.0, 200_000, 200_020) for item in (None, 0)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
@@ -66,4 +64,5 @@ def test_odd_rows_on_both_sides(spark):
 
 def test_empty_tables(spark):
     assert benchmark_overlap(table(spark, []), benchmark(spark)).collect() == []
-    assert_same_rows(benchmark_overlap(table(spark, [(1, "a b c")]), table(spark, [], BENCHMARK)), [(1, False, 0.0, [])])
+    result = benchmark_overlap(table(spark, [(1, "a b c")]), table(spark, [], BENCHMARK))
+    assert_same_rows(result, [(1, False, 0.0, [])])

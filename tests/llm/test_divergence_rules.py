@@ -33,7 +33,8 @@ def base_measures(text: str) -> tuple:
     uses = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)})
     failed = len(parts) < 10 or 100 * repeated > 20 * len(parts)
-    return len(parts), len("".join(parts)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(parts), len("".join(parts)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def distance(counts: list[int], shares: list[float]) -> float:

@@ -114,7 +114,8 @@ def odd_docs(spark):
 
 def test_odd_rows_and_the_exact_threshold(odd_docs):
     expected = [
-        *[(1, 0, 1, 1), (2, 0, 2, 1), (3, 0, 3, 1), (4, 1, 4, 2), (5, 1, 4, 2), (6, 1, 6, 1), (7, 1, 7, 1), (8, 1, 8, 1)],
+        *[(1, 0, 1, 1), (2, 0, 2, 1), (3, 0, 3, 1), (4, 1, 4, 2), (5, 1, 4, 2)],
+        *[(6, 1, 6, 1), (7, 1, 7, 1), (8, 1, 8, 1)],
         *[(9, 2, 9, 3), (9, 2, 9, 3), (None, 2, 9, 3), (None, 1, None, 1), (10, 1, 10, 1), (10, 1, 10, 1)],
         *[(11, 149_996, 11, 2), (12, 149_496, 11, 2), (13, 40, 13, 2), (14, 32, 13, 2), (15, 31, 15, 1)],
     ]

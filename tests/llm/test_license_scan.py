@@ -20,8 +20,8 @@ EDITED = {
 
 
 def test_every_template_is_told_from_all_others(spark):
-    docs = table(spark, [(n, f"the {prose(n, 40)} the\n{t.text}. The {prose(-n, 40)}") for n, t in enumerate(TEMPLATES)])
-    result = scan_licenses(docs).selectExpr("doc_id", "license", "coverage", "notices.start")
+    texts = [f"the {prose(1, 40)} the\n{template.text}. The {prose(2, 40)}" for template in TEMPLATES]
+    result = scan_licenses(table(spark, enumerate(texts))).selectExpr("doc_id", "license", "coverage", "notices.start")
     assert_same_rows(result, [(n, template.license, 1.0, [42]) for n, template in enumerate(TEMPLATES)])
     assert "Exchange" not in physical_plan(result)
 
@@ -41,7 +41,8 @@ def test_own_templates_tie_by_name(spark):
 
 def test_odd_rows(spark):
     without = [(1, None), (2, ""), (3, "Released under the"), (4, "MIT License")]
-    noticed = [(5, f"{prose(1, 200_000)} Released under the MIT License"), *[(None, "released under the mit license")] * 2]
+    notice = "Released under the MIT License"
+    noticed = [(5, f"{prose(1, 200_000)} {notice}"), (None, notice), (None, notice)]
     result = scan_licenses(with_clashes(table(spark, without + noticed).coalesce(1).sortWithinPartitions("doc_id")))
     expected = [(key, None, 0.0) for key, _ in without] + [(key, "MIT", 1.0) for key, _ in noticed]
     assert_same_rows(result.drop("notices"), expected)

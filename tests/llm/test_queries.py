@@ -45,7 +45,7 @@ def test_the_documents_that_quote_an_item_are_the_contaminated_ones(spark, sampl
 
 
 def test_the_documents_that_speak_of_licences_carry_notices(spark, sample_dir):
-    speaking = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licensed under|MIT License|rights reserved')"
+    speaking = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licensed under|MIT License|rights res')"
     found = queries.license_scan(spark, sample_dir).where("license IS NOT NULL")
     assert_same_rows(found.select("doc_id"), sql_rows(sample_dir, speaking))
 

@@ -57,7 +57,8 @@ def test_odd_captures(spark):
     now = datetime(2024, 6, 1)
     blocked = ["HTTP://user:pw@A.Test.:8080/?q", " a.test", "a.test:80/x", "//a.test#x", "http://[::1]:80/", "a.test"]
     blocked += ["a.test", f"http://{'x.' * 50_000}a.test{'/y' * 50_000}"]
-    passed = [None, "", "not a url", "http://a.test@b.test/", "http://b.test/a.test?u=http://x@a.test", "http://a.test.b"]
+    passed = [None, "", "not a url", "http://a.test@b.test/", "http://b.test/a.test?u=http://x@a.test"]
+    passed += ["http://a.test.b"]
     rows = [(url, now, url in blocked) for url in blocked + passed] + [("a.test", None, False)]
     captures = with_clashes(table(spark, [row[:2] for row in rows], CAPTURES))
     entries = table(spark, [(host, None, "block", day(0)) for host in ("a.test", "[::1]")], ENTRIES)

@@ -41,7 +41,8 @@ def test_long_words_differ_by_the_order_of_their_blocks():
 
 
 def test_normalised_words_ignore_case_and_punctuation():
-    words = Words.normalised(pa.array(["“Él” dijo—¿QUÉ?\N{NO-BREAK SPACE}it’s 2.0", "él dijo qué it s 2 0"]))
+    typed = "“Él” dijo—¿QUÉ?\N{NO-BREAK SPACE}it’s 2.0"
+    words = Words.normalised(pa.array([typed, "él dijo qué it s 2 0"]))
     assert words.of_text(0).tolist() == words.of_text(1).tolist()
 
 
