@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import struct
 from functools import cached_property
 from itertools import batched, pairwise
@@ -15,9 +16,8 @@ from tokenizers import Tokenizer
 from nutrilake.llm.words import bounds_of
 
 ID_TYPE = np.dtype("<u4")
-# At most this many words, of at most this many characters, are remembered by a worker.
-CACHED_WORDS = 650_000
-CACHED_WORD_LENGTH = 24
+# A worker remembers words and their ids until they fill this many bytes. Common words come early.
+CACHE_BYTES = 32 << 20
 
 
 class Encoder:
@@ -30,10 +30,12 @@ class Encoder:
     def __init__(self, path: str, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -46,20 +48,20 @@ class Encoder:
             return self._encode_each(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._encode_words(distinct), pa.large_binary()).take(coded.indices)
+        ids = self._encode_words(coded.dictionary.cast(pa.large_string())).take(coded.indices)
         data = memoryview(ids.buffers()[2])
         ends = bounds_of(pc.binary_length(ids))[bounds_of(pc.list_value_length(words))]
         return [bytes(data[start:end]) for start, end in pairwise(ends.tolist())]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for index, encoded in zip(new, self._encode_each([words[index] for index in new])):
-            ids[index] = encoded
-            if len(self._known) < CACHED_WORDS and len(words[index]) <= CACHED_WORD_LENGTH:
-                self._known[words[index]] = encoded
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
+        encoded = self._encode_each(new.to_numpy(zero_copy_only=False).tolist())
+        fresh = pa.table([new, encoded], schema=self._known.schema)
+        if len(fresh) and self._known.nbytes < CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, fresh])
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].take(pc.index_in(words, both["word"].combine_chunks())).combine_chunks()
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         batches = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
