@@ -22,7 +22,7 @@ def lookup(
     null_safe: bool = False,
     typical: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or few.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, and the
     rows of frequent keys (null included) are salted so that each input partition sends them to a

@@ -17,7 +17,7 @@ from nutrilake.concurrency import run_together
 from nutrilake.functions.compare import same_value
 from nutrilake.operators.lookup import equi_join, lookup
 from nutrilake.operators.reshape import summarise, union_all
-from nutrilake.operators.sizing import gathered_if_tiny
+from nutrilake.operators.sizing import gathered_if_tiny, is_small
 from nutrilake.plans.grouping import run_grouping
 from nutrilake.plans.groups import CHILD_IDS, whole_groups, with_group_names, with_known_ids
 from nutrilake.plans.load import run_load
@@ -53,22 +53,28 @@ _CODES = {
 
 
 def run_refresh(store: Snapshot, results: Store) -> Snapshot:
-    """Publish the result that grouping ``store`` in full would give, starting from the last one.
+    """Publish the result that grouping ``store`` in full would give, by the cheaper of the two ways.
 
-    The last result must have whole lists and stem from an earlier version of the same store.
+    The last result must have whole lists and stem from an earlier version of the same store. A store that is
+    small enough to broadcast is regrouped sooner than its changes are traced.
     """
-    last, draft = results.snapshot(), results.draft()
+    last = results.snapshot()
     if last.has(PAGINADAS):
         raise ValueError(f"{PAGINADAS.name} cannot be refreshed; group the store again")
-    if not last.has(AGRUPADAS):
-        return run_grouping(store, results)
-    since = last.notes["grouped_version"]
+    since = last.notes.get("grouped_version", 0)
     if since > store.version:
         raise ValueError(f"the result already holds store version {since}, which is later than {store.version}")
-    if store.notes.get("last_removal", 0) > since:
-        # A removed row leaves no lineage to follow.
-        return run_grouping(store, results)
+    # A removed row leaves no lineage to follow.
+    traceable = last.has(AGRUPADAS) and store.notes.get("last_removal", 0) <= since
+    if traceable and not is_small(store.read(MEDICIONES)):
+        return apply_changes(store, results)
+    return run_grouping(store, results)
+
 
+def apply_changes(store: Snapshot, results: Store) -> Snapshot:
+    """Add, replace and remove those groups of the last result that loads and compactions have changed since."""
+    last, draft = results.snapshot(), results.draft()
+    since = last.notes["grouped_version"]
     earlier = store.store.snapshot(since)
     with scratch_scope(results.spark):
         members = _changed_members(earlier, store)
@@ -178,4 +184,4 @@ def refresh_changed_groups(
     store, results = output_store(spark, store_dir, base=data_dir), output_store(spark, result_dir)
     given, landing = store.snapshot(), read_landing(spark, data_dir)
     before, loaded = run_together(spark, [lambda: run_grouping(given, results), lambda: run_load(landing, store)])
-    return group_differences(before, run_refresh(loaded, results))
+    return group_differences(before, apply_changes(loaded, results))

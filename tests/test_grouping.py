@@ -16,7 +16,7 @@ from nutrilake.plans.grouping import (
     unnest_grouped_detail,
 )
 from nutrilake.plans.load import run_load
-from nutrilake.plans.refresh import group_differences, run_refresh
+from nutrilake.plans.refresh import apply_changes, group_differences, run_refresh
 from nutrilake.plans.snowflake import flat_view
 from nutrilake.schemas import AGRUPADAS, PAGINADAS, POR_SEXO
 from nutrilake.sources.landing import read_landing
@@ -84,13 +84,13 @@ def test_a_refresh_equals_a_rebuild_after_a_load_and_after_a_compaction(spark, o
     before = run_grouping(store.snapshot(), results)
 
     loaded = run_load(read_landing(spark, odd_dir), store)
-    after = run_refresh(loaded, results)
+    after = apply_changes(loaded, results)
     assert_matches_sql(read_groups(after), odd_dir, spec_sql("load_and_group"))
     assert_matches_sql(group_differences(before, after), odd_dir, spec_sql("refresh_changed_groups"))
 
     assert not run_compaction(store).where("copies > 1").isEmpty()
     compacted = store.snapshot()
-    assert_equals_a_rebuild(run_refresh(compacted, results), compacted, tmp_path / "rebuilt")
+    assert_equals_a_rebuild(apply_changes(compacted, results), compacted, tmp_path / "rebuilt")
 
     assert run_compaction(store).where("copies > 1").isEmpty()
     with pytest.raises(ValueError, match="later than"):
@@ -126,5 +126,5 @@ def test_a_new_name_reaches_groups_whose_children_have_not_changed(spark, tmp_pa
     store, results = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "results"))
     run_grouping(load_visits(store, tmp_path / "first", [visit(1, 2)]), results)
     renamed = load_visits(store, tmp_path / "second", [visit(2, 2, pcte_ide="102", ent_id="8", ent_des_prov="Sur")])
-    groups = run_refresh(renamed, results).read(AGRUPADAS)
+    groups = apply_changes(renamed, results).read(AGRUPADAS)
     assert_same_rows(groups.select("centro_id", "nombre_provincia"), [("7", "SUR"), ("8", "SUR")])

@@ -13,7 +13,7 @@ from nutrilake.plans.refresh import run_refresh
 from nutrilake.plans.withdrawal import RETIROS, run_withdrawal, withdraw_batches
 from nutrilake.schemas import CUARENTENA, MEDICIONES
 from nutrilake.sources.landing import read_landing
-from nutrilake.sources.store import Store, read_store
+from nutrilake.sources.store import Store
 from tests.handmade import file, measurement, visit, write_tables
 from tests.support import assert_same_rows
 
@@ -59,14 +59,14 @@ def test_two_withdrawals_end_in_the_store_of_a_load_without_their_files(any_spar
     assert_same_rows(*(version.read(CUARENTENA).select("archivo_id", "fila") for version in (withdrawn, without)))
 
 
-def test_a_refresh_follows_a_withdrawal_that_needs_the_other_files_rows(spark, story_dir, tmp_path):
-    landing = read_landing(spark, story_dir)
-    store, results = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "results"))
+def test_a_refresh_follows_a_withdrawal_that_needs_the_other_files_rows(large_spark, story_dir, tmp_path):
+    landing = read_landing(large_spark, story_dir)
+    store, results = Store(large_spark, str(tmp_path / "store")), Store(large_spark, str(tmp_path / "results"))
     run_grouping(run_load(landing, store), results)
     late = landing.files.where("archivo_id = 2")
     with pytest.raises(ValueError, match="a.xlsx"):
         run_withdrawal(replace(landing, rows=landing.rows.where("archivo_id = 2")), store, late)
-    assert read_store(spark, store.root).version == 1
+    assert store.snapshot().version == 1
 
     groups = read_groups(run_refresh(run_withdrawal(landing, store, late), results))
     assert_same_rows(groups.select("mediciones_detalle.peso"), [([8.0],)])
