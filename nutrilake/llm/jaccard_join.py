@@ -49,7 +49,7 @@ def _digest() -> Column:
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = staged_result(docs.sparkSession, "text-groups", lambda: _text_groups(docs, similarity))
-    rows = lookup(docs.select(doc_key(), _digest()), groups, ["digest"])
+    rows = lookup(staged(docs.select(doc_key(), _digest()), "digests"), groups, ["digest"])
     leader = F.coalesce("leader", "doc_key")
     alone = {"leader": leader, "component_id": leader["doc_id"]}
     return rows.withColumns(alone).fillna({"n_shingles": 0, "component_size": 1})
