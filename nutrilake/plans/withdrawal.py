@@ -77,7 +77,7 @@ def _replay_plan(draft: Draft, landing: Landing) -> tuple[Snapshot, DataFrame]:
 def _correct(draft: Draft, before: Snapshot, unwanted: DataFrame, table: Table, offered: DataFrame) -> DataFrame:
     """Correct the rows of a table that the unwanted files have set, and report them."""
     tainted = lookup(draft.read(table, lineage=True), unwanted, ["archivo_id"], "left_semi")
-    tainted = materialize(tainted.select(*{"_id", *table.match_key}, "archivo_id"), "tainted")
+    tainted = materialize(tainted.select(*dict.fromkeys(["_id", *table.match_key]), "archivo_id"), "tainted")
     former = sieve(before.read_or_empty(table, lineage=True), tainted, ["_id"]).possible
     choices = [offered.selectExpr("*", "true AS is_offer"), former.selectExpr("*", "false AS is_offer")]
     best = keep_last(union_all(choices), ["_id"], ["is_offer"]).withColumn("write_version", F.lit(draft.version))

@@ -11,7 +11,7 @@ from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.load import differing_tables, run_load
 from nutrilake.plans.refresh import run_refresh
 from nutrilake.plans.withdrawal import RETIROS, run_withdrawal, withdraw_batches
-from nutrilake.schemas import CUARENTENA, MEDICIONES
+from nutrilake.schemas import CUARENTENA
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.store import Store
 from tests.handmade import file, measurement, visit, write_tables
