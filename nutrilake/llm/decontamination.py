@@ -21,6 +21,7 @@ from nutrilake.llm.joins import doc_key, join_evenly, staged, staged_result, wit
 from nutrilake.llm.words import Words, as_lists, per_text, slices
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
+from nutrilake.operators.sizing import gathered_if_tiny
 
 _BITMAP_WORDS = 1 << 20
 _NGRAMS = "array<struct<seed: bigint, place: int>>"
@@ -88,7 +89,7 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The usable items, each with a unique number, its hashed ``words`` and its ``ngrams``."""
     words = per_text(_hashed_words, "array<bigint>")
     ngrams = per_text(partial(_ngrams, size=rule.seed_words), _NGRAMS)
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    items = gathered_if_tiny(benchmark).select(F.col("item_id").cast("bigint"), "text").distinct()
     hashed = items.select("item_id", words("text").alias("words"), ngrams("text").alias("ngrams"))
     usable = hashed.where(F.size("words") >= rule.seed_words)
     return staged(usable.withColumn("item", F.monotonically_increasing_id()), "items")
@@ -96,6 +97,7 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _seeds(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each rare ``seed`` with its ``item`` and its ``item_place``. Word frequencies come from all documents."""
+    items = gathered_if_tiny(items)
     words = items.select("item", F.posexplode("words").alias("place", "word"))
     tallies = docs.select("text").mapInArrow(partial(_count_words, _sieve(words, "word")), "word long, uses long")
     counts = staged(summarise(tallies, ["word"], uses="sum(uses)"), "word-counts")
@@ -119,8 +121,7 @@ def _hits(docs: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
     ngrams = per_text(partial(_ngrams, size=rule.seed_words, wanted=_sieve(seeds, "seed")), _NGRAMS)
     listed = docs.select(doc_key(), ngrams("text").alias("ngrams"))
     found = staged(listed.select("doc_key", F.inline("ngrams")), "sieved-ngrams")
-    postings = staged(summarise(seeds, ["seed"], postings="collect_list(struct(item, item_place))"), "postings")
-    hits = lookup(found, postings, ["seed"], "inner").select("doc_key", "place", F.inline("postings"))
+    hits = lookup(found, seeds, ["seed"], "inner")
     return staged(summarise(hits, ["doc_key", "item"], origins="sort_array(collect_set(place - item_place))"), "hits")
 
 
