@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from nutrilake.llm.alignment import patience_align
+from nutrilake.llm.alignment import Pair, patience_align
 from nutrilake.llm.license_templates import TEMPLATES, Template
-from nutrilake.llm.words import Words, per_text
+from nutrilake.llm.words import Words, bounds_of, per_text
 
 # Added words may make a notice up to this many times as long as its template.
 MAX_STRETCH = 2
@@ -70,35 +70,38 @@ def _scan(texts: pa.Array, vocabulary: np.ndarray, patterns: Sequence[_Pattern])
     numbers = pc.index_in(words.hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(numbers >= 0)
     found = [[] for _ in range(len(texts))]
-    for pattern in patterns:
+    present = set(np.flatnonzero(np.bincount(numbers[known])).tolist())
+    for pattern in (pattern for pattern in patterns if pattern.required <= present):
         places = known[np.isin(numbers[known], pattern.words, kind="table")]
-        for first, last in _stretches(places, words.owners[places], pattern):
+        for first, last in _stretches(places, numbers[places], words.owners[places], pattern):
             owner = words.owners[first]
             found[owner] += _notices(pattern, numbers[first : last + 1].tolist(), int(first - words.bounds[owner]))
     fields = dict(zip(_Notice._fields, [pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]))
     return pa.array(map(_best_apart, found), pa.list_(pa.struct(fields)))
 
 
-def _stretches(places: np.ndarray, owners: np.ndarray, pattern: _Pattern) -> Iterator[tuple[int, int]]:
-    """The first and last word of each stretch within a text that holds enough of the places of the pattern's words.
+def _stretches(places: np.ndarray, numbers: np.ndarray, owners: np.ndarray, pattern: _Pattern) -> Iterator[Pair]:
+    """The first and last word of each stretch of a text with enough words of the pattern and all required ones.
 
-    From each place, one stretch has the length of the pattern, so that a second notice right behind the first leaves
-    its words unique, and another has room for added words.
+    From each place of such a word, one stretch has the length of the pattern, so that a second notice right behind
+    the first leaves its words unique, and another has room for added words.
     """
     end_of_text = np.searchsorted(owners, owners, "right")
+    required_so_far = [bounds_of(numbers == word) for word in pattern.required]
     for length in (len(pattern.words), MAX_STRETCH * len(pattern.words)):
         stops = np.minimum(np.searchsorted(places, places + length), end_of_text)
         dense = np.flatnonzero(stops - np.arange(len(places)) >= pattern.needed)
+        for count in required_so_far:
+            dense = dense[count[stops[dense]] > count[dense]]
         yield from zip(places[dense].tolist(), places[stops[dense] - 1].tolist())
 
 
 def _notices(pattern: _Pattern, stretch: list[int], origin: int) -> Iterator[_Notice]:
     """The notice in a stretch that begins at the word ``origin`` of its text, if there is one."""
-    if pattern.required.issubset(stretch):
-        matches = patience_align(pattern.words, stretch)
-        if len(matches) >= pattern.needed and pattern.required.issubset(stretch[place] for _, place in matches):
-            start, end = origin + matches[0][1], origin + matches[-1][1] + 1
-            yield _Notice(pattern.license, len(matches) / len(pattern.words), len(matches), start, end)
+    matches = patience_align(pattern.words, stretch)
+    if len(matches) >= pattern.needed and pattern.required.issubset(stretch[place] for _, place in matches):
+        start, end = origin + matches[0][1], origin + matches[-1][1] + 1
+        yield _Notice(pattern.license, len(matches) / len(pattern.words), len(matches), start, end)
 
 
 def _best_apart(notices: list[_Notice]) -> list[_Notice]:
