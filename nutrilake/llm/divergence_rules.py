@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutrilake.llm.expressions import let, lines_of, total, trimmed, words_of
+from nutrilake.operators.reshape import evaluated_once
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -92,8 +93,10 @@ def apply_rules(
         let(lines, _surplus).cast("bigint").alias("n_dup_lines"),
         let(F.col("words"), _words_in_repeated_windows).cast("bigint").alias("n_repeat_words"),
         "n_chars",
-        _nearest(references).alias("nearest"),
+        let(F.struct("n_words", "n_chars", "characters"), lambda sizes: _nearest(sizes, references)).alias("nearest"),
     )
+    # A caller's filter on a verdict would otherwise get a copy of all measures, with the words inside their lambdas.
+    rows = rows.select(evaluated_once(F.struct("*")).alias("measures")).select("measures.*")
     n_words, n_chars, nearest = F.col("n_words"), F.col("n_chars"), F.col("nearest")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     odd_characters = _too_far(nearest["characters"], limits.character_distance, n_chars, _CHARACTER_BINS)
@@ -176,20 +179,20 @@ def _divergence(counts: Column, size: Column, shares: Column) -> Column:
     return F.greatest(total(F.zip_with(counts, shares, term)) / 2, F.lit(0.0))
 
 
-def _nearest(references: Sequence[LanguageReference]) -> Column:
+def _nearest(sizes: Column, references: Sequence[LanguageReference]) -> Column:
     """The ``lang`` of the closest reference with the divergences of ``characters`` and ``words`` from it."""
     fields = "lang: string, character_shares: array<double>, common_words: array<string>, word_shares: array<double>"
     literals = [F.struct(*map(F.lit, vars(reference).values())).cast(f"struct<{fields}>") for reference in references]
     known = F.array(*literals).cast(f"array<struct<{fields}>>")
     vocabulary = sorted({word for reference in references for word in reference.common_words})
-    n_words = F.col("n_words")
+    n_words = sizes["n_words"]
 
     def compare(uses: Column, reference: Column) -> Column:
         def word_divergence(common: Column) -> Column:
             return _divergence(F.concat(common, F.array(n_words - total(common))), n_words, reference["word_shares"])
 
         common = F.transform(reference["common_words"], lambda word: F.coalesce(uses[word], F.lit(0)))
-        characters = _divergence(F.col("characters"), F.col("n_chars"), reference["character_shares"])
+        characters = _divergence(sizes["characters"], sizes["n_chars"], reference["character_shares"])
         parts = F.struct(characters.alias("characters"), let(common, word_divergence).alias("words"))
         return let(parts, lambda both: ranked(both["characters"], both["words"], reference["lang"]))
 

@@ -54,6 +54,11 @@ def test_base_measures_of_random_and_odd_rows(spark, references):
     assert "Python" not in physical_plan(result)
 
 
+def test_a_filter_on_the_verdict_does_not_split_the_text_again(spark, references):
+    kept = apply_rules(table(spark, [(1, "text")]), references).where("kept AND word_distance < 0.2")
+    assert physical_plan(kept).count("regexp_extract_all") == 1
+
+
 def test_references_hold_the_commonest_words_of_each_language(references):
     assert [reference.lang for reference in references] == ["aa", "bb"]
     uses = Counter(word for _, text, lang in CORPUS if lang == "bb" for word in split(text))
