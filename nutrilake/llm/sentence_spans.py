@@ -33,7 +33,7 @@ class SpanRule:
 
     sentences: int = 3
     min_words: int = 15
-    long_words: int = 25
+    long_words: int = 20
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
