@@ -20,7 +20,7 @@ from nutrilake.operators.components import smallest_connected
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
 
-# A large bucket is compared in square blocks with about this many sets a side.
+# A large shelf meets its visitors in square blocks with about this many sets a side.
 BLOCK_SETS = 1024
 _BITMAP_WORDS = 8
 _ENTRY_FIELDS = ["signature", "reach"]
@@ -85,11 +85,16 @@ def _open_pairs(indexed: DataFrame, roots: DataFrame, similarity: Similarity) ->
     mixed = staged(mixed.where("reach >= least_size AND size <= most_reach"), "mixed-entries")
 
     # Of two sets in different components, at least one is outside the largest component of the bucket.
-    (own_row, all_rows), (own_column, all_columns) = _blocks("outsiders"), _blocks("members")
-    left = mixed.where("root != main_root").withColumn("row", own_row).withColumn("column", all_columns)
-    right = mixed.withColumn("row", all_rows).withColumn("column", own_column)
+    outsiders = mixed.where("root != main_root")
+    routes = staged(_routes(outsiders, mixed), "routes")
+    shelves = routes.selectExpr("signature", "shelf AS size", "shelf", "visitors", "shelved").distinct()
+    (own_row, all_rows), (own_column, all_columns) = _blocks("visitors"), _blocks("shelved")
+    left = lookup(outsiders, routes, ["signature", "size", "reach"], "inner").withColumn("row", own_row)
+    right = lookup(mixed, shelves, ["signature", "size"], "inner").withColumn("column", own_column)
+    pairs = left.withColumn("column", all_columns).alias("a").join(
+        right.withColumn("row", all_rows).alias("b"), ["signature", "shelf", "row", "column"]
+    )
     differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
-    pairs = left.alias("a").join(right.alias("b"), ["signature", "row", "column"])
     possible = pairs.where(
         f"""a.size <= b.reach AND b.size <= a.reach AND (b.root = b.main_root OR a.root < b.root)
         AND (a.unshared + b.unshared + {differing}) * {100 + similarity.percent}L
@@ -113,6 +118,20 @@ def _mixed_buckets(entries: DataFrame) -> DataFrame:
     return buckets.where("members > 2 AND outsiders > 0 AND least_size <= most_reach")
 
 
+def _routes(outsiders: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The shelves that outsiders of each ``size`` and ``reach`` must visit, and the sets that meet there.
+
+    A ``shelf`` holds the sets of one size in a bucket. A set that the hub is too far from can mostly reach only smaller
+    ones, so it is spared the shelves on which most of a large group lies.
+    """
+    kinds = summarise(outsiders, ["signature", "size", "reach"], alike="count(*)")
+    on_shelves = mixed.withColumnRenamed("size", "shelf")
+    shelves = summarise(on_shelves, ["signature", "shelf"], shelved="count(*)", shelf_reach="max(reach)")
+    routes = kinds.join(shelves, "signature").where("shelf <= reach AND size <= shelf_reach")
+    visitors = "sum(alike) OVER (PARTITION BY signature, shelf) AS visitors"
+    return routes.selectExpr("signature", "size", "reach", "shelf", "shelved", visitors)
+
+
 def _blocks(count: str) -> tuple[Column, Column]:
     """A set's own block among those that hold ``count`` sets, and all of these blocks, one per row."""
     blocks = F.ceil(F.col(count) / BLOCK_SETS)

@@ -114,11 +114,6 @@ class Words:
     def of_text(self, index: int) -> np.ndarray:
         return self.hashes[self.bounds[index] : self.bounds[index + 1]]
 
-    def quote(self, index: int, first: int, last: int) -> str:
-        """The stretch of a text from its word ``first`` to its word ``last``."""
-        base = self.bounds[index]
-        return self.data[self.starts[base + first] : self.ends[base + last]].decode()
-
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash and first word of every run of ``size`` words in a text. A shorter text is one run."""
         total = len(self.hashes)

@@ -99,6 +99,22 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * 1500
 
 
+def test_stragglers_of_a_large_group_are_spared_most_of_it(spark, monkeypatch):
+    meetings, routes = [], jaccard_links._routes
+
+    def counting(*sides):
+        shelves = routes(*sides).select("signature", "shelf", "visitors", "shelved").distinct()
+        meetings.extend(shelf.visitors * shelf.shelved for shelf in shelves.collect())
+        return routes(*sides)
+
+    monkeypatch.setattr(jaccard_links, "_routes", counting)
+    rng, original = random.Random(4), words("copied", 150)
+    docs = table(spark, enumerate(" ".join(edited(rng, original, n % 7)) for n in range(3000)))
+    stragglers = jaccard_components(docs).where("component_id > 0").count()
+    assert stragglers > 500
+    assert sum(meetings) < stragglers * (3000 - stragglers)
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     long, forty = [f"w{n}" for n in range(150_000)], [f"v{n}" for n in range(44)]
