@@ -14,7 +14,11 @@ from nutrilake.sources.scratch import scratch_folder, scratch_scope, write_table
 # Keys that hold at least one in this many rows are broadcast, so there are at most this many of them.
 HEAVY_KEYS = 50_000
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts on its way to Python exists in several copies outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def doc_key() -> Column:
@@ -35,7 +39,7 @@ def staged_result(spark: SparkSession, label: str, compute: Callable[[], DataFra
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STAGING_SETTINGS):
         return write_table(rows, folder)
 
 

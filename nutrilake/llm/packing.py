@@ -70,6 +70,8 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout())
         sequences = _sequences(_pieces(batches, shared.value, layout), layout)
         for some in batched(map(_describe, sequences), _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+        # The worker outlives the task, and Arrow would keep the freed memory for it.
+        pa.default_memory_pool().release_unused()
 
     packed = docs.select("doc_id", "text").mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
