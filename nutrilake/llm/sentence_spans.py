@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +30,36 @@ class SpanRule:
 
     The word count keeps short stock phrases from matching by chance. Fewer sentences suffice once they reach
     ``long_words`` words, so that a passage of one or two long sentences is found too.
+
+    Sentences can be so long that ``passage_words`` words hold no whole span. Only there, a fragment of
+    ``fragment_words`` words stands in for one, chosen by the words alone. So a passage of that length is found however
+    it is punctuated and wherever it is pasted, provided that its copies break their lines alike.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 20
+    passage_words: int = 50
+    fragment_words: int = 32
+
+    def __post_init__(self) -> None:
+        if not 0 < self.fragment_words <= self.passage_words:
+            raise ValueError("a fragment needs at least one word and must fit in a passage")
+
+
+class _Runs(NamedTuple):
+    """Hashed runs of words, each from its first word up to its stop."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+    stops: np.ndarray
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` ranges.
 
     Ranges are character offsets into the old text, from ``start`` up to ``end``, with the white space after their last
-    sentence. A sentence ends with its line or with a word that ends in one of ``.!?``. Case and white space do not
+    word. A sentence ends with its line or with a word that ends in one of ``.!?``. Case and white space do not
     matter. The first occurrence is the earliest in the document with the smallest id, where null comes last. Repeated
     rows are one document and get the same result. Null texts stay null, and texts shorter than a span stay whole.
     """
@@ -64,10 +83,15 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     place = F.struct("doc_key", "start")
     counted = spans.groupBy("span").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
     repeats = join_counted(spans, staged(counted.where("uses > 1"), "repeated-spans"), "span", "uses")
-    ranges = let(F.sort_array(F.collect_set(F.struct("start", "end"))), _union_edges)
+    ranges = let(let(F.collect_set(F.struct("start", "end")), _unnested), _union_edges)
     return repeats.where(place != F.col("first")).groupBy("doc_key").agg(ranges.alias("cuts"))
 
 
+def _unnested(ranges: Column) -> Column:
+    """Ranges with the same union of which none lies inside another: the n-th start goes with the n-th end."""
+    return F.arrays_zip(*(F.sort_array(ranges[edge]).alias(edge) for edge in ("start", "end")))
+
+
 def _union_edges(ranges: Column) -> Column:
     """The starts and ends in turn of the union of ranges that ascend in both."""
     opening = F.filter(ranges, lambda one, at: (at == 0) | (one["start"] > F.get(ranges, at - 1)["end"]))
@@ -87,24 +111,47 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     words = Words.between_blanks(pc.ascii_lower(texts))
+    whole = _sentence_runs(words, rule)
+    runs = _Runs(*map(np.concatenate, zip(whole, _fragments(words, whole, rule))))
+    order = np.argsort(runs.firsts, kind="stable")
+    hashes, firsts, stops = (values[order] for values in runs)
+
+    places, owners = np.append(words.starts, len(words.data)), words.owners[firsts]
+    origins, limits = words.text_starts[owners], words.text_starts[owners + 1] - 1
+    fields = {
+        "span": hashes.view(np.int64),
+        "start": (places[firsts] - origins).astype(np.int32),
+        "end": (np.minimum(places[stops], limits) - origins).astype(np.int32),
+    }
+    return as_lists(owners, len(texts), fields)
+
+
+def _sentence_runs(words: Words, rule: SpanRule) -> _Runs:
     bounds = _sentence_bounds(words)
     first_words, numbers = bounds[:-1], np.arange(len(bounds) - 1)
     sentences = hash_runs(words.hashes, first_words, np.diff(bounds))
 
     usual = np.maximum(numbers + rule.sentences, np.searchsorted(bounds, first_words + rule.min_words))
     stops = np.minimum(usual, np.searchsorted(bounds, first_words + rule.long_words))
-    owners = words.owners[first_words]
-    whole = stops <= np.searchsorted(bounds, words.bounds[1:])[owners]
-    numbers, stops, owners = numbers[whole], stops[whole], owners[whole]
+    whole = stops <= np.searchsorted(bounds, words.bounds[1:])[words.owners[first_words]]
+    numbers, stops = numbers[whole], stops[whole]
+    return _Runs(hash_runs(sentences, numbers, stops - numbers), bounds[numbers], bounds[stops])
 
-    places = np.append(words.starts, len(words.data))[bounds]
-    origins, limits = words.text_starts[owners], words.text_starts[owners + 1] - 1
-    fields = {
-        "span": hash_runs(sentences, numbers, stops - numbers).view(np.int64),
-        "start": (places[numbers] - origins).astype(np.int32),
-        "end": (np.minimum(places[stops], limits) - origins).astype(np.int32),
-    }
-    return as_lists(owners, len(texts), fields)
+
+def _fragments(words: Words, spans: _Runs, rule: SpanRule) -> _Runs:
+    """For each passage without a span strictly inside it, the first fragment that begins with the lowest word hash.
+
+    Overlapping passages mostly choose the same one, as in the winnowing of Schleimer, Wilkerson and Aiken (2003).
+    """
+    total = len(words.hashes)
+    next_stops = np.repeat(np.append(spans.stops, total), np.diff(spans.firsts, prepend=0, append=total))
+    limits = np.minimum(next_stops, words.bounds[1:][words.owners])
+    chosen = passages = np.flatnonzero(np.arange(total) + rule.passage_words <= limits)
+    for step in range(1, rule.passage_words - rule.fragment_words + 1):
+        chosen = np.where(words.hashes[passages + step] < words.hashes[chosen], passages + step, chosen)
+    firsts = np.unique(chosen)
+    lengths = np.full(len(firsts), rule.fragment_words)
+    return _Runs(hash_runs(words.hashes, firsts, lengths), firsts, firsts + lengths)
 
 
 def _cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -4,28 +4,49 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pytest
 
 from nutrilake.llm.sentence_spans import SpanRule, remove_repeated_spans
+from nutrilake.llm.words import Words
 from tests.llm.corpus import by_id, prose, table, with_clashes, words
 from tests.support import assert_same_rows
 
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|(?=\s*\n)|\Z)\s*""", re.ASCII)
 
 
+def whole_spans(sentences: list[tuple], rule: SpanRule) -> Iterator[tuple]:
+    for first in range(len(sentences)):
+        start = sum(map(len, sentences[:first]))
+        for stop in range(first + 1, len(sentences) + 1):
+            span = tuple(sentences[first:stop])
+            size = sum(map(len, span))
+            if size >= rule.long_words or (len(span) >= rule.sentences and size >= rule.min_words):
+                yield start, start + size, span
+                break
+
+
+def fragments(text: tuple, spans: list[tuple], rule: SpanRule) -> Iterator[tuple]:
+    ranks = Words.between_blanks(pa.array([b" ".join(text).decode()])).hashes
+    for at in range(len(text) - rule.passage_words + 1):
+        if not any(at < start and end < at + rule.passage_words for start, end, _ in spans):
+            start = min(range(at, at + rule.passage_words - rule.fragment_words + 1), key=ranks.__getitem__)
+            yield start, start + rule.fragment_words, text[start : start + rule.fragment_words]
+
+
 def one_by_one(texts: list[str], rule: SpanRule) -> list[str]:
     seen, results = set(), []
     for text in texts:
-        sentences, dropped = SENTENCE.findall(text), set()
-        for first in range(len(sentences)):
-            for stop in range(first + 1, len(sentences) + 1):
-                span = tuple(tuple(sentence.encode().lower().split()) for sentence in sentences[first:stop])
-                size = sum(map(len, span))
-                if size >= rule.long_words or (len(span) >= rule.sentences and size >= rule.min_words):
-                    dropped.update(range(first, stop) if span in seen else ())
-                    seen.add(span)
-                    break
-        indent = text[: len(text) - len("".join(sentences))]
-        results.append(indent + "".join(sentence for at, sentence in enumerate(sentences) if at not in dropped))
+        sentences = [tuple(sentence.encode().lower().split()) for sentence in SENTENCE.findall(text)]
+        spans, dropped = list(whole_spans(sentences, rule)), set()
+        for start, end, span in [*spans, *sorted(set(fragments(sum(sentences, ()), spans, rule)))]:
+            dropped.update(range(start, end) if span in seen else ())
+            seen.add(span)
+        parts = re.findall(r"\S+\s*", text, re.ASCII)
+        indent = text[: len(text) - len("".join(parts))]
+        results.append(indent + "".join(part for at, part in enumerate(parts) if at not in dropped))
     return results
 
 
@@ -53,6 +74,31 @@ def test_a_passage_stays_where_it_comes_first_and_stock_phrases_stay_everywhere(
     assert_same_rows(result.select("doc_id", "text"), [(0, texts[0]), (1, stock + own[1] + own[2])])
 
 
+def test_fifty_words_are_found_with_any_punctuation_and_in_mid_sentence(spark):
+    rng = random.Random(2)
+    stop_shares = [0, 0.02, 0.05, 0.1, 0.5] * 20
+    passages = [[word + "." * (rng.random() < share) for word in words(n, 50)] for n, share in enumerate(stop_shares)]
+    texts = [
+        " ".join(words(rng.random(), rng.randrange(60), lang) + passage + words(rng.random(), rng.randrange(60), lang))
+        for lang in ("bb", "cc")
+        for passage in passages
+    ]
+    result = by_id(remove_repeated_spans(table(spark, enumerate(texts))))
+    assert [result[n].removed_chars > 0 for n in range(200)] == [False] * 100 + [True] * 100
+    assert [result[n].text for n in range(200)] == one_by_one(texts, SpanRule())
+
+
+def test_a_copy_of_one_endless_sentence_goes_whole(spark):
+    endless = " ".join(words("endless", 100_000))
+    result = remove_repeated_spans(table(spark, [(1, endless), (2, endless)]))
+    assert_same_rows(result, [(1, endless, 0, []), (2, "", len(endless), [(0, len(endless))])])
+
+
+def test_a_fragment_must_fit_in_a_passage():
+    with pytest.raises(ValueError, match="fit in a passage"):
+        SpanRule(passage_words=20)
+
+
 def test_odd_rows(spark):
     twice, nameless, long = prose(1, 40), prose(2, 40), prose(3, 200_000)
     rows = [(1, None), (2, ""), (3, twice), (3, twice), (3, "Same id."), (4, nameless), (None, nameless)]
