@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Hashable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -72,9 +73,13 @@ def _unique_places(words: Sequence[Hashable], stretch: range) -> dict[Hashable,
 
 
 def _equal_end(template: Sequence[Hashable], text: Sequence[Hashable], left: range, right: range) -> list[Pair]:
-    """The first or else the last words of a gap, if they are equal and next to a word that is matched."""
-    ends = [(left[0], right[0])] * (left.start > 0) + [(left[-1], right[-1])] * (left.stop < len(template))
-    return [(a, b) for a, b in ends or [(left[0], right[0])] if template[a] == text[b]][:1]
+    """The run of equal words at the start or else at the end of a gap, if it lies next to a word that is matched."""
+
+    def equal_run(step: int) -> list[Pair]:
+        return sorted(takewhile(lambda pair: template[pair[0]] == text[pair[1]], zip(left[::step], right[::step])))
+
+    steps = [1] * (left.start > 0) + [-1] * (left.stop < len(template))
+    return next(filter(None, map(equal_run, steps or [1])), [])
 
 
 def _longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:

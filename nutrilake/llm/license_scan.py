@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from nutrilake.llm.words import Words, bounds_of, per_text
 
 # Added words may make a notice up to this many times as long as its template.
 MAX_STRETCH = 2
+# A template of this many words or more is tried at a fixed number of starts per length of it, and not at every word.
+_LONG_TEMPLATE_WORDS, _STARTS_PER_LENGTH = 64, 8
 
 
 class _Pattern(NamedTuple):
@@ -84,8 +87,11 @@ def _stretches(places: np.ndarray, numbers: np.ndarray, owners: np.ndarray, patt
     """The first and last word of each stretch of a text with enough words of the pattern and all required ones.
 
     From each place of such a word, one stretch has the length of the pattern, so that a second notice right behind
-    the first leaves its words unique, and another has room for added words.
+    the first leaves its words unique, and another has room for added words. For a long pattern, neighbouring
+    stretches are merged, so that the work grows with the text alone and not also with the pattern.
     """
+    step = len(pattern.words) // _STARTS_PER_LENGTH if len(pattern.words) >= _LONG_TEMPLATE_WORDS else 1
+    blocks = (places - places[np.searchsorted(owners, owners)]) // step
     end_of_text = np.searchsorted(owners, owners, "right")
     required_so_far = [bounds_of(numbers == word) for word in pattern.required]
     for length in (len(pattern.words), MAX_STRETCH * len(pattern.words)):
@@ -93,7 +99,9 @@ def _stretches(places: np.ndarray, numbers: np.ndarray, owners: np.ndarray, patt
         dense = np.flatnonzero(stops - np.arange(len(places)) >= pattern.needed)
         for count in required_so_far:
             dense = dense[count[stops[dense]] > count[dense]]
-        yield from zip(places[dense].tolist(), places[stops[dense] - 1].tolist())
+        for _, neighbours in groupby(dense.tolist(), lambda at: (owners[at], blocks[at])):
+            merged = list(neighbours)
+            yield int(places[merged[0]]), int(places[stops[merged[-1]] - 1])
 
 
 def _notices(pattern: _Pattern, stretch: list[int], origin: int) -> Iterator[_Notice]:

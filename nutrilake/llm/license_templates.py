@@ -64,8 +64,37 @@ _HEADERS = (
     ),
 )
 
+# The terms of short licences that are pasted whole and do not name themselves, without their disclaimers.
+_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution."""
+_TERMS = (
+    Template("BSD-2-Clause", _BSD_TERMS, "retain reproduce"),
+    Template(
+        "BSD-3-Clause",
+        f"""{_BSD_TERMS}
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""",
+        "retain reproduce endorse",
+    ),
+    Template(
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "fee appear",
+    ),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+)
+# The machine-readable tag of each licence, of which every word must be found.
+_TAGS = {spdx: f"SPDX-License-Identifier: {spdx}" for spdx, *_ in (*_NAMES, *_TERMS)}
+
 TEMPLATES = (
     *(Template(spdx, f"{opening} {name}", required) for spdx, name, required in _NAMES for opening in _OPENINGS),
     *_HEADERS,
+    *_TERMS,
+    *(Template(spdx, tag, tag) for spdx, tag in _TAGS.items()),
     Template("All-Rights-Reserved", "All rights reserved", "All rights reserved"),
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from nutrilake.llm.license_scan import scan_licenses
 from nutrilake.llm.license_templates import TEMPLATES, Template
-from tests.llm.corpus import prose, table, with_clashes
+from tests.llm.corpus import prose, table, with_clashes, words
 from tests.support import assert_same_rows, physical_plan
 
 EDITED = {
@@ -12,6 +12,8 @@ EDITED = {
     "Licensed under Apache License 2.0": [("Apache-2.0", 0.75)],
     "All rights reserved. All rights reserved.": [("All-Rights-Reserved", 1.0)] * 2,
     "All rights reserved. Licensed under CC BY-SA 4.0.": [("CC-BY-SA-4.0", 1.0), ("All-Rights-Reserved", 1.0)],
+    "// SPDX-License-Identifier: LGPL-2.1-or-later": [("LGPL-2.1", 1.0)],
+    "// SPDX-License-Identifier: Other-2.0": [],
     "Released under the Other License.": [],
     "License MIT the under released": [],
     f"All {prose(1, 20)} rights {prose(2, 20)} reserved": [],
@@ -39,6 +41,17 @@ def test_own_templates_tie_by_name(spark):
     assert_same_rows(scan_licenses(docs, []), [(1, None, 0.0, [])])
 
 
+def test_a_licence_of_thousands_of_words_is_found_whole_twice_and_with_gaps(spark):
+    terms, before = words("terms", 5000), words("before", 777, "bb")
+    shortened = [word for at, word in enumerate(terms) if at % 100 < 90]
+    texts = [before + terms + before, before + terms + terms, shortened, terms[:2500], words("other", 20_000)]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    result = scan_licenses(docs, [Template("long", " ".join(terms))])
+    coverages = result.selectExpr("doc_id", "transform(notices.coverage, share -> round(share, 2))")
+    assert_same_rows(coverages, enumerate([[1.0], [1.0, 1.0], [0.9], [], []]))
+    assert result.where("doc_id = 0").first().notices == [("long", 1.0, 5000, 777, 5777)]
+
+
 def test_odd_rows(spark):
     without = [(1, None), (2, ""), (3, "Released under the"), (4, "MIT License")]
     notice = "Released under the MIT License"
