@@ -23,6 +23,10 @@ from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
 from nutrilake.operators.sizing import gathered_if_tiny
 
+# A document meets its suspected items about this many at a time, so that one which quotes a whole benchmark is shared
+# among tasks.
+ITEMS_PER_BUNDLE = 256
+
 _BITMAP_WORDS = 1 << 20
 _NGRAMS = "array<struct<seed: bigint, place: int>>"
 _ALIGNMENTS = "array<struct<item_id: bigint, item_words: int, score: int, start: int, end: int>>"
@@ -71,18 +75,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def find() -> DataFrame:
         items = _items(benchmark, rule)
         suspects = _suspects(_hits(docs, _seeds(docs, items, rule), rule), items)
-        texts = join_evenly(docs.select(doc_key(), "text"), suspects, "doc_key").dropDuplicates(["doc_key"])
+        texts = join_evenly(docs.select(doc_key(), "text"), suspects, "doc_key").dropDuplicates(["doc_key", "bundle"])
         aligned = texts.select("doc_key", per_text(_align, _ALIGNMENTS)("text", "items").alias("alignments"))
-        return aligned.select("doc_key", _ranked_leaks(rule).alias("leaks")).where("size(leaks) > 0")
+        return _ranked_leaks(aligned.select("doc_key", F.inline("alignments")), rule)
 
     return staged_result(docs.sparkSession, "leaks", find)
 
 
-def _ranked_leaks(rule: LeakRule) -> Column:
-    needed = f"least(greatest(a.item_words * {rule.min_similarity}, {rule.min_words}), {rule.sure_words}, a.item_words)"
-    leak = f"struct(a.item_id, a.score / {MATCH} / a.item_words AS similarity, a.start, a.end)"
-    leaks = f"transform(filter(alignments, a -> a.score >= {MATCH} * {needed}), a -> {leak})"
-    return F.expr(f"sort_array(transform({leaks}, leak -> struct(-leak.similarity, leak))).leak")
+def _ranked_leaks(alignments: DataFrame, rule: LeakRule) -> DataFrame:
+    needed = f"least(greatest(item_words * {rule.min_similarity}, {rule.min_words}), {rule.sure_words}, item_words)"
+    leak = F.struct("item_id", F.expr(f"score / {MATCH} / item_words").alias("similarity"), "start", "end")
+    leaks = alignments.where(f"score >= {MATCH} * {needed}").select("doc_key", leak.alias("leak"))
+    return summarise(leaks, ["doc_key"], leaks="sort_array(collect_list(struct(-leak.similarity, leak))).leak")
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -126,8 +130,13 @@ def _hits(docs: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _suspects(hits: DataFrame, items: DataFrame) -> DataFrame:
-    described = lookup(hits, items.drop("ngrams"), ["item"], "inner")
-    return staged(summarise(described, ["doc_key"], items="collect_list(struct(item_id, words, origins))"), "suspects")
+    """For each document and numbered ``bundle``, the ``items`` to align with it."""
+    counted = summarise(hits, ["doc_key"], bundles=f"ceil(count(*) / {ITEMS_PER_BUNDLE})")
+    crowded = staged(counted.where("bundles > 1"), "crowded")
+    bundled = lookup(hits, crowded, ["doc_key"]).withColumn("bundle", F.expr("pmod(xxhash64(item), nvl(bundles, 1))"))
+    described = lookup(bundled, items.drop("ngrams"), ["item"], "inner", typical=hits)
+    bundles = summarise(described, ["doc_key", "bundle"], items="collect_list(struct(item_id, words, origins))")
+    return staged(bundles, "suspects")
 
 
 def _sieve(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:

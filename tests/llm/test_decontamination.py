@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from nutrilake.llm.decontamination import benchmark_overlap, drop_contaminated
+from nutrilake.llm import decontamination
+from nutrilake.llm.decontamination import ITEMS_PER_BUNDLE, benchmark_overlap, drop_contaminated
+from nutrilake.llm.joins import staged
 from tests.llm.corpus import by_id, prose, table, with_clashes, words
 from tests.llm.test_alignment import full_table
 from tests.support import assert_same_rows
@@ -51,6 +53,25 @@ def test_an_item_in_every_document_is_still_found(spark):
     assert drop_contaminated(docs, benchmark(spark)).isEmpty()
 
 
+def test_a_document_that_quotes_a_whole_benchmark_is_aligned_in_bundles(spark, monkeypatch):
+    bundle_sizes = []
+
+    def watched(rows, label):
+        rows = staged(rows, label)
+        if label == "suspects":
+            bundle_sizes.extend(size for (size,) in rows.selectExpr("size(items)").collect())
+        return rows
+
+    monkeypatch.setattr(decontamination, "staged", watched)
+    items = [prose(f"item {n}", 20) for n in range(600)]
+    docs = table(spark, [(1, " ".join(items)), (2, items[7])])
+    result = by_id(benchmark_overlap(docs, table(spark, enumerate(items), BENCHMARK)))
+    assert result[1].leaks == [(n, 1.0, 20 * n, 20 * n + 20) for n in range(600)]
+    assert result[2].leaks == [(7, 1.0, 0, 20)]
+    assert len(bundle_sizes) == 4
+    assert max(bundle_sizes) <= ITEMS_PER_BUNDLE
+
+
 def test_odd_rows_on_both_sides(spark):
     leak, long = " ".join(ITEMS[0]), prose(1, 200_000, "bb")
     clean = [(1, None), (2, ""), (3, "yes"), (None, "no name"), (4, "same id")]
