@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutrilake.llm.alignment import MATCH, LocalAlignment, smith_waterman
-from nutrilake.llm.joins import doc_key, join_evenly, staged, staged_result, without
+from nutrilake.llm.joins import doc_key, join_evenly, join_texts, staged, staged_result, without
 from nutrilake.llm.words import Words, as_lists, per_text, slices
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise
@@ -75,7 +75,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def find() -> DataFrame:
         items = _items(benchmark, rule)
         suspects = _suspects(_hits(docs, _seeds(docs, items, rule), rule), items)
-        texts = join_evenly(docs.select(doc_key(), "text"), suspects, "doc_key").dropDuplicates(["doc_key", "bundle"])
+        texts = join_texts(docs.select(doc_key(), "text"), suspects).dropDuplicates(["doc_key", "bundle"])
         aligned = texts.select("doc_key", per_text(_align, _ALIGNMENTS)("text", "items").alias("alignments"))
         return _ranked_leaks(aligned.select("doc_key", F.inline("alignments")), rule)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.llm.jaccard_links import linked_roots
-from nutrilake.llm.joins import doc_key, join_evenly, keyed, staged, staged_result
+from nutrilake.llm.joins import doc_key, join_evenly, join_texts, keyed, staged, staged_result
 from nutrilake.llm.prefix_signatures import Similarity
 from nutrilake.llm.words import Words, as_lists, per_text
 from nutrilake.operators.lookup import lookup
@@ -59,7 +59,7 @@ def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the ``digest`` of each text with words: ``n_shingles``, and the ``leader`` and size of its component."""
     texts = staged_result(docs.sparkSession, "texts", lambda: _screened_texts(docs, similarity))
     linkable = staged(texts.where("linkable").select("doc_key", "node"), "linkable")
-    chosen = join_evenly(docs.select(doc_key(), "text"), linkable, "doc_key").dropDuplicates(["doc_key"])
+    chosen = join_texts(docs.select(doc_key(), "text"), linkable).dropDuplicates(["doc_key"])
     shingles = per_text(partial(_shingles, words=similarity.shingle_words), "array<bigint>")
     roots = linked_roots(staged(chosen.select("node", shingles("text").alias("tokens")), "sets"), similarity)
 

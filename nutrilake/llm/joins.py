@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.operators.reshape import union_all
+from nutrilake.operators.sieve import sieve
 from nutrilake.operators.sizing import is_small
 from nutrilake.session import session_settings
 from nutrilake.sources.scratch import scratch_folder, scratch_scope, write_table
@@ -48,6 +50,19 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(F.broadcast(table) if is_small(table) else table, key, how)
 
 
+def join_texts(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that carry texts to a staged ``table`` about some of them, on ``doc_key``.
+
+    If the table is too large to broadcast, a bitmap of its keys keeps most rows without a partner out of the shuffle.
+    ``how`` is 'inner' or 'left_semi', or else 'left' or 'left_anti', which then read the rows twice.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), "doc_key", how)
+    possible, impossible = sieve(rows, table, ["doc_key"])
+    joined = possible.join(table, "doc_key", how)
+    return joined if how in ("inner", "left_semi") else union_all([joined, impossible])
+
+
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """Inner join to a staged ``table`` with one row per key, whose column ``count`` tells how many rows have that key.
 
@@ -66,4 +81,4 @@ def keyed(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_key`` is not among the ``unwanted`` ones, with all their columns."""
     keys = staged(unwanted.select("doc_key").distinct(), "unwanted")
-    return join_evenly(keyed(docs), keys, "doc_key", "left_anti").select("row.*")
+    return join_texts(keyed(docs), keys, "left_anti").select("row.*")

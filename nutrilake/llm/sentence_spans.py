@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.llm.expressions import let
-from nutrilake.llm.joins import doc_key, join_counted, join_evenly, staged, staged_result
+from nutrilake.llm.joins import doc_key, join_counted, join_texts, staged, staged_result
 from nutrilake.llm.words import Words, as_lists, hash_runs, per_text
 
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
@@ -64,7 +64,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     rows are one document and get the same result. Null texts stay null, and texts shorter than a span stay whole.
     """
     cuts = staged_result(docs.sparkSession, "cuts", lambda: _later_occurrences(docs, rule))
-    rows = join_evenly(docs.select(doc_key(), "text"), cuts, "doc_key", "left")
+    rows = join_texts(docs.select(doc_key(), "text"), cuts, "left")
     cut = per_text(_cut, "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>")
     result = cut(F.when(F.col("cuts").isNotNull(), F.col("text")), F.col("cuts"))
     return rows.withColumn("result", result).select(

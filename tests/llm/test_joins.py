@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from nutrilake.llm import joins
-from nutrilake.llm.joins import join_counted, staged
+from nutrilake.llm.joins import doc_key, join_counted, join_texts, staged
+from tests.llm.corpus import table
+from tests.support import assert_same_rows
 
 
 def test_a_dominant_key_stays_in_the_tasks_that_read_it(large_spark, monkeypatch):
@@ -16,3 +19,21 @@ def test_a_dominant_key_stays_in_the_tasks_that_read_it(large_spark, monkeypatch
     task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 23_999
     assert max(task_sizes) < 3000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joining_texts_gives_the_rows_of_a_plain_join(any_spark, how):
+    docs = table(any_spark, [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None), (2, None), (3, ""), (4, "c")])
+    rows = docs.select(doc_key(), "text")
+    for chosen in ("text = 'a' OR text IS NULL", "false"):
+        notes = staged(docs.where(chosen).select(doc_key(), F.lit("noted").alias("note")).distinct(), "notes")
+        joined, plain = join_texts(rows, notes, how), rows.join(notes, "doc_key", how)
+        assert joined.columns == plain.columns
+        assert_same_rows(joined, plain)
+
+
+def test_texts_without_a_partner_stay_in_the_task_that_read_them(large_spark):
+    docs = large_spark.range(0, 3000, numPartitions=1).selectExpr("id AS doc_id", "string(id) AS text")
+    unwanted = staged(docs.where("doc_id < 100").select(doc_key()), "unwanted")
+    kept = join_texts(docs.select(doc_key(), "text"), unwanted, "left_anti")
+    assert [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()] == [2900]
