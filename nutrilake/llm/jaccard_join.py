@@ -37,10 +37,16 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row with the smallest id of each component, with all its columns, and only once if it is repeated."""
-    leaders = _components(docs, similarity).where("doc_key = leader").select("doc_key").distinct()
-    kept = join_evenly(keyed(docs), staged(leaders, "leaders"), "doc_key", "left_semi")
-    return kept.dropDuplicates(["doc_key"]).select("row.*")
+    """The row with the smallest id of each component, with all its columns, and only once if it is repeated.
+
+    Only the documents that lose a row are listed, so the texts of the others pass without a shuffle.
+    """
+    roles = summarise(_components(docs, similarity), ["doc_key"], leads="bool_or(doc_key = leader)", copies="count(*)")
+    surplus = staged(roles.where("copies > 1 OR NOT leads"), "surplus")
+    kept = join_texts(keyed(docs), surplus, "left_anti")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.unionByName(join_texts(keyed(docs), repeated, "left_semi").dropDuplicates(["doc_key"]))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:

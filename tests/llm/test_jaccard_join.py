@@ -15,7 +15,7 @@ from nutrilake.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from nutrilake.llm.prefix_signatures import Similarity, prefix_signatures
 from tests.by_hand import components
 from tests.llm.corpus import table, with_clashes, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def shingles(text: str, size: int) -> set:
@@ -144,5 +144,11 @@ def test_one_row_of_each_group_stays_with_its_columns(odd_docs):
     assert_same_rows(kept.select("doc_id"), zip([1, 2, 3, 4, 6, 7, 8, 9, None, 10, 10, 11, 13, 15]))
 
 
+def test_texts_that_stay_are_not_shuffled(spark):
+    kept = drop_near_duplicates(table(spark, [(1, "one text"), (2, "One text"), (3, "another"), (4, None)]))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert_same_rows(kept, [(1, "one text"), (3, "another"), (4, None)])
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(table(spark, [])).collect() == []
