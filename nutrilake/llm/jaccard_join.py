@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.llm.jaccard_links import linked_roots
-from nutrilake.llm.joins import doc_key, join_evenly, join_texts, keyed, staged, staged_result
+from nutrilake.llm.joins import compacted, doc_key, join_evenly, join_texts, keyed, staged, staged_result
 from nutrilake.llm.prefix_signatures import Similarity
 from nutrilake.llm.words import Words, as_lists, per_text
 from nutrilake.operators.lookup import lookup
@@ -42,7 +42,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Only the documents that lose a row are listed, so the texts of the others pass without a shuffle.
     """
     roles = summarise(_components(docs, similarity), ["doc_key"], leads="bool_or(doc_key = leader)", copies="count(*)")
-    surplus = staged(roles.where("copies > 1 OR NOT leads"), "surplus")
+    surplus = compacted(roles.where("copies > 1 OR NOT leads"), "surplus")
     kept = join_texts(keyed(docs), surplus, "left_anti")
     if not (repeated := surplus.where("leads")).isEmpty():
         kept = kept.unionByName(join_texts(keyed(docs), repeated, "left_semi").dropDuplicates(["doc_key"]))
@@ -55,7 +55,7 @@ def _digest() -> Column:
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = staged_result(docs.sparkSession, "text-groups", lambda: _text_groups(docs, similarity))
-    rows = lookup(staged(docs.select(doc_key(), _digest()), "digests"), groups, ["digest"])
+    rows = lookup(compacted(docs.select(doc_key(), _digest()), "digests"), groups, ["digest"])
     leader = F.coalesce("leader", "doc_key")
     alone = {"leader": leader, "component_id": leader["doc_id"]}
     return rows.withColumns(alone).fillna({"n_shingles": 0, "component_size": 1})
@@ -64,14 +64,14 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the ``digest`` of each text with words: ``n_shingles``, and the ``leader`` and size of its component."""
     texts = staged_result(docs.sparkSession, "texts", lambda: _screened_texts(docs, similarity))
-    linkable = staged(texts.where("linkable").select("doc_key", "node"), "linkable")
+    linkable = compacted(texts.where("linkable").select("doc_key", "node"), "linkable")
     chosen = join_texts(docs.select(doc_key(), "text"), linkable).dropDuplicates(["doc_key"])
     shingles = per_text(partial(_shingles, words=similarity.shingle_words), "array<bigint>")
     roots = linked_roots(staged(chosen.select("node", shingles("text").alias("tokens")), "sets"), similarity)
 
     rooted = join_evenly(texts, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     merged = summarise(rooted, ["root"], leader="min(doc_key)", component_size="sum(copies)", texts="count(*)")
-    return lookup(rooted, staged(merged.where("texts > 1"), "components"), ["root"], typical=roots).selectExpr(
+    return lookup(rooted, compacted(merged.where("texts > 1"), "components"), ["root"], typical=roots).selectExpr(
         "digest", "n_shingles", "coalesce(leader, doc_key) AS leader", "coalesce(component_size, copies) component_size"
     )
 

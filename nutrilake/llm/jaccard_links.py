@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutrilake.llm.joins import join_counted, join_evenly, staged, staged_result
+from nutrilake.llm.joins import compacted, join_counted, join_evenly, staged, staged_result
 from nutrilake.llm.prefix_signatures import Similarity, prefix_signatures
 from nutrilake.operators.components import smallest_connected
 from nutrilake.operators.lookup import lookup
@@ -42,7 +42,7 @@ def linked_roots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _indexed(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough tokens to link: their ``size``, ``shared`` tokens, ``entries`` and ``bitmap``."""
     members = sets.select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    counts = staged(summarise(members, ["token"], uses="count(*)").where("uses > 1"), "token-counts")
+    counts = compacted(summarise(members, ["token"], uses="count(*)").where("uses > 1"), "token-counts")
     counted = join_counted(members, counts, "token", "uses")
     shared = summarise(counted, ["node", "size"], shared="collect_list(token)", uses="collect_list(uses)")
     index_type = "struct<entries: array<struct<signature: bigint, reach: int>>, bitmap: array<bigint>>"
@@ -69,7 +69,7 @@ def _hub_pairs(indexed: DataFrame) -> DataFrame:
     """Each set with the hub of each of its buckets, which is the set that has the most overlap to spare there."""
     entries = indexed.select("node", "size", F.inline("entries"))
     hub = "min(struct(size - reach AS strain, node, size, reach))"
-    buckets = staged(summarise(entries, ["signature"], members="count(*)", hub=hub).where("members > 1"), "hubs")
+    buckets = compacted(summarise(entries, ["signature"], members="count(*)", hub=hub).where("members > 1"), "hubs")
     spokes = join_counted(entries, buckets, "signature", "members")
     within_reach = spokes.where("node != hub.node AND size <= hub.reach AND hub.size <= reach")
     return _distinct_pairs(within_reach, "node", "hub.node")
@@ -81,8 +81,8 @@ def _open_pairs(indexed: DataFrame, roots: DataFrame, similarity: Similarity) ->
         "node", "coalesce(parent, node) AS root", "size", "size - size(shared) AS unshared", "bitmap", "entries"
     )
     entries = staged(rooted, "rooted-sets").select("*", F.inline("entries")).drop("entries")
-    mixed = join_counted(entries, staged(_mixed_buckets(entries), "mixed-buckets"), "signature", "members")
-    mixed = staged(mixed.where("reach >= least_size AND size <= most_reach"), "mixed-entries")
+    mixed = join_counted(entries, compacted(_mixed_buckets(entries), "mixed-buckets"), "signature", "members")
+    mixed = compacted(mixed.where("reach >= least_size AND size <= most_reach"), "mixed-entries")
 
     # Of two sets in different components, at least one is outside the largest component of the bucket.
     outsiders = mixed.where("root != main_root")

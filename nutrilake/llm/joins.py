@@ -33,6 +33,11 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, label))
 
 
+def compacted(rows: DataFrame, label: str) -> DataFrame:
+    """Stage rows that are far smaller than their source, in files of a sensible size and not one for each task."""
+    return staged(rows.hint("rebalance"), label)
+
+
 def staged_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and free the tables that it staged on the way."""
     folder = scratch_folder(spark, label)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutrilake.llm import joins
-from nutrilake.llm.joins import doc_key, join_counted, join_texts, staged
+from nutrilake.llm.joins import compacted, doc_key, join_counted, join_texts, staged
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
@@ -37,3 +37,9 @@ def test_texts_without_a_partner_stay_in_the_task_that_read_them(large_spark):
     unwanted = staged(docs.where("doc_id < 100").select(doc_key()), "unwanted")
     kept = join_texts(docs.select(doc_key(), "text"), unwanted, "left_anti")
     assert [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()] == [2900]
+
+
+def test_few_rows_from_many_tasks_are_compacted_into_one_file(spark):
+    rows = compacted(spark.range(0, 100, numPartitions=20), "numbers")
+    assert len(rows.inputFiles()) == 1
+    assert_same_rows(rows, zip(range(100)))
