@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutrilake.operators.reshape import with_key_hash
+from nutrilake.operators.reshape import summarise, with_key_hash
+from nutrilake.sources.scratch import materialize
+
+# Row numbers are marked in blocks of this many 64-bit words, a power of two.
+BLOCK_WORDS = 8
+# Up to this many blocks are broadcast. They cover about half a billion consecutive rows.
+MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,3 +25,42 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     last_first = ", ".join(f"{column} DESC" for column in order)
     rank = F.expr(f"row_number() OVER (PARTITION BY _key_hash, {', '.join(keys)} ORDER BY {last_first})")
     return with_key_hash(rows, keys).withColumn("_rank", rank).where("_rank = 1").drop("_key_hash", "_rank")
+
+
+def keep_last_in_place(rows: DataFrame, keys: Sequence[str], file: str, number: str) -> DataFrame:
+    """``keep_last`` for wide rows that have a ``number`` within their ``file``, which is one of the ``keys``.
+
+    Only the keys are shuffled, unless file and number fail to tell all rows apart.
+    """
+    if not _identifies_rows(rows, file, number):
+        return keep_last(rows, keys, [number])
+    return mark_last(rows, keys, file, number).where("is_last").drop("is_last")
+
+
+def mark_last(rows: DataFrame, keys: Sequence[str], file: str, number: str) -> DataFrame:
+    """Add ``is_last``: whether the row's ``number`` is the greatest of a key in its ``file``, one of the ``keys``.
+
+    The greatest numbers are found from the keys alone and come back as one bit per row, so the rows are
+    never sorted. They are shuffled only if even those bits are too many to broadcast.
+    """
+    block, word, bit = _address(number)
+    words = ", ".join(f"bit_or(IF({word} = {index}, {bit}, 0L))" for index in range(BLOCK_WORDS))
+    last = summarise(rows, keys, **{number: f"max({number})"}).withColumn("_block", F.expr(block))
+    marks = materialize(summarise(last, [file, "_block"], _words=f"array({words})"), "marks")
+    strategy = "broadcast" if marks.count() <= MAX_BROADCAST_BLOCKS else "shuffle_hash"
+    marked = rows.withColumn("_block", F.expr(block)).join(marks.hint(strategy), [file, "_block"], "left")
+    return marked.select(*rows.columns, F.expr(f"coalesce(_words[{word}] & {bit}, 0) != 0 AS is_last"))
+
+
+def _address(number: str) -> tuple[str, str, str]:
+    """SQL for the block, the word within it and the bit that stand for a row number."""
+    shift = (64 * BLOCK_WORDS - 1).bit_length()
+    return f"({number} >> {shift})", f"int(shiftright({number}, 6) & {BLOCK_WORDS - 1})", f"(1L << int({number} & 63))"
+
+
+def _identifies_rows(rows: DataFrame, file: str, number: str) -> bool:
+    """Whether file and number are never null and never repeat, so that every row has a bit of its own."""
+    *_, bit = _address(number)
+    places = rows.selectExpr(file, f"{number} >> 6 AS _word", f"IF({file} IS NULL, NULL, {bit}) AS _bit")
+    words = summarise(places, [file, "_word"], apart="count(*) <=> bit_count(bit_or(_bit))")
+    return words.where("NOT apart").isEmpty()

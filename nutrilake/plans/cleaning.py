@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import UNSPECIFIED_LEVEL, first_that_applies
-from nutrilake.operators.dedupe import keep_last
+from nutrilake.operators.dedupe import keep_last, keep_last_in_place
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.medians import exact_medians, fill_with_medians
 from nutrilake.operators.reshape import evaluated_once, row_per_measure, summarise, with_key_hash
+from nutrilake.operators.sizing import is_small
 from nutrilake.plans.validation import ACCEPTED, validate
 from nutrilake.plans.visits import interpret, with_clean_names
 from nutrilake.schemas import ATENCIONES, CLEAN_VISIT_FIELDS, MEASURES
@@ -55,7 +56,10 @@ def with_reason(rows: DataFrame, **earlier_rules: str) -> DataFrame:
 def screen(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of accepted ``files`` without repeats, interpreted, with the ``reason`` that stops each, if any."""
     accepted = files.where(ACCEPTED).select("archivo_id", "ruta", "batch_seq")
-    return with_reason(keep_last(lookup(rows, accepted, ["archivo_id"], "inner"), REPEAT_KEY, ["fila"]))
+    landed = lookup(rows, accepted, ["archivo_id"], "inner")
+    if is_small(rows):
+        return with_reason(keep_last(landed, REPEAT_KEY, ["fila"]))
+    return with_reason(keep_last_in_place(landed, REPEAT_KEY, "archivo_id", "fila"))
 
 
 def surviving_visits(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from nutrilake.concurrency import run_together
 from nutrilake.functions.classify import surrogate_id, symbol
 from nutrilake.functions.compare import digest
 from nutrilake.operators.dedupe import keep_last
+from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise, union_all, with_key_hash
-from nutrilake.operators.sizing import gathered_if_tiny
+from nutrilake.operators.sizing import gathered_if_tiny, is_small
 from nutrilake.plans.cleaning import loadable, with_filled_gaps
 from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import (
@@ -94,50 +95,65 @@ def visit_columns(tables: Sequence[Table]) -> list[str]:
     return [*ORIGIN_COLUMNS, *sorted(columns), "quarantine"]
 
 
-def _offers(table: Table, visits: DataFrame) -> DataFrame:
-    """Each visit as its key in ``table``, the ``offer`` of values and origin for that key, and its ``rank``."""
+def _offers(table: Table, visits: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Each visit as its key in ``table`` and its ``offer`` of ``origin`` and values, of which the greatest wins."""
     sources, key = _sources(table), table.match_key
     derived = {name: rule(F.col(cell)) for name, (rule, cell) in DERIVED_COLUMNS.items() if name in sources.values()}
     values = [f"{source} AS {column}" for column, source in sources.items() if column not in key]
+    fields = dict.fromkeys([*_winning_order(table), *origin, *values])
     return visits.withColumns(derived).selectExpr(
         *[f"{sources[column]} AS {column}" for column in key],
-        f"struct({', '.join([*values, *ORIGIN_COLUMNS])}) AS offer",
-        f"struct({', '.join(_winning_order(table))}) AS rank",
+        f"struct({', '.join(fields)}) AS offer",
     )
 
 
 def changed_rows(
-    table: Table, visits: DataFrame, store: TableReader, version: int, in_path_order: bool = False
+    table: Table,
+    visits: DataFrame,
+    store: TableReader,
+    version: int,
+    in_path_order: bool = False,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``table``, with lineage, that the loadable ``visits`` insert or replace as ``version``.
 
     Where several stored rows share a key, the one with the smallest ``_id`` is replaced. The id of
     a new measurement follows from its key, so a repeated task gives it the same one. With
     ``in_path_order`` a row that came from a file with a greater path stays, so that files can
-    arrive in any order.
+    arrive in any order. Given ``files``, the id and path of each ``batch_seq``, these stay out of
+    the shuffle and are added to the winners alone.
     """
     key = table.match_key
-    offers = _offers(table, visits)
+    offers = _offers(table, visits, ORIGIN_COLUMNS if files is None else LAST_ROW)
     stored = store.read_near(table, offers.select(*key))
 
     inherited = ["_id", *[column for column in table.lineage if column.startswith("insert_")]]
-    existing = stored.selectExpr(*key, f"struct({', '.join(inherited)}, ruta, archivo_id) AS existing")
+    compared = ["ruta", "archivo_id"] if in_path_order else []
+    existing = stored.selectExpr(*key, f"struct({', '.join(inherited + compared)}) AS existing")
+    file = "archivo_id" if files is None else "batch_seq"
     matched = summarise(
         with_key_hash(gathered_if_tiny(union_all([offers, existing])).dropna(subset=key), key),
         ["_key_hash", *key],
-        winner="max_by(offer, rank)",
-        insert_archivo_id="min_by(offer.archivo_id, offer.batch_seq)",
+        winner="max(offer)",
         previous="min(existing)",
-    ).where("winner IS NOT NULL")
+        **{f"insert_{file}": f"min_by(offer.{file}, offer.batch_seq)"},
+    )
+    matched = matched.where("winner IS NOT NULL").select("*", "winner.*")
+    if files is not None:
+        matched = lookup(matched, files, ["batch_seq"], typical=visits)
+        if "insert_archivo_id" in table.lineage:
+            as_first = ["batch_seq AS insert_batch_seq", "archivo_id AS insert_archivo_id"]
+            first_files, typical = files.selectExpr(*as_first), visits.selectExpr(*as_first)
+            matched = lookup(matched, first_files, ["insert_batch_seq"], typical=typical)
     if in_path_order:
         # Within a struct null sorts first, so a row that no file has set never holds out.
-        matched = matched.where("(winner.ruta, winner.archivo_id) >= (previous.ruta, previous.archivo_id)")
+        matched = matched.where("(ruta, archivo_id) >= (previous.ruta, previous.archivo_id)")
 
     as_new = {"insert_version": F.lit(version), "write_version": F.lit(version)}
     if "_id" not in key:
         as_new["_id"] = F.substring(digest(*key), 1, NEW_ID_DIGITS)
     columns = [f"IF(previous IS NULL, {c}, previous.{c}) AS {c}" if c in inherited else c for c in table.stored_fields]
-    return matched.select("*", "winner.*").withColumns(as_new).selectExpr(*columns)
+    return matched.withColumns(as_new).selectExpr(*columns)
 
 
 def _possible_winners(visits: DataFrame, tables: Sequence[Table], order: Sequence[str]) -> DataFrame:
@@ -165,19 +181,23 @@ def for_each_change(
     """
     spark = staged.sparkSession
     lookups = [table for table in tables if table in LOOKUP_TABLES]
+    large = [table for table in tables if table not in lookups]
+    origins = None
+    if large and not is_small(staged):
+        origins = materialize(staged.select("batch_seq", "archivo_id", "ruta").distinct(), "origins")
 
-    def merge(table: Table, visits: DataFrame) -> T:
-        return handle(table, changed_rows(table, visits, store, store.version, in_path_order))
+    def merge(table: Table, visits: DataFrame, files: DataFrame | None = None) -> T:
+        return handle(table, changed_rows(table, visits, store, store.version, in_path_order, files))
 
     def merge_large(table: Table) -> list[T]:
-        return [merge(table, loadable(with_filled_gaps(staged) if table is MEDICIONES else staged))]
+        return [merge(table, loadable(with_filled_gaps(staged) if table is MEDICIONES else staged), origins)]
 
     def merge_lookups(order: Sequence[str]) -> list[T]:
         alike = [table for table in lookups if _winning_order(table) == order]
         winners = materialize(_possible_winners(loadable(staged), alike, order), "winners")
         return run_together(spark, [partial(merge, table, winners) for table in alike])
 
-    merges = [partial(merge_large, table) for table in tables if table not in lookups]
+    merges = [partial(merge_large, table) for table in large]
     merges += [partial(merge_lookups, order) for order in set(map(_winning_order, lookups))]
     return [result for results in run_together(spark, merges) for result in results]
 

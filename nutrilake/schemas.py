@@ -18,7 +18,7 @@ class Table:
     fields: dict[str, str]
     key: tuple[str, ...] = ()
     lineage: dict[str, str] = field(default_factory=dict)
-    options: dict[str, int] = field(default_factory=dict)
+    options: dict[str, int | str] = field(default_factory=dict)
     matched_by: tuple[str, ...] = ()
 
     @property
@@ -99,10 +99,12 @@ ENTREGAS = Table("entregas", {"entrega_id": "bigint", "nombre": "string", "conte
 
 # The store versions that created and last set a row, and the raw row that set it.
 LINEAGE = typed("bigint", "insert_version", "write_version", "archivo_id", "fila") | {"ruta": "string"}
+# Ids take up most of a keyed table, and the default codec hardly shrinks them.
+COMPACT = {"parquet.compression": "zstd"}
 
 
 def _dimension(name: str, fields: dict[str, str]) -> Table:
-    return Table(name, {"_id": "string"} | fields, key=("_id",), lineage=LINEAGE)
+    return Table(name, {"_id": "string"} | fields, key=("_id",), lineage=LINEAGE, options=COMPACT)
 
 
 NINOS = _dimension(
@@ -131,6 +133,7 @@ MEDICIONES = Table(
     | typed("double", *MEASURES),
     key=("_id",),
     lineage=LINEAGE | {"insert_archivo_id": "bigint"},
+    options=COMPACT,
     matched_by=MEASUREMENT_KEY,
 )
 
@@ -214,6 +217,7 @@ AGRUPADAS = Table(
     key=GROUP_IDS,
     # Readers take thousands of rows at a time, so only small row groups bound their memory for long lists.
     options={
+        **COMPACT,
         "parquet.block.size": 16 * 1024 * 1024,
         "parquet.page.size.row.check.min": 10,
         "parquet.page.size.row.check.max": 100,

@@ -60,15 +60,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).delete()
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, **options: int | str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "table", **options: int | str) -> DataFrame:
     """Compute the rows once, for results that are used several times."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    return write_table(rows, scratch_folder(rows.sparkSession, label), **options)
 
 
 def folder_of(rows: DataFrame) -> str:

@@ -141,7 +141,7 @@ class Draft(Snapshot):
         changes = union_all([changes.selectExpr("*", "false AS _removed"), *gone])
         stored, count = self.read(table, lineage=True), self.counts.get(table.name, 1)
         if count > 1 or not is_small(stored):
-            changes = materialize(changes, "changes")
+            changes = materialize(changes, "changes", **table.options)
         touched = self._touched(table, changes)
         if partitions.partitions_for(stored, table) > 2 * count:
             return self.replace(table, partitions.with_changes(stored, changes, table, 1, count))
