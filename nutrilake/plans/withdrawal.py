@@ -78,9 +78,10 @@ def _correct(draft: Draft, before: Snapshot, unwanted: DataFrame, table: Table,
     """Correct the rows of a table that the unwanted files have set, and report them."""
     tainted = lookup(draft.read(table, lineage=True), unwanted, ["archivo_id"], "left_semi")
     tainted = materialize(tainted.select(*dict.fromkeys(["_id", *table.match_key]), "archivo_id"), "tainted")
-    former = sieve(before.read_or_empty(table, lineage=True), tainted, ["_id"]).possible
+    former = before.read_or_empty(table, lineage=True)
     choices = [offered.selectExpr("*", "true AS is_offer"), former.selectExpr("*", "false AS is_offer")]
-    best = keep_last(union_all(choices), ["_id"], ["is_offer"]).withColumn("write_version", F.lit(draft.version))
+    needed = sieve(union_all(choices), tainted, ["_id"]).possible
+    best = keep_last(needed, ["_id"], ["is_offer"]).withColumn("write_version", F.lit(draft.version))
     rows = materialize(tainted.join(best.selectExpr("_id", "struct(*) AS new"), "_id", "left"), "corrections")
 
     changes = rows.where("new IS NOT NULL").select("new.*")

@@ -7,6 +7,8 @@ from dataclasses import replace
 import pytest
 
 from nutrilake.cli import main
+from nutrilake.operators.dedupe import keep_last
+from nutrilake.plans import withdrawal
 from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.load import differing_tables, run_load
 from nutrilake.plans.refresh import run_refresh
@@ -48,6 +50,21 @@ def test_rows_are_rewritten_restored_or_removed(spark, story_dir, tmp_path):
     assert differing_tables(store.snapshot(2), store.snapshot(3)) == []
 
 
+def test_only_the_rows_of_withdrawn_files_are_ranked_again(spark, tmp_path, monkeypatch):
+    ranked = []
+
+    def recording(rows, keys, order):
+        if "diagnostico_id" in rows.columns:
+            ranked.extend(row.nino_id for row in rows.collect())
+        return keep_last(rows, keys, order)
+
+    monkeypatch.setattr(withdrawal, "keep_last", recording)
+    files = [file(1, "a.xlsx", day=0), file(2, "b.xlsx", day=91)]
+    visits = [*[visit(1, n + 2, pcte_ide=str(n)) for n in range(20)], visit(2, 2, pcte_ide="7")]
+    withdraw_batches(spark, write_tables(tmp_path, archivos=files, atenciones=visits))
+    assert ranked == ["7"]
+
+
 def test_two_withdrawals_end_in_the_store_of_a_load_without_their_files(any_spark, odd_dir, tmp_path):
     landing = read_landing(any_spark, odd_dir)
     store, expected = (Store(any_spark, str(tmp_path / name), base=odd_dir) for name in ("store", "expected"))
