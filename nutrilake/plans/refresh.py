@@ -17,6 +17,7 @@ from nutrilake.concurrency import run_together
 from nutrilake.functions.compare import same_value
 from nutrilake.operators.lookup import equi_join, lookup
 from nutrilake.operators.reshape import summarise, union_all
+from nutrilake.operators.sieve import sieve
 from nutrilake.operators.sizing import gathered_if_tiny, is_small
 from nutrilake.plans.grouping import run_grouping
 from nutrilake.plans.groups import CHILD_IDS, whole_groups, with_group_names, with_known_ids
@@ -25,6 +26,7 @@ from nutrilake.plans.snowflake import child_attributes
 from nutrilake.schemas import (
     AGRUPADAS,
     CANTONES,
+    COMPACT,
     DETAIL_FIELDS,
     GROUP_COLUMNS,
     GROUP_IDS,
@@ -79,14 +81,13 @@ def apply_changes(store: Snapshot, results: Store) -> Snapshot:
     with scratch_scope(results.spark):
         members = _changed_members(earlier, store)
         children = materialize(_affected_children(store, since, members), "children")
-        entries = [_entries_of(children, s).withColumn("fresh", F.lit(s is store)) for s in (earlier, store)]
-        moves = materialize(union_all(entries), "moves")
+        fresh = materialize(_entries_of(children, store), "entries", **COMPACT)
         renamed = [] if members is None else [_renamed_groups(last, store)]
-        groups = materialize(gathered_if_tiny(union_all([moves, *renamed])).select(*GROUP_IDS).distinct(), "groups")
+        concerned = union_all(rows.select(*GROUP_IDS) for rows in (_entries_of(children, earlier), fresh, *renamed))
+        groups = materialize(gathered_if_tiny(concerned).distinct(), "groups")
 
         former = _among(last.read_near(AGRUPADAS, groups), groups).selectExpr(*GROUP_IDS, "inline(mediciones_detalle)")
-        staying = lookup(former, children, ["nino_id"], "left_anti", null_safe=True)
-        rebuilt = whole_groups(staying.unionByName(moves.where("fresh").drop("fresh")))
+        rebuilt = whole_groups(_without(former, children).unionByName(fresh))
         draft.upsert(AGRUPADAS, with_group_names(rebuilt, store), removed=groups)
     draft.replace(POR_SEXO, _sexes_after(last, draft))
     return draft.publish(grouped_version=store.version)
@@ -96,10 +97,23 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_semi", null_safe=True)
 
 
+def _without(entries: DataFrame, children: DataFrame) -> DataFrame:
+    """The entries of all other children. Those that a sieve clears take no part in a shuffled join."""
+    suspects, *cleared = [entries] if is_small(children) else sieve(entries, children, ["nino_id"])
+    return union_all([lookup(suspects, children, ["nino_id"], "left_anti", null_safe=True), *cleared])
+
+
+def _near(rows: DataFrame, children: DataFrame) -> DataFrame:
+    """The rows of the children and maybe some others, found without a shuffle."""
+    return _among(rows, children) if is_small(children) else sieve(rows, children, ["nino_id"]).possible
+
+
 def _entries_of(children: DataFrame, store: Snapshot) -> DataFrame:
     """The measurements of the children with the ids of their groups in one version of the store."""
-    attributes = materialize(_among(child_attributes(store, *CHILD_IDS), children), "attributes")
-    return with_known_ids(lookup(_among(store.read(MEDICIONES), children), attributes, ["nino_id"]), store)
+    known = _near(child_attributes(store, *CHILD_IDS), children)
+    attributes = materialize(children.join(known, "nino_id", "left"), "attributes")
+    measurements = _near(store.read(MEDICIONES), children)
+    return with_known_ids(lookup(measurements, attributes, ["nino_id"], "inner", null_safe=True), store)
 
 
 def _changed_members(earlier: Snapshot, store: Snapshot) -> DataFrame | None:
@@ -159,16 +173,29 @@ def _same_entry(old: Column, new: Column) -> Column:
 
 
 def group_differences(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The groups that were added, changed or removed between two results. Partitions that both share are not read."""
+    """The groups that were added, changed or removed between two results. Partitions that both share are not read.
+
+    Two lists meet only if their hashes differ and nothing else about their group does.
+    """
     summary = ", ".join([*GROUP_COLUMNS, "total_ninos_unicos", "n_mediciones"])
+    # The hash skips nulls, so their places are hashed as well.
+    cells = ", ".join(f"entry.{field}, entry.{field} IS NULL" for field in DETAIL_FIELDS)
     old, new = (
         result.read_apart_from(AGRUPADAS, other).selectExpr(
-            *GROUP_IDS, f"struct({summary}) AS {side}", f"mediciones_detalle AS {side}_entries"
+            *GROUP_IDS,
+            f"struct({summary}) AS {side}",
+            f"mediciones_detalle AS {side}_entries",
+            f"xxhash64(transform(mediciones_detalle, entry -> xxhash64({cells}))) AS {side}_hash",
         )
         for side, result, other in (("old", before, after), ("new", after, before))
     )
+    pairs = equi_join(old, new, GROUP_IDS, "full", null_safe=True).where("NOT (old <=> new AND old_hash = new_hash)")
+    unequal = materialize(pairs.select(*GROUP_IDS, "old", "new"), "unequal")
+    doubtful = materialize(unequal.where("old <=> new").select(*GROUP_IDS), "doubtful")
+    lists = equi_join(_among(old, doubtful), _among(new, doubtful), GROUP_IDS, "inner", null_safe=True)
     same_entries = F.forall(F.zip_with("old_entries", "new_entries", _same_entry), lambda same: same)
-    differing = equi_join(old, new, GROUP_IDS, "full", null_safe=True).where(~(F.expr("old <=> new") & same_entries))
+    in_lists_only = lists.where(F.expr("old <=> new") & ~same_entries).select(*unequal.columns)
+    differing = unequal.where("NOT (old <=> new)").unionByName(in_lists_only)
     return differing.selectExpr(
         *GROUP_IDS,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS outcome",

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from nutrilake.catalog import QUERIES
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
+from nutrilake.plans.grouping import run_grouping
+from nutrilake.plans.refresh import group_differences
 from nutrilake.session import session_settings
+from nutrilake.sources.store import Store, read_store
 from tests.handmade import file, measurement, visit, write_tables
+from tests.support import assert_same_rows
 
 # The list of files passes the size check and their rows do not.
 MANY_ROWS_SETTINGS = {SMALL_TABLE_SETTING: "6000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,3 +65,17 @@ def test_raw_rows_stay_in_place_and_offered_measurements_carry_no_path(spark, la
     assert any("pcte_ide" in schema for schema in moved)
     assert not any("pcte_peso" in schema for schema in moved)
     assert not any("talla" in offer and "ruta" in offer for offer in re.findall("offer:struct<.*?>", "".join(moved)))
+
+
+def test_groups_are_paired_by_hashes_that_hide_no_change_and_report_no_rounding(spark, tmp_path, moved):
+    def grouped(name: str, values: list[dict]):
+        rows = [measurement(str(n), "101", centro_id=str(n), **cells) for n, cells in enumerate(values)]
+        store = read_store(spark, write_tables(tmp_path / name, mediciones=rows))
+        return run_grouping(store, Store(spark, str(tmp_path / f"{name}-groups")))
+
+    before = grouped("before", [{"peso": 1.0}] * 4)
+    after = grouped("after", [{"peso": 1.0}, {"peso": 1.0 + 1e-12}, {"peso": 2.0}, {"talla": 1.0}])
+    differences = group_differences(before, after).select("centro_id", "outcome")
+    assert_same_rows(differences, [("2", "changed"), ("3", "changed")])
+    assert any("old_hash" in schema for schema in moved)
+    assert not any("talla" in schema for schema in moved)
