@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.functions.classify import UNSPECIFIED_LEVEL, first_that_applies
-from nutrilake.operators.dedupe import keep_last, keep_last_in_place
+from nutrilake.operators.dedupe import keep_last, keep_last_in_place, mark_last
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.medians import exact_medians, fill_with_medians
 from nutrilake.operators.reshape import evaluated_once, row_per_measure, summarise, with_key_hash
@@ -120,12 +120,10 @@ def dedupe_visits_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_for_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Every raw row, interpreted, with its unchanged cells in ``raw`` and the ``reason`` that stops it, if any."""
-    last_rows = summarise(rows, REPEAT_KEY, fila="max(fila)").selectExpr("archivo_id", "fila", "true AS is_last")
-    with_status = lookup(rows, files.select("archivo_id", "status"), ["archivo_id"])
-    marked = with_status.join(last_rows, ["archivo_id", "fila"], "left").withColumn("raw", F.struct(*rows.columns))
-    return with_reason(
-        marked, file_skipped="status IS NULL", file_rejected=f"NOT {ACCEPTED}", duplicate="is_last IS NULL"
-    )
+    with_last = mark_last(rows, REPEAT_KEY, "archivo_id", "fila")
+    with_status = lookup(with_last, files.select("archivo_id", "status"), ["archivo_id"], typical=rows)
+    marked = with_status.withColumn("raw", F.struct(*rows.columns))
+    return with_reason(marked, file_skipped="status IS NULL", file_rejected=f"NOT {ACCEPTED}", duplicate="NOT is_last")
 
 
 def rejected_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.support import assert_same_rows
 MANY_ROWS_SETTINGS = {SMALL_TABLE_SETTING: "6000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 CLEANING_JOBS = [
     "reload_batches",
+    "rejected_visits",
 ]
 
 
