@@ -60,13 +60,14 @@ def sync_document_store(spark: SparkSession, data_dir: str, documents_dir: str |
 
     A target without any document first gets the store in ``data_dir``; any other keeps what it has.
     The collections are those of the MongoDB database that ``DATABASE_SETTING`` names. Without that
-    setting they are folders of JSON documents in ``documents_dir``, ready for ``mongoimport``.
+    setting they are folders of gzipped JSON documents in ``documents_dir``, ready for ``zcat | mongoimport``.
     """
     name = spark.conf.get(DATABASE_SETTING, None)
     if name:
         database = MongoDatabase(spark, name)
     else:
-        database = Store(spark, documents_dir or scratch_folder(spark, "documents"), file_format="json").draft()
+        folder = documents_dir or scratch_folder(spark, "documents")
+        database = Store(spark, folder, file_format="json", compression="gzip").draft()
     if all(database.read_or_empty(table).isEmpty() for table in STORE_TABLES):
         copy_store(spark, read_store(spark, data_dir), database)
     sync_collections(read_landing(spark, data_dir), database)

@@ -46,14 +46,14 @@ def clustered(rows: DataFrame, table: Table, count: int) -> DataFrame:
     return rows.withColumn(PARTITION, _partition_of(table, count)).hint("rebalance", PARTITION).drop(PARTITION)
 
 
-def write(rows: DataFrame, table: Table, count: int, path: str, file_format: str) -> list[str]:
+def write(rows: DataFrame, table: Table, count: int, path: str, file_format: str, **options: str) -> list[str]:
     """Write the rows in ``count`` partitions, and return what the folder of each that has rows adds to the path."""
     declared = as_declared(rows, table)
     if count == 1:
-        declared.write.save(path, file_format, **table.options)
+        declared.write.save(path, file_format, **table.options, **options)
         return [""]
     numbered = declared.withColumn(PARTITION, _partition_of(table, count))
-    numbered.write.save(path, file_format, partitionBy=PARTITION, **table.options)
+    numbered.write.save(path, file_format, partitionBy=PARTITION, **table.options, **options)
     return [f"/{name}" for name in Location(rows.sparkSession, path).names() if name.startswith(PARTITION)]
 
 

@@ -30,12 +30,14 @@ class Store:
 
     Plain ``<table>.parquet`` tables in ``root`` count as version 0. With a ``base``, the store instead
     carries on from the latest version of the store in that folder, which is only ever read.
+    A ``compression`` applies to new files; those already there are read whatever theirs is.
     """
 
     spark: SparkSession
     root: str
     base: str | None = None
     file_format: str = "parquet"
+    compression: str | None = None
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A published version, by default the latest."""
@@ -159,7 +161,8 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/v{self.version}-{uuid.uuid4().hex[:12]}"
         path, count = self.store.path_of(folder), self.counts.get(table.name, 1)
-        return [folder + part for part in partitions.write(rows, table, count, path, self.store.file_format)]
+        options = {"compression": self.store.compression} if self.store.compression else {}
+        return [folder + part for part in partitions.write(rows, table, count, path, self.store.file_format, **options)]
 
 
 def read_store(spark: SparkSession, folder: str) -> Snapshot:

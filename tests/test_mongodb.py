@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 from collections import defaultdict
 
 import pytest
@@ -76,3 +78,11 @@ def test_a_second_sync_keeps_the_updates_of_the_first(spark, tmp_path, collectio
             sync_document_store(spark, write_tables(tmp_path / child, mediciones=given, **landed), target)
     synced = MongoDatabase(spark, "nutricion") if settings else Store(spark, target, file_format="json").snapshot()
     assert_same_rows(synced.read(MEDICIONES).select("_id", "peso"), [("m1", 8.0), ("m2", 9.0)])
+
+
+def test_document_folders_are_compressed(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", archivos=[file(1, "a.xlsx")], atenciones=[visit(1, 2)])
+    sync_document_store(spark, data_dir, str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/*/v*/**/*.json"))
+    (group,) = b"".join(gzip.decompress(p.read_bytes()) for p in tmp_path.glob("out/*_agrupadas/*/*.gz")).splitlines()
+    assert json.loads(group)["mediciones_detalle"][0]["peso"] == 9.5
