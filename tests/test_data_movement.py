@@ -22,6 +22,7 @@ MANY_ROWS_SETTINGS = {SMALL_TABLE_SETTING: "6000", "spark.sql.autoBroadcastJoinT
 CLEANING_JOBS = [
     "reload_batches",
     "rejected_visits",
+    "load_and_group",
 ]
 
 
