@@ -23,6 +23,7 @@ CLEANING_JOBS = [
     "reload_batches",
     "rejected_visits",
     "load_and_group",
+    "load_batches",
 ]
 
 
