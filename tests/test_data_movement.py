@@ -24,6 +24,7 @@ CLEANING_JOBS = [
     "rejected_visits",
     "load_and_group",
     "load_batches",
+    "bootstrap_store",
 ]
 
 
