@@ -25,6 +25,7 @@ CLEANING_JOBS = [
     "load_and_group",
     "load_batches",
     "bootstrap_store",
+    "stream_load_batches",
 ]
 
 
