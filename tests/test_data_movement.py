@@ -26,6 +26,7 @@ CLEANING_JOBS = [
     "load_batches",
     "bootstrap_store",
     "stream_load_batches",
+    "clean_visits",
 ]
 
 
