@@ -27,6 +27,7 @@ CLEANING_JOBS = [
     "bootstrap_store",
     "stream_load_batches",
     "clean_visits",
+    "upsert_geography",
 ]
 
 
