@@ -28,6 +28,7 @@ CLEANING_JOBS = [
     "stream_load_batches",
     "clean_visits",
     "upsert_geography",
+    "resume_interrupted_load",
 ]
 
 
