@@ -29,6 +29,7 @@ CLEANING_JOBS = [
     "clean_visits",
     "upsert_geography",
     "resume_interrupted_load",
+    "upsert_centres",
 ]
 
 
