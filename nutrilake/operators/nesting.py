@@ -15,13 +15,16 @@ from nutrilake.operators.skew import split_groups_above
 from nutrilake.sources.scratch import materialize
 
 
-def nest_whole(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str) -> DataFrame:
+def nest_whole(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct: str, tasks: int | None = None
+) -> DataFrame:
     """Collect each group's ``fields`` into one sorted list of structs, which has to fit in a row, with one shuffle.
 
     Gives ``keys``, ``entries``, ``n_entries`` and ``n_distinct``, the number of non-null values of
-    the field ``distinct``. Null is a key value.
+    the field ``distinct``. Null is a key value. Given a number of ``tasks``, a group is built in the one
+    that the ``xxhash64`` of its keys leaves as remainder.
     """
-    return _sorted_lists(rows, keys, fields).selectExpr(
+    return _sorted_lists(rows, keys, fields, tasks).selectExpr(
         "*",
         "bigint(size(entries)) AS n_entries",
         f"bigint(size(array_except(entries.{distinct}, array(NULL)))) AS n_distinct",
@@ -42,11 +45,15 @@ def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], distinct:
     return pages.unionByName(_many_pages(materialize(long, "entries"), keys, fields, distinct, page_size))
 
 
-def _sorted_lists(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def _sorted_lists(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Collecting before the shuffle would not shrink anything, so the rows are shuffled as they are."""
-    gathered = with_key_hash(rows, keys).repartition("_key_hash")
+    if tasks is None:
+        gathered, leading = with_key_hash(rows, keys).repartition("_key_hash"), ["_key_hash"]
+    else:
+        dealt = rows.withColumn("_task", F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int"))
+        gathered, leading = with_key_hash(dealt.repartitionById(tasks, "_task"), keys), ["_key_hash", "_task"]
     entries = f"sort_array(collect_list(struct({', '.join(fields)})))"
-    return summarise(gathered, ["_key_hash", *keys], entries=entries).drop("_key_hash")
+    return summarise(gathered, [*leading, *keys], entries=entries).drop(*leading)
 
 
 def _many_pages(

@@ -13,12 +13,13 @@ from nutrilake.concurrency import run_together
 from nutrilake.operators.ordering import top
 from nutrilake.operators.sizing import gathered_if_tiny
 from nutrilake.plans import group_metrics
-from nutrilake.plans.groups import grouped_table
+from nutrilake.plans.groups import group_entries, grouped_table, names_are_small, whole_groups, with_group_names
 from nutrilake.plans.load import run_load
 from nutrilake.schemas import AGRUPADAS, GROUP_IDS, PAGINADAS, POR_SEXO, UNIDAS
 from nutrilake.sources.landing import read_landing
+from nutrilake.sources.partitions import partitions_for, tasks_for
 from nutrilake.sources.scratch import folder_of, scratch_folder, scratch_scope
-from nutrilake.sources.store import Snapshot, Store, output_store, read_store
+from nutrilake.sources.store import Draft, Snapshot, Store, output_store, read_store
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +68,21 @@ def run_grouping(store: Snapshot, results: Store, page_size: int | None = None)
     for earlier in (AGRUPADAS, PAGINADAS):
         draft.folders.pop(earlier.name, None)
     with scratch_scope(results.spark):
-        draft.replace(*grouped_table(store, page_size))
+        _write_groups(draft, store, page_size)
     draft.replace(POR_SEXO, group_metrics.groups_by_sex(_one_row_per_group(draft)))
     return draft.publish(grouped_version=store.version)
 
 
+def _write_groups(draft: Draft, store: Snapshot, page_size: int | None) -> None:
+    """Where possible, each list is built in a task that writes its partition, which spares it a second shuffle."""
+    table, groups = grouped_table(store, page_size)
+    count = partitions_for(groups, table)
+    if table is PAGINADAS or count == 1 or not names_are_small(store):
+        return draft.replace(table, groups)
+    in_place = whole_groups(group_entries(store), tasks_for(groups, count))
+    draft.replace_clustered(table, with_group_names(in_place, store), count)
+
+
 def _one_row_per_group(result: Snapshot) -> DataFrame:
     return result.read(PAGINADAS).where("pagina = 1") if result.has(PAGINADAS) else result.read(AGRUPADAS)
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nutrilake.operators.nesting import nest, nest_whole
+from nutrilake.operators.sizing import is_small
 from nutrilake.plans.snowflake import follow, with_band_and_level, with_child, with_own_band, with_places
 from nutrilake.schemas import (
     AGRUPADAS,
+    CANTONES,
     DETAIL_FIELDS,
     GROUP_COLUMNS,
     GROUP_IDS,
@@ -20,6 +22,7 @@ from nutrilake.schemas import (
     NIVELES,
     PAGINADAS,
     PARROQUIAS,
+    PROVINCIAS,
     Table,
 )
 from nutrilake.sources.tables import TableReader
@@ -59,9 +62,14 @@ def with_group_names(groups: DataFrame, store: TableReader) -> DataFrame:
     return named.select(*GROUP_COLUMNS, *others)
 
 
-def whole_groups(entries: DataFrame) -> DataFrame:
+def names_are_small(store: TableReader) -> bool:
+    """Whether groups get their names by broadcasts, and so stay in the tasks that built them."""
+    return all(is_small(store.read(table)) for table in (PARROQUIAS, CANTONES, PROVINCIAS, INTERVALOS, NIVELES))
+
+
+def whole_groups(entries: DataFrame, tasks: int | None = None) -> DataFrame:
     """Exactly one row per group with its distinct children and sorted details."""
-    return nest_whole(entries, GROUP_IDS, DETAIL_FIELDS, "nino_id").withColumnsRenamed(_LIST_COLUMNS)
+    return nest_whole(entries, GROUP_IDS, DETAIL_FIELDS, "nino_id", tasks).withColumnsRenamed(_LIST_COLUMNS)
 
 
 def group_pages(entries: DataFrame, page_size: int) -> DataFrame:

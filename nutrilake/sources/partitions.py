@@ -35,6 +35,12 @@ def partitions_for(rows: DataFrame, table: Table) -> int:
     return min(1 << _full_sizes(rows).bit_length(), MAX_PARTITIONS) if table.key else 1
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """A multiple of ``count``, so that rows dealt to these tasks by their key's hash give each a single partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return count * min(max(cores // count, 2), MAX_FILES // 2)
+
+
 def _partition_of(table: Table, count: int) -> Column:
     return F.pmod(F.xxhash64(*table.match_key), F.lit(count))
 

@@ -129,8 +129,13 @@ class Draft(Snapshot):
     """A version being written, perhaps several tables at a time. Others see its writes only after ``publish``."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        count = self.counts[table.name] = partitions.partitions_for(rows, table)
-        self.folders[table.name] = self._write(table, partitions.clustered(rows, table, count))
+        count = partitions.partitions_for(rows, table)
+        self.replace_clustered(table, partitions.clustered(rows, table, count), count)
+
+    def replace_clustered(self, table: Table, rows: DataFrame, count: int) -> None:
+        """``replace`` without a shuffle, for rows that already lie together by their one of ``count`` partitions."""
+        self.counts[table.name] = count
+        self.folders[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.folders[table.name] = self.folders.get(table.name, []) + self._write(table, rows)

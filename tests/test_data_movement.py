@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from nutrilake.catalog import QUERIES
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
-from nutrilake.plans.grouping import run_grouping
+from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.refresh import group_differences
+from nutrilake.schemas import AGRUPADAS
 from nutrilake.session import session_settings
+from nutrilake.sources.partitions import MAX_FILES, PARTITION_SETTING
 from nutrilake.sources.store import Store, read_store
 from tests.handmade import file, measurement, visit, write_tables
 from tests.support import assert_same_rows
@@ -43,15 +46,15 @@ def landed_dir(tmp_path_factory) -> str:
     )
 
 
-def moved_schemas(plan) -> Iterator[str]:
+def moved_schemas(plan, nodes=("Sort", "Exchange")) -> Iterator[str]:
     """The schema of the rows in each sort and shuffle of a physical plan."""
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.executedPlan()
-    if plan.nodeName() in ("Sort", "Exchange"):
+    if plan.nodeName() in nodes:
         yield plan.schema().catalogString()
     children = plan.children()
     for index in range(children.size()):
-        yield from moved_schemas(children.apply(index))
+        yield from moved_schemas(children.apply(index), nodes)
 
 
 @pytest.fixture
@@ -67,6 +70,34 @@ def moved(monkeypatch) -> list[str]:
     return schemas
 
 
+class Write(NamedTuple):
+    path: str
+    plan: Any
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[Write]:
+    """Collects the physical plan of each intermediate or stored table."""
+    seen = []
+
+    def recording(real):
+        def write(writer, path, *more, **options):
+            seen.append(Write(path, writer._df.select("*")._jdf.queryExecution().executedPlan()))
+            real(writer, path, *more, **options)
+
+        return write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return seen
+
+
+def plans_of(writes: list[Write], label: str) -> list:
+    plans = [plan for path, plan in writes if f"/{label}" in path]
+    assert plans
+    return plans
+
+
 @pytest.mark.parametrize("name", CLEANING_JOBS)
 def test_raw_rows_stay_in_place_and_offered_measurements_carry_no_path(spark, landed_dir, moved, name):
     with session_settings(spark, MANY_ROWS_SETTINGS):
@@ -88,3 +119,14 @@ def test_groups_are_paired_by_hashes_that_hide_no_change_and_report_no_rounding(
     assert_same_rows(differences, [("2", "changed"), ("3", "changed")])
     assert any("old_hash" in schema for schema in moved)
     assert not any("talla" in schema for schema in moved)
+
+
+def test_lists_reach_their_partitions_without_a_second_shuffle(spark, tmp_path, writes):
+    rows = [measurement(str(n), str(n % 7), centro_id=str(n % 90)) for n in range(300)]
+    store = read_store(spark, write_tables(tmp_path / "store", mediciones=rows))
+    with session_settings(spark, {PARTITION_SETTING: "8000"}):
+        parted = run_grouping(store, Store(spark, str(tmp_path / "parted")))
+    (plan,) = plans_of(writes, AGRUPADAS.name)
+    assert sum("talla" in schema for schema in moved_schemas(plan, ["Exchange"])) == 1
+    assert 1 < len(parted.folders[AGRUPADAS.name]) > len(read_groups(parted).inputFiles()) / MAX_FILES
+    assert_same_rows(read_groups(parted), read_groups(run_grouping(store, Store(spark, str(tmp_path / "whole")))))
