@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from nutrilake.session import left_open, session_settings
 from nutrilake.sources.scratch import materialize
 
 SMALL_TABLE_SETTING = "spark.nutrilake.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
 # Files of up to this share of that limit take less time to read than a further stage takes to start.
 TINY_SHARE = 0.02
+# Rows take ten to twenty times the size of their files in a sort or hash table, so a task gets only this much of them.
+TASK_BYTES = 16 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 16_384
+UNKNOWN_BYTES = 2**62
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -40,3 +47,12 @@ def gathered_if_tiny(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame, label: str = "measured") -> DataFrame:
     """The same rows, written out unless already known to be small, so that ``is_small`` is accurate."""
     return rows if is_small(rows) else materialize(rows, label)
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, shuffles have enough partitions that more rows give more tasks and not larger ones."""
+    spark, size = rows.sparkSession, scanned_bytes(rows)
+    count = min(size // TASK_BYTES, MAX_SHUFFLE_PARTITIONS) if size < UNKNOWN_BYTES else 0
+    enough = count <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {} if enough else {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(count)}
+    return session_settings(spark, left_open(spark, settings))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nutrilake.concurrency import run_together
 from nutrilake.functions.compare import checksum
 from nutrilake.operators.reshape import summarise, union_all
-from nutrilake.operators.sizing import gathered_if_tiny
+from nutrilake.operators.sizing import gathered_if_tiny, shuffles_sized_for
 from nutrilake.plans.cleaning import stage_visits
 from nutrilake.plans.merging import key_text, merge_visits
 from nutrilake.plans.validation import ACCEPTED, FILES_LOGGED, validate
@@ -80,7 +80,7 @@ def apply_files(
     """Clean the rows of validated ``files`` and write their tables, quarantine and ledger to the draft."""
     spark = rows.sparkSession
     version = F.lit(draft.version)
-    with scratch_scope(spark):
+    with scratch_scope(spark), shuffles_sized_for(rows):
         visits = stage_visits(rows, files)
         quarantined = with_clean_names(visits.where("quarantine IS NOT NULL")).withColumn("version", version)
         merge = partial(merge_visits, draft, visits, tables, in_path_order)

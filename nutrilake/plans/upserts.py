@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.operators.reshape import union_all
+from nutrilake.operators.sizing import shuffles_sized_for
 from nutrilake.plans.cleaning import read_validated, stage_visits, surviving_visits
 from nutrilake.plans.load import file_report, log_totals
 from nutrilake.plans.merging import merge_visits, read_with_outcome, visit_columns
@@ -34,7 +35,8 @@ def upsert_tables(spark: SparkSession, data_dir: str, store_dir: str | None, *ta
         rows, files = read_validated(spark, data_dir)
         read_once = set(tables) <= set(LOOKUP_TABLES)
         visits = surviving_visits(rows, files) if read_once else stage_visits(rows, files, visit_columns(tables))
-        merge_visits(draft, visits, tables)
+        with shuffles_sized_for(rows):
+            merge_visits(draft, visits, tables)
         if MEDICIONES in tables:
             log_totals(file_report(files, visits, draft))
     merged = draft.publish()

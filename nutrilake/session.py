@@ -23,6 +23,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def left_open(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has made no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block and then put back those that this changed."""

@@ -9,7 +9,7 @@ from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.lookup import equi_join
 from nutrilake.operators.reshape import union_all
 from nutrilake.operators.sieve import sieve
-from nutrilake.operators.sizing import gathered_if_tiny, is_small, scanned_bytes
+from nutrilake.operators.sizing import UNKNOWN_BYTES, gathered_if_tiny, is_small, scanned_bytes
 from nutrilake.schemas import Table
 from nutrilake.sources.filesystem import Location
 from nutrilake.sources.tables import as_declared
@@ -21,13 +21,12 @@ MAX_PARTITIONS = 16_384
 MAX_FILES = 8
 
 PARTITION = "particion"
-_UNKNOWN_BYTES = 2**62
 
 
 def _full_sizes(rows: DataFrame) -> int:
     size = scanned_bytes(rows)
     full = int(rows.sparkSession.conf.get(PARTITION_SETTING, str(DEFAULT_PARTITION_BYTES)))
-    return size // full if size < _UNKNOWN_BYTES else 0
+    return size // full if size < UNKNOWN_BYTES else 0
 
 
 def partitions_for(rows: DataFrame, table: Table) -> int:

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from nutrilake.catalog import QUERIES
+from nutrilake.operators import sizing
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
 from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.refresh import group_differences
 from nutrilake.schemas import AGRUPADAS
 from nutrilake.session import session_settings
+from nutrilake.sources.landing import read_landing
 from nutrilake.sources.partitions import MAX_FILES, PARTITION_SETTING
 from nutrilake.sources.store import Store, read_store
 from tests.handmade import file, measurement, visit, write_tables
@@ -130,3 +132,22 @@ def test_lists_reach_their_partitions_without_a_second_shuffle(spark, tmp_path,
     assert sum("talla" in schema for schema in moved_schemas(plan, ["Exchange"])) == 1
     assert 1 < len(parted.folders[AGRUPADAS.name]) > len(read_groups(parted).inputFiles()) / MAX_FILES
     assert_same_rows(read_groups(parted), read_groups(run_grouping(store, Store(spark, str(tmp_path / "whole")))))
+
+
+@pytest.fixture
+def seven_tasks(spark, landed_dir, monkeypatch) -> None:
+    """Makes the landed rows as much as seven tasks should get, more than the session has shuffle partitions."""
+    size = sizing.scanned_bytes(read_landing(spark, landed_dir).rows)
+    monkeypatch.setattr(sizing, "TASK_BYTES", size // 7, raising=False)
+
+
+def shuffle_widths(plans: list) -> set[int]:
+    return {int(n) for plan in plans for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan.toString())}
+
+
+def test_the_merge_of_a_load_gets_more_tasks_as_the_rows_grow(spark, landed_dir, seven_tasks, writes):
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        before = spark.conf.getAll
+        QUERIES["load_batches"](spark, landed_dir)
+        assert spark.conf.getAll == before
+    assert shuffle_widths(plans_of(writes, "mediciones/")) == {7}
