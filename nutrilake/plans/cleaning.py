@@ -20,7 +20,7 @@ from nutrilake.operators.reshape import evaluated_once, row_per_measure, summari
 from nutrilake.operators.sizing import is_small
 from nutrilake.plans.validation import ACCEPTED, validate
 from nutrilake.plans.visits import interpret, with_clean_names
-from nutrilake.schemas import ATENCIONES, CLEAN_VISIT_FIELDS, MEASURES
+from nutrilake.schemas import ATENCIONES, CLEAN_VISIT_FIELDS, COMPACT, MEASURES
 from nutrilake.sources.landing import read_landing, read_table
 from nutrilake.sources.scratch import materialize, scratch_folder, write_table
 
@@ -73,7 +73,7 @@ def stage_visits(rows: DataFrame, files: DataFrame, columns: Sequence[str] = ("*
 
     Their gaps are still open and their names as typed. ``columns`` restricts the work to what is needed.
     """
-    return materialize(surviving_visits(rows, files).select(*columns), "visits")
+    return materialize(surviving_visits(rows, files).select(*columns), "visits", **COMPACT)
 
 
 def with_filled_gaps(staged: DataFrame) -> DataFrame:

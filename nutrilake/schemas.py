@@ -164,7 +164,7 @@ CLEAN_VISIT_FIELDS = (
 )
 
 # Cleaned visits that a load set aside, with their gaps left open and the reason in ``quarantine``.
-CUARENTENA = Table("cuarentena", CLEAN_VISIT_FIELDS | {"ruta": "string", "version": "bigint"})
+CUARENTENA = Table("cuarentena", CLEAN_VISIT_FIELDS | {"ruta": "string", "version": "bigint"}, options=COMPACT)
 
 # The load ledger: one row per file that a load has finished, accepted or not.
 CARGAS = Table(

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrameWriter
 from nutrilake.catalog import QUERIES
 from nutrilake.operators import sizing
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
+from nutrilake.plans.cleaning import read_validated, stage_visits
 from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.refresh import group_differences
-from nutrilake.schemas import AGRUPADAS
+from nutrilake.schemas import AGRUPADAS, CUARENTENA
 from nutrilake.session import session_settings
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.partitions import MAX_FILES, PARTITION_SETTING
@@ -151,3 +152,9 @@ def test_the_merge_of_a_load_gets_more_tasks_as_the_rows_grow(spark, landed_dir,
         QUERIES["load_batches"](spark, landed_dir)
         assert spark.conf.getAll == before
     assert shuffle_widths(plans_of(writes, "mediciones/")) == {7}
+
+
+def test_staged_and_quarantined_visits_are_written_compactly(spark, landed_dir, tmp_path):
+    QUERIES["bootstrap_store"](spark, landed_dir, str(tmp_path))
+    for visits in (stage_visits(*read_validated(spark, landed_dir)), read_store(spark, str(tmp_path)).read(CUARENTENA)):
+        assert {name.split(".")[-2] for name in visits.inputFiles()} == {"zstd"}
