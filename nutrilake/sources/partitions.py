@@ -80,7 +80,9 @@ def with_changes(stored: DataFrame, changes: DataFrame, table: Table, count: int
         latest = keep_last(gathered_if_tiny(layers), table.key, ["_removed IS NOT NULL", "NOT _removed"])
         return clustered(latest.where("_removed IS NOT TRUE"), table, count)
     possible, unchanged = sieve(stored, changes, table.key)
-    spared = equi_join(possible, changes.select(*table.key), table.key, "left_anti", null_safe=True)
+    # Spark takes the key for a small part of the files and would broadcast millions of them.
+    replaced = changes.select(*table.key).hint("broadcast" if is_small(changes) else "merge")
+    spared = equi_join(possible, replaced, table.key, "left_anti", null_safe=True)
     others = union_all([spared, changes.where("NOT _removed")])
     if len(stored.inputFiles()) > MAX_FILES * max(touched, _full_sizes(stored)):
         return clustered(union_all([unchanged, others]), table, count)

@@ -15,13 +15,14 @@ from nutrilake.operators.sizing import SMALL_TABLE_SETTING
 from nutrilake.plans.cleaning import read_validated, stage_visits
 from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.refresh import group_differences
-from nutrilake.schemas import AGRUPADAS, CUARENTENA
+from nutrilake.schemas import AGRUPADAS, CUARENTENA, MEDICIONES
 from nutrilake.session import session_settings
 from nutrilake.sources.landing import read_landing
-from nutrilake.sources.partitions import MAX_FILES, PARTITION_SETTING
+from nutrilake.sources.partitions import MAX_FILES, PARTITION_SETTING, with_changes
+from nutrilake.sources.scratch import materialize
 from nutrilake.sources.store import Store, read_store
 from tests.handmade import file, measurement, visit, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 # The list of files passes the size check and their rows do not.
 MANY_ROWS_SETTINGS = {SMALL_TABLE_SETTING: "6000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -158,3 +159,12 @@ def test_staged_and_quarantined_visits_are_written_compactly(spark, landed_dir,
     QUERIES["bootstrap_store"](spark, landed_dir, str(tmp_path))
     for visits in (stage_visits(*read_validated(spark, landed_dir)), read_store(spark, str(tmp_path)).read(CUARENTENA)):
         assert {name.split(".")[-2] for name in visits.inputFiles()} == {"zstd"}
+
+
+def test_changed_keys_are_broadcast_only_behind_the_size_check(spark):
+    stored = materialize(spark.range(3000).selectExpr("string(id) AS _id", "1 AS peso"))
+    changes = materialize(spark.range(2000, 5000).selectExpr("string(id) AS _id", "2 AS peso", "false AS _removed"))
+    with session_settings(spark, {SMALL_TABLE_SETTING: "1000"}):
+        merged = with_changes(stored, changes, MEDICIONES, 1, 1).select("_id", "peso")
+    assert not re.search("BroadcastHashJoin.*LeftAnti", physical_plan(merged))
+    assert_same_rows(merged, [(str(n), 1 if n < 2000 else 2) for n in range(5000)])
