@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutrilake.operators.reshape import summarise, with_key_hash
+from nutrilake.operators.sizing import shuffles_sized_for, small_tasks
 from nutrilake.sources.scratch import materialize
 
 # Row numbers are marked in blocks of this many 64-bit words, a power of two.
@@ -46,7 +47,8 @@ def mark_last(rows: DataFrame, keys: Sequence[str], file: str, number: str) -> D
     block, word, bit = _address(number)
     words = ", ".join(f"bit_or(IF({word} = {index}, {bit}, 0L))" for index in range(BLOCK_WORDS))
     last = summarise(rows, keys, **{number: f"max({number})"}).withColumn("_block", F.expr(block))
-    marks = materialize(summarise(last, [file, "_block"], _words=f"array({words})"), "marks")
+    with shuffles_sized_for(rows), small_tasks(rows.sparkSession):
+        marks = materialize(summarise(last, [file, "_block"], _words=f"array({words})"), "marks")
     strategy = "broadcast" if marks.count() <= MAX_BROADCAST_BLOCKS else "shuffle_hash"
     marked = rows.withColumn("_block", F.expr(block)).join(marks.hint(strategy), [file, "_block"], "left")
     return marked.select(*rows.columns, F.expr(f"coalesce(_words[{word}] & {bit}, 0) != 0 AS is_last"))

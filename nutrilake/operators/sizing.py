@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nutrilake.session import left_open, session_settings
 from nutrilake.sources.scratch import materialize
@@ -56,3 +56,9 @@ def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     enough = count <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     settings = {} if enough else {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(count)}
     return session_settings(spark, left_open(spark, settings))
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task reads about ``TASK_BYTES``. For steps that keep most of what they read in memory."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return session_settings(spark, left_open(spark, dict.fromkeys(names, str(TASK_BYTES))))

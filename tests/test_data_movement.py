@@ -168,3 +168,12 @@ def test_changed_keys_are_broadcast_only_behind_the_size_check(spark):
         merged = with_changes(stored, changes, MEDICIONES, 1, 1).select("_id", "peso")
     assert not re.search("BroadcastHashJoin.*LeftAnti", physical_plan(merged))
     assert_same_rows(merged, [(str(n), 1 if n < 2000 else 2) for n in range(5000)])
+
+
+def test_the_search_for_repeats_gets_more_tasks_as_the_rows_grow(spark, landed_dir, seven_tasks, writes):
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        before = spark.conf.getAll
+        visits = QUERIES["clean_visits"](spark, landed_dir)
+        assert spark.conf.getAll == before
+    assert min(shuffle_widths(plans_of(writes, "marks-"))) >= 7
+    assert_same_rows(visits.select("fila"), [(3,), (4,)])
