@@ -156,15 +156,39 @@ def changed_rows(
     return matched.withColumns(as_new).selectExpr(*columns)
 
 
-def _possible_winners(visits: DataFrame, tables: Sequence[Table], order: Sequence[str]) -> DataFrame:
+def _best_of_each_spelling(visits: DataFrame, order: Sequence[str], files: DataFrame) -> DataFrame:
+    """Of the visits that differ only in their origin, the greatest in ``order``.
+
+    File and row are ranked as one number, so a task keeps one entry per spelling and does not sort its visits.
+    """
+    file, row = order
+    rank = f"CAST({file} AS decimal(17)) * {10**20} + coalesce(CAST({row} AS decimal(20)), -{10**19})"
+    spelling = [column for column in visits.columns if column not in ORIGIN_COLUMNS]
+    origin = {column: f"max_by({column}, _rank)" for column in LAST_ROW}
+    best = summarise(visits.withColumn("_rank", F.expr(rank)), spelling, **origin)
+    return lookup(best, files, ["batch_seq"], typical=files).select(*visits.columns)
+
+
+def _possible_winners(
+    visits: DataFrame, tables: Sequence[Table], order: Sequence[str], files: DataFrame | None
+) -> DataFrame:
     """Reduce the visits to one per combination of their codes in ``tables``; every winner is among them."""
     codes = [_visit_column(SOURCE_COLUMNS[table]["_id"]) for table in tables]
-    return with_clean_names(keep_last(visits.select(*visit_columns(tables)), codes, order))
+    candidates = visits.select(*visit_columns(tables))
+    if files is not None:
+        candidates = _best_of_each_spelling(candidates, order, files)
+    return with_clean_names(keep_last(candidates, codes, order))
 
 
-def merge_visits(draft: TableWriter, staged: DataFrame, tables: Sequence[Table], in_path_order: bool = False) -> None:
+def merge_visits(
+    draft: TableWriter,
+    staged: DataFrame,
+    tables: Sequence[Table],
+    in_path_order: bool = False,
+    files: DataFrame | None = None,
+) -> None:
     """Upsert the loadable ones of the ``staged`` visits into ``tables`` of the draft."""
-    for_each_change(draft, staged, tables, draft.upsert, in_path_order)
+    for_each_change(draft, staged, tables, draft.upsert, in_path_order, files)
 
 
 def for_each_change(
@@ -173,18 +197,21 @@ def for_each_change(
     tables: Sequence[Table],
     handle: Callable[[Table, DataFrame], T],
     in_path_order: bool = False,
+    files: DataFrame | None = None,
 ) -> list[T]:
     """Call ``handle`` with each table and the rows that the staged visits change in it, all at the same time.
 
     The lookup tables have few members, so those with the same winning order share one pass over
-    the visits, and only the names that can win are cleaned.
+    the visits, and only the names that can win are cleaned. The validated ``files`` of the visits, if
+    given, spare a pass that lists them.
     """
     spark = staged.sparkSession
     lookups = [table for table in tables if table in LOOKUP_TABLES]
     large = [table for table in tables if table not in lookups]
     origins = None
-    if large and not is_small(staged):
-        origins = materialize(staged.select("batch_seq", "archivo_id", "ruta").distinct(), "origins")
+    if not is_small(staged):
+        listed = staged if files is None else files
+        origins = materialize(listed.select("batch_seq", "archivo_id", "ruta").distinct(), "origins")
 
     def merge(table: Table, visits: DataFrame, files: DataFrame | None = None) -> T:
         return handle(table, changed_rows(table, visits, store, store.version, in_path_order, files))
@@ -194,7 +221,7 @@ def for_each_change(
 
     def merge_lookups(order: Sequence[str]) -> list[T]:
         alike = [table for table in lookups if _winning_order(table) == order]
-        winners = materialize(_possible_winners(loadable(staged), alike, order), "winners")
+        winners = materialize(_possible_winners(loadable(staged), alike, order, origins), "winners")
         return run_together(spark, [partial(merge, table, winners) for table in alike])
 
     merges = [partial(merge_large, table) for table in large]

@@ -36,7 +36,7 @@ def upsert_tables(spark: SparkSession, data_dir: str, store_dir: str | None, *ta
         read_once = set(tables) <= set(LOOKUP_TABLES)
         visits = surviving_visits(rows, files) if read_once else stage_visits(rows, files, visit_columns(tables))
         with shuffles_sized_for(rows):
-            merge_visits(draft, visits, tables)
+            merge_visits(draft, visits, tables, files=files)
         if MEDICIONES in tables:
             log_totals(file_report(files, visits, draft))
     merged = draft.publish()

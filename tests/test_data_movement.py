@@ -177,3 +177,26 @@ def test_the_search_for_repeats_gets_more_tasks_as_the_rows_grow(spark, landed_d
         assert spark.conf.getAll == before
     assert min(shuffle_widths(plans_of(writes, "marks-"))) >= 7
     assert_same_rows(visits.select("fila"), [(3,), (4,)])
+
+
+def sorts_before_aggregating(plan) -> bool:
+    """Whether a sort is nearer to the first scan of the plan than any hash aggregate."""
+    above_scan = plan.toString().partition("FileScan")[0]
+    return above_scan.rfind("Sort ") > above_scan.rfind("HashAggregate")
+
+
+@pytest.fixture(scope="module")
+def respelled_dir(tmp_path_factory) -> str:
+    spellings = [(1, 2**62, "C"), (2, 2, "A"), (2, 3, "B"), (2, 4, "A"), (2, 2**53, "C"), (2, 2**53 + 1, "B")]
+    return write_tables(
+        tmp_path_factory.mktemp("respelled"),
+        archivos=[file(1, "a.xlsx"), file(2, "b.xlsx")],
+        atenciones=[visit(f, n, pcte_ide=str(n), ent_des_parr=name, ent_nom=name) for f, n, name in spellings],
+    )
+
+
+def test_the_last_row_names_a_place_although_the_visits_are_not_sorted(spark, respelled_dir, writes):
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        places = QUERIES["upsert_geography"](spark, respelled_dir)
+    assert_same_rows(places.where("tabla = 'parroquias'").select("nombre"), [("B",)])
+    assert not any(map(sorts_before_aggregating, plans_of(writes, "winners-")))
