@@ -200,3 +200,11 @@ def test_the_last_row_names_a_place_although_the_visits_are_not_sorted(spark, re
         places = QUERIES["upsert_geography"](spark, respelled_dir)
     assert_same_rows(places.where("tabla = 'parroquias'").select("nombre"), [("B",)])
     assert not any(map(sorts_before_aggregating, plans_of(writes, "winners-")))
+
+
+def test_both_runs_of_a_resumed_load_keep_their_tasks_small(spark, respelled_dir, seven_tasks, writes):
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        report = QUERIES["resume_interrupted_load"](spark, respelled_dir)
+    assert_same_rows(report.select("archivo_id", "inserted", "run_number"), [(1, 1, 1), (2, 5, 2)])
+    assert min(shuffle_widths(plans_of(writes, "marks-") + plans_of(writes, "ninos/"))) >= 7
+    assert not any(map(sorts_before_aggregating, plans_of(writes, "winners-")))
