@@ -15,7 +15,7 @@ from nutrilake.operators.sizing import SMALL_TABLE_SETTING
 from nutrilake.plans.cleaning import read_validated, stage_visits
 from nutrilake.plans.grouping import read_groups, run_grouping
 from nutrilake.plans.refresh import group_differences
-from nutrilake.schemas import AGRUPADAS, CUARENTENA, MEDICIONES
+from nutrilake.schemas import AGRUPADAS, CENTROS_SALUD, CUARENTENA, MEDICIONES
 from nutrilake.session import session_settings
 from nutrilake.sources.landing import read_landing
 from nutrilake.sources.partitions import MAX_FILES, PARTITION_SETTING, with_changes
@@ -208,3 +208,11 @@ def test_both_runs_of_a_resumed_load_keep_their_tasks_small(spark, respelled_dir
     assert_same_rows(report.select("archivo_id", "inserted", "run_number"), [(1, 1, 1), (2, 5, 2)])
     assert min(shuffle_widths(plans_of(writes, "marks-") + plans_of(writes, "ninos/"))) >= 7
     assert not any(map(sorts_before_aggregating, plans_of(writes, "winners-")))
+
+
+def test_a_centre_keeps_the_first_row_of_the_last_file_without_a_sort(spark, respelled_dir, tmp_path, writes):
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        QUERIES["upsert_centres"](spark, respelled_dir, str(tmp_path))
+    centres = read_store(spark, str(tmp_path)).read(CENTROS_SALUD, lineage=True)
+    assert_same_rows(centres.select("nombre", "archivo_id", "ruta", "fila"), [("A", 2, "b.xlsx", 2)])
+    assert not any(map(sorts_before_aggregating, plans_of(writes, "winners-")))
