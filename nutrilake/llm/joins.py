@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.llm.words import TEXT_BATCH_SETTINGS
 from nutrilake.operators.reshape import union_all
 from nutrilake.operators.sieve import sieve
 from nutrilake.operators.sizing import is_small
@@ -16,11 +17,7 @@ from nutrilake.sources.scratch import scratch_folder, scratch_scope, write_table
 # Keys that hold at least one in this many rows are broadcast, so there are at most this many of them.
 HEAVY_KEYS = 50_000
 
-_STAGING_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts on its way to Python exists in several copies outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **TEXT_BATCH_SETTINGS}
 
 
 def doc_key() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from nutrilake.llm.differencing import fit_windows
 from nutrilake.llm.tokenizing import ID_TYPE, Encoder
-from nutrilake.llm.words import slices
+from nutrilake.llm.words import limit_text_batches, slices
 
 _SEQUENCES = """n_tokens bigint, token_ids binary,
     pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
@@ -62,6 +62,7 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout())
     ``offset`` in the sequence, and every id lies in one piece. A null or empty text is the end id alone. Every row is
     packed, also a repeated one or one with a null id. Pieces of equal length are taken in the order of their rows.
     """
+    limit_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     schema = StructType.fromDDL(_SEQUENCES)
     arrow_schema = to_arrow_schema(schema)

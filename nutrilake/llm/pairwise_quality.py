@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nutrilake.llm.joins import doc_key, staged, without
 from nutrilake.llm.quality_features import text_features
-from nutrilake.llm.words import per_text
+from nutrilake.llm.words import limit_text_batches, per_text
 
 PASS_SCORE = 0.7
 MAX_LABELLED = 20_000
@@ -97,6 +97,7 @@ def drop_low_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None
 
 
 def _scored(docs: DataFrame, ranker: Ranker, reject_share: float | None) -> DataFrame:
+    limit_text_batches(docs.sparkSession)
     strengths = staged(docs.select(doc_key(), ranker.strength("text").alias("strength")), "strengths")
     # Half a step below the quantile, so that rounding cannot move a tie to the wrong side.
     margin = F.col("strength") - (_quantile(strengths, reject_share) - 0.005)

@@ -8,11 +8,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.session import left_open
+
 # Texts are handled about this many bytes at a time, which bounds the memory of a task. A text is never cut.
 SLICE_BYTES = 1 << 20
+# A batch of texts on its way to Python exists in several copies outside the heap, which an executor is slow to free.
+TEXT_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3000000"}
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _NOT_BLANK = bytes(byte not in _WHITE_SPACE for byte in range(256))
@@ -22,6 +26,15 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _STEP, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen their size.
+
+    The setting stays, because Spark reads it only when the caller runs the result.
+    """
+    for name, value in left_open(spark, TEXT_BATCH_SETTINGS).items():
+        spark.conf.set(name, value)
+
+
 def per_text(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from code that maps an array of texts, and any further columns, to one value for each."""
 

@@ -114,3 +114,18 @@ def test_repeated_rows_and_null_ids_are_packed_too(spark):
 
 def test_an_empty_table(spark):
     assert pack_sequences(table(spark, []), encoder()).collect() == []
+
+
+class BatchGauge:
+    """An encoder that gives each text one id for every megabyte of the batch in which it arrived."""
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return [bytes(4 * (texts.get_total_buffer_size() >> 20))] * len(texts)
+
+
+def test_texts_reach_the_tokenizer_in_small_batches_whoever_runs_the_result(spark):
+    docs = spark.newSession().range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    pieces = piece_manifest(pack_sequences(docs, BatchGauge()))
+    documents, megabytes = pieces.selectExpr("count(DISTINCT doc_id)", "max(doc_tokens) - 1").first()
+    assert documents == 3000
+    assert 1 <= megabytes <= 4
