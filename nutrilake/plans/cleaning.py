@@ -17,7 +17,7 @@ from nutrilake.operators.dedupe import keep_last, keep_last_in_place, mark_last
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.medians import exact_medians, fill_with_medians
 from nutrilake.operators.reshape import evaluated_once, row_per_measure, summarise, with_key_hash
-from nutrilake.operators.sizing import is_small
+from nutrilake.operators.sizing import is_small, shuffles_sized_for, small_tasks
 from nutrilake.plans.validation import ACCEPTED, validate
 from nutrilake.plans.visits import interpret, with_clean_names
 from nutrilake.schemas import ATENCIONES, CLEAN_VISIT_FIELDS, COMPACT, MEASURES
@@ -73,7 +73,8 @@ def stage_visits(rows: DataFrame, files: DataFrame, columns: Sequence[str] = ("*
 
     Their gaps are still open and their names as typed. ``columns`` restricts the work to what is needed.
     """
-    return materialize(surviving_visits(rows, files).select(*columns), "visits", **COMPACT)
+    with shuffles_sized_for(rows), small_tasks(rows.sparkSession):
+        return materialize(surviving_visits(rows, files).select(*columns), "visits", **COMPACT)
 
 
 def with_filled_gaps(staged: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from nutrilake.functions.compare import digest
 from nutrilake.operators.dedupe import keep_last
 from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise, union_all, with_key_hash
-from nutrilake.operators.sizing import gathered_if_tiny, is_small
+from nutrilake.operators.sizing import gathered_if_tiny, is_small, small_tasks
 from nutrilake.plans.cleaning import loadable, with_filled_gaps
 from nutrilake.plans.visits import with_clean_names
 from nutrilake.schemas import (
@@ -203,7 +203,8 @@ def for_each_change(
 
     The lookup tables have few members, so those with the same winning order share one pass over
     the visits, and only the names that can win are cleaned. The validated ``files`` of the visits, if
-    given, spare a pass that lists them.
+    given, spare a pass that lists them. Tasks are kept small, since matching keys and writing
+    partitions both sort all that a task reads.
     """
     spark = staged.sparkSession
     lookups = [table for table in tables if table in LOOKUP_TABLES]
@@ -226,7 +227,8 @@ def for_each_change(
 
     merges = [partial(merge_large, table) for table in large]
     merges += [partial(merge_lookups, order) for order in set(map(_winning_order, lookups))]
-    return [result for results in run_together(spark, merges) for result in results]
+    with small_tasks(spark):
+        return [result for results in run_together(spark, merges) for result in results]
 
 
 def read_with_outcome(store: TableReader, table: Table, since: int) -> DataFrame:

@@ -17,6 +17,7 @@ from nutrilake.operators.lookup import lookup
 from nutrilake.operators.ordering import number_rows
 from nutrilake.operators.reshape import union_all
 from nutrilake.operators.sieve import sieve
+from nutrilake.operators.sizing import shuffles_sized_for
 from nutrilake.plans.cleaning import stage_visits
 from nutrilake.plans.load import load_report, run_load
 from nutrilake.plans.merging import for_each_change, key_text
@@ -44,7 +45,7 @@ def run_withdrawal(landing: Landing, store: Store, files: DataFrame) -> Snapshot
     The landing must still hold the rows of the other files that were loaded along with them or later.
     """
     draft = store.draft()
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), shuffles_sized_for(landing.rows):
         ledger = draft.read(CARGAS).where(f"{ACCEPTED} OR status = '{WITHDRAWN}'")
         latest = keep_last(ledger, ["archivo_id"], ["version"])
         named = latest.where(ACCEPTED).join(files.select("archivo_id"), "archivo_id", "left_semi")

@@ -216,3 +216,40 @@ def test_a_centre_keeps_the_first_row_of_the_last_file_without_a_sort(spark, res
     centres = read_store(spark, str(tmp_path)).read(CENTROS_SALUD, lineage=True)
     assert_same_rows(centres.select("nombre", "archivo_id", "ruta", "fila"), [("A", 2, "b.xlsx", 2)])
     assert not any(map(sorts_before_aggregating, plans_of(writes, "winners-")))
+
+
+def bytes_of_scan_tasks(rows) -> Iterator[int]:
+    """How much of its files each task would read if the rows were computed now."""
+    leaves = rows.select("*")._jdf.queryExecution().sparkPlan().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName().startswith("Scan parquet"):
+            yield from (sum(part.length() for part in task.files()) for task in leaf.inputRDD().partitions())
+
+
+@pytest.fixture
+def task_sizes(monkeypatch) -> list[tuple[str, int]]:
+    """Collects for each written table the most bytes that a task gets from files or from a coalesced shuffle."""
+    seen = []
+
+    def recording(real):
+        def write(writer, path, *more, **options):
+            coalesced = writer._df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+            seen.append((path, max([int(coalesced.rstrip("b")), *bytes_of_scan_tasks(writer._df)])))
+            real(writer, path, *more, **options)
+
+        return write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return seen
+
+
+@pytest.mark.parametrize("name", ["resume_interrupted_load", "withdraw_batches"])
+def test_visits_are_staged_and_merged_in_small_tasks(spark, respelled_dir, seven_tasks, task_sizes, writes, name):
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        before = spark.conf.getAll
+        QUERIES[name](spark, respelled_dir)
+        assert spark.conf.getAll == before
+    for label in ("visits-", "winners-", "mediciones/", "ninos/"):
+        assert max(size for path, size in task_sizes if f"/{label}" in path) <= sizing.TASK_BYTES
+    assert min(shuffle_widths(plans_of(writes, "mediciones/"))) >= 7
