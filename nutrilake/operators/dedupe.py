@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutrilake.operators.lookup import lookup
 from nutrilake.operators.reshape import summarise, with_key_hash
 from nutrilake.operators.sizing import shuffles_sized_for, small_tasks
 from nutrilake.sources.scratch import materialize
@@ -31,11 +32,18 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def keep_last_in_place(rows: DataFrame, keys: Sequence[str], file: str, number: str) -> DataFrame:
     """``keep_last`` for wide rows that have a ``number`` within their ``file``, which is one of the ``keys``.
 
-    Only the keys are shuffled, unless file and number fail to tell all rows apart.
+    Only the keys are shuffled. Whole rows are sorted just for the files whose numbers fail to tell them apart.
     """
-    if not _identifies_rows(rows, file, number):
-        return keep_last(rows, keys, [number])
-    return mark_last(rows, keys, file, number).where("is_last").drop("is_last")
+
+    def last_by_marks(numbered: DataFrame) -> DataFrame:
+        return mark_last(numbered, keys, file, number).where("is_last").drop("is_last")
+
+    ambiguous = _ambiguous_files(rows, file, number)
+    if ambiguous.isEmpty():
+        return last_by_marks(rows)
+    ambiguous = materialize(ambiguous.distinct(), "ambiguous")
+    numbered, others = (lookup(rows, ambiguous, [file], how, null_safe=True) for how in ("left_anti", "left_semi"))
+    return last_by_marks(numbered).unionByName(keep_last(others, keys, [number]))
 
 
 def mark_last(rows: DataFrame, keys: Sequence[str], file: str, number: str) -> DataFrame:
@@ -60,9 +68,9 @@ def _address(number: str) -> tuple[str, str, str]:
     return f"({number} >> {shift})", f"int(shiftright({number}, 6) & {BLOCK_WORDS - 1})", f"(1L << int({number} & 63))"
 
 
-def _identifies_rows(rows: DataFrame, file: str, number: str) -> bool:
-    """Whether file and number are never null and never repeat, so that every row has a bit of its own."""
+def _ambiguous_files(rows: DataFrame, file: str, number: str) -> DataFrame:
+    """The files, each at least once, in which a null or a repeated number leaves a row without a bit of its own."""
     *_, bit = _address(number)
     places = rows.selectExpr(file, f"{number} >> 6 AS _word", f"IF({file} IS NULL, NULL, {bit}) AS _bit")
     words = summarise(places, [file, "_word"], apart="count(*) <=> bit_count(bit_or(_bit))")
-    return words.where("NOT apart").isEmpty()
+    return words.where("NOT apart").select(file)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from nutrilake.catalog import QUERIES
-from nutrilake.operators import sizing
+from nutrilake.operators import dedupe, sizing
 from nutrilake.operators.sizing import SMALL_TABLE_SETTING
 from nutrilake.plans.cleaning import read_validated, stage_visits
 from nutrilake.plans.grouping import read_groups, run_grouping
@@ -253,3 +253,23 @@ def test_visits_are_staged_and_merged_in_small_tasks(spark, respelled_dir, seven
     for label in ("visits-", "winners-", "mediciones/", "ninos/"):
         assert max(size for path, size in task_sizes if f"/{label}" in path) <= sizing.TASK_BYTES
     assert min(shuffle_widths(plans_of(writes, "mediciones/"))) >= 7
+
+
+def test_a_row_that_comes_twice_has_only_its_own_file_sorted(spark, tmp_path, monkeypatch):
+    landed = [(1, 2, "101", "A"), (1, 2, "101", "A"), (2, 2, "101", "B"), (2, 3, "102", "C"), (2, 4, "101", "D")]
+    data_dir = write_tables(
+        tmp_path,
+        archivos=[file(1, "a.xlsx"), file(2, "b.xlsx")],
+        atenciones=[visit(f, n, pcte_ide=child, ent_id=str(f), ent_nom=name) for f, n, child, name in landed],
+    )
+    sorted_rows, real_keep_last = [], dedupe.keep_last
+
+    def keep_last(rows, keys, order):
+        sorted_rows.extend(rows.select("archivo_id", "fila").collect())
+        return real_keep_last(rows, keys, order)
+
+    monkeypatch.setattr(dedupe, "keep_last", keep_last)
+    with session_settings(spark, MANY_ROWS_SETTINGS):
+        centres = QUERIES["upsert_centres"](spark, data_dir)
+    assert_same_rows(centres.select("centro_id", "nombre"), [("1", "A"), ("2", "C")])
+    assert sorted_rows == [(1, 2), (1, 2)]
